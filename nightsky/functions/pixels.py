@@ -4,6 +4,7 @@ Each works on a whole batch of images at once. Masked pixels are null in Spark a
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,11 +59,18 @@ class Cutouts:
         self._values = np.append(as_floats(cutouts.field("pixels").flatten()), np.nan)
         self._start = np.cumsum(self.width * self.height, axis=0) - self.width * self.height
 
-    def at(self, x: np.ndarray, y: np.ndarray, rows=slice(None)) -> tuple[np.ndarray, np.ndarray]:
+    def at(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values at whole-numbered positions, NaN outside the image, and which positions are inside."""
-        width, height = self.width[rows], self.height[rows]
-        inside = (x >= 0) & (x < width) & (y >= 0) & (y < height)
-        return self._values[np.where(inside, self._start[rows] + y * width + x, -1).astype(np.int64)], inside
+        inside = (x >= 0) & (x < self.width) & (y >= 0) & (y < self.height)
+        return self._values[np.where(inside, self._start + y * self.width + x, -1).astype(np.int64)], inside
+
+    def by_shape(self, at_once: int = 1024) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Groups of equally sized images: their row numbers, and their pixels by image, y and x."""
+        shapes = np.hstack([self.height, self.width])
+        for height, width in np.unique(shapes, axis=0):
+            alike = np.flatnonzero((shapes == (height, width)).all(axis=1))
+            for rows in np.split(alike, range(at_once, len(alike), at_once)):
+                yield rows, self._values[self._start[rows] + np.arange(height * width)].reshape(-1, height, width)
 
     def around_target(self, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """A square of pixels about each target: values, which are inside, and x and y offsets from it."""
@@ -135,15 +143,11 @@ def windowed_centroid(sigma_px: float, moves: int):
 
     @F.arrow_udf(doubles("x", "y"))
     def centroid(cutout: pa.Array) -> pa.Array:
-        images = Cutouts(cutout)
-        centres = np.hstack([images.x, images.y])
-        shapes = np.hstack([images.height, images.width])
-        for height, width in np.unique(shapes, axis=0):
-            rows = (shapes == (height, width)).all(axis=1)
-            y, x = np.indices((height, width)).reshape(2, -1)
-            values, _ = images.at(x, y, rows)
-            signal = np.fmax(values - nan_median(values)[:, None], 0).reshape(-1, height, width)
-            centre, xs, ys = centres[rows], np.arange(width), np.arange(height)
+        cutouts = Cutouts(cutout)
+        centres = np.hstack([cutouts.x, cutouts.y])
+        for rows, images in cutouts.by_shape():
+            signal = np.fmax(images - nan_median(images.reshape(len(rows), -1))[:, None, None], 0)
+            centre, ys, xs = centres[rows], *map(np.arange, images.shape[1:])
             for _ in range(moves):
                 near_x = np.exp(-((xs - centre[:, :1]) ** 2) / (2 * sigma_px**2))
                 near_y = np.exp(-((ys - centre[:, 1:]) ** 2) / (2 * sigma_px**2))

@@ -4,26 +4,71 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightsky.operators.grid import nearby_objects
+from nightsky.operators.grid import as_side, join_nearby, nearby_objects
+from nightsky.operators.hot_groups import find_hot_groups
 from nightsky.sources.scratch import materialize
 
+# An exposure with more detections than this counts as crowded.
+MAX_UNCROWDED = 2000
 
-def companion_links(detections: DataFrame, max_px: float = 6.0, min_exposures: int = 3) -> DataFrame:
-    """The pairs `a` < `b` of objects that lie within `max_px` on at least `min_exposures` exposures."""
-    points = detections.select("expid", "objid", "x", "y").distinct()
+_AXES = ("x", "y")
+_SEEN = ["expid", "objid"]
+_MEETING = ["expid", "a_objid", "b_objid"]
+
+
+def companion_links(
+    detections: DataFrame, max_px: float = 6.0, min_exposures: int = 3, limit: int = MAX_UNCROWDED
+) -> DataFrame:
+    """The pairs `a` < `b` of objects that lie within `max_px` on at least `min_exposures` exposures.
+
+    On a crowded exposure nearly everything meets by chance. So each object's `min_exposures` - 1
+    most crowded exposures are left out of the search for pairs: a true link also has a meeting
+    elsewhere. The pairs found there are then looked up, by id, on all crowded exposures.
+    """
+    points = detections.select(*_SEEN, *_AXES).distinct()
+    crowded = find_hot_groups(detections, ["expid"], limit)
+    if crowded is None:
+        meetings = _meetings(points, max_px)
+    else:
+        crowds = materialize(crowded.only(points))
+        seen = crowds.groupBy(*_SEEN).count().join(crowds.groupBy("expid").agg(F.count("*").alias("crowd")), "expid")
+        rank = F.row_number().over(Window.partitionBy("objid").orderBy(F.desc("crowd"), "expid"))
+        skipped = seen.withColumn("rank", rank).where(F.col("rank") < min_exposures)
+        meetings = materialize(_meetings(points.join(skipped, _SEEN, "left_anti"), max_px))
+        meetings = meetings.union(_meetings_of(meetings.drop("expid").distinct(), crowds, seen, max_px))
     return (
-        nearby_objects(points, "expid", ["x", "y"], max_px + 1e-6)
-        .where(F.expr("round(hypot(a_x - b_x, a_y - b_y), 6)") <= max_px)
-        .groupBy(F.col("a_objid").alias("a"), F.col("b_objid").alias("b"))
+        meetings.groupBy(F.least("a_objid", "b_objid").alias("a"), F.greatest("a_objid", "b_objid").alias("b"))
         .agg(F.count_distinct("expid").alias("n_exposures"))
         .where(F.col("n_exposures") >= min_exposures)
         .select("a", "b")
     )
 
 
+def _within(max_px: float) -> Column:
+    return F.expr("round(hypot(a_x - b_x, a_y - b_y), 6)") <= max_px
+
+
+def _meetings(points: DataFrame, max_px: float) -> DataFrame:
+    return nearby_objects(points, "expid", _AXES, max_px + 1e-6).where(_within(max_px)).select(*_MEETING)
+
+
+def _meetings_of(pairs: DataFrame, points: DataFrame, seen: DataFrame, max_px: float) -> DataFrame:
+    """Where the given pairs meet. Of each pair, the object with fewer points there looks for the other."""
+    a_seen, b_seen = (as_side(seen, side, "expid", ["count"]) for side in "ab")
+    probes = (
+        pairs.selectExpr("stack(2, a_objid, b_objid, b_objid, a_objid) AS (a_objid, b_objid)")
+        .join(b_seen, "b_objid")
+        .join(a_seen, ["expid", "a_objid"])
+        .where("b_count < a_count OR (b_count = a_count AND b_objid < a_objid)")
+        .join(as_side(points, "b", "expid", _AXES), ["expid", "b_objid"])
+    )
+    nearby = join_nearby(as_side(points, "a", "expid", _AXES), probes, ["expid", "a_objid"], _AXES, max_px + 1e-6)
+    return nearby.where(_within(max_px)).select(*_MEETING)
+
+
 def companion_groups(detections: DataFrame) -> DataFrame:
     """Each linked object with the lowest id and the size of its group, and its own number of links."""
     links = materialize(companion_links(detections))

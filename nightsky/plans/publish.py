@@ -23,6 +23,7 @@ from nightsky.sources.schemas import FRAMES, STACK_KEY
 from nightsky.sources.scratch import materialize
 
 CHANNEL = "channel"
+DEFAULT_TITLE = "Sky Survey"
 
 
 def publish_snapshot(catalog: Catalog, nights: Sequence[int] | None = None) -> None:

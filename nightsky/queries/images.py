@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightsky.operators import clipping, cutouts, stacks
+from nightsky.operators import clipping, cutouts, distortion, stacks
 from nightsky.plans import images, measure
 from nightsky.queries.inputs import scratch_catalog, tables
+from nightsky.sources.scratch import materialize
 from nightsky.sources.tables import read_table
 
 
@@ -22,6 +23,17 @@ def cutout_reproject(spark: SparkSession, folder: str) -> DataFrame:
     return images.project(scratch_catalog(spark, folder, "cutouts", "detections"), force=True)
 
 
+def camera_distortion(spark: SparkSession, folder: str) -> DataFrame:
+    """Each camera's radial distortion, fitted from where the targets really lie in their cutouts."""
+    return distortion.fit_distortions(*tables(spark, folder, "cutouts", "detections", "exposures"))
+
+
+def distortion_reproject(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cutout aligned with the Sun, with its flux conserved and its camera's distortion removed."""
+    cameras = materialize(camera_distortion(spark, folder))
+    return distortion.undistorted_images(*tables(spark, folder, "cutouts", "detections", "exposures"), cameras)
+
+
 def nightly_stack(spark: SparkSession, folder: str) -> DataFrame:
     """Each target's images of one night and band, combined into one."""
     return images.stack(scratch_catalog(spark, folder, "cutouts", "detections"), force=True)

@@ -11,7 +11,6 @@ from nightsky.sources.tables import read_table
 
 # What the queries use unless they are given something else.
 BASE_URL = "https://sky.example/browse"
-TITLE = "Sky Survey"
 DATE = "2019-11-05"
 
 

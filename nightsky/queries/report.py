@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from nightsky.functions.dates import Date
 from nightsky.operators import lookups, nightly, uncertainty
 from nightsky.operators.report import Report
-from nightsky.plans import publish
 from nightsky.plans.ingest import REPORT_TABLES
-from nightsky.queries.inputs import BASE_URL, TITLE, scratch_catalog, tables
+from nightsky.plans.publish import DEFAULT_TITLE, archive_reports, send_report
+from nightsky.queries.inputs import BASE_URL, scratch_catalog, tables
 
 
 def comet_classify(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,14 +118,14 @@ def summary_text(spark: SparkSession, folder: str, base_url: str = BASE_URL) ->
 
 
 def nightly_report(
-    spark: SparkSession, folder: str, date: Date | None = None, base_url: str = BASE_URL, title: str = TITLE
+    spark: SparkSession, folder: str, date: Date | None = None, base_url: str = BASE_URL, title: str = DEFAULT_TITLE
 ) -> DataFrame:
     """The chat message for the latest night, or for `date`, as it was put in the outbox."""
-    return publish.send_report(scratch_catalog(spark, folder, *REPORT_TABLES), base_url, title, date)
+    return send_report(scratch_catalog(spark, folder, *REPORT_TABLES), base_url, title, date)
 
 
-def report_archive(spark: SparkSession, folder: str, base_url: str = BASE_URL, title: str = TITLE) -> DataFrame:
+def report_archive(spark: SparkSession, folder: str, base_url: str = BASE_URL, title: str = DEFAULT_TITLE) -> DataFrame:
     """The stored chat message of every night."""
     catalog = scratch_catalog(spark, folder, *REPORT_TABLES)
-    publish.archive_reports(catalog, base_url, title)
+    archive_reports(catalog, base_url, title)
     return catalog.read_plain("reports")
