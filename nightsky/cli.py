@@ -16,7 +16,7 @@ from nightsky.plans.scope import Scope
 from nightsky.session import build_session
 from nightsky.sources.catalog import Catalog
 from nightsky.sources.ephemeris_feed import BACKFILL_START, BACKFILL_STOP
-from nightsky.sources.schemas import INPUT_TABLES
+from nightsky.sources.schemas import INPUT_TABLES, TABLES
 from nightsky.sources.scratch import temporary_tables
 from nightsky.sources.tables import read_table, stream_table
 from nightsky.streaming import detections, pointings
@@ -166,6 +166,13 @@ def pending(catalog, targets=None, date=None, force=False):
     images.pending_work(catalog, Scope.of(catalog, targets, date), force).groupBy("stage").count().show()
 
 
+@_command
+def compact(catalog):
+    """Merge the files of nights that many small loads have added to."""
+    for name in TABLES:
+        catalog.compact(name)
+
+
 @_command
 def unused_folders(catalog):
     """Print the folders that the current tables no longer use."""

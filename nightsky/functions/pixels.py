@@ -90,14 +90,13 @@ def sun_aligned(cutout: pa.Array, sun_pa_deg: pa.Array) -> pa.Array:
     angle = np.radians(as_floats(sun_pa_deg))[:, None]
     x = images.x - COLUMN_OFFSETS * np.sin(angle) - ROW_OFFSETS * np.cos(angle)
     y = images.y + COLUMN_OFFSETS * np.cos(angle) - ROW_OFFSETS * np.sin(angle)
-    total, total_weight = np.zeros_like(x), np.zeros_like(x)
+    total = np.zeros_like(x)
     for column in (np.floor(x), np.floor(x) + 1):
         for row in (np.floor(y), np.floor(y) + 1):
             weight = (1 - abs(x - column)) * (1 - abs(y - row))
-            counts = weight >= 1e-9
-            total += np.where(counts, weight * images.at(column, row)[0], 0)
-            total_weight += weight * counts
-    return as_images(total / total_weight)
+            # A neighbour that only rounding brought in must not mask the pixel.
+            total += np.where(weight >= 1e-9, weight * images.at(column, row)[0], 0)
+    return as_images(total)
 
 
 @F.arrow_udf(IMAGE)

@@ -47,8 +47,17 @@ def normalized(name: str) -> dict[str, Column]:
     return vector(name, *(f"{name}_{axis} / {length}" for axis in AXES))
 
 
-def dot(a: str, b: str) -> Column:
-    return F.expr(_dot(a, b))
+def gnomonic(p: str, c: str) -> dict[str, Column]:
+    """`xi` (east) and `eta` (north) of direction `p` about the centre `c`, in degrees; null on the far side.
+
+    `c` must come from `unit_vector`, whose rounding keeps a trace of the right ascension even at a pole.
+    """
+    cos_dec = f"sqrt({c}_x * {c}_x + {c}_y * {c}_y)"
+    offsets = {
+        "xi": f"({p}_y * {c}_x - {p}_x * {c}_y) / {cos_dec}",
+        "eta": f"({p}_z * {cos_dec} - {c}_z * ({p}_x * {c}_x + {p}_y * {c}_y) / {cos_dec})",
+    }
+    return {name: F.expr(f"if({_dot(p, c)} > 0, degrees({sql} / ({_dot(p, c)})), NULL)") for name, sql in offsets.items()}
 
 
 def chord(a: str, b: str) -> Column:

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from nightsky.functions.criteria import whole
 from nightsky.functions.pixels import as_floats, as_struct, doubles
-from nightsky.operators.hot_groups import find_hot_groups
+from nightsky.operators.hot_groups import HotGroups, find_hot_groups
 from nightsky.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most values that one task gathers for a group: 4 MB with their times.
-MAX_VALUES_IN_TASK = 1 << 18
+# The most values that one task gathers for a group: 8 MB with their times.
+MAX_VALUES_IN_TASK = 1 << 19
 
 # A value exactly on the limit is kept, whichever way the limit was rounded.
 _ROUNDING = 1 + 1e-12
@@ -31,15 +31,15 @@ _FIT = ("n_points", "n_kept", "mean", "slope", "rms", "n_passes")
 
 
 def clipped_fit(
-    chunks: DataFrame, keys: Sequence[str], sigmas: float, floor: float = 0.0, limit: int = MAX_VALUES_IN_TASK
+    chunks: DataFrame, keys: Sequence[str], large: HotGroups | None, sigmas: float, floor: float = 0.0
 ) -> DataFrame:
     """Per group, a clipped least-squares line through the array `values` against the array `times`.
 
-    A group's points may be spread over any number of rows. Without `times` the fit is a constant.
+    A group's points may be spread over any number of rows; `large` names the groups that must not
+    be gathered. Without `times` the fit is a constant.
     A point is dropped if its residual exceeds both `floor` and `sigmas` times the root mean square.
     Returns `n_points`, `n_kept`, `mean`, `slope`, `rms` and `n_passes`, the passes that dropped any.
     """
-    large = find_hot_groups(chunks, keys, limit, size="sum(size(values))")
     fits = _fit_in_task(large.without(chunks) if large else chunks, keys, sigmas * _ROUNDING, floor)
     if large:
         fits = fits.unionByName(_fit_across_tasks(large.only(chunks), keys, sigmas * _ROUNDING, floor))
@@ -48,12 +48,10 @@ def clipped_fit(
 
 def exposure_background(tiles: DataFrame, sigmas: float = 3.0, limit: int = MAX_VALUES_IN_TASK) -> DataFrame:
     """Each exposure's sky level and noise, after clipping stars and cosmic rays."""
-    chunks = (
-        whole(tiles)
-        .dropDuplicates(["expid", "tile_x", "tile_y"])
-        .selectExpr("expid", "pixels AS values")
-    )
-    return clipped_fit(chunks, ["expid"], sigmas, limit=limit).selectExpr(
+    chunks = whole(tiles).dropDuplicates(["expid", "tile_x", "tile_y"]).selectExpr("expid", "pixels AS values")
+    # The tiles' sizes bound an exposure's pixels without reading any.
+    large = find_hot_groups(tiles, ["expid"], limit, size="sum(bigint(width) * height)")
+    return clipped_fit(chunks, ["expid"], large, sigmas).selectExpr(
         "expid", "n_points AS n_pixels", "n_kept", "mean AS sky", "rms AS noise", "int(n_passes) AS n_rounds"
     )
 
@@ -120,32 +118,47 @@ def _fit_across_tasks(chunks: DataFrame, keys: Sequence[str], sigmas: float, flo
         .groupBy(*keys, F.expr(f"{time} AS t"), F.expr("double(value) AS y"))
         .agg(F.count("*").alias("w"))
     )
-    # Sums are taken about the previous fit's centre, which keeps them free of cancellation.
-    fit = materialize(points.groupBy(*keys).agg(*map(F.expr, ("min(t) AS t0", "min(y) AS y0", "sum(w) AS n_points"))))
+    # A group's row holds the `bands` around all of its fits so far; a kept point lies within each.
+    state = ["n_points", "bands", "t0", "y0"]
+    is_kept = "forall(bands, band -> abs(y - band.y0 - band.slope * (t - band.t0)) <= band.allowed)"
+    unstable = points.groupBy(*keys).agg(
+        F.sum("w").alias("n_points"),
+        F.expr("array(struct(0D AS t0, 0D AS y0, 0D AS slope, double('Infinity') AS allowed)) AS bands"),
+        F.min("t").alias("t0"),
+        F.min("y").alias("y0"),
+    )
     mean = "(sum(w * {}) / sum(w))".format
+    # Sums are taken about the previous fit's centre, which keeps them free of cancellation.
+    dt, dy = "(t - t0)", "(y - y0)"
+    slope = f"try_divide({mean(f'{dt} * {dy}')} - {mean(dt)} * {mean(dy)}, {mean(f'{dt} * {dt}')} - pow({mean(dt)}, 2))"
     stable = []
     for n_passes in itertools.count():
-        fit = materialize(
-            points.join(fit.select(*keys, "t0", "y0", "n_points"), keys)
-            .selectExpr("*", "t - t0 AS dt", "y - y0 AS dy")
-            .groupBy(*keys, "t0", "y0", "n_points")
+        lines = (
+            points.join(unstable.select(*keys, *state), keys)
+            .where(is_kept)
+            .groupBy(*keys)
             .agg(
-                F.sum("w").alias("n_kept"),
-                F.expr("min(t) < max(t) AS has_slope"),
-                *(F.expr(f"{mean(term)} AS {term.replace(' * ', '_')}") for term in ("dt", "dy", "dt * dt", "dt * dy")),
+                *(F.first(name).alias(name) for name in ("n_points", "bands")),
+                F.expr(f"first(t0) + {mean(dt)} AS t0"),
+                F.expr(f"first(y0) + {mean(dy)} AS y0"),
+                F.expr(f"if(min(t) < max(t), coalesce({slope}, 0), 0) AS slope"),
             )
-            .selectExpr("*", "if(has_slope, try_divide(dt_dy - dt * dy, dt_dt - dt * dt), 0) AS slope")
         )
-        residuals = points.join(fit, keys).selectExpr("*", "abs(y - y0 - dy - slope * (t - t0 - dt)) AS residual")
-        spread = materialize(
-            residuals.groupBy(*keys)
-            .agg(F.expr(f"sqrt({mean('residual * residual')}) AS rms"), F.max("residual").alias("worst"))
+        spreads = (
+            points.join(lines := materialize(lines), keys)
+            .where(is_kept)
+            .selectExpr("*", "abs(y - y0 - slope * (t - t0)) AS residual")
+            .groupBy(*keys)
+            .agg(
+                F.sum("w").alias("n_kept"),
+                F.expr(f"sqrt({mean('residual * residual')}) AS rms"),
+                F.max("residual").alias("worst"),
+            )
             .selectExpr("*", f"greatest({sigmas!r}D * rms, {floor!r}D) AS allowed")
         )
-        done = fit.join(spread.where("worst <= allowed"), keys)
-        stable.append(done.selectExpr("*", "y0 + dy AS mean", f"{n_passes} AS n_passes").select(*keys, *_FIT))
-        unstable = spread.where("worst > allowed")
+        fits = materialize(spreads.join(lines, keys))
+        stable.append(fits.where("worst <= allowed").selectExpr("*", "y0 AS mean", f"{n_passes} AS n_passes"))
+        narrower = F.expr("array_append(bands, struct(t0, y0, slope, allowed))")
+        unstable = fits.where("worst > allowed").withColumn("bands", narrower)
         if unstable.isEmpty():
-            return reduce(DataFrame.unionByName, stable)
-        points = materialize(residuals.join(unstable, keys).where("residual <= allowed").select(*points.columns))
-        fit = fit.selectExpr(*keys, "t0 + dt AS t0", "y0 + dy AS y0", "n_points")
+            return reduce(DataFrame.unionByName, (done.select(*keys, *_FIT) for done in stable))

@@ -52,7 +52,7 @@ def _within(max_px: float) -> Column:
 
 
 def _meetings(points: DataFrame, max_px: float) -> DataFrame:
-    return nearby_objects(points, "expid", _AXES, max_px + 1e-6).where(_within(max_px)).select(*_MEETING)
+    return nearby_objects(points, "expid", _AXES, max_px + 1e-6, _within(max_px)).select(*_MEETING)
 
 
 def _meetings_of(pairs: DataFrame, points: DataFrame, seen: DataFrame, max_px: float) -> DataFrame:
@@ -65,8 +65,9 @@ def _meetings_of(pairs: DataFrame, points: DataFrame, seen: DataFrame, max_px: f
         .where("b_count < a_count OR (b_count = a_count AND b_objid < a_objid)")
         .join(as_side(points, "b", "expid", _AXES), ["expid", "b_objid"])
     )
-    nearby = join_nearby(as_side(points, "a", "expid", _AXES), probes, ["expid", "a_objid"], _AXES, max_px + 1e-6)
-    return nearby.where(_within(max_px)).select(*_MEETING)
+    others = as_side(points, "a", "expid", _AXES)
+    hits = join_nearby(others, probes, ["expid", "a_objid"], _AXES, max_px + 1e-6, _within(max_px), "left_semi")
+    return hits.select(*_MEETING)
 
 
 def companion_groups(detections: DataFrame) -> DataFrame:

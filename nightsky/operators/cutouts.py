@@ -7,60 +7,76 @@ from pyspark.sql import functions as F
 
 from nightsky.functions.criteria import whole
 from nightsky.functions.pixels import CENTRE, SIDE, cutout_struct, sun_aligned, windowed_centroid
-from nightsky.operators.grid import with_covered_cells
 from nightsky.sources.schemas import STACK_KEY
 
 TILE_SIDE = 16
 
-_TILE_KEY = ["expid", "tile_x", "tile_y"]
-
-# What one tile adds to a cutout: a run of pixels per row, with its index in the finished image.
-# Padding with nulls covers a missing tile and the smaller tiles at an exposure's edge.
-_RUNS = f"""
-    transform(sequence(first_row, last_row), row -> struct(
-        (row - bottom) * {SIDE} + first_column - left AS index,
-        slice(
-            concat(
-                if(row < height AND first_column < width,
-                   slice(pixels, row * width + first_column + 1, least(run, width - first_column)),
-                   array()),
-                array_repeat(CAST(NULL AS float), {SIDE})),
-            1, run) AS pixels))
-"""
+_TILE = ["expid", "tile_x", "tile_y"]
+_BLOCK = ["expid", "block_x", "block_y"]
+_QUADRANTS = {"south_west": (0, 0), "south_east": (1, 0), "north_west": (0, 1), "north_east": (1, 1)}
 
 
 def extract_cutouts(detections: DataFrame, tiles: DataFrame) -> DataFrame:
     """A cutout around each detection whose exposure has a whole tile. Missing pixels are null.
 
-    A detection meets only the up to four tiles that it overlaps, never a whole exposure, and only
-    the pixels that it keeps are shuffled to put it together.
+    A cutout lies within a block of two by two tiles. Only the blocks that are needed are put
+    together, each once however many detections share it, and never a whole exposure.
     """
-    tiles = whole(tiles).withColumns({axis: F.col(axis).cast("bigint") for axis in ("tile_x", "tile_y")})
+    tiles = whole(tiles)
     corners = detections.selectExpr(
         "foundid", "nightid", "expid", "x", "y", *(f"floor({axis} + 0.5D) - {CENTRE} AS {axis}0" for axis in "xy")
-    )
-    bounds = {f"tile_{axis}": (f"{axis}0", f"{axis}0 + {SIDE - 1}") for axis in "xy"}
-    overlaps = with_covered_cells(corners, bounds, str(TILE_SIDE))
-    # For few detections the optimizer moves this filter to the scan, so unwanted tiles are never shuffled.
-    wanted = tiles.dropDuplicates(_TILE_KEY).join(overlaps, _TILE_KEY, "left_semi")
+    ).selectExpr("*", *(f"floor({axis}0 / {TILE_SIDE}) AS block_{axis}" for axis in "xy"))
+    start = f"int(pmod(y0, {TILE_SIDE}) * {2 * TILE_SIDE} + pmod(x0, {TILE_SIDE})) + 1"
+    rows = ", ".join(f"slice(block, start + {row * 2 * TILE_SIDE}, {SIDE})" for row in range(SIDE))
     return (
-        overlaps.join(tiles.select("expid").distinct(), "expid", "left_semi")
-        .join(wanted.hint("merge"), _TILE_KEY, "left")
-        .selectExpr("*", f"int(x0 - tile_x * {TILE_SIDE}) AS left", f"int(y0 - tile_y * {TILE_SIDE}) AS bottom")
+        corners.join(tiles.select("expid").distinct(), "expid", "left_semi")
+        .join(_blocks(corners.select(*_BLOCK).distinct(), tiles).hint("merge"), _BLOCK, "left")
+        .selectExpr("*", f"{start} AS start")
         .selectExpr(
-            "*",
-            "greatest(left, 0) AS first_column",
-            f"least(left + {SIDE}, {TILE_SIDE}) - greatest(left, 0) AS run",
-            "greatest(bottom, 0) AS first_row",
-            f"least(bottom + {SIDE}, {TILE_SIDE}) - 1 AS last_row",
+            "foundid",
+            "nightid",
+            "x - x0 AS target_x",
+            "y - y0 AS target_y",
+            f"{SIDE} AS width",
+            f"{SIDE} AS height",
+            f"coalesce(concat({rows}), {_nulls(SIDE * SIDE)}) AS pixels",
         )
-        .selectExpr("foundid", "nightid", "x - x0 AS target_x", "y - y0 AS target_y", f"{_RUNS} AS runs")
-        .groupBy("foundid", "nightid", "target_x", "target_y")
-        .agg(F.expr("flatten(sort_array(flatten(collect_list(runs))).pixels) AS pixels"))
-        .withColumns({"width": F.lit(SIDE), "height": F.lit(SIDE)})
     )
 
 
+def _blocks(wanted: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The pixels of each wanted block that has any tile. Repeated tiles collapse on the map side."""
+    parts = ", ".join(f"'{name}', block_x + {dx}, block_y + {dy}" for name, (dx, dy) in _QUADRANTS.items())
+    # Tiles at an exposure's edge are smaller; they and missing ones are filled up with nulls.
+    padded = f"""
+        if(width = {TILE_SIDE} AND height = {TILE_SIDE}, pixels, transform(
+            sequence(0, {TILE_SIDE**2 - 1}),
+            k -> if(k % {TILE_SIDE} < width, get(pixels, int(k DIV {TILE_SIDE}) * width + k % {TILE_SIDE}), NULL)))
+    """
+    quadrants = (
+        F.expr(f"coalesce(first(pixels) FILTER (WHERE quadrant = '{name}'), {_nulls(TILE_SIDE**2)}) AS {name}")
+        for name in _QUADRANTS
+    )
+    runs = ", ".join(
+        f"slice({half}_{side}, {row * TILE_SIDE + 1}, {TILE_SIDE})"
+        for half in ("south", "north")
+        for row in range(TILE_SIDE)
+        for side in ("west", "east")
+    )
+    return (
+        wanted.selectExpr("*", f"stack({len(_QUADRANTS)}, {parts}) AS (quadrant, tile_x, tile_y)")
+        .join(tiles, _TILE)
+        .withColumn("pixels", F.expr(padded))
+        .groupBy(*_BLOCK)
+        .agg(*quadrants)
+        .selectExpr(*_BLOCK, f"concat({runs}) AS block")
+    )
+
+
+def _nulls(count: int) -> str:
+    return f"array_repeat(float(NULL), {count})"
+
+
 def with_detection(cutouts: DataFrame, detections: DataFrame) -> DataFrame:
     """The whole cutouts with their detection's columns. The night is the detection's."""
     return whole(cutouts).drop("nightid").join(detections, "foundid")

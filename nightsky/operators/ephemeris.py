@@ -78,11 +78,10 @@ def conjunctions(ephemerides: DataFrame, max_arcsec: float = 150.0) -> DataFrame
     """The pairs of objects that are at most `max_arcsec` apart at 06:00 UTC of a date."""
     positions = _nightly(segments(ephemerides, values=())).withColumns(sphere.normalized("p"))
     points = materialize(positions.selectExpr("objid", "night_date", *(f"p_{axis} AS {axis}" for axis in sphere.AXES)))
-    limit = max_arcsec + 1e-9
+    limit, separation = max_arcsec + 1e-9, sphere.separation_arcsec("a", "b")
     return (
-        nearby_objects(points, "night_date", sphere.AXES, math.radians(limit / 3600))
-        .withColumn("sep_arcsec", sphere.separation_arcsec("a", "b"))
-        .where(F.col("sep_arcsec") <= limit)
+        nearby_objects(points, "night_date", sphere.AXES, math.radians(limit / 3600), separation <= limit)
+        .withColumn("sep_arcsec", separation)
         .selectExpr("night_date", "a_objid AS objid_a", "b_objid AS objid_b", "sep_arcsec")
     )
 

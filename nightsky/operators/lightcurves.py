@@ -15,7 +15,7 @@ from nightsky.functions.criteria import (
 )
 from nightsky.functions.dates import time_block, utc_date
 from nightsky.operators.clipping import MAX_VALUES_IN_TASK, clipped_fit
-from nightsky.operators.hot_groups import group_median
+from nightsky.operators.hot_groups import find_hot_groups, group_median
 from nightsky.operators.lookups import only_comets, with_designation, with_photometry
 from nightsky.operators.ordered import bracket_join, with_row_number
 from nightsky.sources.scratch import materialize
@@ -210,19 +210,16 @@ def quiescent_trends(
     limit: int = MAX_VALUES_IN_TASK,
 ) -> DataFrame:
     """Per object and band, the line through its distance-corrected magnitudes with outliers clipped."""
-    nights = materialize(
-        good_measurements(detections.where(has_distances()), photometry).select(
-            *SERIES, "nightid", "obsjd", reduced_magnitude().alias("h")
-        )
-    )
+    measured = good_measurements(detections.where(has_distances()), photometry)
+    measured = materialize(measured.select(*SERIES, "nightid", "obsjd", reduced_magnitude().alias("h")))
     sampled = (
-        nights.groupBy(*SERIES)
+        measured.groupBy(*SERIES)
         .agg(F.count("*").alias("n_points"), F.count_distinct("nightid").alias("n_nights"))
         .where((F.col("n_points") >= min_points) & (F.col("n_nights") >= min_nights))
     )
-    points = nights.selectExpr(*SERIES, "array(obsjd) AS times", "array(h) AS values")
+    points = measured.selectExpr(*SERIES, "array(obsjd) AS times", "array(h) AS values")
     return (
-        clipped_fit(points, SERIES, sigmas=2.5, floor=0.05, limit=limit)
+        clipped_fit(points, SERIES, find_hot_groups(measured, SERIES, limit), sigmas=2.5, floor=0.05)
         .join(sampled, SERIES, "left_semi")
         .selectExpr(*SERIES, "n_points", "n_kept", "mean AS mean_h", "slope", "rms")
     )

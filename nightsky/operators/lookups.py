@@ -56,7 +56,9 @@ def night_ids(nights: DataFrame, date: Date | None = None) -> list[int]:
 
 def on_nights(rows: DataFrame, nightids: Sequence[int] | None) -> DataFrame:
     """The rows of the given nights; all rows for None."""
-    return rows if nightids is None else rows.where(F.col("nightid").isin(list(nightids)))
+    if nightids is None:
+        return rows
+    return rows.where(f"nightid IN ({', '.join(map(str, nightids))})" if nightids else "false")
 
 
 def distinct_nights(*tables: DataFrame) -> list[int]:

@@ -1,40 +1,41 @@
-"""Finding the exposures that cover moving objects, as an equi-join on day and sky cell.
+"""Finding the exposures that cover moving objects, as an equi-join on time slot and sky cell.
 
 Cells are cubes in the space of unit vectors. An exposure lies in the one cell of its centre. An
 object's path during a night is copied to the cells of its bounding box, padded by the radius of
 that night's footprints. So each true pair meets exactly once, and an exact test does the rest.
 
-Cell sizes come in *levels* a factor of four apart. Exposures get a level from their radius and
-paths one from their error margin, and a pair meets at the coarser of the two. A few very wide
-exposures or badly known orbits therefore neither coarsen the grid for all others nor explode
-into many cells. A popular field is a hot join key on the exposure side only, which adaptive
-execution splits.
+Cells come in *levels* a factor of four apart. Exposures get a level from their radius and paths
+one from their error margin, and a pair meets at the coarser of the two. A few very wide exposures
+or badly known orbits therefore neither coarsen the grid for all others nor explode into many
+cells. Likewise a slot is a day, but shorter for an object that is sampled every few minutes.
+A popular field is then a hot key on the exposure side only, which adaptive execution splits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightsky.functions import sphere
-from nightsky.functions.dates import Span, utc_day
+from nightsky.functions.columns import with_columns_once
+from nightsky.functions.dates import UNIX_EPOCH_JD, Span, utc_day
 from nightsky.operators.ephemeris import position_at, segments, values_at
 from nightsky.operators.grid import with_covered_cells, with_home_cell
 from nightsky.sources.schemas import PREDICTED
+from nightsky.sources.scratch import materialize
 
 # The side of the finest cells in radians, a little over a degree.
 FINEST_CELL = 0.02
 
-# Footprints include their edges; this absorbs the rounding of a position that lies exactly on one.
-_EDGE_DEG = 1e-12
-_INSIDE = f"greatest(abs(xi), abs(eta)) <= half_deg + {_EDGE_DEG}"
+# Footprints include their edges; the slack absorbs the rounding of a position that lies exactly on one.
+_INSIDE = "greatest(abs(xi), abs(eta)) <= half_deg + 1e-12"
 
-_PLANE = {"xi": "east", "eta": "north"}
 _CELLS = {f"cell_{axis}": axis for axis in sphere.AXES}
-_CELL_SIZE = f"{FINEST_CELL}D * shiftleft(1, 2 * greatest(field_level, margin_level))"
-_JOIN_KEY = ["day", "field_level", "margin_level", *_CELLS]
+_CELL_SIZE = f"({FINEST_CELL}D * shiftleft(1, 2 * greatest(field_level, margin_level)))"
+_SLOTS_PER_DAY = "shiftleft(1L, 4 * int(greatest(-log(16, jd - last_jd), 0)))"
+_PATH_CLASS = ["margin_level", "slots_per_day"]
+# One number sorts several times faster than seven. A collision only adds a candidate to test.
+_BUCKET = f"xxhash64({', '.join([*_PATH_CLASS, 'field_level', 'slot', *_CELLS])}) AS bucket"
 
 
 def footprint_matches(ephemerides: DataFrame, exposures: DataFrame) -> DataFrame:
@@ -46,10 +47,8 @@ def footprint_matches(ephemerides: DataFrame, exposures: DataFrame) -> DataFrame
         "y": F.expr("(side_px - 1) / 2 + try_divide(eta, 2 * half_deg / side_px)"),
         **values_at("obsjd"),
     }
-    span = _time_span(exposures)
-    tracks = segments(ephemerides, PREDICTED, span).selectExpr("*", "0D AS margin")
     return (
-        _candidates(tracks, exposures, span, margin_levels=[0])
+        _candidates(ephemerides, exposures, PREDICTED, margin="0D")
         .where(_INSIDE)
         .withColumns(values)
         .selectExpr("objid", "expid", "nightid", "obsjd", "band", "zeropoint", *values)
@@ -58,13 +57,10 @@ def footprint_matches(ephemerides: DataFrame, exposures: DataFrame) -> DataFrame
 
 def near_misses(ephemerides: DataFrame, exposures: DataFrame) -> DataFrame:
     """The exposures that miss an object's predicted position, but by no more than its uncertainty."""
-    levels = ephemerides.selectExpr(f"collect_set({_level(_margin('ra3sig', 'dec3sig'))})").first()[0]
-    margin = f"greatest({_margin('ra3sig', 'dec3sig')}, {_margin('last_ra3sig', 'last_dec3sig')})"
-    span = _time_span(exposures)
-    tracks = segments(ephemerides, ("ra3sig", "dec3sig"), span).selectExpr("*", f"{margin} AS margin")
+    diagonals = (f"hypot(greatest({end}ra3sig, 0), greatest({end}dec3sig, 0))" for end in ("last_", ""))
     allowed = values_at("obsjd")
     return (
-        _candidates(tracks.where("margin > 0"), exposures, span, levels or [0])
+        _candidates(ephemerides, exposures, ("ra3sig", "dec3sig"), f"radians(greatest({', '.join(diagonals)}) / 3600)")
         .selectExpr("*", "greatest(3600 * (abs(xi) - half_deg), 0) AS miss_ra")
         .selectExpr("*", "greatest(3600 * (abs(eta) - half_deg), 0) AS miss_dec")
         .where(f"NOT ({_INSIDE})")
@@ -74,82 +70,88 @@ def near_misses(ephemerides: DataFrame, exposures: DataFrame) -> DataFrame:
     )
 
 
-def _time_span(exposures: DataFrame) -> Span:
-    first, last = exposures.selectExpr("coalesce(min(obsjd), 0D)", "coalesce(max(obsjd), 0D)").first()
-    return first, last
-
-
-def _margin(ra3sig: str, dec3sig: str) -> str:
-    """Half the diagonal of an error box in radians. Beyond a hemisphere, more makes no difference."""
-    return f"least(radians(hypot(greatest({ra3sig}, 0), greatest({dec3sig}, 0)) / 3600), 1.5D)"
+def _candidates(ephemerides: DataFrame, exposures: DataFrame, values: tuple[str, ...], margin: str) -> DataFrame:
+    """Pairs of a segment and an exposure that it may pass within `margin` radians of.
 
+    They come with the object's direction `p` and its gnomonic coordinates `xi` and `eta`.
+    """
+    span = exposures.selectExpr("coalesce(min(obsjd), 0D)", "coalesce(max(obsjd), 0D)").first()
+    tracks = segments(ephemerides, values, span).where((F.col("jd") > span[0]) & (F.col("last_jd") <= span[1]))
+    tracks = _with_reach(tracks, "margin", margin).selectExpr("*", f"{_SLOTS_PER_DAY} AS slots_per_day")
+    fields = _with_reach(exposures, "field", "sqrt(2) * radians(half_deg) + 1e-9")
+    # With their size known, the paths of a few targets are broadcast and the archive is not shuffled.
+    paths = materialize(_with_box(_nightly_paths(tracks, fields, span)))
 
-def _level(radius: str) -> str:
-    """The finest level whose cells are at least twice as wide as `radius`."""
-    return f"int(ceil(log(4, greatest(2 * {radius} / {FINEST_CELL}D, 1))))"
-
-
-def _candidates(tracks: DataFrame, exposures: DataFrame, span: Span, margin_levels: Sequence[int]) -> DataFrame:
-    """Pairs of a segment and a nearby exposure taken during it, with the gnomonic `xi` and `eta`."""
-    fields = exposures.selectExpr("*", "least(sqrt(2) * radians(half_deg), 1.5D) + 1e-9 AS radius").selectExpr(
-        "*", f"{_level('radius')} AS field_level"
-    )
-    fields = fields.withColumns(
-        {"day": utc_day("obsjd"), **sphere.unit_vector("c"), **sphere.tangent_axes(*_PLANE.values())}
-    )
-    paths = _path_cells(_nightly_paths(tracks, fields, span))
-    fields = fields.withColumn("margin_level", F.explode(F.lit(list(margin_levels))))
-    fields = with_home_cell(fields, {cell: f"c_{axis}" for cell, axis in _CELLS.items()}, f"({_CELL_SIZE})")
     in_box = " AND ".join(f"c_{axis} BETWEEN low_{axis} AND high_{axis}" for axis in sphere.AXES)
-    depth = sphere.dot("p", "c")
-    return (
-        paths.join(fields, _JOIN_KEY)
+    pairs = (
+        _path_cells(paths)
+        .selectExpr("*", _BUCKET)
+        .join(_field_cells(fields, paths).selectExpr("*", _BUCKET), "bucket")
         .where(f"{in_box} AND obsjd >= start AND obsjd < stop")
         .withColumns(position_at("p", "obsjd"))
-        .where(depth > 0)
-        .withColumns({name: F.degrees(F.try_divide(sphere.dot("p", axis), depth)) for name, axis in _PLANE.items()})
     )
+    return with_columns_once(pairs, sphere.gnomonic("p", "c")).where("xi IS NOT NULL")
+
+
+def _with_reach(rows: DataFrame, name: str, radius: str) -> DataFrame:
+    """Add `<name>_radius`, up to a hemisphere, and the finest level with cells at least twice as wide."""
+    level = f"int(ceil(log(4, greatest(2 * {name}_radius / {FINEST_CELL}D, 1))))"
+    return rows.selectExpr("*", f"least({radius}, 1.5D) AS {name}_radius").selectExpr("*", f"{level} AS {name}_level")
+
+
+def _in_slots(time: str) -> str:
+    return f"({time} - {UNIX_EPOCH_JD}D) * slots_per_day"
+
+
+def _field_cells(fields: DataFrame, paths: DataFrame) -> DataFrame:
+    """Each exposure with its join key, once for each class of path. There is usually one class."""
+    classes = paths.selectExpr(f"collect_set(struct({', '.join(_PATH_CLASS)}))").scalar()
+    fields = fields.withColumns(sphere.unit_vector("c") | {"classes": classes})
+    fields = fields.selectExpr("*", "inline(classes)").selectExpr("*", f"floor({_in_slots('obsjd')}) AS slot")
+    return with_home_cell(fields, {cell: f"c_{axis}" for cell, axis in _CELLS.items()}, _CELL_SIZE)
 
 
 def _nightly_paths(tracks: DataFrame, fields: DataFrame, span: Span) -> DataFrame:
     """Cut segments into pieces from `start` to `stop`: one per observed night, more for fast objects."""
     # At most five rows per calendar day, so this stays small for any archive.
-    sessions = fields.groupBy("day", "field_level").agg(
-        F.min("obsjd").alias("opens"), F.expr("max(obsjd) + 1e-6 AS closes"), F.max("radius").alias("field_radius")
+    sessions = fields.groupBy(utc_day("obsjd").alias("day"), "field_level").agg(
+        F.min("obsjd").alias("opens"),
+        F.expr("max(obsjd) + 1e-6 AS closes"),
+        F.max("field_radius").alias("field_radius"),
     )
-    first, last = (f"{time!r}D" for time in span)
-    days = F.sequence(utc_day(f"greatest(last_jd, {first})"), utc_day(f"least(jd, {last})"))
-    cells_crossed = sphere.chord("last_u", "u") * F.expr("(closes - opens) / (jd - last_jd) / cell_size")
+    days = F.sequence(utc_day(f"greatest(last_jd, {span[0]!r}D)"), utc_day(f"least(jd, {span[1]!r}D)"))
+    cells_crossed = sphere.chord("last_u", "u") * F.expr(f"(closes - opens) / (jd - last_jd) / {_CELL_SIZE}")
     return (
-        tracks.where(f"last_jd <= {last} AND jd > {first}")
-        .select("*", F.expr(f"{_level('margin')} AS margin_level"), F.explode(days).alias("day"))
+        tracks.withColumn("day", F.explode(days))
         .join(F.broadcast(sessions), "day")
-        .withColumns(
-            {"opens": F.greatest("opens", "last_jd"), "closes": F.least("closes", "jd"), "cell_size": F.expr(_CELL_SIZE)}
-        )
+        .withColumns({"opens": F.greatest("opens", "last_jd"), "closes": F.least("closes", "jd")})
         .where("opens < closes")
         .withColumn("steps", F.floor(cells_crossed) + 1)
         .selectExpr("*", "explode(sequence(1, steps)) AS step")
         .selectExpr(
-            "*",
+            *tracks.columns,
+            "field_level",
+            "field_radius",
             "opens + (closes - opens) * (step - 1) / steps AS start",
             "if(step = steps, closes, opens + (closes - opens) * step / steps) AS stop",
         )
     )
 
 
-def _path_cells(paths: DataFrame) -> DataFrame:
-    """One row per piece and cell in which the centre of a covering exposure could lie."""
+def _with_box(paths: DataFrame) -> DataFrame:
+    """Add the corners `low` and `high` of the box in which a covering exposure's centre must lie."""
+    ends = paths.withColumns(position_at("a", "start") | position_at("b", "stop"))
+    ends = ends.withColumns(sphere.normalized("a") | sphere.normalized("b"))
     # An arc leaves its chord by at most a quarter of the chord's square.
-    padding = F.pow(sphere.chord("a", "b"), 2) / 4 + F.expr("field_radius + margin")
-    boxes = (
-        paths.withColumns(position_at("a", "start") | position_at("b", "stop"))
-        .withColumns(sphere.normalized("a") | sphere.normalized("b"))
-        .withColumn("padding", padding)
-        .selectExpr(
-            "*",
-            *(f"greatest(least(a_{axis}, b_{axis}) - padding, -1) AS low_{axis}" for axis in sphere.AXES),
-            *(f"least(greatest(a_{axis}, b_{axis}) + padding, 1) AS high_{axis}" for axis in sphere.AXES),
-        )
+    padding = F.pow(sphere.chord("a", "b"), 2) / 4 + F.expr("field_radius + margin_radius")
+    return ends.withColumn("padding", padding).selectExpr(
+        *paths.columns,
+        *(f"greatest(least(a_{axis}, b_{axis}) - padding, -1) AS low_{axis}" for axis in sphere.AXES),
+        *(f"least(greatest(a_{axis}, b_{axis}) + padding, 1) AS high_{axis}" for axis in sphere.AXES),
     )
-    return with_covered_cells(boxes, {cell: (f"low_{axis}", f"high_{axis}") for cell, axis in _CELLS.items()}, "cell_size")
+
+
+def _path_cells(paths: DataFrame) -> DataFrame:
+    """Each piece once for every slot and cell that it touches."""
+    timed = with_covered_cells(paths, {"slot": (_in_slots("start"), _in_slots("stop"))}, "1")
+    return with_covered_cells(timed, {cell: (f"low_{ax}", f"high_{ax}") for cell, ax in _CELLS.items()}, _CELL_SIZE)

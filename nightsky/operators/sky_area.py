@@ -3,18 +3,24 @@
 The sky is projected from its centre onto the six faces of a cube, where a footprint is a convex
 polygon wherever it lies. Evenly spaced lines cross each face, every footprint cuts an interval
 out of a line, and the merged intervals add up to the area. Footprints are never compared with
-each other, and repeats of a field collapse before the shuffle.
+each other, and repeats of a field collapse before they are cut into intervals.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightsky.functions import sphere
+from nightsky.functions.columns import with_columns_once
+from nightsky.sources.scratch import materialize
 
-# A shape crossed by this many lines is measured to 1/24 of its area even when aligned with them.
-LINES_PER_SIDE = 24
+# A shape crossed by this many lines is measured to 4 percent even when it is aligned with them.
+LINES_PER_SIDE = 25
+# Footprints whose sizes and positions agree to this fraction of a side count as one.
+SAME_FIELD = 0.002
 # Footprints that together cannot be off by more than this do not dictate the line spacing.
 NEGLIGIBLE_SQ_DEG = 0.003
 
@@ -24,12 +30,25 @@ def nightly_sky_area(exposures: DataFrame) -> DataFrame:
     totals = exposures.groupBy("nightid").agg(
         F.count("*").alias("n_exposures"), F.expr("sum(4 * half_deg * half_deg) AS summed_area")
     )
-    footprints = exposures.where("half_deg > 0").select("nightid", "ra_deg", "dec_deg", "half_deg").distinct()
+    footprints = materialize(_distinct_fields(exposures.where("half_deg > 0")))
     # One row per night, which the calendar bounds.
     spaced = footprints.join(F.broadcast(_line_spacing(footprints)), "nightid")
     return totals.join(_covered_area(_intervals(_on_faces(spaced))), "nightid", "left").fillna(0, ["covered_area"])
 
 
+def _distinct_fields(exposures: DataFrame) -> DataFrame:
+    """One footprint for all near repeats of a field, which bounds the intervals on any line."""
+    step = f"({2 * SAME_FIELD} * pow(2, floor(log2(half_deg))))"
+    alike = [
+        f"floor(ln(half_deg) / {SAME_FIELD})",
+        f"floor(dec_deg / {step})",
+        # At a pole the right ascension no longer moves a footprint, but it still turns it.
+        f"floor(ra_deg * (cos(radians(int(dec_deg))) + radians(ceil(half_deg))) / {step})",
+    ]
+    kept = (F.expr(f"min_by({name}, expid) AS {name}") for name in ("ra_deg", "dec_deg", "half_deg"))
+    return exposures.groupBy("nightid", *map(F.expr, alike)).agg(*kept).select("nightid", "ra_deg", "dec_deg", "half_deg")
+
+
 def _line_spacing(footprints: DataFrame) -> DataFrame:
     """Per night, the widest `pitch` in radians that resolves all footprints that matter."""
     sizes = footprints.groupBy("nightid", F.expr("floor(log2(half_deg))")).agg(
@@ -50,11 +69,10 @@ def _on_faces(footprints: DataFrame) -> DataFrame:
     """Each footprint on the faces it may touch, with its axes turned so that the face is at z = 1."""
     turned = [
         ", ".join(
-            [f"'{sign}{w}' AS face"]
+            [f"{face} AS face"]
             + [f"{name}_{u} AS {name}_x, {name}_{v} AS {name}_y, {sign}{name}_{w} AS {name}_z" for name in "cen"]
         )
-        for u, v, w in ("xyz", "yzx", "xzy")
-        for sign in "+-"
+        for face, ((u, v, w), sign) in enumerate(itertools.product(("xyz", "yzx", "xzy"), "+-"))
     ]
     return (
         footprints.withColumns(sphere.unit_vector("c") | sphere.tangent_axes("e", "n"))
@@ -90,26 +108,18 @@ def _intervals(faces: DataFrame) -> DataFrame:
         for slope, offset in edges
     )
     highs = ", ".join(f"CASE WHEN {slope} < 0 THEN -{offset} / {slope} END" for slope, offset in edges)
-    return (
-        faces.selectExpr("*", f"explode(if({first} <= {last}, sequence({first}, {last}), NULL)) AS line")
-        .selectExpr("*", "tan((line + 0.5D) * pitch) AS height")
-        .selectExpr("nightid", "face", "pitch", "height", f"greatest(-1, {lows}) AS low", f"least(1, {highs}) AS high")
-        # Filtering on the bounds instead would make the optimizer inline `height` dozens of times.
-        .selectExpr("nightid", "face", "pitch", "height", "inline(if(low < high, array(struct(low, high)), NULL))")
-    )
+    lines = faces.selectExpr("*", f"explode(if({first} <= {last}, sequence({first}, {last}), NULL)) AS line")
+    lines = lines.selectExpr("*", "tan((line + 0.5D) * pitch) AS height")
+    return with_columns_once(lines, {"low": f"greatest(-1, {lows})", "high": f"least(1, {highs})"}).where("low < high")
 
 
 def _covered_area(intervals: DataFrame) -> DataFrame:
-    line = ["nightid", "face", "pitch", "height"]
-    # Intervals that start within half a pitch merge on the map side, which bounds a line's rows.
-    merged = intervals.groupBy(*line, F.expr("floor(2 * low / pitch)")).agg(
-        F.min("low").alias("low"), F.max("high").alias("high")
-    )
-    earlier = Window.partitionBy(*line).orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("line", "nightid").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
     # A line stands for a wedge of `pitch` radians about the x axis, whose area is linear in unit x.
     unit_x = "{0} / sqrt({0} * {0} + height * height + 1)".format
     return (
-        merged.withColumn("start", F.greatest("low", F.max("high").over(earlier)))
+        intervals.withColumn("line", F.expr("6 * line + face"))
+        .withColumn("start", F.greatest("low", F.max("high").over(earlier)))
         .where("start < high")
         .groupBy("nightid")
         .agg(F.expr(f"degrees(degrees(sum(pitch * ({unit_x('high')} - {unit_x('start')})))) AS covered_area"))

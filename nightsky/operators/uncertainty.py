@@ -11,6 +11,7 @@ from nightsky.functions.criteria import MAX_UNCERTAINTY_ARCSEC, uncertainty, wel
 from nightsky.functions.dates import time_block
 from nightsky.operators.lookups import on_nights, with_comet_flag
 from nightsky.operators.ordered import with_previous
+from nightsky.sources.scratch import materialize
 
 # A revised orbit shows as a drop faster than this many arcsec a day, to below this many arcsec.
 MIN_UPDATE_RATE = 0.3
@@ -65,11 +66,12 @@ def abrupt_drops(
 def history_around(detections: DataFrame, chosen: DataFrame) -> DataFrame:
     """The part of each object's history that spans its `chosen` detections, plus one time on each side.
 
-    `is_lead_in` marks the rows before the span. The rest of the history is scanned but never sorted.
+    `is_lead_in` marks the rows before the span. The spans are stored, one row per object, so that
+    they are broadcast if small enough: the rest of the history is then scanned but never shuffled.
     """
     spans = chosen.groupBy("objid").agg(F.min("obsjd").alias("_start"), F.max("obsjd").alias("_stop"))
     widened = (
-        detections.join(spans, "objid")
+        detections.join(materialize(spans), "objid")
         .groupBy("objid")
         .agg(
             F.min("_start").alias("_start"),
@@ -77,7 +79,7 @@ def history_around(detections: DataFrame, chosen: DataFrame) -> DataFrame:
             F.expr("coalesce(min(obsjd) FILTER (WHERE obsjd > _stop), max(_stop)) AS _after"),
         )
     )
-    nearby = detections.join(widened, "objid").where("obsjd BETWEEN _before AND _after")
+    nearby = detections.join(materialize(widened), "objid").where("obsjd BETWEEN _before AND _after")
     return nearby.selectExpr(*TRACK_COLUMNS, "obsjd < _start AS is_lead_in")
 
 

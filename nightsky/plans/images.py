@@ -1,5 +1,8 @@
 """The image stages. Each does the unfinished work in its scope, or all of it with `force`.
 
+A stage first finds its work from ids alone and stores that list. It then reads pixels only from
+the nights on the list, and a short list is broadcast, so those pixels are not shuffled to join it.
+
 Products made here are rows of the tables `projections`, `stacks` and `previews`. The table
 `product_files` lists the ones that earlier programs left as files; those count as finished too.
 """
@@ -12,29 +15,32 @@ from pyspark.sql import functions as F
 from nightsky.functions.criteria import whole
 from nightsky.operators import upkeep
 from nightsky.operators.cutouts import extract_cutouts, sun_aligned_images
-from nightsky.operators.stacks import nightly_stacks, previews
+from nightsky.operators.lookups import on_nights
+from nightsky.operators.stacks import nightly_stacks, previews, stackable
 from nightsky.plans.scope import EVERYTHING, Scope
 from nightsky.sources.catalog import Catalog
 from nightsky.sources.schemas import STACK_KEY
-from nightsky.sources.scratch import materialize
+from nightsky.sources.scratch import materialize, materialize_with
 
 
 def cut_out(catalog: Catalog, tiles: DataFrame, scope: Scope = EVERYTHING, force: bool = False) -> DataFrame:
     """Cut out the detections that lack a whole cutout, replacing failed downloads. Returns the new cutouts."""
-    detections = scope.read(catalog, "detections").join(tiles.select("expid").distinct(), "expid", "left_semi")
+    fetched = tiles.groupBy("expid").agg(F.expr("struct(min(night_date) AS first, max(night_date) AS last) AS dates"))
+    waiting = scope.read(catalog, "detections").select("foundid", "nightid", "expid", "x", "y").join(fetched, "expid")
     if not force:
-        detections = detections.join(whole(scope.read(catalog, "cutouts")), "foundid", "left_anti")
-    detections = materialize(detections.select("foundid", "nightid", "expid", "x", "y"))
-    return catalog.upsert("cutouts", extract_cutouts(detections, tiles))
+        waiting = waiting.join(whole(scope.read(catalog, "cutouts")), "foundid", "left_anti")
+    dates = "flatten(transform(collect_set(dates), dates -> sequence(dates.first, dates.last)))"
+    waiting, dates = materialize_with(waiting, f"array_distinct({dates})")
+    return catalog.upsert("cutouts", extract_cutouts(waiting, tiles.where(F.col("night_date").isin(dates))))
 
 
 def project(catalog: Catalog, scope: Scope = EVERYTHING, force: bool = False) -> DataFrame:
     """Store the Sun-aligned image of each whole cutout that has none."""
-    detections, cutouts = scope.read(catalog, "detections"), scope.read(catalog, "cutouts")
+    waiting = imaged_detections(catalog, scope).where("sun_pa_deg IS NOT NULL")
     if not force:
-        done = finished_products(catalog, scope).where("kind = 'projection'")
-        detections = unfinished(detections.where("sun_pa_deg IS NOT NULL"), cutouts, done)
-    return catalog.upsert("projections", sun_aligned_images(cutouts, detections))
+        waiting = waiting.join(_finished_products(catalog, scope).where("kind = 'projection'"), "foundid", "left_anti")
+    aligned = sun_aligned_images(*cutouts_for(catalog, waiting))
+    return (catalog.upsert if force else catalog.append)("projections", aligned)
 
 
 def stack(catalog: Catalog, scope: Scope = EVERYTHING, force: bool = False) -> DataFrame:
@@ -43,11 +49,11 @@ def stack(catalog: Catalog, scope: Scope = EVERYTHING, force: bool = False) -> D
     They are made from the cutouts: resampling costs less than reading the projections back, and
     projections that exist only as files need not be readable.
     """
-    cutouts = scope.read(catalog, "cutouts")
-    members = materialize(upkeep.stack_members(scope.read(catalog, "detections"), cutouts))
+    members = stackable(imaged_detections(catalog, scope))
     if not force:
-        members = materialize(members.join(_finished_stacks(catalog, scope, members), list(STACK_KEY), "left_anti"))
-    return catalog.upsert("stacks", nightly_stacks(cutouts, members))
+        members = materialize(members)
+        members = members.join(_finished_stacks(catalog, scope, members), list(STACK_KEY), "left_anti")
+    return catalog.upsert("stacks", nightly_stacks(*cutouts_for(catalog, members)))
 
 
 def preview(catalog: Catalog, scope: Scope = EVERYTHING, force: bool = False) -> DataFrame:
@@ -55,17 +61,31 @@ def preview(catalog: Catalog, scope: Scope = EVERYTHING, force: bool = False) ->
     stacks = scope.read(catalog, "stacks")
     if not force and not catalog.is_empty("previews"):
         outdated = stacks.join(scope.read(catalog, "previews"), [*STACK_KEY, "members"], "left_anti")
-        stacks = stacks.join(materialize(outdated.select(*STACK_KEY)), list(STACK_KEY), "left_semi")
+        outdated, nights = materialize_with(outdated.select(*STACK_KEY), "collect_set(nightid)")
+        stacks = on_nights(stacks, nights).join(outdated, list(STACK_KEY), "left_semi")
     return catalog.upsert("previews", previews(stacks))
 
 
 def pending_work(catalog: Catalog, scope: Scope = EVERYTHING, force: bool = False) -> DataFrame:
     """What each stage still has to do; with `force`, all that it would redo."""
     detections, cutouts, photometry = (scope.read(catalog, name) for name in ("detections", "cutouts", "photometry"))
-    return upkeep.pending_work(detections, cutouts, finished_products(catalog, scope), photometry, force)
+    return upkeep.pending_work(detections, cutouts, _finished_products(catalog, scope), photometry, force)
+
+
+def imaged_detections(catalog: Catalog, scope: Scope) -> DataFrame:
+    """The detections in scope that have a whole cutout, with the night that the cutout is filed under."""
+    cutouts = whole(scope.read(catalog, "cutouts")).selectExpr("foundid", "nightid AS cutout_night")
+    detections = scope.read(catalog, "detections").select("foundid", *STACK_KEY, "zeropoint", "sun_pa_deg")
+    return detections.join(cutouts, "foundid")
+
+
+def cutouts_for(catalog: Catalog, waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cutouts of the nights that some of `imaged_detections` need, and those detections, stored."""
+    waiting, nights = materialize_with(waiting, "collect_set(cutout_night)")
+    return on_nights(catalog.read("cutouts"), nights), waiting
 
 
-def finished_products(catalog: Catalog, scope: Scope) -> DataFrame:
+def _finished_products(catalog: Catalog, scope: Scope) -> DataFrame:
     """The `kind` of each product, file or row, that holds a `foundid`."""
     return (
         upkeep.written_files(catalog.read("product_files"))
@@ -76,15 +96,6 @@ def finished_products(catalog: Catalog, scope: Scope) -> DataFrame:
     )
 
 
-def unfinished(detections: DataFrame, cutouts: DataFrame, done: DataFrame) -> DataFrame:
-    """The detections that have a whole cutout and are not in `done`.
-
-    Found from ids alone and stored, so that a short list is broadcast and no pixel is shuffled.
-    """
-    waiting = whole(cutouts).select("foundid").join(done, "foundid", "left_anti")
-    return materialize(detections.join(waiting, "foundid").select("foundid", *STACK_KEY, "zeropoint", "sun_pa_deg"))
-
-
 def _finished_stacks(catalog: Catalog, scope: Scope, members: DataFrame) -> DataFrame:
     """The stacks that are stored with the right members, or that nothing will need the pixels of.
 
@@ -93,7 +104,7 @@ def _finished_stacks(catalog: Catalog, scope: Scope, members: DataFrame) -> Data
     """
     key = list(STACK_KEY)
     stored = scope.read(catalog, "stacks").selectExpr(
-        "'row' AS kind", "concat_ws('/', objid, nightid, band) AS file_path", "explode(members) AS foundid"
+        "'row' AS kind", "concat_ws('/', string(objid), string(nightid), band) AS file_path", "explode(members) AS foundid"
     )
     listed = upkeep.written_files(catalog.read("product_files")).where("kind IN ('stack', 'preview')")
     searched = scope.read(catalog, "detections").where("found_by IS NOT NULL").selectExpr(*key, "'search' AS kind")

@@ -20,7 +20,7 @@ from nightsky.plans.scope import EVERYTHING, Scope
 from nightsky.sources.catalog import Catalog
 from nightsky.sources.lightcurve_csv import write_lightcurves
 from nightsky.sources.schemas import FRAMES, STACK_KEY
-from nightsky.sources.scratch import materialize
+from nightsky.sources.scratch import materialize, temporary_tables
 
 CHANNEL = "channel"
 DEFAULT_TITLE = "Sky Survey"
@@ -49,14 +49,14 @@ def publish_sky_maps(catalog: Catalog, nights: Sequence[int] | None = None) -> N
 
 def refresh_snapshot(catalog: Catalog) -> None:
     """Bring the snapshot up to date, rebuilding only the nights that changed since it was built."""
-    nights = catalog.stale_nights("snapshot", "objects", "detections", "photometry")
+    nights = catalog.stale_nights("snapshot")
     if nights is None or nights:
         publish_snapshot(catalog, nights)
 
 
 def refresh_sky_maps(catalog: Catalog) -> None:
     """Bring the sky maps up to date, rebuilding only the nights that changed since they were built."""
-    nights = catalog.stale_nights(f"sky_{FRAMES[0]}", "exposures", "detections")
+    nights = catalog.stale_nights(f"sky_{FRAMES[0]}")
     if nights is None or nights:
         publish_sky_maps(catalog, nights)
 
@@ -103,11 +103,13 @@ def send_report(
     """Put the message for one night, by default the latest, in the `outbox` table and return it.
 
     It is addressed to the channel, or to one `user`. Posting is left to whatever reads the outbox.
-    A dry run leaves the catalog as it is, and an unknown date gives no message.
+    A dry run only returns the message and leaves nothing behind. An unknown date gives no message.
     """
-    message = _messages(catalog, base_url, title, night_ids(catalog.read("nights"), date))
+    night = night_ids(catalog.read("nights"), date)
     if dry_run:
-        return message
+        with temporary_tables():
+            return catalog.spark.createDataFrame(_messages(catalog, base_url, title, night).toArrow())
+    message = _messages(catalog, base_url, title, night)
     recipient = CHANNEL if user is None else f"user:{user}"
     return catalog.upsert("outbox", message.withColumn("recipient", F.lit(recipient))).drop("recipient")
 

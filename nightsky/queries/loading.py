@@ -5,14 +5,13 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightsky.functions.dates import Date, utc_date
 from nightsky.operators import upkeep
 from nightsky.operators.exposures import night_calendar
-from nightsky.operators.lookups import object_ids_by_name, with_designation
+from nightsky.operators.lookups import night_ids, object_ids_by_name, on_nights, with_designation
 from nightsky.plans import cleanup, images, ingest
-from nightsky.queries.inputs import scratch_catalog, tables
+from nightsky.queries.inputs import DATE, scratch_catalog, tables
 from nightsky.sources.ephemeris_feed import replies_for
 from nightsky.sources.pointing_feed import parse_pointings
 from nightsky.sources.schemas import POINTING_VALUES, SAMPLE_VALUES
@@ -26,6 +25,18 @@ def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, profiles)
 
 
+def latest_night(spark: SparkSession, folder: str) -> DataFrame:
+    """What the catalog holds for the night with the greatest date."""
+    return night_by_date(spark, folder, None)
+
+
+def night_by_date(spark: SparkSession, folder: str, date: Date | None = DATE) -> DataFrame:
+    """What the catalog holds for one date. An unknown date gives no row."""
+    objects, nights, detections, photometry = tables(spark, folder, *ingest.REPORT_TABLES)
+    chosen = night_ids(nights, date)
+    return upkeep.night_inventory(objects, on_nights(nights, chosen), on_nights(detections, chosen), photometry)
+
+
 def catalog_import(spark: SparkSession, folder: str) -> DataFrame:
     """Store the four report tables by night, and count what each night then holds."""
     catalog = scratch_catalog(spark, folder)

@@ -15,6 +15,8 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One session needs no class loader of its own, through which generated code compiles slowly.
+    "spark.sql.artifact.isolation.enabled": "false",
     # One daily run generates several hundred classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -22,11 +24,14 @@ STARTUP_SETTINGS = {
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when an aggregation on the same key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so such a stage is better run operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # No stream drops late rows, so state keeps growing and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 LOCAL_DEFAULTS = {

@@ -2,15 +2,14 @@
 
 Overwriting Parquet partitions in place cannot empty a night, and a stop halfway leaves a broken
 table. So every write goes to a new folder, `<table>/write=<id>/nightid=<n>/`, and a numbered JSON
-manifest says which folders are current. Readers see a change only once its manifest exists.
-There is one writer at a time, and committed files are never changed or removed.
+manifest says which folders are current. Readers see a change only once its manifest exists, and
+committed files are never changed or removed.
 """
 
 from __future__ import annotations
 
-import copy
-import json
 import threading
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from nightsky.session import run_together
 from nightsky.sources.folder import Folder, NewFolder
+from nightsky.sources.manifest import ConflictError, Manifest, Partition, TableFiles
 from nightsky.sources.schemas import TABLES, Table
 from nightsky.sources.scratch import materialize
 from nightsky.sources.tables import read_table
@@ -28,28 +28,28 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Catalog:
-    """The tables under `root`, as of the last commit. A table never written reads as empty."""
+    """The tables under `root`. A table that was never written reads as empty, with its schema.
+
+    Use one instance per job. Jobs may run side by side as long as none changes what another uses.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._manifests = self.folder / "_manifests"
-        self._lock = threading.Lock()
-        self._uncommitted: list[NewFolder] | None = None
+        self._history = self.folder / "_manifests"
+        self._manifest = Manifest().latest(self._history)
         self._scans: dict[str, DataFrame] = {}
-        self._state = {"version": 0, "clock": 0, "tables": {}, "properties": {}}
-        self.refresh()
+        self._uncommitted: list[NewFolder] | None = None
+        self._lock = threading.Lock()
 
     @property
     def properties(self) -> dict:
         """Small JSON values, such as stream positions, that a transaction commits with the tables."""
-        return self._state["properties"]
+        return self._manifest.properties
 
     def refresh(self) -> None:
         """Pick up what other jobs have committed."""
-        if (self._manifests / _manifest_name(self._state["version"] + 1)).exists():
-            latest = max(name for name in self._manifests.names() if name.endswith(".json"))
-            self._state, self._scans = json.loads(self._manifests.read_text(latest)), {}
+        self._manifest, self._scans = self._manifest.latest(self._history), {}
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -57,18 +57,17 @@ class Catalog:
         if self._uncommitted is not None:
             yield
             return
-        before, self._uncommitted = copy.deepcopy(self._state), []
+        before, self._uncommitted, saving = self._manifest.copy(), [], False
         try:
             yield
-            # If saving fails, the manifest may still have appeared, so its folders must stay.
-            self._uncommitted = []
-            if self._state != before:
-                self._state["version"] += 1
-                self._manifests.create_text(_manifest_name(self._state["version"]), json.dumps(self._state))
-        except BaseException:
-            self._state, self._scans = before, {}
-            for folder in self._uncommitted:
-                folder.discard()
+            saving = True
+            self._manifest = self._manifest.commit(self._history, before, read=self._scans)
+        except BaseException as error:
+            self._manifest, self._scans = before, {}
+            # After an error while saving, the manifest may have appeared, so its folders must stay.
+            if not saving or isinstance(error, ConflictError):
+                for folder in self._uncommitted:
+                    folder.discard()
             raise
         finally:
             self._uncommitted = None
@@ -82,7 +81,7 @@ class Catalog:
         """The table with its bookkeeping columns. Later writes do not change the result."""
         with self._lock:
             if name not in self._scans:
-                self._scans[name] = self._scan(name)
+                self._scans[name] = self._scan(name, self._files(name))
             return self._scans[name]
 
     def read_plain(self, name: str) -> DataFrame:
@@ -90,38 +89,35 @@ class Catalog:
         return self.read(name).selectExpr(*TABLES[name].types)
 
     def is_attached(self, name: str) -> bool:
-        return self._entry(name)["attached"] is not None
+        return self._files(name).attached is not None
 
     def is_empty(self, name: str) -> bool:
         """Whether the table has no files at all."""
-        return not (self._entry(name)["writes"] or self.is_attached(name))
+        return not (self._files(name).writes or self.is_attached(name))
+
+    def stale_nights(self, name: str) -> list[int] | None:
+        """The nights on which a table's sources changed since it was built; None if that may be all."""
+        return self._files(name).stale
 
     def attach(self, folder: str, *names: str) -> None:
         """Adopt delivered tables where they lie, without copying or ever changing their files."""
         with self.transaction():
             for name in names:
-                self._record(name, _new_entry(self._tick(), attached=str(folder)))
+                self._record(name, TableFiles(attached=str(folder)), changed=None)
 
     def create_missing(self, *names: str) -> None:
-        """Register an empty table, with its schema, for each name that has none yet."""
+        """Register each of the tables that does not exist yet as empty."""
         with self.transaction():
-            for name in set(names) - set(self._state["tables"]):
-                self._record(name, _new_entry(self._tick()))
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new."""
-        self.replace(name, rows, partitions=())
+            for name in set(names) - set(self._manifest.tables):
+                self._record(name, TableFiles(), changed=())
 
-    def replace(self, name: str, rows: DataFrame, partitions: Collection[int | None] | None = None) -> None:
+    def replace(self, name: str, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Drop the given partitions, by default the whole table, and add `rows`."""
-        with self.transaction():
-            write, written = self._write(name, rows)
-            now = self._tick()
-            entry = _new_entry(now) if partitions is None else _without(self._entry(name), partitions)
-            if written:
-                entry["writes"][write] = written
-            entry["changed"] |= {str(partition): now for partition in {*written, *(partitions or ())}}
-            self._record(name, entry)
+        self._store(name, rows, partitions)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows whose keys are known to be new, and return them as they were stored."""
+        return self._scan(name, self._store(name, rows, dropping=()))
 
     def upsert(self, name: str, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Store `rows` in place of the rows with the same key, or of all that match `replacing`.
@@ -129,121 +125,92 @@ class Catalog:
         Returns the rows as they were stored.
         """
         if self.is_empty(name):
-            self.append(name, rows)
-            return self.read(name)
+            return self.append(name, rows)
         rows = materialize(_conform(rows, TABLES[name]))
-        self._rewrite(name, rows.select(*TABLES[name].key) if replacing is None else replacing, rows)
+        self._rewrite(name, rows.select(*TABLES[name].key) if replacing is None else replacing, [rows])
         return rows
 
     def delete(self, name: str, matching: DataFrame) -> None:
         """Delete the rows that equal a row of `matching` in all of its columns."""
         if not self.is_empty(name):
-            self._rewrite(name, matching, None)
-
-    def stale_nights(self, name: str, *sources: str) -> list[int] | None:
-        """The nights changed in `sources` since `name` last wrote them; None if that may be all."""
-        built = self._entry(name)
-        stale = set()
-        for source in map(self._entry, sources):
-            if source["created"] > built["created"]:
-                return None
-            stale |= {
-                night for night, at in source["changed"].items() if at > built["changed"].get(night, built["created"])
-            }
-        return sorted(int(night) for night in stale - {"None"})
+            self._rewrite(name, matching, [])
+
+    def compact(self, name: str, max_writes: int = 1) -> None:
+        """Rewrite the partitions that appends have spread over more than `max_writes` folders."""
+        spread = Counter(value for values in self._files(name).writes.values() for value in values)
+        if scattered := [partition for partition, count in spread.items() if count > max_writes]:
+            self.replace(name, self.read(name).where(_in_partitions(TABLES[name], scattered)), scattered)
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned writes, for an operator to expire once no reader needs them."""
+        """Superseded and abandoned writes, for an operator to expire while no job is running."""
         return [
             (self.folder / name / write).path
             for name in sorted(set(self.folder.names()) & set(TABLES))
             for write in (self.folder / name).names()
-            if write not in self._entry(name)["writes"]
+            if write not in self._files(name).writes
         ]
 
-    def _rewrite(self, name: str, leaving: DataFrame, arriving: DataFrame | None) -> None:
+    def _rewrite(self, name: str, leaving: DataFrame, arriving: list[DataFrame]) -> None:
         """Copy only the partitions that lose a row; arriving rows are simply added to the others."""
         table, stored = TABLES[name], self.read(name)
         lost = stored.join(leaving, leaving.columns, "left_semi")
         hit = [row[0] for row in lost.select(table.partition or F.lit(None)).distinct().collect()]
-        pieces = [] if arriving is None else [arriving]
-        if hit:
-            pieces.append(stored.where(_in_partitions(table, hit)).join(leaving, leaving.columns, "left_anti"))
-        if pieces:
-            self.replace(name, reduce(DataFrame.unionByName, pieces), hit)
-
-    def _write(self, name: str, rows: DataFrame) -> tuple[str, list[int | None]]:
-        table = TABLES[name]
-        folder = (self.folder / name).new_folder("write=w")
-        self._uncommitted.append(folder)
-        rows = _conform(rows, table)
-        if not table.partition:
-            rows.write.parquet(folder.path)
-            return folder.name, [None]
-        # Rebalancing gives a quiet night one file and spreads a busy night over many tasks.
-        rows.hint("rebalance", table.partition).write.partitionBy(table.partition).parquet(folder.path)
-        values = [entry.partition("=")[2] for entry in folder.names() if entry.startswith(table.partition)]
-        return folder.name, [None if value == _NULL_PARTITION else int(value) for value in values]
-
-    def _scan(self, name: str) -> DataFrame:
-        table, entry, root = TABLES[name], self._entry(name), (self.folder / name).path
+        if hit or arriving:
+            staying = stored.where(_in_partitions(table, hit)).join(leaving, leaving.columns, "left_anti")
+            self.replace(name, reduce(DataFrame.unionByName, arriving, staying), hit)
+
+    def _store(self, name: str, rows: DataFrame, dropping: Collection[Partition] | None) -> TableFiles:
+        with self.transaction():
+            folder = (self.folder / name).new_folder("write=w")
+            self._uncommitted.append(folder)
+            written = _write(rows, TABLES[name], folder)
+            files = self._files(name).without(dropping).with_write(folder.name, written)
+            self._record(name, files, changed=None if dropping is None else {*dropping, *written})
+        return TableFiles().with_write(folder.name, written)
+
+    def _scan(self, name: str, files: TableFiles) -> DataFrame:
+        table, root = TABLES[name], (self.folder / name).path
         pieces = []
-        if entry["attached"]:
-            delivered = _conform(read_table(self.spark, entry["attached"], name), table)
-            pieces.append(delivered.where(~_in_partitions(table, entry["dropped"])))
-        if entry["writes"]:
+        if files.attached:
+            delivered = _conform(read_table(self.spark, files.attached, name), table)
+            pieces.append(delivered.where(~_in_partitions(table, files.dropped)))
+        if files.writes:
+            paths = [f"{root}/{write}/{_subfolder(table, p)}" for write, kept in files.writes.items() for p in kept]
             reader = self.spark.read.schema(table.stored_ddl).option("basePath", root)
-            paths = [
-                f"{root}/{write}/{_subfolder(table, partition)}"
-                for write, partitions in entry["writes"].items()
-                for partition in partitions
-            ]
             pieces.append(reader.parquet(*paths).selectExpr(*table.stored_types))
         if not pieces:
             nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.stored_types.items())
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         return reduce(DataFrame.unionByName, pieces)
 
-    def _entry(self, name: str) -> dict:
-        return self._state["tables"].get(name) or _new_entry(0)
+    def _files(self, name: str) -> TableFiles:
+        return self._manifest.tables.get(name, TableFiles())
 
-    def _record(self, name: str, entry: dict) -> None:
+    def _record(self, name: str, files: TableFiles, changed: Collection[Partition] | None) -> None:
         with self._lock:
-            self._state["tables"][name] = entry | {"schema": TABLES[name].stored_ddl}
+            tables = self._manifest.tables
+            tables[name] = files
+            tables |= {built: tables[built].outdated_in(changed) for built in tables if name in TABLES[built].sources}
             self._scans.pop(name, None)
 
-    def _tick(self) -> int:
-        with self._lock:
-            self._state["clock"] += 1
-            return self._state["clock"]
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
 
-
-def _new_entry(created: int, attached: str | None = None) -> dict:
-    return {"created": created, "attached": attached, "dropped": [], "writes": {}, "changed": {}}
-
-
-def _without(entry: dict, partitions: Collection[int | None]) -> dict:
-    gone = set(partitions)
-    kept = {write: [value for value in values if value not in gone] for write, values in entry["writes"].items()}
-    return entry | {
-        "dropped": list(gone | set(entry["dropped"])) if entry["attached"] else [],
-        "writes": {write: values for write, values in kept.items() if values},
-        "changed": dict(entry["changed"]),
-    }
+def _write(rows: DataFrame, table: Table, folder: Folder) -> list[Partition]:
+    rows = _conform(rows, table)
+    if not table.partition:
+        rows.write.parquet(folder.path)
+        return [None]
+    # Rebalancing gives a quiet night one file and spreads a busy night over many tasks.
+    rows.hint("rebalance", table.partition).write.partitionBy(table.partition).parquet(folder.path)
+    values = [entry.partition("=")[2] for entry in folder.names() if entry.startswith(table.partition)]
+    return [None if value == _NULL_PARTITION else int(value) for value in values]
 
 
-def _subfolder(table: Table, partition: int | None) -> str:
-    if not table.partition:
-        return ""
-    return f"{table.partition}={_NULL_PARTITION if partition is None else partition}"
+def _subfolder(table: Table, partition: Partition) -> str:
+    return f"{table.partition}={_NULL_PARTITION if partition is None else partition}" if table.partition else ""
 
 
-def _in_partitions(table: Table, partitions: Collection[int | None]) -> Column:
-    """Never null. An unpartitioned table counts as the single partition None."""
+def _in_partitions(table: Table, partitions: Collection[Partition]) -> Column:
+    """A test that is never null, so that it can be negated."""
     values = ", ".join(str(partition) for partition in partitions if partition is not None)
     column = table.partition or "NULL"
     listed = f"{column} IS NOT NULL AND {column} IN ({values})" if values else "false"
@@ -251,7 +218,8 @@ def _in_partitions(table: Table, partitions: Collection[int | None]) -> Column:
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
+    """Exactly the table's stored columns. Only bookkeeping columns may be missing from `rows`."""
     given = {*rows.columns, *table.types}
-    sources = {column: column if column in given else "NULL" for column in table.stored_types}
-    sources |= {column.split()[0]: sql for column, sql in table.derived.items()}
-    return rows.selectExpr(*(f"CAST({sources[name]} AS {kind}) AS {name}" for name, kind in table.stored_types.items()))
+    values = {column: column if column in given else "NULL" for column in table.stored_types}
+    values |= {column.split()[0]: sql for column, sql in table.derived.items()}
+    return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in table.stored_types.items()))

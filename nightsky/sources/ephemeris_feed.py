@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightsky.functions.columns import with_columns_once
 from nightsky.functions.dates import Date, date_span, in_span
 from nightsky.sources.schemas import SAMPLE_VALUES
 
@@ -23,46 +24,49 @@ _STRICT = {"allowSingleQuotes": "false"}
 _REPLY_SCHEMA = "samples array<string>"
 _SAMPLE_SCHEMA = ", ".join(f"{name} double" for name in _NUMBERS)
 
+_REPLY_PROBLEM = """
+    CASE WHEN desg IS NULL OR desg = '' THEN 'no_target'
+         WHEN NOT is_json THEN 'broken_json'
+         WHEN reply.samples IS NULL THEN 'no_samples'
+    END
+"""
+_SAMPLE_PROBLEM = """
+    CASE WHEN jd IS NULL THEN 'no_time'
+         WHEN (ra_deg >= 0 AND ra_deg < 360 AND dec_deg BETWEEN -90 AND 90) IS NOT TRUE THEN 'bad_position'
+    END
+"""
+
 
 def replies_for(feed: DataFrame, targets: Sequence[str] | None = None) -> DataFrame:
-    """The replies for the given targets, by default all, with `desg` trimmed of spaces."""
+    """The replies for the given targets, by default all, once each and with `desg` trimmed of spaces."""
     replies = feed.withColumn("desg", F.trim("desg"))
-    return replies if targets is None else replies.where(F.col("desg").isin(list(targets)))
+    if targets is not None:
+        replies = replies.where(F.col("desg").isin(list(targets)))
+    # Parsing costs far more than this shuffle, which also spreads the replies over all cores.
+    return replies.distinct()
 
 
 def parse_replies(replies: DataFrame, start: Date = BACKFILL_START, stop: Date = BACKFILL_STOP) -> DataFrame:
-    """One row per sample, or per unusable reply, with the `reason` if it is unusable.
+    """One row per sample, or per unusable reply, with its `content` and a `reason` if it is unusable.
 
     A value that is not a finite JSON number is null. Sound samples outside the dates are left out.
     """
-    # The JSON reader stops after the first value; wrapping the text in a list exposes what follows.
-    reply_problem = """
-        CASE WHEN desg IS NULL OR desg = '' THEN 'no_target'
-             WHEN json_array_length(concat('[', payload, ',0]')) IS DISTINCT FROM 2 THEN 'broken_json'
-             WHEN reply.samples IS NULL THEN 'no_samples'
-        END
-    """
-    sample_problem = """
-        CASE WHEN jd IS NULL THEN 'no_time'
-             WHEN (ra_deg >= 0 AND ra_deg < 360 AND dec_deg BETWEEN -90 AND 90) IS NOT TRUE THEN 'bad_position'
-        END
-    """
     reply = ["replyid", "received_at", "desg"]
+    # The JSON reader stops after the first value; wrapping the text in a list exposes what follows.
+    is_json = "json_array_length(concat('[', payload, ',0]')) <=> 2"
+    listed = (
+        with_columns_once(replies, {"reply": F.from_json("payload", _REPLY_SCHEMA, _STRICT), "is_json": is_json})
+        .selectExpr("*", f"{_REPLY_PROBLEM} AS reason")
+        .selectExpr("*", "posexplode(if(reason IS NULL, reply.samples, array(payload))) AS (index, content)")
+        .selectExpr(*reply, f"if(reason IS NULL, index, {WHOLE_REPLY}) AS position", "content", "reason")
+    )
+    numbers = [f"if(abs(sample.{name}) < double('Infinity'), sample.{name}, NULL) AS {name}" for name in _NUMBERS]
     return (
-        replies.withColumn("reply", F.from_json("payload", _REPLY_SCHEMA, _STRICT))
-        .withColumn("reason", F.expr(reply_problem))
-        .selectExpr(*reply, "reason", "posexplode(if(reason IS NULL, reply.samples, array(payload))) AS (index, content)")
-        # Unpacking through a generator parses each sample once, however many filters follow.
-        .select("*", F.inline_outer(F.array(F.from_json("content", _SAMPLE_SCHEMA, _STRICT))))
-        .selectExpr(
-            *reply,
-            f"if(reason IS NULL, index, {WHOLE_REPLY}) AS position",
-            "content",
-            "reason",
-            *(f"if(abs({name}) < double('Infinity'), {name}, NULL) AS {name}" for name in _NUMBERS),
-        )
-        .withColumn("reason", F.expr(f"coalesce(reason, {sample_problem})"))
+        with_columns_once(listed, {"sample": F.from_json("content", _SAMPLE_SCHEMA, _STRICT)})
+        .selectExpr(*listed.columns, *numbers)
+        .withColumn("reason", F.expr(f"coalesce(reason, {_SAMPLE_PROBLEM})"))
         .where(F.col("reason").isNotNull() | in_span("jd", date_span(start, stop)))
+        .withColumn("content", F.expr("if(reason IS NULL, NULL, content)"))
     )
 
 

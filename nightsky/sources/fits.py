@@ -1,6 +1,5 @@
 """Cutouts as FITS files, each with one two-dimensional image of 32-bit floats."""
 
-import posixpath
 import sys
 from collections.abc import Iterator
 
@@ -36,25 +35,25 @@ def write_cutout_files(cutouts: DataFrame, path: str) -> None:
 
     The tasks write the files, under names that a retry repeats. `path` must be one that PyArrow opens.
     """
+    filesystem, root = pyarrow.fs.FileSystem.from_uri(path)
+    filesystem.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = pyarrow.fs.FileSystem.from_uri(path)
         for batch in batches:
             for night in batch["nightid"].unique():
                 filesystem.create_dir(f"{root}/{night}")
             for night, foundid, header, pixels in zip(*batch.columns):
-                image = pixels.values.to_numpy(zero_copy_only=False).astype(_PIXEL).tobytes() if pixels.is_valid else b""
-                with filesystem.open_output_stream(posixpath.join(root, str(night), f"{foundid}.fits")) as file:
-                    file.write(header.as_py().encode("ascii") + image + bytes(-len(image) % _BLOCK))
+                with filesystem.open_output_stream(f"{root}/{night}/{foundid}.fits") as file:
+                    file.write(header.as_py().encode("ascii") + _encode(pixels))
             yield batch.select(["foundid"])
 
     values = {key: f"'{value}'" for key, value in _FIXED_CARDS.items()} | {
         key: f"string({column})" for key, (column, _) in _COLUMN_CARDS.items()
     }
     cards = ", ".join(f"rpad(format_string('{key:<8}= %20s', {value}), {_CARD})" for key, value in values.items())
-    files = cutouts.hint("rebalance", "nightid").selectExpr(
-        "nightid", "foundid", f"rpad(concat({cards}, 'END'), {_BLOCK}) AS header", f"if({IS_WHOLE}, pixels, NULL) AS pixels"
-    )
+    header = f"rpad(concat({cards}, 'END'), {_BLOCK}) AS header"
+    pixels = f"if({IS_WHOLE}, pixels, NULL) AS pixels"
+    files = cutouts.hint("rebalance", "nightid").selectExpr("nightid", "foundid", header, pixels)
     files.mapInArrow(write, "foundid bigint").write.format("noop").mode("append").save()
 
 
@@ -67,16 +66,17 @@ def read_cutout_files(spark: SparkSession, path: str) -> DataFrame:
         return f"trim(regexp_extract(header, '{any_cards}{key:<8}= ([^/]{{0,{_CARD - 10}}})'))"
 
     is_supported = " AND ".join(f"{card(key)} = '{value}'" for key, value in _FIXED_CARDS.items())
+    is_described = "(width > 0 AND height > 0 AND foundid + target_x + target_y IS NOT NULL) IS TRUE"
     reason = f"""
-        CASE WHEN (width > 0 AND height > 0 AND foundid + target_x + target_y IS NOT NULL) IS NOT TRUE THEN 'bad_header'
+        CASE WHEN NOT {is_described} THEN 'bad_header'
              WHEN NOT ({is_supported}) THEN 'unsupported_format'
              WHEN length(content) < image_start + image_bytes THEN 'incomplete_image'
         END
     """
+    header = f"regexp_extract(decode(content, 'ISO-8859-1'), '{any_cards}END {{5}}', 0)"
+    image = "if(reason IS NULL, substr(content, int(image_start) + 1, int(image_bytes)), NULL)"
     return (
-        files.selectExpr(
-            "path AS file_path", "content", f"regexp_extract(decode(content, 'ISO-8859-1'), '{any_cards}END {{5}}', 0) AS header"
-        )
+        files.selectExpr("path AS file_path", "content", f"{header} AS header")
         .selectExpr("*", *(f"try_cast({card(key)} AS {kind}) AS {name}" for key, (name, kind) in _COLUMN_CARDS.items()))
         .selectExpr(
             "*",
@@ -84,11 +84,17 @@ def read_cutout_files(spark: SparkSession, path: str) -> DataFrame:
             f"double(width) * height * {_PIXEL.itemsize} AS image_bytes",
         )
         .selectExpr("*", f"{reason} AS reason")
-        .withColumn("pixels", _decode(F.expr("if(reason IS NULL, substr(content, int(image_start) + 1, int(image_bytes)), NULL)")))
+        .withColumn("pixels", _decode(F.expr(image)))
         .select("file_path", "foundid", "target_x", "target_y", "width", "height", "pixels", "reason")
     )
 
 
+def _encode(pixels: pa.ListScalar) -> bytes:
+    """An array as big-endian floats, with null as NaN, filled up to whole blocks."""
+    image = pixels.values.to_numpy(zero_copy_only=False).astype(_PIXEL).tobytes() if pixels.is_valid else b""
+    return image + bytes(-len(image) % _BLOCK)
+
+
 @F.arrow_udf(ArrayType(FloatType()))
 def _decode(images: pa.Array) -> pa.Array:
     """Big-endian floats to arrays, with NaN as null."""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+_renaming = threading.Lock()
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -38,8 +41,11 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear complete or not at all. An existing file is an error."""
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a new file appear complete or not at all. Returns False if the name is taken.
+
+        Between processes this is as safe as the file system's rename, which on HDFS never replaces.
+        """
         filesystem, path = (self / name)._resolve()
         _, draft = (self / f"_draft-{uuid.uuid4().hex}")._resolve()
         stream = filesystem.create(draft, False)
@@ -47,9 +53,13 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if filesystem.exists(path) or not filesystem.rename(draft, path):
+        with _renaming:
+            created = not filesystem.exists(path) and filesystem.rename(draft, path)
+        if not created:
             filesystem.delete(draft, False)
-            raise FileExistsError(f"{self.path}/{name}")
+            if not filesystem.exists(path):
+                raise OSError(f"could not create {self.path}/{name}")
+        return created
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

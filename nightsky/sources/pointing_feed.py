@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightsky.functions.columns import with_columns_once
 from nightsky.sources.schemas import POINTING_VALUES
 
 # A cast alone would also accept NaN, Infinity, hexadecimal, suffixes such as 1d, and tabs.
@@ -34,12 +35,9 @@ def parse_pointings(feed: DataFrame) -> DataFrame:
         "band": "lower(band_text)",
         "side_px": f"if(side_px_text RLIKE r'{_INTEGER}', try_cast(side_px_text AS int), NULL)",
     }
-    return (
-        feed.selectExpr("*", f"split(csv_line, ',', {len(values) + 1}) AS fields")
-        .selectExpr("*", *(f"trim(get(fields, {index})) AS {name}_text" for index, name in enumerate(values)))
-        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in values.items()))
-        .selectExpr(*feed.columns, *values, f"{_REASON} AS reason")
-    )
+    split = with_columns_once(feed, {"fields": f"split(csv_line, ',', {len(values) + 1})"})
+    texts = split.selectExpr("*", *(f"trim(get(fields, {index})) AS {name}_text" for index, name in enumerate(values)))
+    return with_columns_once(texts, values).selectExpr(*feed.columns, *values, f"{_REASON} AS reason")
 
 
 def rejected_pointings(messages: DataFrame) -> DataFrame:

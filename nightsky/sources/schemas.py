@@ -23,7 +23,6 @@ _REPORT = (
     "nightid bigint, night_date date, fallback string, title string, text string, covered string, "
     "brightest string, best_observed string, payload string"
 )
-_SKY_MAP = "nightid bigint, lon_cell int, lat_cell int, n_exposures bigint, n_detections bigint, n_targets bigint"
 _BY_OBJECT = {"partition": SHARD, "derived": {"shard int": f"pmod(xxhash64(objid), {OBJECT_SHARDS})"}}
 
 
@@ -37,6 +36,7 @@ class Table:
 
     `bookkeeping` columns exist only inside a catalog and are null unless a job fills them.
     `derived` maps further stored columns to the SQL that computes them on every write.
+    A change to one of its `sources` marks that night of the table as out of date.
     """
 
     ddl: str
@@ -44,6 +44,7 @@ class Table:
     partition: str | None = None
     bookkeeping: str = ""
     derived: dict[str, str] = field(default_factory=dict)
+    sources: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -128,6 +129,13 @@ QUARANTINES = {
     "audit": Table("problem string, row_id bigint", ("problem", "row_id")),
 }
 
+_SKY_MAP = Table(
+    "nightid bigint, lon_cell int, lat_cell int, n_exposures bigint, n_detections bigint, n_targets bigint",
+    ("nightid", "lon_cell", "lat_cell"),
+    NIGHT,
+    sources=("exposures", "detections"),
+)
+
 PUBLISHED_TABLES = {
     "snapshot": Table(
         "foundid bigint, objid bigint, desg string, night_date date, obsjd double, band string, ra_deg double, "
@@ -135,8 +143,9 @@ PUBLISHED_TABLES = {
         ("foundid",),
         NIGHT,
         bookkeeping="nightid bigint",
+        sources=("objects", "detections", "photometry"),
     ),
-    **{f"sky_{frame}": Table(_SKY_MAP, ("nightid", "lon_cell", "lat_cell"), NIGHT) for frame in FRAMES},
+    **dict.fromkeys((f"sky_{frame}" for frame in FRAMES), _SKY_MAP),
     "night_targets": Table(
         "objid bigint, band string, desg string, n_detections bigint, mean_vmag double, min_mag double, "
         "max_ostat double, n_stacked bigint, preview array<int>",

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_with(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """`materialize`, and also the value of one small SQL aggregate over the rows."""
+    stored = materialize(rows)
+    return stored, stored.selectExpr(aggregate).first()[0]
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends."""

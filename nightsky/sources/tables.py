@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightsky.sources.folder import Folder
 from nightsky.sources.schemas import TABLES
 
 
@@ -40,6 +41,8 @@ def read_checked_table(spark: SparkSession, folder: str, name: str) -> DataFrame
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read a table as a stream of the files that land in it."""
+    if not Folder(spark, table_path(folder, name)).exists():
+        raise FileNotFoundError(table_path(folder, name))
     reader = spark.readStream.schema(TABLES[name].ddl).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only through a glob, hence the braces.
     return reader.parquet(table_path(folder, f"{{{name}}}"))

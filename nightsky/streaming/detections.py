@@ -105,10 +105,10 @@ def ephemeris_updates(catalog: Catalog, detections: DataFrame, interval: str | N
     """
 
     def apply(batch: DataFrame) -> None:
-        nearby = history_around(catalog.read_plain("uncertainty_track").unionByName(batch), batch)
+        history = catalog.read_plain("uncertainty_track").unionByName(batch)
 
         def judge() -> None:
-            stretch = materialize(nearby)
+            stretch = materialize(history_around(history, batch))
             lead_in = stretch.where("is_lead_in")
             flags = abrupt_drops(stretch).join(lead_in, "foundid", "left_anti")
             catalog.upsert("update_flags", flags, replacing=stretch.where("NOT is_lead_in").select("foundid"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from nightsky.plans import publish
 from nightsky.sources.catalog import Catalog
+from nightsky.sources.manifest import ConflictError
 from nightsky.sources.scratch import materialize, temporary_tables
 from tests.compare import tuples
 from tests.rows import land, table
@@ -54,15 +55,29 @@ def test_a_failed_transaction_leaves_no_trace(spark, catalog):
     assert catalog.is_empty("objects") and catalog.unused_folders() == []
 
 
-def test_a_writer_that_missed_a_commit_fails_instead_of_undoing_it(spark, catalog):
-    late = reopened(catalog)
+def test_jobs_commit_side_by_side_unless_they_use_the_same_table(spark, catalog):
+    unrelated, writing, reading = (reopened(catalog) for _ in range(3))
+    reading.read("objects")
     catalog.append("objects", table(spark, "objects", [{"objid": 1}]))
-    with pytest.raises(FileExistsError):
-        late.append("objects", table(spark, "objects", [{"objid": 2}]))
-    late.refresh()
-    late.append("objects", table(spark, "objects", [{"objid": 3}]))
-    assert tuples(late.read("objects"), "objid") == [(1,), (3,)]
-    assert len(late.unused_folders()) == 1
+
+    unrelated.append("nights", table(spark, "nights", [{}]))
+    with pytest.raises(ConflictError, match="objects"):
+        writing.append("objects", table(spark, "objects", [{"objid": 2}]))
+    with pytest.raises(ConflictError, match="objects"):
+        reading.append("detections", table(spark, "detections", [{}]))
+
+    writing.refresh()
+    writing.append("objects", table(spark, "objects", [{"objid": 3}]))
+    assert tuples(writing.read("objects"), "objid") == [(1,), (3,)]
+    assert writing.read("nights").count() == 1 and writing.unused_folders() == []
+
+
+def test_compacting_merges_the_files_of_a_night_and_keeps_its_rows(spark, catalog):
+    catalog.append("detections", table(spark, "detections", THREE_NIGHTS))
+    catalog.append("detections", table(spark, "detections", [{"foundid": 9}]))
+    before = stored(catalog)
+    catalog.compact("detections")
+    assert stored(catalog) == before and len(catalog.read("detections").inputFiles()) == 3
 
 
 def test_the_snapshot_survives_a_failed_build_and_ignores_a_killed_one(spark, catalog, tmp_path):
@@ -93,7 +108,7 @@ def test_refreshing_the_snapshot_rebuilds_only_changed_nights(spark, catalog):
     assert tuples(catalog.read("snapshot"), "foundid", "mag") == [(1, None), (2, None), (4, 9)]
     (kept,) = before & set(catalog.read("snapshot").inputFiles())
     assert "nightid=1" in kept
-    assert catalog.stale_nights("snapshot", "detections", "photometry") == []
+    assert catalog.stale_nights("snapshot") == []
 
     catalog.replace("objects", table(spark, "objects", [{"desg": "1P"}]))
     publish.refresh_snapshot(catalog)

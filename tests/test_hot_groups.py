@@ -92,7 +92,8 @@ def test_clipped_lines_are_the_same_inside_and_across_tasks(spark, limit):
         series[key] = times, 15 + 0.01 * (times - 2458800) + random.uniform(-0.1, 0.1, size) - (random.random(size) < 0.1)
     series[4] = np.full(30, 2458800.123), np.append(np.full(29, 15.1), 9)
     points = [{"key": key, "times": [t], "values": [v]} for key in series for t, v in zip(*series[key])]
-    fits = clipped_fit(spark.createDataFrame(pa.Table.from_pylist(points)), ["key"], 2.5, floor=0.05, limit=limit)
+    points = spark.createDataFrame(pa.Table.from_pylist(points))
+    fits = clipped_fit(points, ["key"], find_hot_groups(points, ["key"], limit), 2.5, floor=0.05)
     assert_same_rows(fits, [{"key": key, **brute_force.clipped_line(*series[key], 2.5, 0.05)} for key in series])
 
 
