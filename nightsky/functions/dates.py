@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNIX_EPOCH_JD = 2440587.5
-BLOCKS_PER_DAY = 256
 
 Date = datetime.date | str
 Span = tuple[float, float]
@@ -40,8 +39,3 @@ def utc_day(jd: str) -> Column:
 
 def utc_date(jd: str) -> Column:
     return F.date_from_unix_date(utc_day(jd))
-
-
-def time_block(jd: str) -> Column:
-    """Numbers slices of about six minutes, which split a busy object's history between tasks."""
-    return F.expr(f"floor({jd} * {BLOCKS_PER_DAY})")

@@ -57,7 +57,8 @@ def gnomonic(p: str, c: str) -> dict[str, Column]:
         "xi": f"({p}_y * {c}_x - {p}_x * {c}_y) / {cos_dec}",
         "eta": f"({p}_z * {cos_dec} - {c}_z * ({p}_x * {c}_x + {p}_y * {c}_y) / {cos_dec})",
     }
-    return {name: F.expr(f"if({_dot(p, c)} > 0, degrees({sql} / ({_dot(p, c)})), NULL)") for name, sql in offsets.items()}
+    depth = f"({_dot(p, c)})"
+    return {name: F.expr(f"if({depth} > 0, degrees({sql} / {depth}), NULL)") for name, sql in offsets.items()}
 
 
 def chord(a: str, b: str) -> Column:

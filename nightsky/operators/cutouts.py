@@ -85,7 +85,8 @@ def with_detection(cutouts: DataFrame, detections: DataFrame) -> DataFrame:
 def sun_aligned_images(cutouts: DataFrame, detections: DataFrame) -> DataFrame:
     """Each cutout resampled so that the target is centred and the Sun lies to the right."""
     oriented = with_detection(cutouts, detections.where("sun_pa_deg IS NOT NULL"))
-    return oriented.select("foundid", *STACK_KEY, "zeropoint", sun_aligned(cutout_struct(), "sun_pa_deg").alias("pixels"))
+    pixels = sun_aligned(cutout_struct(), "sun_pa_deg").alias("pixels")
+    return oriented.select("foundid", *STACK_KEY, "zeropoint", pixels)
 
 
 def centroid_offsets(cutouts: DataFrame, sigma_px: float = 1.5, moves: int = 20) -> DataFrame:

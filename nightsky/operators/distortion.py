@@ -48,7 +48,9 @@ def fit_distortions(
     )
 
 
-def undistorted_images(cutouts: DataFrame, detections: DataFrame, exposures: DataFrame, cameras: DataFrame) -> DataFrame:
+def undistorted_images(
+    cutouts: DataFrame, detections: DataFrame, exposures: DataFrame, cameras: DataFrame
+) -> DataFrame:
     """Each cutout on a true sky grid about its target, with the Sun to the right.
 
     Every output pixel holds exactly the counts that fall within its outline on the detector, and is

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightsky.functions import sphere
-from nightsky.functions.dates import UNIX_EPOCH_JD, Span, midnight_jd, time_block, utc_day
+from nightsky.functions.dates import UNIX_EPOCH_JD, Span, midnight_jd, utc_day
 from nightsky.operators.grid import nearby_objects
 from nightsky.operators.ordered import bracket_join, merge_spans, with_previous
 from nightsky.sources.schemas import PREDICTED, SAMPLE_VALUES
@@ -36,7 +36,9 @@ def segments(ephemerides: DataFrame, values: tuple[str, ...] = PREDICTED, span:
     position = sphere.unit_vector("u")
     columns = ["jd", *position, *values]
     samples = distinct_samples(ephemerides, span).withColumns(position).selectExpr("objid", *columns)
-    return with_previous(samples, ["objid"], ["jd"], time_block("jd"), columns).where("last_jd IS NOT NULL")
+    # No two samples of an object share a time, so slices of a minute always split its ephemeris.
+    samples = samples.withColumn("block", F.expr("floor(jd * 1440)"))
+    return with_previous(samples, ["objid"], ["jd"], columns).where("last_jd IS NOT NULL")
 
 
 def position_at(name: str, time: str) -> dict[str, Column]:
@@ -119,8 +121,8 @@ def coverage_gaps(
 
 def revision_shifts(revised: DataFrame, detections: DataFrame, moved_arcsec: float = 20.0) -> DataFrame:
     """Per object in `revised`, how far those samples move its stored detections, in arcsec."""
-    targets = revised.select("objid").distinct()
-    stored = detections.join(revised, "objid", "left_semi").selectExpr("objid", "obsjd AS jd", "ra_deg", "dec_deg")
+    targets = materialize(revised.select("objid").distinct())
+    stored = detections.join(targets, "objid").selectExpr("foundid", "objid", "obsjd AS jd", "ra_deg", "dec_deg")
     shifts = (
         bracket_join(stored, revised.select("objid", "jd", "ra_deg", "dec_deg"), ["objid"], "jd")
         .withColumns(

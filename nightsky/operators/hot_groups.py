@@ -16,10 +16,11 @@ MAX_MEDIAN_VALUES = 50_000
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The keys of the oversized groups and the size of the largest."""
+    """The keys of the oversized groups, the size of the largest and the size of all together."""
 
     keys: DataFrame
     largest: int
+    total: int
 
     def only(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.keys, self.keys.columns, "left_semi")
@@ -31,8 +32,8 @@ class HotGroups:
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], limit: int, size: str = "count(*)") -> HotGroups | None:
     """The groups whose `size` aggregate exceeds `limit`, or None if there are none."""
     hot = rows.groupBy(*keys).agg(F.expr(size).alias("_size")).where(F.col("_size") > limit)
-    largest = hot.agg(F.max("_size")).first()[0]
-    return None if largest is None else HotGroups(materialize(hot.drop("_size")), largest)
+    largest, total = hot.agg(F.max("_size"), F.sum("_size")).first()
+    return None if largest is None else HotGroups(materialize(hot.drop("_size")), largest, total)
 
 
 def group_median(

@@ -13,11 +13,11 @@ from nightsky.functions.criteria import (
     well_located,
     well_measured,
 )
-from nightsky.functions.dates import time_block, utc_date
+from nightsky.functions.dates import utc_date
 from nightsky.operators.clipping import MAX_VALUES_IN_TASK, clipped_fit
 from nightsky.operators.hot_groups import find_hot_groups, group_median
 from nightsky.operators.lookups import only_comets, with_designation, with_photometry
-from nightsky.operators.ordered import bracket_join, with_row_number
+from nightsky.operators.ordered import bracket_join, in_time_blocks, with_row_number
 from nightsky.sources.scratch import materialize
 
 SERIES = ["objid", "band"]
@@ -28,12 +28,17 @@ def good_measurements(detections: DataFrame, photometry: DataFrame) -> DataFrame
     return with_photometry(detections, photometry.where(well_measured()))
 
 
+def with_seq(rows: DataFrame, tie_break: str = "foundid") -> DataFrame:
+    """Add `seq`, which numbers each object's rows from 1 in time order."""
+    order = ["obsjd", tie_break]
+    return with_row_number(in_time_blocks(materialize(rows), ["objid"], order), ["objid"], order, "seq")
+
+
 def numbered_measurements(detections: DataFrame, photometry: DataFrame, objects: DataFrame) -> DataFrame:
     """Every measurement with its designation and `seq`, its place in the object's light curve."""
     values = ["obsjd", "band", "tmtp", "rh", "delta", "flux", "mag", "mag_err", "ostat"]
-    measured = materialize(with_photometry(detections, photometry).select("foundid", "objid", *values))
-    numbered = with_row_number(measured, ["objid"], ["obsjd", "foundid"], time_block("obsjd"), "seq")
-    return with_designation(numbered, objects).select("foundid", "objid", "desg", "seq", *values)
+    measured = with_photometry(detections, photometry).select("foundid", "objid", *values)
+    return with_designation(with_seq(measured), objects).select("foundid", "objid", "desg", "seq", *values)
 
 
 def target_summaries(objects: DataFrame, detections: DataFrame, photometry: DataFrame) -> DataFrame:
@@ -100,7 +105,7 @@ def colors(detections: DataFrame, photometry: DataFrame, blue: str = "g", red: s
     night = ["objid", "nightid"]
     measured = good_measurements(detections.where(F.col("band").isin(blue, red)), photometry)
     measured = materialize(measured.select(*night, "band", "obsjd", "foundid", "mag"))
-    blues = measured.where(F.col("band") == blue).select(*night, "obsjd", "mag")
+    blues = measured.where(F.col("band") == blue).drop("band")
     reds = measured.where(F.col("band") == red).groupBy(*night, "obsjd").agg(F.expr("min_by(mag, foundid) AS mag"))
     nearest = "if(before IS NULL OR after.obsjd - obsjd < obsjd - before.obsjd, after.mag, before.mag)"
     pairs = bracket_join(blues, reds, night, "obsjd").selectExpr(*night, f"mag - {nearest} AS color").dropna()
@@ -116,7 +121,9 @@ def colors(detections: DataFrame, photometry: DataFrame, blue: str = "g", red: s
     ).selectExpr("objid", "n_pairs", "n_nights", "median AS median_color", "min_color", "max_color")
 
 
-def perihelion_activity(objects: DataFrame, detections: DataFrame, photometry: DataFrame, bin_days: int = 30) -> DataFrame:
+def perihelion_activity(
+    objects: DataFrame, detections: DataFrame, photometry: DataFrame, bin_days: int = 30
+) -> DataFrame:
     """Each comet's distance-corrected magnitude per band, in bins of time from perihelion."""
     timed = only_comets(detections.where(has_distances() & F.col("tmtp").isNotNull()), objects)
     points = good_measurements(timed, photometry).select(
@@ -187,11 +194,12 @@ def brightness_laws(
         )
         .where("is_constrained")
     )
+    moments = [F.expr(f"sum(w * d{a} * d{b}) / sum(w) AS {a}{b}") for a, b in ("xx", "xy", "yy")]
     return (
         points.join(centres, SERIES)
         .selectExpr("*", "x - mean_x AS dx", "y - mean_y AS dy")
         .groupBy(*SERIES, "mean_x", "mean_y")
-        .agg(F.count("*").alias("n_points"), *(F.expr(f"sum(w * d{a} * d{b}) / sum(w) AS {a}{b}") for a, b in ("xx", "xy", "yy")))
+        .agg(F.count("*").alias("n_points"), *moments)
         .selectExpr(
             *SERIES,
             "n_points",

@@ -91,9 +91,10 @@ def with_position(rows: DataFrame, sort_key: Column, keys: Sequence[str] = ("nig
     range and are split further by `objid`.
     """
     block = F.expr(
-        "struct(floor(_key * 64) AS range, _key % 1 != 0 AS is_inside, if(_key % 1 = 0, shiftright(objid, 14), 0) AS ids)"
+        "struct(floor(_key * 64) AS range, _key % 1 != 0 AS is_fraction, if(_key % 1 = 0, objid DIV 16384, 0) AS ids)"
     )
-    ranked = with_row_number(rows.withColumn("_key", sort_key), keys, ["_key", "objid"], block, "position")
+    blocked = rows.withColumn("_key", sort_key).withColumn("block", block)
+    ranked = with_row_number(blocked, keys, ["_key", "objid"], "position")
     return ranked.selectExpr(*rows.columns, "int(position) AS position")
 
 

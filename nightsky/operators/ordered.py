@@ -1,9 +1,9 @@
 """Order-dependent operations on groups that may be too large for one task.
 
 A window partitioned by object would sort the busiest comet's whole history in one task. These
-operators cut each group into *blocks*, work inside the blocks in parallel, and then pass at most
-two rows per block through a per-group step. A block is any column that never decreases along
-the sort order, such as a slice of time. The results equal those of the plain window.
+operators work inside *blocks* of each group in parallel, and then pass at most two rows per block
+through a per-group step. The results equal those of the plain window. The column `block` may hold
+anything that never decreases along the sort order; `in_time_blocks` provides one.
 """
 
 from __future__ import annotations
@@ -13,52 +13,82 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightsky.functions.dates import time_block
+from nightsky.operators.hot_groups import find_hot_groups
+from nightsky.sources.scratch import materialize
 
+BLOCKS_PER_DAY = 256
+MAX_BLOCK_ROWS = 100_000
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, columns: Sequence[str]
+# Blocks are sized from a sample in which one at the limit has this many rows.
+_SAMPLED_ROWS = 200
+
+
+def in_time_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int = MAX_BLOCK_ROWS
 ) -> DataFrame:
-    """Add `last_<column>`: the value in the group's directly preceding row, null for the first."""
+    """Add `block`: a slice of about six minutes of the Julian date that leads `order`.
+
+    A slice that holds more than about `limit` rows of one group, as with a flood of equal times, is
+    cut further into ranges of `order`. `rows` is read more than once, so it should be cheap to scan.
+    """
+    sliced = rows.withColumn("block", F.floor(F.col(order[0]) * BLOCKS_PER_DAY))
+    sampled_limit = min(_SAMPLED_ROWS, limit)
+    sample = sliced.select(*keys, "block").sample(sampled_limit / limit, seed=0)
+    crowded = find_hot_groups(sample, sample.columns, sampled_limit)
+    if crowded is None:
+        return sliced
+    ranges = crowded.only(sliced).repartitionByRange(2 * crowded.total // sampled_limit, *keys, *order)
+    # Stored, because ranges are drawn anew each time they are computed.
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    both = crowded.without(sliced).withColumn("_range", F.lit(0)).unionByName(ranges)
+    return both.withColumn("block", F.struct("block", "_range")).select(*sliced.columns)
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Replace `block` by `last_<column>`: the value in the group's preceding row, null for the first."""
     carried = F.expr(f"struct({', '.join(columns)})")
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    inner = rows.withColumn("_block", block).withColumns(
+    in_block = Window.partitionBy(*keys, "block").orderBy(*order)
+    inner = rows.withColumns(
         {"_previous": F.lag(carried).over(in_block), "_has_next": F.lead(F.lit(True)).over(in_block)}
     )
     # The first and last rows of all blocks meet in the null lane; other rows stay with their block.
     in_lane = Window.partitionBy(*keys, "_lane").orderBy(*order)
     return (
-        inner.withColumn("_lane", F.expr("if(_previous IS NOT NULL AND _has_next, _block, NULL)"))
+        inner.withColumn("_lane", F.expr("if(_previous IS NOT NULL AND _has_next, block, NULL)"))
         .withColumn("_previous", F.coalesce("_previous", F.lag(carried).over(in_lane)))
         .selectExpr(*rows.columns, *(f"_previous.{column} AS last_{column}" for column in columns))
+        .drop("block")
     )
 
 
-def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, name: str) -> DataFrame:
-    """Number each group's rows from 1, as a bigint column."""
-    block_key = [*keys, "_block"]
-    blocked = rows.withColumn("_block", block)
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocked.groupBy(*block_key).count().select(*block_key, F.sum("count").over(earlier).alias("_offset"))
+def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Replace `block` by a bigint column that numbers each group's rows from 1."""
+    block_key = [*keys, "block"]
+    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(*block_key).count().select(*block_key, F.sum("count").over(earlier).alias("_offset"))
     return (
-        blocked.withColumn("_number", F.row_number().over(Window.partitionBy(*block_key).orderBy(*order)))
+        rows.withColumn("_number", F.row_number().over(Window.partitionBy(*block_key).orderBy(*order)))
+        # The window has already partitioned and sorted the rows for a merge join.
         .join(offsets.hint("merge"), block_key)
         .selectExpr(*rows.columns, f"coalesce(_offset, 0) + _number AS {name}")
+        .drop("block")
     )
 
 
-def bracket_join(probes: DataFrame, marks: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def bracket_join(
+    probes: DataFrame, marks: DataFrame, keys: Sequence[str], time: str, limit: int = MAX_BLOCK_ROWS
+) -> DataFrame:
     """A two-sided as-of join: give each probe the marks of its group that enclose it in time.
 
     Adds the structs `before`, the latest mark at or before the probe, and `after`, the earliest
     later one; each is null if there is none. A group's marks must have distinct times.
     """
-    block_key = [*keys, "_block"]
+    block_key = [*keys, "block"]
     fields = [time, *(column for column in marks.columns if column not in (*keys, time))]
     marks = marks.select(*keys, time, F.struct(*fields).alias("_mark"))
-    events = probes.unionByName(marks, allowMissingColumns=True).withColumns(
-        {"_block": time_block(time), "_is_probe": F.isnull("_mark")}
-    )
+    # A null `_probe` puts a mark before the probes of its time, which any hash keeps apart.
+    events = probes.withColumn("_probe", F.xxhash64("*")).unionByName(marks, allowMissingColumns=True)
+    events = in_time_blocks(events, keys, [time, "_probe"], limit)
 
     def last_seen(mark: str, partition: Sequence[str], *order: Column) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -69,18 +99,18 @@ def bracket_join(probes: DataFrame, marks: DataFrame, keys: Sequence[str], time:
         .agg(F.min("_mark").alias("_first"), F.max("_mark").alias("_last"))
         .select(
             *block_key,
-            last_seen("_last", keys, F.asc("_block")).alias("_before_block"),
-            last_seen("_first", keys, F.desc("_block")).alias("_after_block"),
+            last_seen("_last", keys, F.asc("block")).alias("_before_block"),
+            last_seen("_first", keys, F.desc("block")).alias("_after_block"),
         )
     )
     inside = events.withColumns(
         {
-            "_before": last_seen("_mark", block_key, F.asc(time), F.asc("_is_probe")),
-            "_after": last_seen("_mark", block_key, F.desc(time), F.desc("_is_probe")),
+            "_before": last_seen("_mark", block_key, F.asc(time), F.asc("_probe")),
+            "_after": last_seen("_mark", block_key, F.desc(time), F.desc("_probe")),
         }
     )
     return (
-        inside.where("_is_probe")
+        inside.where("_probe IS NOT NULL")
         .join(outside.hint("merge"), block_key)
         .selectExpr(
             *probes.columns, "coalesce(_before, _before_block) AS before", "coalesce(_after, _after_block) AS after"

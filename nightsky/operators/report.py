@@ -97,13 +97,13 @@ class Report:
 
     def _lines(self) -> DataFrame:
         flagged = nightly.outburst_candidates(on_nights(self.detections, self.nightids), self.photometry)
+        best_observed = nightly.best_observed_comets(self._sightings)
+        updated = ephemeris_updates(self.detections, self.nightids)
         lists = [
             _entries("brightest", nightly.brightest_comets(self._sightings), "position", one_decimal("mean_vmag")),
-            _entries(
-                "best_observed", nightly.best_observed_comets(self._sightings), "-n_detections", F.col("n_detections")
-            ),
+            _entries("best_observed", best_observed, "-n_detections", F.col("n_detections")),
             _entries("outbursts", flagged, "0", one_decimal("max_ostat")),
-            _entries("updates", ephemeris_updates(self.detections, self.nightids), "-max_rate", one_decimal("max_rate")),
+            _entries("updates", updated, "-max_rate", one_decimal("max_rate")),
         ]
         link = chat_link(self.base_url, "target", F.expr("coalesce(desg, string(objid))"))
         named = with_designation(reduce(DataFrame.unionByName, lists), self.objects)

@@ -45,8 +45,9 @@ def _distinct_fields(exposures: DataFrame) -> DataFrame:
         # At a pole the right ascension no longer moves a footprint, but it still turns it.
         f"floor(ra_deg * (cos(radians(int(dec_deg))) + radians(ceil(half_deg))) / {step})",
     ]
-    kept = (F.expr(f"min_by({name}, expid) AS {name}") for name in ("ra_deg", "dec_deg", "half_deg"))
-    return exposures.groupBy("nightid", *map(F.expr, alike)).agg(*kept).select("nightid", "ra_deg", "dec_deg", "half_deg")
+    shape = ("ra_deg", "dec_deg", "half_deg")
+    first = (F.min_by(name, "expid").alias(name) for name in shape)
+    return exposures.groupBy("nightid", *map(F.expr, alike)).agg(*first).select("nightid", *shape)
 
 
 def _line_spacing(footprints: DataFrame) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightsky.functions.criteria import MAX_UNCERTAINTY_ARCSEC, uncertainty, well_located
-from nightsky.functions.dates import time_block
 from nightsky.operators.lookups import on_nights, with_comet_flag
-from nightsky.operators.ordered import with_previous
+from nightsky.operators.ordered import in_time_blocks, with_previous
 from nightsky.sources.scratch import materialize
 
 # A revised orbit shows as a drop faster than this many arcsec a day, to below this many arcsec.
@@ -49,8 +48,8 @@ def uncertainty_quantiles(detections: DataFrame, objects: DataFrame, accuracy: i
 def uncertainty_history(detections: DataFrame) -> DataFrame:
     """Each detection with its object's previous one and the `rate` of change, in arcsec a day."""
     order = ["obsjd", "foundid"]
-    track = detections.selectExpr(*TRACK_COLUMNS)
-    paired = with_previous(track, ["objid"], order, time_block("obsjd"), [*order, "ra3sig", "dec3sig"])
+    track = in_time_blocks(detections.selectExpr(*TRACK_COLUMNS), ["objid"], order)
+    paired = with_previous(track, ["objid"], order, [*order, "ra3sig", "dec3sig"])
     change = "sqrt(pow(ra3sig - last_ra3sig, 2) + pow(dec3sig - last_dec3sig, 2))"
     return paired.withColumn("rate", F.expr(f"try_divide({change}, obsjd - last_obsjd)"))
 
@@ -80,7 +79,7 @@ def history_around(detections: DataFrame, chosen: DataFrame) -> DataFrame:
         )
     )
     nearby = detections.join(materialize(widened), "objid").where("obsjd BETWEEN _before AND _after")
-    return nearby.selectExpr(*TRACK_COLUMNS, "obsjd < _start AS is_lead_in")
+    return materialize(nearby.selectExpr(*TRACK_COLUMNS, "obsjd < _start AS is_lead_in"))
 
 
 def ephemeris_updates(detections: DataFrame, nightids: Sequence[int] | None = None) -> DataFrame:

@@ -23,7 +23,10 @@ def purge_targets(catalog: Catalog, targets: DataFrame) -> DataFrame:
     """
     targets = materialize(targets.select("objid").distinct())
     doomed = catalog.read("detections").join(targets, "objid", "left_semi")
-    return catalog.together(partial(remove_detections, catalog, doomed), partial(catalog.delete, "ephemerides", targets))[0]
+    removed, _ = catalog.together(
+        partial(remove_detections, catalog, doomed), partial(catalog.delete, "ephemerides", targets)
+    )
+    return removed
 
 
 def remove_detections(catalog: Catalog, detections: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def add_detections(catalog: Catalog, matches: DataFrame, job: str, former: DataF
     found = with_new_ids(matches.join(known, PAIR, "left_anti"), "foundid", PAIR, last)
     if former is not None:
         ids = former.groupBy(*PAIR).agg(F.min("foundid").alias("former_id"))
-        found = found.join(ids, PAIR, "left").withColumn("foundid", F.coalesce("former_id", "foundid")).drop("former_id")
-    found = materialize(found.withColumn("found_by", F.lit(job)))
+        found = found.join(ids, PAIR, "left").withColumn("foundid", F.coalesce("former_id", "foundid"))
+    found = materialize(found.drop("former_id").withColumn("found_by", F.lit(job)))
     catalog.append("detections", found)
     return found

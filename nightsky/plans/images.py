@@ -104,7 +104,7 @@ def _finished_stacks(catalog: Catalog, scope: Scope, members: DataFrame) -> Data
     """
     key = list(STACK_KEY)
     stored = scope.read(catalog, "stacks").selectExpr(
-        "'row' AS kind", "concat_ws('/', string(objid), string(nightid), band) AS file_path", "explode(members) AS foundid"
+        "'row' AS kind", "string(struct(objid, nightid, band)) AS file_path", "explode(members) AS foundid"
     )
     listed = upkeep.written_files(catalog.read("product_files")).where("kind IN ('stack', 'preview')")
     searched = scope.read(catalog, "detections").where("found_by IS NOT NULL").selectExpr(*key, "'search' AS kind")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nightsky.functions.dates import Date, utc_date
 from nightsky.operators.lightcurves import numbered_measurements
-from nightsky.operators.lookups import night_ids, with_designation, with_photometry
+from nightsky.operators.lookups import distinct_nights, night_ids, with_designation, with_photometry
 from nightsky.operators.report import Report
 from nightsky.operators.sky import sky_maps
 from nightsky.operators.stacks import CENTRE_PIXEL
@@ -122,9 +122,10 @@ def archive_reports(catalog: Catalog, base_url: str, title: str, date: Date | No
 
 def detection_details(catalog: Catalog, chosen: DataFrame) -> DataFrame:
     """The stored detections among `chosen`, with designation, date, photometry and `stack_centre`."""
-    detections = catalog.read("detections").join(chosen, "foundid", "left_semi")
-    photometry = catalog.read("photometry").join(chosen, "foundid", "left_semi")
-    centres = catalog.read("stacks").selectExpr(*STACK_KEY, f"pixels[{CENTRE_PIXEL}] AS stack_centre")
+    scope = Scope(nights=distinct_nights(chosen))
+    detections = scope.read(catalog, "detections").join(chosen, "foundid", "left_semi")
+    photometry = scope.read(catalog, "photometry").join(chosen, "foundid", "left_semi")
+    centres = scope.read(catalog, "stacks").selectExpr(*STACK_KEY, f"pixels[{CENTRE_PIXEL}] AS stack_centre")
     return (
         with_designation(with_photometry(detections, photometry, "left"), catalog.read("objects"))
         .join(centres, list(STACK_KEY), "left")

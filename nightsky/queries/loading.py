@@ -95,7 +95,8 @@ def stale_stacks(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_products(spark: SparkSession, folder: str) -> DataFrame:
     """Clean out the measurements and image products whose detection is gone, and list them."""
-    return cleanup.remove_orphans(scratch_catalog(spark, folder, "detections", "cutouts", "photometry", "product_files"))
+    catalog = scratch_catalog(spark, folder, "detections", "cutouts", "photometry", "product_files")
+    return cleanup.remove_orphans(catalog)
 
 
 def target_purge(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightsky.functions.dates import Date
 from nightsky.operators import companions, ephemeris, search, sky, sky_area
@@ -62,16 +63,23 @@ def companion_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def frame_transform(spark: SparkSession, folder: str) -> DataFrame:
     """Every detection in ecliptic and galactic coordinates."""
-    angles = [f"{frame}_{angle} AS {frame[:3]}_{angle}" for frame in ("ecliptic", "galactic") for angle in ("lon", "lat")]
-    return sky.with_frames(*tables(spark, folder, "detections")).selectExpr("foundid", *angles)
+    return sky.with_frames(*tables(spark, folder, "detections")).selectExpr(
+        "foundid",
+        "ecliptic_lon AS ecl_lon",
+        "ecliptic_lat AS ecl_lat",
+        "galactic_lon AS gal_lon",
+        "galactic_lat AS gal_lat",
+    )
 
 
 def sky_coverage(spark: SparkSession, folder: str, date: Date | None = None) -> DataFrame:
     """Each night's pointings and targets per sky cell in three frames, as published."""
     catalog = scratch_catalog(spark, folder, "nights", "exposures", "detections")
     publish.publish_sky_maps(catalog, Scope.of(catalog, date=date).nights)
-    maps = (catalog.read(f"sky_{frame}").selectExpr("nightid", f"'{frame}' AS frame", "* EXCEPT (nightid)") for frame in FRAMES)
-    return reduce(DataFrame.unionByName, maps)
+    maps = (catalog.read(f"sky_{frame}").withColumn("frame", F.lit(frame)) for frame in FRAMES)
+    return reduce(DataFrame.unionByName, maps).select(
+        "nightid", "frame", "lon_cell", "lat_cell", "n_exposures", "n_detections", "n_targets"
+    )
 
 
 def sky_cadence(spark: SparkSession, folder: str) -> DataFrame:

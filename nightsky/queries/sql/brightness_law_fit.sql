@@ -5,7 +5,8 @@ WITH points AS (
     WHERE is_comet AND h IS NOT NULL
     WINDOW series AS (PARTITION BY objid, band)
 ), fits AS (
-    SELECT objid, band, count(*) AS n_points, sum(w * (u - mean_u) * (v - mean_v)) / sum(w * (u - mean_u) ** 2) AS activity,
+    SELECT objid, band, count(*) AS n_points, sum(w * (u - mean_u) * (v - mean_v)) / sum(w * (u - mean_u) ** 2)
+        AS activity,
         any_value(mean_v) - activity * any_value(mean_u) AS abs_mag
     FROM points
     GROUP BY objid, band

@@ -1,4 +1,5 @@
-SELECT objid, band, desg, count(*) AS n_detections, avg(vmag) AS mean_vmag, min(mag) AS min_mag, max(ostat) AS max_ostat,
+SELECT objid, band, desg, count(*) AS n_detections, avg(vmag) AS mean_vmag, min(mag) AS min_mag,
+    max(ostat) AS max_ostat,
     coalesce(len(members), 0) AS n_stacked, levels AS preview
 FROM detections
 JOIN nights USING (nightid)

@@ -1,6 +1,7 @@
 -- Every object on every exposure of its hemisphere, in gnomonic coordinates.
 WITH moments AS (
-    SELECT objid, a, b, obsjd AS t, exposures.* EXCLUDE (ra_deg, dec_deg), radians(ra_deg) AS ra0, radians(dec_deg) AS dec0
+    SELECT objid, a, b, obsjd AS t, exposures.* EXCLUDE (ra_deg, dec_deg), radians(ra_deg) AS ra0,
+        radians(dec_deg) AS dec0
     FROM {{ephemeris_segments}} JOIN exposures ON a.jd <= obsjd AND obsjd < b.jd
 )
 SELECT *, radians(ra_deg) - ra0 AS hour, radians(dec_deg) AS dec1,

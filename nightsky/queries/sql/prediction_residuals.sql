@@ -2,7 +2,8 @@ SELECT objid, band, count(*) FILTER (NOT recent) AS n_earlier, count(*) FILTER (
     median(mag - vmag) FILTER (NOT recent) AS median_earlier, median(mag - vmag) FILTER (recent) AS median_recent,
     median_earlier - median_recent AS brightening
 FROM (
-    SELECT *, (DATE '1970-01-01' + floor(obsjd - 2440587.5)::INT > (SELECT max(night_date) - 14 FROM nights)) IS TRUE AS recent
+    SELECT *, (DATE '1970-01-01' + floor(obsjd - 2440587.5)::INT > (SELECT max(night_date) - 14 FROM nights)) IS TRUE
+        AS recent
     FROM {{good_measurements}}
     WHERE vmag > 0 AND vmag < 30
 )

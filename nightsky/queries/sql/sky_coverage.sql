@@ -1,5 +1,6 @@
 WITH points AS (
-    SELECT nightid, ra_deg, dec_deg, objid FROM detections UNION ALL SELECT nightid, ra_deg, dec_deg, NULL FROM exposures
+    SELECT nightid, ra_deg, dec_deg, objid FROM detections UNION ALL SELECT nightid, ra_deg, dec_deg, NULL
+        FROM exposures
 ), placed AS (
     SELECT nightid, objid, unnest(['equatorial', 'ecliptic', 'galactic']) AS frame,
         unnest([ra_deg, ecl_lon, gal_lon]) AS lon, unnest([dec_deg, ecl_lat, gal_lat]) AS lat

@@ -6,6 +6,7 @@ WITH blocks AS (
     WINDOW stack AS (PARTITION BY objid, nightid, band)
 )
 SELECT objid, nightid, band,
-    list(coalesce(if(high - low >= 1e-6, floor(255 * (mean - low) / (high - low) + 0.5), 0), 0)::INT ORDER BY block) AS levels
+    list(coalesce(if(high - low >= 1e-6, floor(255 * (mean - low) / (high - low) + 0.5), 0), 0)::INT ORDER BY block)
+        AS levels
 FROM blocks
 GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH counts AS (
     SELECT objid,
-        objid IN (SELECT min(objid) FROM objects WHERE desg IN (SELECT trim(desg, ' ') FROM ephemeris_feed) GROUP BY desg)
+        objid IN (SELECT min(objid) FROM objects WHERE desg IN (SELECT trim(desg, ' ')
+            FROM ephemeris_feed) GROUP BY desg)
             AS purged,
         (SELECT count(DISTINCT jd) FROM ephemerides WHERE objid = listed.objid) AS samples,
         (SELECT count(*) FROM detections WHERE objid = listed.objid) AS found,

@@ -1,5 +1,6 @@
 WITH replies AS (
-    SELECT replyid, received_at, trim(desg, ' ') AS desg, if(json_valid(payload), payload, NULL) -> '$.samples[*]' AS samples
+    SELECT replyid, received_at, trim(desg, ' ') AS desg,
+        if(json_valid(payload), payload, NULL) -> '$.samples[*]' AS samples
     FROM ephemeris_feed
 ), samples AS (
     SELECT *, [

@@ -6,7 +6,8 @@ WITH RECURSIVE points AS (
     SELECT DISTINCT 0 AS pass, expid, 0::DOUBLE AS shift FROM points
     UNION ALL
     SELECT pass + 1, expid, sum(mag - level) / (count(*) + 1)
-    FROM (SELECT *, avg(mag - shift) OVER (PARTITION BY objid, nightid, band) AS level FROM passes JOIN points USING (expid))
+    FROM (SELECT *, avg(mag - shift) OVER (PARTITION BY objid, nightid, band) AS level
+        FROM passes JOIN points USING (expid))
     WHERE pass < 10
     GROUP BY pass, expid
 )

@@ -113,7 +113,9 @@ IMAGE_PRODUCTS = {
     "projections": Table(f"foundid bigint, {_STACK}, pixels array<double>", ("foundid",), NIGHT),
     "stacks": Table(f"{_STACK}, members array<bigint>, pixels array<double>", STACK_KEY, NIGHT),
     "previews": Table(f"{_STACK}, members array<bigint>, levels array<int>", STACK_KEY, NIGHT),
-    "cutout_images": Table(f"file_path string, foundid bigint, target_x double, target_y double, {_IMAGE}", ("file_path",)),
+    "cutout_images": Table(
+        f"file_path string, foundid bigint, target_x double, target_y double, {_IMAGE}", ("file_path",)
+    ),
 }
 
 QUARANTINES = {

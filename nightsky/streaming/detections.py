@@ -13,7 +13,6 @@ from nightsky.operators.nightly import bins_seen, comet_counts
 from nightsky.operators.ordered import merge_spans
 from nightsky.operators.uncertainty import TRACK_COLUMNS, abrupt_drops, history_around
 from nightsky.sources.catalog import Catalog
-from nightsky.sources.scratch import materialize
 from nightsky.streaming.runner import start_stream
 
 
@@ -22,7 +21,8 @@ def night_coverage(catalog: Catalog, detections: DataFrame, interval: str | None
 
     def apply(changed: DataFrame) -> None:
         catalog.upsert("comet_sightings", only_comets(changed, catalog.read("objects")))
-        catalog.upsert("comet_counts", comet_counts(on_nights(catalog.read("comet_sightings"), distinct_nights(changed))))
+        changed_nights = on_nights(catalog.read("comet_sightings"), distinct_nights(changed))
+        catalog.upsert("comet_counts", comet_counts(changed_nights))
 
     sightings = detections.where(well_located()).groupBy("nightid", "objid").agg(bins_seen())
     return start_stream(sightings, catalog, "comet_counts", apply, "update", interval)
@@ -94,7 +94,8 @@ def observing_runs(
         merged = merge_spans(spans, ["objid"], "first_obsjd", "last_obsjd", max_gap_days, *totals)
         catalog.upsert("observing_runs", merged.withColumn("start_date", utc_date("first_obsjd")), replacing=seen)
 
-    return start_stream(detections.select("objid", "obsjd", "vmag"), catalog, "observing_runs", apply, interval=interval)
+    times = detections.select("objid", "obsjd", "vmag")
+    return start_stream(times, catalog, "observing_runs", apply, interval=interval)
 
 
 def ephemeris_updates(catalog: Catalog, detections: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -108,7 +109,7 @@ def ephemeris_updates(catalog: Catalog, detections: DataFrame, interval: str | N
         history = catalog.read_plain("uncertainty_track").unionByName(batch)
 
         def judge() -> None:
-            stretch = materialize(history_around(history, batch))
+            stretch = history_around(history, batch)
             lead_in = stretch.where("is_lead_in")
             flags = abrupt_drops(stretch).join(lead_in, "foundid", "left_anti")
             catalog.upsert("update_flags", flags, replacing=stretch.where("NOT is_lead_in").select("foundid"))

@@ -50,7 +50,8 @@ def daily_run(
         loaded = ingest.load_pointings(catalog, batch, job=DAILY_STREAM)
         own = loaded.where((F.col("added_by") == DAILY_STREAM) & (F.col("outcome") != "kept"))
         made_here = catalog.read("detections").where(F.col("found_by") == DAILY_STREAM)
-        lost = cleanup.remove_detections(catalog, made_here.join(own.where("outcome = 'updated'"), "expid", "left_semi"))
+        outdated = made_here.join(own.where("outcome = 'updated'"), "expid", "left_semi")
+        lost = cleanup.remove_detections(catalog, outdated)
         found = detect.add_detections(catalog, footprint_matches(catalog.read("ephemerides"), own), DAILY_STREAM)
 
         scopes = (EVERYTHING, EVERYTHING)

@@ -31,7 +31,8 @@ def test_quiescent_trend(spark, data_dir):
     expected = []
     for row in rows_of(run_sql(data_dir, series)):
         fit = brute_force.clipped_line(np.array(row.pop("times")), np.array(row.pop("h")), 2.5, 0.05)
-        expected.append(row | {"mean_h": fit["mean"]} | {name: fit[name] for name in ("n_points", "n_kept", "slope", "rms")})
+        row["mean_h"] = fit["mean"]
+        expected.append(row | {name: fit[name] for name in ("n_points", "n_kept", "slope", "rms")})
     assert_same_rows(brightness.quiescent_trend(spark, data_dir), expected)
 
 
@@ -45,15 +46,16 @@ def test_centroid_offsets(spark, data_dir):
 
 
 def test_distortion_reproject_stays_close_to_plain_alignment(spark, data_dir):
-    plain = {row["foundid"]: as_array(row["pixels"]) for row in rows_of(run_sql(data_dir, definition("cutout_reproject")))}
-    corrected = {row["foundid"]: as_array(row["pixels"]) for row in rows_of(images.distortion_reproject(spark, data_dir))}
+    results = run_sql(data_dir, definition("cutout_reproject")), images.distortion_reproject(spark, data_dir)
+    plain, corrected = ({row["foundid"]: as_array(row["pixels"]) for row in rows_of(result)} for result in results)
     assert set(corrected) == set(plain)
     assert np.nanmedian([abs(corrected[foundid] / plain[foundid] - 1) for foundid in plain]) < 0.01
 
 
 def test_nightly_sky_area(spark, data_dir):
     footprints = "SELECT nightid, list([ra_deg, dec_deg, half_deg]) AS footprints FROM exposures GROUP BY nightid"
-    exact = {row["nightid"]: brute_force.union_area(row["footprints"], 60) for row in rows_of(run_sql(data_dir, footprints))}
+    nights = rows_of(run_sql(data_dir, footprints))
+    exact = {night["nightid"]: brute_force.union_area(night["footprints"], 60) for night in nights}
     estimated = {row["nightid"]: row["covered_area"] for row in rows_of(sky.nightly_sky_area(spark, data_dir))}
     assert estimated == pytest.approx(exact, rel=0.05)
 

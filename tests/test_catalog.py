@@ -102,7 +102,8 @@ def test_refreshing_the_snapshot_rebuilds_only_changed_nights(spark, catalog):
     before = set(catalog.read("snapshot").inputFiles())
 
     catalog.delete("detections", spark.range(3, 4).toDF("foundid"))
-    catalog.append("photometry", table(spark, "photometry", [{"foundid": 4, "mag": 9.0}]).withColumn("nightid", F.lit(3)))
+    measured = table(spark, "photometry", [{"foundid": 4, "mag": 9.0}])
+    catalog.append("photometry", measured.withColumn("nightid", F.lit(3)))
     publish.refresh_snapshot(catalog)
 
     assert tuples(catalog.read("snapshot"), "foundid", "mag") == [(1, None), (2, None), (4, 9)]

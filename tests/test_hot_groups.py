@@ -6,13 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from nightsky.functions.dates import time_block
 from nightsky.operators.clipping import clipped_fit, exposure_background
 from nightsky.operators.companions import connected_components
 from nightsky.operators.hot_groups import find_hot_groups, group_median
 from nightsky.operators.ids import with_new_ids
 from nightsky.operators.nightly import with_position
-from nightsky.operators.ordered import bracket_join, with_previous, with_row_number
+from nightsky.operators.ordered import MAX_BLOCK_ROWS, bracket_join, in_time_blocks, with_previous, with_row_number
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of, tuples
 from tests.rows import image, table, tiles_of
@@ -35,14 +34,26 @@ def events(spark):
 IN_ORDER = ["time", "id"]
 
 
-def test_with_previous_equals_lag(events):
+@pytest.fixture(scope="module", params=[MAX_BLOCK_ROWS, 50])
+def blocked(events, request):
+    return in_time_blocks(events, ["key"], IN_ORDER, request.param)
+
+
+def test_with_previous_equals_lag(events, blocked):
     plain = events.withColumn("last_value", F.lag("value").over(Window.partitionBy("key").orderBy(*IN_ORDER)))
-    assert_same_rows(with_previous(events, ["key"], IN_ORDER, time_block("time"), ["value"]), plain)
+    assert_same_rows(with_previous(blocked, ["key"], IN_ORDER, ["value"]), plain)
 
 
-def test_with_row_number_equals_row_number(events):
+def test_with_row_number_equals_row_number(events, blocked):
     plain = events.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(*IN_ORDER)))
-    assert_same_rows(with_row_number(events, ["key"], IN_ORDER, time_block("time"), "n"), plain)
+    assert_same_rows(with_row_number(blocked, ["key"], IN_ORDER, "n"), plain)
+
+
+def test_a_flood_of_equal_times_is_spread_over_blocks(spark):
+    size = 3 * MAX_BLOCK_ROWS
+    flood = in_time_blocks(spark.range(size).selectExpr("id", "1 AS key", "0.5D AS time"), ["key"], IN_ORDER)
+    assert flood.groupBy("block").count().agg(F.max("count")).first()[0] < MAX_BLOCK_ROWS
+    assert with_previous(flood, ["key"], IN_ORDER, ["id"]).where("last_id = id - 1").count() == size - 1
 
 
 def test_positions_hold_for_whole_fractional_and_negative_keys(events):
@@ -51,7 +62,8 @@ def test_positions_hold_for_whole_fractional_and_negative_keys(events):
     assert_same_rows(with_position(rows, F.col("value")), plain)
 
 
-def test_bracket_join_equals_a_scan_of_all_marks(events):
+@pytest.mark.parametrize("limit", [MAX_BLOCK_ROWS, 20])
+def test_bracket_join_equals_a_scan_of_all_marks(events, limit):
     marks = events.where("id % 7 = 0").groupBy("key", "time").agg(F.min("id").alias("id"))
     probes = events.where("id % 3 = 0")
     all_marks = rows_of(marks)
@@ -61,8 +73,8 @@ def test_bracket_join_equals_a_scan_of_all_marks(events):
         return choose(candidates, key=lambda mark: mark["time"], default={"id": None})["id"]
 
     expected = [(p["id"], nearest(p, max, float.__le__), nearest(p, min, float.__gt__)) for p in rows_of(probes)]
-    joined = bracket_join(probes, marks, ["key"], "time").selectExpr("id", "before.id AS before", "after.id AS after")
-    assert tuples(joined) == sorted(expected)
+    joined = bracket_join(probes, marks, ["key"], "time", limit)
+    assert tuples(joined.selectExpr("id", "before.id AS before", "after.id AS after")) == sorted(expected)
 
 
 @pytest.mark.parametrize("value", ["value", "rint(value)", "exp(20 * value)"])
@@ -89,7 +101,8 @@ def test_clipped_lines_are_the_same_inside_and_across_tasks(spark, limit):
     series = {}
     for key, size in enumerate([1, 12, 40, 300]):
         times = 2458800 + random.random(size) * 90
-        series[key] = times, 15 + 0.01 * (times - 2458800) + random.uniform(-0.1, 0.1, size) - (random.random(size) < 0.1)
+        noise, outbursts = random.uniform(-0.1, 0.1, size), random.random(size) < 0.1
+        series[key] = times, 15 + 0.01 * (times - 2458800) + noise - outbursts
     series[4] = np.full(30, 2458800.123), np.append(np.full(29, 15.1), 9)
     points = [{"key": key, "times": [t], "values": [v]} for key in series for t, v in zip(*series[key])]
     points = spark.createDataFrame(pa.Table.from_pylist(points))

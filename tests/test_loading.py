@@ -151,7 +151,9 @@ def test_light_curves_survive_csv_exactly(spark, catalog, tmp_path):
     publish.export_lightcurves(catalog, str(tmp_path / "all"))
     exported = read_lightcurves(spark, str(tmp_path / "all"))
     assert tuples(exported, "objid", "seq", "desg", "obsjd", "flux", "mag") == [
-        (objid, seq, desg, MIDNIGHT - (3 - seq) / 3, 1e-300 / 7, None) for objid, desg in enumerate(names) for seq in (1, 2)
+        (objid, seq, desg, MIDNIGHT - (3 - seq) / 3, 1e-300 / 7, None)
+        for objid, desg in enumerate(names)
+        for seq in (1, 2)
     ]
 
     publish.export_lightcurves(catalog, str(tmp_path / "one"), Scope.of(catalog, ["Šteins"]))

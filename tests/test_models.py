@@ -16,7 +16,9 @@ from tests.rows import MIDNIGHT, image, land
 LATER = midnight_jd("2019-12-10")
 
 
-def with_table_replaced(data_dir, folder, name, sql):
+def without_later(data_dir, folder, name, date):
+    """A copy of the tables in which `name` says nothing about the detections from `date` on."""
+    sql = f"FROM {name} ANTI JOIN (FROM detections WHERE obsjd >= {midnight_jd(date)}) USING (foundid)"
     for table in {"objects", "detections", "photometry", "vettings"} - {name}:
         source = Path(data_dir) / f"{table}.parquet"
         (shutil.copytree if source.is_dir() else shutil.copy)(source, folder / source.name)
@@ -34,8 +36,7 @@ def test_outburst_flags_are_ranked_well_without_seeing_later_verdicts(spark, dat
     scored = learned.outburst_vetting_model(spark, data_dir)
     assert held_out_auc(rows_of(scored)) >= 0.85
 
-    later = f"FROM detections WHERE obsjd >= {midnight_jd('2019-11-15')}"
-    blinded = with_table_replaced(data_dir, tmp_path, "vettings", f"FROM vettings ANTI JOIN ({later}) USING (foundid)")
+    blinded = without_later(data_dir, tmp_path, "vettings", "2019-11-15")
     assert_same_rows(learned.outburst_vetting_model(spark, blinded).drop("label"), scored.drop("label"))
 
 
@@ -46,7 +47,8 @@ def test_clean_cutouts_are_told_from_empty_blended_and_streaked_ones(spark, tmp_
     def star(x, y):
         return random.uniform(40, 400) * np.exp(-((xs - x) ** 2 + (ys - y) ** 2) / 2)
 
-    makers = [lambda: star(7, 7)] * 3 + [lambda: 0, lambda: star(7, 7) + star(10, 6), lambda: star(7, 7) + 200 * (xs == 9)]
+    spoiled = [lambda: 0, lambda: star(7, 7) + star(10, 6), lambda: star(7, 7) + 200 * (xs == 9)]
+    makers = [lambda: star(7, 7)] * 3 + spoiled
     scenes = [makers[n % 6]() + random.normal(100, 3, (15, 15)) for n in range(480)]
     odd = [image(np.full((15, 15), np.nan)), image(np.ones((1, 1))), {"target_x": 99.0, **image(scenes[0])}]
     folder = land(
@@ -75,14 +77,14 @@ def test_the_forecast_beats_the_ephemeris_without_seeing_later_photometry(spark,
     forecast = rows_of(learned.magnitude_forecast(spark, data_dir))
     good = "SELECT foundid, mag FROM photometry WHERE mag IS NOT NULL AND mag_err > 0 AND mag_err <= 0.2"
     measured = {row["foundid"]: row["mag"] for row in rows_of(run_sql(data_dir, good))}
+    judged = [row for row in forecast if row["foundid"] in measured]
 
     def typical_error(column):
-        return np.median([abs(row[column] - measured[row["foundid"]]) for row in forecast if row["foundid"] in measured])
+        return np.median([abs(row[column] - measured[row["foundid"]]) for row in judged])
 
     assert typical_error("predicted_mag") <= 0.4 * typical_error("vmag")
 
-    later = f"FROM detections WHERE obsjd >= {midnight_jd('2019-12-01')}"
-    blinded = with_table_replaced(data_dir, tmp_path, "photometry", f"FROM photometry ANTI JOIN ({later}) USING (foundid)")
+    blinded = without_later(data_dir, tmp_path, "photometry", "2019-12-01")
     assert_same_rows(learned.magnitude_forecast(spark, blinded), forecast)
 
 

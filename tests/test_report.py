@@ -85,9 +85,9 @@ def test_ephemeris_updates_look_back_to_any_earlier_night(spark, nightids):
         7: ((6.0, 8.0), (1.5, 2.0), 30),
     }
     rows = [
-        {"objid": objid, "nightid": night, "obsjd": obsjd, "ra3sig": errors[0], "dec3sig": errors[1]}
+        {"objid": objid, "nightid": night, "obsjd": MIDNIGHT - age, "ra3sig": errors[0], "dec3sig": errors[1]}
         for objid, (before, after, days) in steps.items()
-        for night, obsjd, errors in [(0, MIDNIGHT - 40, (99.0, 99.0)), (1, MIDNIGHT - days, before), (2, MIDNIGHT, after)]
+        for night, age, errors in [(0, 40, (99.0, 99.0)), (1, days, before), (2, 0, after)]
     ]
     updates = uncertainty.ephemeris_updates(table(spark, "detections", rows), nightids)
     assert tuples(updates) == [(2, 1, 7.5), (2, 6, 0.5)]

@@ -108,7 +108,8 @@ def test_reprocessing_replaces_a_night_and_keeps_the_others(spark, archive):
     assert tuples(detection_details(archive, found), "expid", "stack_centre") == [(7, pytest.approx(950))]
     assert tuples(archive.read("exposures"), "expid") == [(1,), (2,), (3,), (5,), (7,)]
     ids = tuples(archive.read("detections"), "foundid")
-    assert all(tuples(archive.read(name), "foundid") == ids for name in ("cutouts", "photometry", "projections", "snapshot"))
+    for name in ("cutouts", "photometry", "projections", "snapshot"):
+        assert tuples(archive.read(name), "foundid") == ids
     assert tuples(archive.read("snapshot").where("ostat >= 3")) == later_scores
 
 
@@ -140,7 +141,8 @@ def test_products_that_exist_as_files_are_not_made_again(spark, catalog, tmp_pat
     assert tuples(catalog.read("projections"), "foundid") == [(4,), (5,)]
     assert tuples(catalog.read("previews"), "members") == [([3, 4],), ([5],)]
 
-    assert tuples(cleanup.remove_orphans(catalog), "product", "action") == [("outdated", "rebuild"), ("outdated.png", "rebuild")]
+    orphans = cleanup.remove_orphans(catalog)
+    assert tuples(orphans, "product", "action") == [("outdated", "rebuild"), ("outdated.png", "rebuild")]
     assert cleanup.remove_orphans(catalog).isEmpty()
 
 

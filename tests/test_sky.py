@@ -67,7 +67,8 @@ def test_segments_are_half_open_and_footprints_include_their_edges(spark):
     on_the_edge = {"ra_deg": 10 + np.degrees(np.arctan(np.radians(0.09)))}
     exposures = [{"obsjd": MIDNIGHT + day} for day in (-0.001, 0, 1, 2)]
     exposures += [on_the_edge, {"ra_deg": 10.0901}, {"ra_deg": 190.0}]
-    assert tuples(search.footprint_matches(samples, table(spark, "exposures", exposures)), "expid") == [(2,), (3,), (5,)]
+    matches = search.footprint_matches(samples, table(spark, "exposures", exposures))
+    assert tuples(matches, "expid") == [(2,), (3,), (5,)]
 
 
 def test_a_jump_to_the_opposite_side_of_the_sky_is_harmless(spark):

@@ -78,7 +78,8 @@ def test_corrections_move_exposures_between_the_nightly_counts(spark, catalog, t
     land(tmp_path, pointing_feed=[shot(1, 1, 0), shot(5, 2, 1, minutes_late=9, zeropoint=""), shot(3, 3, 1)])
     land(tmp_path, pointing_feed=[shot(4, 1, 1, band="G"), shot(2, 2, 5), shot(3, 3, 1), shot(6, 3, 1, side_px=0)])
     pointings.ingest_pointings(catalog, in_batches(spark, tmp_path, "pointing_feed")).awaitTermination()
-    assert_same_rows(catalog.read_plain("exposure_counts"), run_sql(str(tmp_path), definition("stream_exposure_ingest")))
+    expected = run_sql(str(tmp_path), definition("stream_exposure_ingest"))
+    assert_same_rows(catalog.read_plain("exposure_counts"), expected)
     assert tuples(catalog.read("pointing_quarantine"), "msgid") == [(6,)]
 
 
