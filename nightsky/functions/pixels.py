@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 # Executors need NumPy and PyArrow, but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,6 +21,7 @@ N_PIXELS = SIDE * SIDE
 
 IMAGE = ArrayType(DoubleType())
 ROW_OFFSETS, COLUMN_OFFSETS = np.indices((SIDE, SIDE)).reshape(2, N_PIXELS) - CENTRE
+DISTANCES = np.hypot(ROW_OFFSETS, COLUMN_OFFSETS)
 
 
 def doubles(*names: str) -> StructType:
@@ -118,6 +119,21 @@ def median_image(piles: pa.Array) -> pa.Array:
     return as_images(medians)
 
 
+def quick_look(block: int):
+    """A function of a standard-sized image that gives its block means, stretched to levels from 0 to 255."""
+
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def levels(pixels: pa.Array) -> pa.Array:
+        blocks = as_floats(pixels.flatten()).reshape(-1, SIDE // block, block, SIDE // block, block)
+        means = np.ma.masked_invalid(blocks).mean(axis=(2, 4)).reshape(len(blocks), -1)
+        above = means - means.min(axis=1, keepdims=True)
+        stretched = 255 * above / np.ma.masked_less(above.max(axis=1, keepdims=True), 1e-6)
+        # Halves go up, also where rounding left them a hair short.
+        return as_images(np.floor(stretched + 0.5 + 1e-10).filled(0).astype(np.int32))
+
+    return levels
+
+
 def aperture_sums(radius: float, ring: tuple[float, float]):
     """A function of a cutout that gives the sum and size of the aperture, and the ring's median and variance."""
 

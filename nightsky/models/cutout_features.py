@@ -8,12 +8,22 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightsky.functions.pixels import CENTRE, Cutouts, as_struct, cutout_struct, doubles, nan_median
+from nightsky.functions.pixels import CENTRE, SIDE, Cutouts, as_struct, cutout_struct, doubles, nan_median
 from nightsky.operators.cutouts import with_detection
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FEATURES = ("brightness", "visibility", "sharpness", "off_centre", "neighbour", "outskirts", "clutter", "masked")
+FEATURES = (
+    "brightness",
+    "visibility",
+    "off_centre",
+    "elongation",
+    "spike",
+    "neighbour",
+    "outskirts",
+    "clutter",
+    "masked",
+)
 
 # The standard deviation of Gaussian noise per unit of median absolute deviation.
 _SIGMA_PER_MAD = 1.4826
@@ -38,14 +48,28 @@ def _describe(cutout: pa.Array) -> pa.Array:
         return np.log1p((light * region).max(axis=1))
 
     core = np.maximum(significance.mean(axis=1, where=distance <= 1.5), 0)
-    inner = light * (distance <= 4)
+    # With offsets as complex numbers, the mean is the centroid and the mean square the elongation.
+    offsets, share = dx + 1j * dy, light * (distance <= 4)
+    share /= share.sum(axis=1, keepdims=True) + 1e-9
+    centroid = (share * offsets).sum(axis=1)
+    squares = share * (offsets - centroid[:, None]) ** 2
+    masked = np.isnan(values).any(axis=1, where=distance <= 3)
     return as_struct(
         brightness=np.log1p(core),
         visibility=np.tanh(core / 3),
-        sharpness=brightest(distance <= 2) - np.log1p(core),
-        off_centre=np.hypot((inner * dx).sum(axis=1), (inner * dy).sum(axis=1)) / (inner.sum(axis=1) + 1e-9),
+        off_centre=abs(centroid),
+        elongation=np.sqrt(abs(squares.sum(axis=1)) / (abs(squares).sum(axis=1) + 1e-9)) * ~masked,
+        spike=np.tanh(_spikes(np.where(np.isnan(values), np.nan, light)).max(axis=1, where=distance <= 5, initial=0)),
         neighbour=brightest((distance > 2) & (distance <= 5)) - np.log1p(core),
         outskirts=brightest(distance > 5),
         clutter=np.log1p(((significance > 3) & (distance > 3)).sum(axis=1)),
-        masked=np.isnan(values).any(axis=1, where=distance <= 3).astype(np.float64),
+        masked=masked.astype(np.float64),
     )
+
+
+def _spikes(light: np.ndarray) -> np.ndarray:
+    """How far each pixel stands out from its four neighbours, on a log scale, cubed to favour cosmic rays."""
+    level = np.log(light + 10).reshape(-1, SIDE, SIDE)
+    framed = np.pad(level, ((0, 0), (1, 1), (1, 1)), mode="edge")
+    around = (framed[:, :-2, 1:-1] + framed[:, 2:, 1:-1] + framed[:, 1:-1, :-2] + framed[:, 1:-1, 2:]) / 4
+    return np.nan_to_num(level - around).reshape(light.shape) ** 3

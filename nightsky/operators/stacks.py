@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightsky.functions.pixels import CENTRE, N_PIXELS, SIDE, median_image, sky_subtracted
+from nightsky.functions.pixels import CENTRE, DISTANCES, SIDE, median_image, quick_look, sky_subtracted
 from nightsky.operators.cutouts import sun_aligned_images
 from nightsky.operators.hot_groups import MAX_MEDIAN_VALUES, find_hot_groups, group_median
 from nightsky.sources.schemas import STACK_KEY
@@ -65,32 +65,7 @@ def _stack_by_pixel(images: DataFrame, max_values: int) -> DataFrame:
 
 def previews(stacks: DataFrame, block: int = 3) -> DataFrame:
     """Replace each stack's pixels by `levels`: block means stretched to 0..255, all 0 if flat."""
-    across = SIDE // block
-    corner = f"int(b DIV {across}) * {block * SIDE} + b % {across} * {block}"
-    rows = ", ".join(f"slice(pixels, {corner} + {row * SIDE + 1}, {block})" for row in range(block))
-    blocks = f"transform(sequence(0, {across * across - 1}), b -> array_compact(concat({rows})))"
-    means = f"transform({blocks}, block -> try_divide(aggregate(block, 0D, (sum, value) -> sum + value), size(block)))"
-    level = "if(mean IS NULL OR high - low < 1e-6, 0, int(floor(255 * (mean - low) / (high - low) + 0.5D + 1e-10)))"
-    return (
-        stacks.withColumn("means", F.expr(means))
-        .selectExpr("*", "array_min(means) AS low", "array_max(means) AS high")
-        .withColumn("levels", F.expr(f"transform(means, mean -> {level})"))
-        .drop("pixels", "means", "low", "high")
-    )
-
-
-def _distance_from_centre(index: int) -> float:
-    row, column = divmod(index, SIDE)
-    return ((row - CENTRE) ** 2 + (column - CENTRE) ** 2) ** 0.5
-
-
-def _values_at(indexes: str) -> str:
-    return f"array_compact(transform({indexes}, index -> pixels[index]))"
-
-
-def _total(values: str) -> str:
-    """The sum of an array, null if it is empty."""
-    return f"if(size({values}) > 0, aggregate({values}, 0D, (sum, value) -> sum + value), NULL)"
+    return stacks.withColumn("pixels", quick_look(block)("pixels")).withColumnRenamed("pixels", "levels")
 
 
 def stack_differences(stacks: DataFrame, nights: DataFrame, days: int = 14, radius_px: float = 3.0) -> DataFrame:
@@ -100,15 +75,16 @@ def stack_differences(stacks: DataFrame, nights: DataFrame, days: int = 14, radi
     and date, so the window holds at most `days` images.
     """
     recent = Window.partitionBy("objid", "band").orderBy(F.unix_date("night_date")).rangeBetween(-days, -1)
-    core = ", ".join(str(index) for index in range(N_PIXELS) if _distance_from_centre(index) <= radius_px)
+    core = ", ".join(f"pixels[{index}]" for index, distance in enumerate(DISTANCES) if distance <= radius_px)
+    excess = "if(size(core) > 0, aggregate(core, 0D, (sum, value) -> sum + value), NULL)"
     return (
         stacks.join(nights.select("nightid", "night_date"), "nightid")
         .withColumn("history", F.collect_list("pixels").over(recent))
         .where("size(history) > 0")
         .withColumn("baseline", median_image("history"))
         .withColumn("pixels", F.expr("zip_with(pixels, baseline, (now, before) -> now - before)"))
-        .withColumn("core", F.expr(_values_at(f"array({core})")))
-        .selectExpr(*STACK_KEY, "bigint(size(history)) AS n_history", f"{_total('core')} AS excess", "pixels")
+        .withColumn("core", F.expr(f"array_compact(array({core}))"))
+        .selectExpr(*STACK_KEY, "bigint(size(history)) AS n_history", f"{excess} AS excess", "pixels")
     )
 
 

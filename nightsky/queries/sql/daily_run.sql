@@ -5,4 +5,4 @@ WITH kept AS (FROM detections), inserted AS (
 )
 SELECT objid, expid, desg, night_date, band, x, y, mag, mag_err, ostat, stack_centre
 FROM (WITH exposures AS (FROM inserted) FROM {{searched_detections}}) LEFT JOIN objects USING (objid)
-WHERE foundid < 0
+WHERE is_new

@@ -71,7 +71,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     All steps have ended by the time the first failure is raised.
     """
-    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
+        # Wrapped one by one, so that each step gets its own copy of the job group and other properties.
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -1,13 +1,14 @@
 """The properties of the physical plans that matter on a large archive."""
 
 import re
+import threading
 
 import pytest
 
 from nightsky.plans import images, ingest, measure
 from nightsky.plans.scope import Scope
 from nightsky.queries import report
-from nightsky.session import apply_defaults
+from nightsky.session import apply_defaults, run_together
 from nightsky.sources.catalog import Catalog
 from tests.compare import tuples
 from tests.rows import DATE, image, land, point_source
@@ -70,3 +71,15 @@ def test_defaults_leave_the_settings_of_a_session_alone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     assert apply_defaults(session).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+
+
+def test_concurrent_steps_inherit_job_properties_without_sharing_them(spark):
+    context, both_set = spark.sparkContext, threading.Barrier(2, timeout=60)
+
+    def step(suffix):
+        context.setLocalProperty("step", context.getLocalProperty("step") + suffix)
+        both_set.wait()
+        return context.getLocalProperty("step")
+
+    context.setLocalProperty("step", "run-")
+    assert run_together(spark, lambda: step("a"), lambda: step("b")) == ["run-a", "run-b"]
