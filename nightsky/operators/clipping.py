@@ -121,7 +121,7 @@ def _fit_across_tasks(chunks: DataFrame, keys: Sequence[str], sigmas: float, flo
     # A group's row holds the `bands` around all of its fits so far; a kept point lies within each.
     state = ["n_points", "bands", "t0", "y0"]
     is_kept = "forall(bands, band -> abs(y - band.y0 - band.slope * (t - band.t0)) <= band.allowed)"
-    unstable = points.groupBy(*keys).agg(
+    start = points.groupBy(*keys).agg(
         F.sum("w").alias("n_points"),
         F.expr("array(struct(0D AS t0, 0D AS y0, 0D AS slope, double('Infinity') AS allowed)) AS bands"),
         F.min("t").alias("t0"),
@@ -131,9 +131,9 @@ def _fit_across_tasks(chunks: DataFrame, keys: Sequence[str], sigmas: float, flo
     # Sums are taken about the previous fit's centre, which keeps them free of cancellation.
     dt, dy = "(t - t0)", "(y - y0)"
     slope = f"try_divide({mean(f'{dt} * {dy}')} - {mean(dt)} * {mean(dy)}, {mean(f'{dt} * {dt}')} - pow({mean(dt)}, 2))"
-    stable = []
+    stable, unstable = [], materialize(start)
     for n_passes in itertools.count():
-        lines = (
+        lines = materialize(
             points.join(unstable.select(*keys, *state), keys)
             .where(is_kept)
             .groupBy(*keys)
@@ -145,7 +145,7 @@ def _fit_across_tasks(chunks: DataFrame, keys: Sequence[str], sigmas: float, flo
             )
         )
         spreads = (
-            points.join(lines := materialize(lines), keys)
+            points.join(lines, keys)
             .where(is_kept)
             .selectExpr("*", "abs(y - y0 - slope * (t - t0)) AS residual")
             .groupBy(*keys)

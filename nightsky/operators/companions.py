@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightsky.operators.grid import as_side, join_nearby, nearby_objects
-from nightsky.operators.hot_groups import find_hot_groups
+from nightsky.operators.hot_groups import find_hot_groups, join_summary
 from nightsky.sources.scratch import materialize
 
 # An exposure with more detections than this counts as crowded.
@@ -34,7 +34,8 @@ def companion_links(
         meetings = _meetings(points, max_px)
     else:
         crowds = materialize(crowded.only(points))
-        seen = crowds.groupBy(*_SEEN).count().join(crowds.groupBy("expid").agg(F.count("*").alias("crowd")), "expid")
+        sizes = crowds.groupBy("expid").agg(F.count("*").alias("crowd"))
+        seen = materialize(join_summary(crowds.groupBy(*_SEEN).count(), sizes, ["expid"]))
         rank = F.row_number().over(Window.partitionBy("objid").orderBy(F.desc("crowd"), "expid"))
         skipped = seen.withColumn("rank", rank).where(F.col("rank") < min_exposures)
         meetings = materialize(_meetings(points.join(skipped, _SEEN, "left_anti"), max_px))
@@ -76,8 +77,8 @@ def companion_groups(detections: DataFrame) -> DataFrame:
     members = connected_components(links)
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return (
-        members.join(_both_ways(links).groupBy("node").count(), "node")
-        .join(groups, "component")
+        join_summary(members, groups, ["component"])
+        .join(_both_ways(links).groupBy("node").count(), "node")
         .selectExpr("node AS objid", "group_id", "group_size", "count AS n_links")
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightsky.functions.criteria import whole
 from nightsky.functions.pixels import CENTRE, SIDE, cutout_struct, sun_aligned, windowed_centroid
+from nightsky.operators.hot_groups import join_summary
 from nightsky.sources.schemas import STACK_KEY
 
 TILE_SIDE = 16
@@ -28,9 +29,9 @@ def extract_cutouts(detections: DataFrame, tiles: DataFrame) -> DataFrame:
     ).selectExpr("*", *(f"floor({axis}0 / {TILE_SIDE}) AS block_{axis}" for axis in "xy"))
     start = f"int(pmod(y0, {TILE_SIDE}) * {2 * TILE_SIDE} + pmod(x0, {TILE_SIDE})) + 1"
     rows = ", ".join(f"slice(block, start + {row * 2 * TILE_SIDE}, {SIDE})" for row in range(SIDE))
+    fetched = join_summary(corners, tiles.select("expid").distinct(), ["expid"])
     return (
-        corners.join(tiles.select("expid").distinct(), "expid", "left_semi")
-        .join(_blocks(corners.select(*_BLOCK).distinct(), tiles).hint("merge"), _BLOCK, "left")
+        join_summary(fetched, _blocks(corners.select(*_BLOCK).distinct(), tiles), _BLOCK, "left")
         .selectExpr("*", f"{start} AS start")
         .selectExpr(
             "foundid",

@@ -36,8 +36,8 @@ def segments(ephemerides: DataFrame, values: tuple[str, ...] = PREDICTED, span:
     position = sphere.unit_vector("u")
     columns = ["jd", *position, *values]
     samples = distinct_samples(ephemerides, span).withColumns(position).selectExpr("objid", *columns)
-    # No two samples of an object share a time, so slices of a minute always split its ephemeris.
-    samples = samples.withColumn("block", F.expr("floor(jd * 1440)"))
+    # No two samples of an object share a time, so slices of an hour split its ephemeris.
+    samples = samples.withColumn("block", F.expr("floor(jd * 24)"))
     return with_previous(samples, ["objid"], ["jd"], columns).where("last_jd IS NOT NULL")
 
 

@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task, and exact medians in spite of them."""
+"""Groups that are too large for one task: finding them, joining to them, and their exact medians."""
 
 from __future__ import annotations
 
@@ -36,6 +36,16 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], limit: int, size: str
     return None if largest is None else HotGroups(materialize(hot.drop("_size")), largest, total)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join an aggregate with one row per key to `rows`, in which a key may be hot.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, but an
+    aggregate is already partitioned by its key and would get none. A generator hides that.
+    """
+    others = [column for column in summary.columns if column not in keys]
+    return rows.join(summary.selectExpr(f"inline(array(struct({', '.join(keys)})))", *others), list(keys), how)
+
+
 def group_median(
     rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column, limit: int = MAX_MEDIAN_VALUES
 ) -> DataFrame:

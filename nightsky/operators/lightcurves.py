@@ -15,7 +15,7 @@ from nightsky.functions.criteria import (
 )
 from nightsky.functions.dates import utc_date
 from nightsky.operators.clipping import MAX_VALUES_IN_TASK, clipped_fit
-from nightsky.operators.hot_groups import find_hot_groups, group_median
+from nightsky.operators.hot_groups import find_hot_groups, group_median, join_summary
 from nightsky.operators.lookups import only_comets, with_designation, with_photometry
 from nightsky.operators.ordered import bracket_join, in_time_blocks, with_row_number
 from nightsky.sources.scratch import materialize
@@ -196,7 +196,7 @@ def brightness_laws(
     )
     moments = [F.expr(f"sum(w * d{a} * d{b}) / sum(w) AS {a}{b}") for a, b in ("xx", "xy", "yy")]
     return (
-        points.join(centres, SERIES)
+        join_summary(points, centres, SERIES)
         .selectExpr("*", "x - mean_x AS dx", "y - mean_y AS dy")
         .groupBy(*SERIES, "mean_x", "mean_y")
         .agg(F.count("*").alias("n_points"), *moments)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightsky.functions.criteria import whole
+from nightsky.operators.hot_groups import join_summary
 from nightsky.operators.stacks import stackable
 from nightsky.sources.schemas import STACK_KEY
 
@@ -126,7 +127,7 @@ def audit(
 
     def repeats(rows: DataFrame, row_id: str, *same: str) -> DataFrame:
         firsts = rows.groupBy(*same).agg(F.min(row_id).alias("first"), F.count("*").alias("n")).where("n > 1")
-        return rows.join(firsts, list(same)).where(f"{row_id} > first").select(row_id)
+        return join_summary(rows, firsts, same).where(f"{row_id} > first").select(row_id)
 
     problems = {
         "unknown_object": dangling(detections, objects, "objid"),

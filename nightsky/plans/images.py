@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from nightsky.functions.criteria import whole
 from nightsky.operators import upkeep
 from nightsky.operators.cutouts import extract_cutouts, sun_aligned_images
+from nightsky.operators.hot_groups import join_summary
 from nightsky.operators.lookups import on_nights
 from nightsky.operators.stacks import nightly_stacks, previews, stackable
 from nightsky.plans.scope import EVERYTHING, Scope
@@ -26,7 +27,8 @@ from nightsky.sources.scratch import materialize, materialize_with
 def cut_out(catalog: Catalog, tiles: DataFrame, scope: Scope = EVERYTHING, force: bool = False) -> DataFrame:
     """Cut out the detections that lack a whole cutout, replacing failed downloads. Returns the new cutouts."""
     fetched = tiles.groupBy("expid").agg(F.expr("struct(min(night_date) AS first, max(night_date) AS last) AS dates"))
-    waiting = scope.read(catalog, "detections").select("foundid", "nightid", "expid", "x", "y").join(fetched, "expid")
+    positions = scope.read(catalog, "detections").select("foundid", "nightid", "expid", "x", "y")
+    waiting = join_summary(positions, fetched, ["expid"])
     if not force:
         waiting = waiting.join(whole(scope.read(catalog, "cutouts")), "foundid", "left_anti")
     dates = "flatten(transform(collect_set(dates), dates -> sequence(dates.first, dates.last)))"
@@ -52,7 +54,7 @@ def stack(catalog: Catalog, scope: Scope = EVERYTHING, force: bool = False) -> D
     members = stackable(imaged_detections(catalog, scope))
     if not force:
         members = materialize(members)
-        members = members.join(_finished_stacks(catalog, scope, members), list(STACK_KEY), "left_anti")
+        members = join_summary(members, _finished_stacks(catalog, scope, members), STACK_KEY, "left_anti")
     return catalog.upsert("stacks", nightly_stacks(*cutouts_for(catalog, members)))
 
 

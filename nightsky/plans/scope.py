@@ -29,7 +29,8 @@ class Scope:
         """The objects with the given designations and the night of `date`. Unknown ones select nothing."""
         ids = None
         if targets is not None:
-            ids = object_ids_by_name(catalog.read("objects").where(F.col("desg").isin(list(targets))))
+            # At most one row per given name.
+            ids = F.broadcast(object_ids_by_name(catalog.read("objects").where(F.col("desg").isin(list(targets)))))
         return cls(ids, None if date is None else night_ids(catalog.read("nights"), date))
 
     def read(self, catalog: Catalog, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightsky.functions.dates import Date, utc_date
 from nightsky.operators import upkeep
 from nightsky.operators.exposures import night_calendar
+from nightsky.operators.hot_groups import join_summary
 from nightsky.operators.lookups import night_ids, object_ids_by_name, on_nights, with_designation
 from nightsky.plans import cleanup, images, ingest
 from nightsky.queries.inputs import DATE, scratch_catalog, tables
@@ -74,9 +75,10 @@ def ephemeris_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The merged ephemeris of every target in the ephemeris feed, after the feed is loaded."""
     catalog = scratch_catalog(spark, folder, "objects", "ephemerides", "detections")
     loaded = ingest.load_ephemerides(catalog, read_table(spark, folder, "ephemeris_feed"))
-    merged = catalog.read_plain("ephemerides").join(loaded.select("objid").distinct(), "objid", "left_semi").distinct()
+    targets = with_designation(loaded.select("objid").distinct(), catalog.read("objects"))
     return (
-        with_designation(merged, catalog.read("objects"))
+        join_summary(catalog.read_plain("ephemerides"), targets, ["objid"])
+        .distinct()
         .join(loaded.selectExpr("objid", "jd", "true AS from_feed"), ["objid", "jd"], "left")
         .selectExpr("desg", "jd", "objid", "from_feed IS NOT NULL AS from_feed", *SAMPLE_VALUES)
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nightsky.functions.dates import Date
 from nightsky.operators import companions, ephemeris, search, sky, sky_area
+from nightsky.operators.hot_groups import join_summary
 from nightsky.operators.lookups import object_ids_by_name
 from nightsky.plans import detect, publish
 from nightsky.plans.scope import Scope
@@ -47,7 +48,7 @@ def ephemeris_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def ephemeris_revision_shift(spark: SparkSession, folder: str) -> DataFrame:
     """How far the revised ephemerides in the feed move each known target's stored detections."""
     feed, objects, detections = tables(spark, folder, "ephemeris_feed", "objects", "detections")
-    revised = latest_samples(parse_replies(replies_for(feed))).join(object_ids_by_name(objects), "desg")
+    revised = join_summary(latest_samples(parse_replies(replies_for(feed))), object_ids_by_name(objects), ["desg"])
     return ephemeris.revision_shifts(materialize(revised), detections)
 
 

@@ -16,6 +16,7 @@ from nightsky.operators.search import footprint_matches
 from nightsky.plans import cleanup, detect, ingest, measure, publish, runs
 from nightsky.plans.scope import EVERYTHING, Scope
 from nightsky.sources.catalog import Catalog
+from nightsky.sources.scratch import materialize
 from nightsky.streaming.runner import start_stream
 
 DAILY_STREAM = "daily_stream"
@@ -72,5 +73,5 @@ def _affected_by(detections: DataFrame) -> tuple[Scope, Scope] | None:
     nights, first, last = detections.selectExpr("collect_set(nightid)", "min(obsjd)", "max(obsjd)").first()
     if not nights:
         return None
-    targets = detections.select("objid")
+    targets = materialize(detections.select("objid").distinct())
     return Scope(targets, nights), Scope(targets, span=(first, last + HISTORY_DAYS + 1))
