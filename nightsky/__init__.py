@@ -1,3 +1,10 @@
 """Spark jobs that follow comets and asteroids through an archive of telescope exposures."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The Arrow functions travel with their tasks, so executors need NumPy and PyArrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

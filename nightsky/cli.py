@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from nightsky.functions.dates import as_date
 from nightsky.plans import cleanup, detect, images, ingest, measure, publish, runs
 from nightsky.plans.scope import Scope
 from nightsky.session import build_session
@@ -43,9 +44,9 @@ _OPTIONS = {
     "folder": {"help": "the folder of delivered tables, each named <table>.parquet"},
     "path": {"help": "a folder of files"},
     "also": {"nargs": "+", "choices": list(INPUT_TABLES), "metavar": "TABLE", "help": "further tables to import"},
-    "date": {"help": "a UTC date, as YYYY-MM-DD"},
-    "start": {"help": "the first date of the ephemeris"},
-    "stop": {"help": "the last date of the ephemeris"},
+    "date": {"type": as_date, "help": "a UTC date, as YYYY-MM-DD"},
+    "start": {"type": as_date, "help": "the first date of the ephemeris"},
+    "stop": {"type": as_date, "help": "the last date of the ephemeris"},
     "targets": {"nargs": "+", "help": "designations"},
     "force": {"action": "store_true", "help": "include finished work"},
     "stage": {"choices": list(_STAGES)},

@@ -3,18 +3,13 @@
 Each works on a whole batch of images at once. Masked pixels are null in Spark and NaN in here.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-# Executors need NumPy and PyArrow, but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SIDE = 15
 CENTRE = SIDE // 2
 N_PIXELS = SIDE * SIDE

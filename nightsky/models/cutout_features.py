@@ -1,18 +1,13 @@
 """What tells a clean image of a target from an empty frame, a blend, a streak or a cosmic ray."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightsky.functions.pixels import CENTRE, SIDE, Cutouts, as_struct, cutout_struct, doubles, nan_median
 from nightsky.operators.cutouts import with_detection
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FEATURES = (
     "brightness",
     "visibility",

@@ -5,23 +5,18 @@ iterated across the cluster, on sums alone. Both ways give the same result.
 """
 
 import itertools
-import sys
 from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightsky.functions.criteria import whole
 from nightsky.functions.pixels import as_floats, as_struct, doubles
-from nightsky.operators.hot_groups import HotGroups, find_hot_groups
+from nightsky.operators.hot_groups import HotGroups
 from nightsky.sources.scratch import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The most values that one task gathers for a group: 8 MB with their times.
 MAX_VALUES_IN_TASK = 1 << 19
 
@@ -35,48 +30,40 @@ def clipped_fit(
 ) -> DataFrame:
     """Per group, a clipped least-squares line through the array `values` against the array `times`.
 
-    A group's points may be spread over any number of rows; `large` names the groups that must not
-    be gathered. Without `times` the fit is a constant.
-    A point is dropped if its residual exceeds both `floor` and `sigmas` times the root mean square.
+    Without `times` the fit is a constant. A group's points may be spread over any number of rows,
+    and `large` names the groups that must not be gathered. A point is dropped if its residual
+    exceeds both `floor` and `sigmas` times the root mean square.
+
     Returns `n_points`, `n_kept`, `mean`, `slope`, `rms` and `n_passes`, the passes that dropped any.
     """
-    fits = _fit_in_task(large.without(chunks) if large else chunks, keys, sigmas * _ROUNDING, floor)
+    keys, sigmas = list(keys), sigmas * _ROUNDING
+    fits = _fit_in_task(large.without(chunks) if large else chunks, keys, sigmas, floor)
     if large:
-        fits = fits.unionByName(_fit_across_tasks(large.only(chunks), keys, sigmas * _ROUNDING, floor))
+        fits = fits.unionByName(_fit_across_tasks(large.only(chunks), keys, sigmas, floor))
     return fits.selectExpr(*keys, *(f"bigint({name}) AS {name}" if name.startswith("n_") else name for name in _FIT))
 
 
-def exposure_background(tiles: DataFrame, sigmas: float = 3.0, limit: int = MAX_VALUES_IN_TASK) -> DataFrame:
-    """Each exposure's sky level and noise, after clipping stars and cosmic rays."""
-    chunks = whole(tiles).dropDuplicates(["expid", "tile_x", "tile_y"]).selectExpr("expid", "pixels AS values")
-    # The tiles' sizes bound an exposure's pixels without reading any.
-    large = find_hot_groups(tiles, ["expid"], limit, size="sum(bigint(width) * height)")
-    return clipped_fit(chunks, ["expid"], large, sigmas).selectExpr(
-        "expid", "n_points AS n_pixels", "n_kept", "mean AS sky", "rms AS noise", "int(n_passes) AS n_rounds"
-    )
-
+def _fit_in_task(chunks: DataFrame, keys: list[str], sigmas: float, floor: float) -> DataFrame:
+    arrays = [name for name in ("values", "times") if name in chunks.columns]
 
-def _fit_in_task(chunks: DataFrame, keys: Sequence[str], sigmas: float, floor: float) -> DataFrame:
     @F.arrow_udf(doubles(*_FIT))
     def fit(points: pa.Array) -> pa.Array:
-        group = pa.compute.list_parent_indices(points.field("values")).to_numpy()
-        values = as_floats(points.field("values").flatten())
-        times = as_floats(points.field("times").flatten()) if points.type.num_fields > 1 else None
-        return as_struct(**_clip(len(points), group, values, times, sigmas, floor))
+        group = points.field("values").value_parent_indices().to_numpy()
+        flat = {name: as_floats(points.field(name).flatten()) for name in arrays}
+        return as_struct(**_clip(len(points), sigmas, floor, group, **flat))
 
-    arrays = [name for name in ("values", "times") if name in chunks.columns]
-    gathered = ", ".join(f"flatten(chunks.{name}) AS {name}" for name in arrays)
+    gathered = F.struct(*(F.flatten(f"chunks.{name}").alias(name) for name in arrays))
     return (
         chunks.where("exists(values, value -> value IS NOT NULL)")
         .groupBy(*keys)
         .agg(F.collect_list(F.struct(*arrays)).alias("chunks"))
-        .select(*keys, fit(F.expr(f"struct({gathered})")).alias("fit"))
+        .select(*keys, fit(gathered).alias("fit"))
         .select(*keys, "fit.*")
     )
 
 
 def _clip(
-    size: int, group: np.ndarray, values: np.ndarray, times: np.ndarray | None, sigmas: float, floor: float
+    size: int, sigmas: float, floor: float, group: np.ndarray, values: np.ndarray, times: np.ndarray | None = None
 ) -> dict[str, np.ndarray]:
     """Clip all groups of a batch together; a group leaves the arrays once it is stable."""
     fit = {name: np.zeros(size) for name in _FIT}
@@ -86,19 +73,13 @@ def _clip(
         group, values = group[keep], values[keep]
         starts = np.flatnonzero(np.diff(group, prepend=-1))
         active, counts = group[starts], np.diff(starts, append=len(group))
-
-        def mean(samples: np.ndarray) -> np.ndarray:
-            # Relative to the group's first sample, so that equal samples have exactly their own mean.
-            return samples[starts] + np.add.reduceat(samples - samples[starts].repeat(counts), starts) / counts
-
-        fit["n_kept"][active], fit["mean"][active] = counts, mean(values)
-        residuals = values - fit["mean"][group]
+        fit["n_kept"][active] = counts
+        fit["mean"][active], residuals = _centre(values, starts, counts)
         if times is not None:
             times = times[keep]
-            times = times - times[starts].repeat(counts)
-            elapsed = times - mean(times).repeat(counts)
-            spread = mean(elapsed**2)
-            fit["slope"][active] = mean(elapsed * residuals) / np.where(spread > 0, spread, 1)
+            _, elapsed = _centre(times, starts, counts)
+            spread = np.add.reduceat(elapsed**2, starts)
+            fit["slope"][active] = np.add.reduceat(elapsed * residuals, starts) / np.where(spread > 0, spread, 1)
             residuals -= fit["slope"][group] * elapsed
         fit["rms"][active] = np.sqrt(np.add.reduceat(residuals**2, starts) / counts)
         outliers = abs(residuals) > np.maximum(sigmas * fit["rms"][active], floor).repeat(counts)
@@ -108,8 +89,15 @@ def _clip(
     return fit
 
 
-def _fit_across_tasks(chunks: DataFrame, keys: Sequence[str], sigmas: float, floor: float) -> DataFrame:
-    keys = list(keys)
+def _centre(samples: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each group's mean and each sample's deviation from it, which is exactly 0 if all are equal."""
+    shifted = samples - samples[starts].repeat(counts)
+    means = np.add.reduceat(shifted, starts) / counts
+    return samples[starts] + means, shifted - means.repeat(counts)
+
+
+def _fit_across_tasks(chunks: DataFrame, keys: list[str], sigmas: float, floor: float) -> DataFrame:
+    """The points are written once. Each pass adds the band around its fit to the group's `bands`."""
     time = "times[index]" if "times" in chunks.columns else "0D"
     # Equal points collapse into one with a weight, so an image becomes its histogram.
     points = materialize(
@@ -118,47 +106,63 @@ def _fit_across_tasks(chunks: DataFrame, keys: Sequence[str], sigmas: float, flo
         .groupBy(*keys, F.expr(f"{time} AS t"), F.expr("double(value) AS y"))
         .agg(F.count("*").alias("w"))
     )
-    # A group's row holds the `bands` around all of its fits so far; a kept point lies within each.
-    state = ["n_points", "bands", "t0", "y0"]
-    is_kept = "forall(bands, band -> abs(y - band.y0 - band.slope * (t - band.t0)) <= band.allowed)"
-    start = points.groupBy(*keys).agg(
-        F.sum("w").alias("n_points"),
-        F.expr("array(struct(0D AS t0, 0D AS y0, 0D AS slope, double('Infinity') AS allowed)) AS bands"),
-        F.min("t").alias("t0"),
-        F.min("y").alias("y0"),
+    unstable = materialize(
+        points.groupBy(*keys).agg(
+            F.sum("w").alias("n_points"),
+            F.expr("array(struct(0D AS t0, 0D AS y0, 0D AS slope, double('Infinity') AS allowed)) AS bands"),
+            F.min("t").alias("t0"),
+            F.min("y").alias("y0"),
+        )
     )
-    mean = "(sum(w * {}) / sum(w))".format
-    # Sums are taken about the previous fit's centre, which keeps them free of cancellation.
-    dt, dy = "(t - t0)", "(y - y0)"
-    slope = f"try_divide({mean(f'{dt} * {dy}')} - {mean(dt)} * {mean(dy)}, {mean(f'{dt} * {dt}')} - pow({mean(dt)}, 2))"
-    stable, unstable = [], materialize(start)
+    narrower = F.expr("array_append(bands, struct(t0, y0, slope, allowed))")
+    stable = []
     for n_passes in itertools.count():
-        lines = materialize(
-            points.join(unstable.select(*keys, *state), keys)
-            .where(is_kept)
-            .groupBy(*keys)
-            .agg(
-                *(F.first(name).alias(name) for name in ("n_points", "bands")),
-                F.expr(f"first(t0) + {mean(dt)} AS t0"),
-                F.expr(f"first(y0) + {mean(dy)} AS y0"),
-                F.expr(f"if(min(t) < max(t), coalesce({slope}, 0), 0) AS slope"),
-            )
-        )
-        spreads = (
-            points.join(lines, keys)
-            .where(is_kept)
-            .selectExpr("*", "abs(y - y0 - slope * (t - t0)) AS residual")
-            .groupBy(*keys)
-            .agg(
-                F.sum("w").alias("n_kept"),
-                F.expr(f"sqrt({mean('residual * residual')}) AS rms"),
-                F.max("residual").alias("worst"),
-            )
-            .selectExpr("*", f"greatest({sigmas!r}D * rms, {floor!r}D) AS allowed")
-        )
-        fits = materialize(spreads.join(lines, keys))
+        lines = materialize(_refit(points, unstable, keys))
+        fits = materialize(_scatter(points, lines, keys).join(lines, keys))
+        fits = fits.withColumn("allowed", F.greatest(sigmas * F.col("rms"), F.lit(floor)))
         stable.append(fits.where("worst <= allowed").selectExpr("*", "y0 AS mean", f"{n_passes} AS n_passes"))
-        narrower = F.expr("array_append(bands, struct(t0, y0, slope, allowed))")
         unstable = fits.where("worst > allowed").withColumn("bands", narrower)
         if unstable.isEmpty():
             return reduce(DataFrame.unionByName, (done.select(*keys, *_FIT) for done in stable))
+
+
+def _kept(points: DataFrame, fits: DataFrame, keys: list[str]) -> DataFrame:
+    within = "abs(y - band.y0 - band.slope * (t - band.t0)) <= band.allowed"
+    return points.join(fits, keys).where(f"forall(bands, band -> {within})")
+
+
+def _mean(sql: str) -> Column:
+    return F.expr(f"sum(w * {sql}) / sum(w)")
+
+
+def _refit(points: DataFrame, fits: DataFrame, keys: list[str]) -> DataFrame:
+    """The line through the kept points, as its `slope` and its centre (`t0`, `y0`)."""
+    covariance, variance = (_mean(f"dt * {other}") - _mean("dt") * _mean(other) for other in ("dy", "dt"))
+    slope = F.when(F.min("t") < F.max("t"), F.try_divide(covariance, variance))
+    return (
+        # Sums about the previous centre are free of cancellation.
+        _kept(points, fits, keys)
+        .selectExpr("*", "t - t0 AS dt", "y - y0 AS dy")
+        .groupBy(*keys)
+        .agg(
+            F.first("n_points").alias("n_points"),
+            F.first("bands").alias("bands"),
+            (F.first("t0") + _mean("dt")).alias("t0"),
+            (F.first("y0") + _mean("dy")).alias("y0"),
+            F.coalesce(slope, F.lit(0.0)).alias("slope"),
+        )
+    )
+
+
+def _scatter(points: DataFrame, lines: DataFrame, keys: list[str]) -> DataFrame:
+    """The number of kept points, and their root mean square and `worst` residual."""
+    return (
+        _kept(points, lines, keys)
+        .selectExpr("*", "abs(y - y0 - slope * (t - t0)) AS residual")
+        .groupBy(*keys)
+        .agg(
+            F.sum("w").alias("n_kept"),
+            F.sqrt(_mean("residual * residual")).alias("rms"),
+            F.max("residual").alias("worst"),
+        )
+    )

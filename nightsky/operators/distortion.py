@@ -4,11 +4,8 @@ A camera is a footprint size with a number of pixels. Its optics move light that
 offset u from the exposure's centre to u (1 + k r^2), where r is |u| in half sides.
 """
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +14,6 @@ from nightsky.functions.pixels import IMAGE, N_PIXELS, SIDE, Cutouts, as_floats,
 from nightsky.operators.cutouts import centroid_offsets, with_detection
 from nightsky.sources.schemas import STACK_KEY
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 CAMERA = ["half_deg", "side_px"]
 
 # The squared ratio of a centroid's error (0.3 pixels) to a typical k (0.01). It keeps the k of a

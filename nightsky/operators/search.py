@@ -27,7 +27,7 @@ from nightsky.sources.scratch import materialize
 # The side of the finest cells in radians, a little over a degree.
 FINEST_CELL = 0.02
 
-# Footprints include their edges; the slack absorbs the rounding of a position that lies exactly on one.
+# Footprints include their edges; the 1e-12 absorbs the rounding of a position that lies exactly on one.
 _INSIDE = "greatest(abs(xi), abs(eta)) <= half_deg + 1e-12"
 
 _CELLS = {f"cell_{axis}": axis for axis in sphere.AXES}

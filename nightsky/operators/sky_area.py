@@ -33,7 +33,8 @@ def nightly_sky_area(exposures: DataFrame) -> DataFrame:
     footprints = materialize(_distinct_fields(exposures.where("half_deg > 0")))
     # One row per night, which the calendar bounds.
     spaced = footprints.join(F.broadcast(_line_spacing(footprints)), "nightid")
-    return totals.join(_covered_area(_intervals(_on_faces(spaced))), "nightid", "left").fillna(0, ["covered_area"])
+    covered = _covered_area(_intervals(_crossing_lines(_on_faces(spaced))))
+    return totals.join(covered, "nightid", "left").fillna(0, ["covered_area"])
 
 
 def _distinct_fields(exposures: DataFrame) -> DataFrame:
@@ -67,7 +68,10 @@ def _line_spacing(footprints: DataFrame) -> DataFrame:
 
 
 def _on_faces(footprints: DataFrame) -> DataFrame:
-    """Each footprint on the faces it may touch, with its axes turned so that the face is at z = 1."""
+    """Each footprint on the faces that it may touch.
+
+    Its centre `c` and its east and north axes `e` and `n` are turned so that the face is at z = 1.
+    """
     turned = [
         ", ".join(
             [f"{face} AS face"]
@@ -88,30 +92,29 @@ def _on_faces(footprints: DataFrame) -> DataFrame:
     )
 
 
-def _intervals(faces: DataFrame) -> DataFrame:
-    """The stretch from `low` to `high` that each footprint covers on each line y = `height`."""
+def _crossing_lines(faces: DataFrame) -> DataFrame:
+    """Each footprint once per line y = `height` that its circumscribed circle crosses."""
+    # Lines are evenly spaced in their tilt about the x axis.
     tilt = "atan2(c_y, c_z)"
-    reach = "least(try_divide(2 * half, hypot(c_y, c_z)), 1)"
-    spread = f"if({reach} < 1, asin({reach} / sqrt(2)), 2 * pi())"
+    sine = "try_divide(sqrt(2) * half, hypot(c_y, c_z))"
+    spread = f"if({sine} < 0.7, asin({sine}), 2 * pi())"
     first = f"greatest(floor(({tilt} - {spread}) / pitch), -lines_to_edge)"
     last = f"least(floor(({tilt} + {spread}) / pitch), lines_to_edge - 1)"
-    # Each edge of a footprint demands slope * x + offset >= 0 of the point (x, height, 1).
-    edges = [
-        (
-            f"(half * c_x {sign} {axis}_x)",
-            f"((half * c_y {sign} {axis}_y) * height + half * c_z {sign} {axis}_z)",
-        )
-        for axis in "en"
-        for sign in "+-"
-    ]
-    lows = ", ".join(
-        f"CASE WHEN {slope} > 0 THEN -{offset} / {slope} WHEN {slope} = 0 AND {offset} < 0 THEN 1 END"
-        for slope, offset in edges
-    )
-    highs = ", ".join(f"CASE WHEN {slope} < 0 THEN -{offset} / {slope} END" for slope, offset in edges)
     lines = faces.selectExpr("*", f"explode(if({first} <= {last}, sequence({first}, {last}), NULL)) AS line")
-    lines = lines.selectExpr("*", "tan((line + 0.5D) * pitch) AS height")
-    return with_columns_once(lines, {"low": f"greatest(-1, {lows})", "high": f"least(1, {highs})"}).where("low < high")
+    return lines.selectExpr("*", "tan((line + 0.5D) * pitch) AS height")
+
+
+def _intervals(lines: DataFrame) -> DataFrame:
+    """The stretch of x from `low` to `high` that the footprint covers on its line, within the face."""
+    lows, highs = ["-1"], ["1"]
+    for axis, sign in itertools.product("en", "+-"):
+        # Each edge of the footprint demands slope * x + offset >= 0 of the point (x, height, 1).
+        slope = f"(half * c_x {sign} {axis}_x)"
+        offset = f"((half * c_y {sign} {axis}_y) * height + half * c_z {sign} {axis}_z)"
+        lows.append(f"CASE WHEN {slope} > 0 THEN -{offset} / {slope} WHEN {slope} = 0 AND {offset} < 0 THEN 1 END")
+        highs.append(f"CASE WHEN {slope} < 0 THEN -{offset} / {slope} END")
+    bounds = {"low": f"greatest({', '.join(lows)})", "high": f"least({', '.join(highs)})"}
+    return with_columns_once(lines, bounds).where("low < high")
 
 
 def _covered_area(intervals: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nightsky.sources.catalog import Catalog
 
-# No reference between tables is enforced, so a dangling one also makes its id used.
+# Foreign keys are not enforced, so an id that only dangles in another table is used too.
 _HOLDERS = {
     "foundid": ("detections", "photometry", "cutouts", "product_files", "vettings", "photometry_quarantine"),
     "objid": ("objects", "ephemerides", "detections"),

@@ -68,6 +68,11 @@ def preview(catalog: Catalog, scope: Scope = EVERYTHING, force: bool = False) ->
     return catalog.upsert("previews", previews(stacks))
 
 
+def rebuild_previews(catalog: Catalog, scope: Scope) -> DataFrame:
+    """Make every preview in scope anew, including those whose stack so far exists only as a file."""
+    return catalog.upsert("previews", previews(stack(catalog, scope, force=True)))
+
+
 def pending_work(catalog: Catalog, scope: Scope = EVERYTHING, force: bool = False) -> DataFrame:
     """What each stage still has to do; with `force`, all that it would redo."""
     detections, cutouts, photometry = (scope.read(catalog, name) for name in ("detections", "cutouts", "photometry"))

@@ -66,8 +66,7 @@ def publish_night(catalog: Catalog, date: Date) -> DataFrame:
     scope = Scope.of(catalog, date=date)
 
     def list_targets() -> None:
-        images.stack(catalog, scope, force=True)
-        previews = images.preview(catalog, scope, force=True)
+        previews = images.rebuild_previews(catalog, scope)
         targets = (
             with_photometry(scope.read(catalog, "detections"), scope.read(catalog, "photometry"), "left")
             .groupBy(*STACK_KEY)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightsky.operators import clipping, cutouts, distortion, stacks
+from nightsky.operators import cutouts, distortion, photometry, stacks
 from nightsky.plans import images, measure
 from nightsky.queries.inputs import scratch_catalog, tables
 from nightsky.sources.scratch import materialize
@@ -71,4 +71,4 @@ def centroid_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def exposure_background(spark: SparkSession, folder: str) -> DataFrame:
     """Each exposure's sky level and noise."""
-    return clipping.exposure_background(*tables(spark, folder, "image_tiles"))
+    return photometry.exposure_background(*tables(spark, folder, "image_tiles"))

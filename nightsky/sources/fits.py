@@ -1,20 +1,16 @@
 """Cutouts as FITS files, each with one two-dimensional image of 32-bit floats."""
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from nightsky.sources.schemas import IS_WHOLE
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _BLOCK = 2880
 _CARD = 80
 _PIXEL = np.dtype(">f4")

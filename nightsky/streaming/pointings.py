@@ -13,7 +13,7 @@ from nightsky.operators.exposures import exposure_counts
 from nightsky.operators.lookups import distinct_nights, on_nights
 from nightsky.operators.outbursts import HISTORY_DAYS
 from nightsky.operators.search import footprint_matches
-from nightsky.plans import cleanup, detect, ingest, measure, publish, runs
+from nightsky.plans import cleanup, detect, images, ingest, measure, publish, runs
 from nightsky.plans.scope import EVERYTHING, Scope
 from nightsky.sources.catalog import Catalog
 from nightsky.sources.scratch import materialize
@@ -22,6 +22,7 @@ from nightsky.streaming.runner import start_stream
 DAILY_STREAM = "daily_stream"
 
 _CAUGHT_UP = f"{DAILY_STREAM}_caught_up"
+_PLACE = ("objid", "nightid", "obsjd")
 
 
 def ingest_pointings(catalog: Catalog, pointings: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -43,35 +44,35 @@ def daily_run(
     """Run the daily job on every batch of pointings, with the outcome of one run over all of them.
 
     When a correction arrives for an exposure that this job added, everything made from the former
-    version is replaced. The first batch finishes the catalog's backlog; later ones touch only the
-    objects and nights that they change. Tiles are read anew for each batch, since they keep landing.
+    version is replaced. Tiles are read anew for each batch, since they may land after their
+    pointing. The first batch finishes the catalog's backlog; later ones stack, measure and score
+    only the objects and nights that they change.
     """
 
     def apply(batch: DataFrame) -> None:
-        loaded = ingest.load_pointings(catalog, batch, job=DAILY_STREAM)
-        own = loaded.where((F.col("added_by") == DAILY_STREAM) & (F.col("outcome") != "kept"))
-        made_here = catalog.read("detections").where(F.col("found_by") == DAILY_STREAM)
-        outdated = made_here.join(own.where("outcome = 'updated'"), "expid", "left_semi")
-        lost = cleanup.remove_detections(catalog, outdated)
-        found = detect.add_detections(catalog, footprint_matches(catalog.read("ephemerides"), own), DAILY_STREAM)
-
-        scopes = (EVERYTHING, EVERYTHING)
+        changed = _redetect(catalog, ingest.load_pointings(catalog, batch, job=DAILY_STREAM))
+        cut = catalog.read("detections").join(images.cut_out(catalog, read_tiles()), "foundid", "left_semi")
+        imaged = scored = EVERYTHING
         if catalog.properties.get(_CAUGHT_UP):
-            scopes = _affected_by(lost.unionByName(found.select(*lost.columns)))
-        if scopes:
-            imaged, scored = scopes
-            rescore = partial(measure.score, catalog, scored, job=DAILY_STREAM, revise=True)
-            runs.finish_pending(catalog, read_tiles(), imaged, rescore)
+            imaged, scored = _affected_by(changed.union(cut.select(*_PLACE)))
+        runs.process_cutouts(catalog, imaged, partial(measure.score, catalog, scored, job=DAILY_STREAM, revise=True))
         catalog.together(partial(publish.refresh_snapshot, catalog), partial(publish.refresh_sky_maps, catalog))
         catalog.properties[_CAUGHT_UP] = True
 
     return start_stream(pointings, catalog, DAILY_STREAM, apply, interval=interval)
 
 
-def _affected_by(detections: DataFrame) -> tuple[Scope, Scope] | None:
-    """Where images and where scores can change when these detections come or go."""
+def _redetect(catalog: Catalog, loaded: DataFrame) -> DataFrame:
+    """Search this job's new and corrected exposures. Returns where detections came or went."""
+    own = loaded.where((F.col("added_by") == DAILY_STREAM) & (F.col("outcome") != "kept"))
+    made_here = catalog.read("detections").where(F.col("found_by") == DAILY_STREAM)
+    lost = cleanup.remove_detections(catalog, made_here.join(own.where("outcome = 'updated'"), "expid", "left_semi"))
+    found = detect.add_detections(catalog, footprint_matches(catalog.read("ephemerides"), own), DAILY_STREAM)
+    return lost.select(*_PLACE).union(found.select(*_PLACE))
+
+
+def _affected_by(detections: DataFrame) -> tuple[Scope, Scope]:
+    """Where images and where scores can change along with these detections."""
     nights, first, last = detections.selectExpr("collect_set(nightid)", "min(obsjd)", "max(obsjd)").first()
-    if not nights:
-        return None
     targets = materialize(detections.select("objid").distinct())
-    return Scope(targets, nights), Scope(targets, span=(first, last + HISTORY_DAYS + 1))
+    return Scope(targets, nights), Scope(targets, span=(first, last + HISTORY_DAYS + 1) if nights else (0.0, 0.0))

@@ -48,16 +48,17 @@ def sky_axes(ra_deg: float, dec_deg: float) -> np.ndarray:
 
 def union_area(footprints: list[tuple[float, float, float]], steps: int = 150) -> float:
     """Square degrees covered by (ra, dec, half side) squares: each adds what no earlier one covers."""
-    area = 0.0
+    axes = np.array([sky_axes(ra, dec) for ra, dec, _ in footprints])
+    halves = np.radians([half for *_, half in footprints])
     grid = (np.indices((steps, steps)).reshape(2, -1) + 0.5) / steps * 2 - 1
-    for index, (ra, dec, half_deg) in enumerate(footprints):
-        local = np.vstack([np.ones(steps**2), np.radians(half_deg) * grid])
-        points = sky_axes(ra, dec).T @ local
-        weights = (2 * half_deg / steps) ** 2 / np.linalg.norm(local, axis=0) ** 3
-        for other_ra, other_dec, other_half in footprints[:index]:
-            if abs(other_dec - dec) <= 1.5 * (half_deg + other_half):
-                depth, xi, eta = sky_axes(other_ra, other_dec) @ points
-                weights[np.maximum(abs(xi), abs(eta)) <= np.radians(other_half) * depth] = 0
+    area = 0.0
+    for index, (own, half) in enumerate(zip(axes, halves)):
+        local = np.vstack([np.ones(steps**2), half * grid])
+        weights = np.degrees(2 * half / steps) ** 2 / np.linalg.norm(local, axis=0) ** 3
+        is_near = np.linalg.norm(axes[:, 0] - own[0], axis=1) <= 1.5 * (halves + half)
+        for other in np.flatnonzero(is_near[:index]):
+            depth, xi, eta = axes[other] @ own.T @ local
+            weights[np.maximum(abs(xi), abs(eta)) <= halves[other] * depth] = 0
         area += weights.sum()
     return area
 

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from nightsky.operators.clipping import clipped_fit, exposure_background
+from nightsky.operators.clipping import clipped_fit
 from nightsky.operators.companions import connected_components
 from nightsky.operators.hot_groups import find_hot_groups, group_median
 from nightsky.operators.ids import with_new_ids
 from nightsky.operators.nightly import with_position
 from nightsky.operators.ordered import MAX_BLOCK_ROWS, bracket_join, in_time_blocks, with_previous, with_row_number
+from nightsky.operators.photometry import exposure_background
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of, tuples
 from tests.rows import image, table, tiles_of

@@ -93,7 +93,7 @@ def test_the_daily_stream_ends_like_one_run_over_the_whole_feed(spark, catalog,
         "photometry": [{"mag": 17.6}, {"mag": 17.4, "ostat": 0.5}],
         "cutouts": [],
     }
-    folder = land(tmp_path, image_tiles=pixels({n: 1000 + 100 * n for n in range(1, 8)}), **delivered)
+    folder = land(tmp_path, **delivered)
     catalog.attach(folder, *delivered)
     batches = [
         [shot(1, 1, 1), shot(2, 2, 3), shot(3, 3, 2), shot(4, 4, 3), shot(5, 5, 3), shot(6, 50, 0, band="g")],
@@ -101,8 +101,9 @@ def test_the_daily_stream_ends_like_one_run_over_the_whole_feed(spark, catalog,
         [shot(7, 4, 3, "2P"), shot(8, 5, 3, zeropoint=24.0), shot(9, 6, -1), shot(10, 7, 1), shot(11, 3, 2, "2P")],
         [shot(12, 2, 3, "2P", minutes_late=-5)],
     ]
-    for batch in batches:
-        land(tmp_path, pointing_feed=batch)
+    # The pixels of exposure 1 land two batches after its pointing.
+    for batch, fetched in zip(batches, [(2, 3, 4, 5), (6, 7), (1,)]):
+        land(tmp_path, pointing_feed=batch, image_tiles=pixels({expid: 1000 + 100 * expid for expid in fetched}))
         restarted = Catalog(spark, catalog.folder.path)
         feed = in_batches(spark, folder, "pointing_feed")
         pointings.daily_run(restarted, feed, lambda: read_table(spark, folder, "image_tiles")).awaitTermination()
