@@ -28,9 +28,10 @@ def cut_out(catalog: Catalog, tiles: DataFrame, scope: Scope = EVERYTHING, force
     """Cut out the detections that lack a whole cutout, replacing failed downloads. Returns the new cutouts."""
     fetched = tiles.groupBy("expid").agg(F.expr("struct(min(night_date) AS first, max(night_date) AS last) AS dates"))
     positions = scope.read(catalog, "detections").select("foundid", "nightid", "expid", "x", "y")
-    waiting = join_summary(positions, fetched, ["expid"])
+    waiting = positions.join(materialize(fetched), "expid")
     if not force:
-        waiting = waiting.join(whole(scope.read(catalog, "cutouts")), "foundid", "left_anti")
+        waiting, nights = materialize_with(waiting, "collect_set(nightid)")
+        waiting = waiting.join(whole(Scope(nights=nights).read(catalog, "cutouts")), "foundid", "left_anti")
     dates = "flatten(transform(collect_set(dates), dates -> sequence(dates.first, dates.last)))"
     waiting, dates = materialize_with(waiting, f"array_distinct({dates})")
     return catalog.upsert("cutouts", extract_cutouts(waiting, tiles.where(F.col("night_date").isin(dates))))

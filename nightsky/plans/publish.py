@@ -17,7 +17,7 @@ from nightsky.operators.stacks import CENTRE_PIXEL
 from nightsky.plans import images
 from nightsky.plans.ingest import REPORT_TABLES
 from nightsky.plans.scope import EVERYTHING, Scope
-from nightsky.sources.catalog import Catalog
+from nightsky.sources.catalog import Backlog, Catalog
 from nightsky.sources.lightcurve_csv import write_lightcurves
 from nightsky.sources.schemas import FRAMES, STACK_KEY
 from nightsky.sources.scratch import materialize, temporary_tables
@@ -35,29 +35,30 @@ def publish_snapshot(catalog: Catalog, nights: Sequence[int] | None = None) -> N
     scope = Scope(nights=nights)
     measured = with_photometry(scope.read(catalog, "detections"), scope.read(catalog, "photometry"), "left")
     dated = with_designation(measured, catalog.read("objects")).join(catalog.read("nights"), "nightid", "left")
-    catalog.replace("snapshot", dated, nights)
+    with catalog.transaction():
+        catalog.replace("snapshot", dated, nights)
+        catalog.mark_done(Backlog.SNAPSHOT, nights)
 
 
 def publish_sky_maps(catalog: Catalog, nights: Sequence[int] | None = None) -> None:
     """Rebuild the sky map of each frame, or the given nights of them."""
     scope = Scope(nights=nights)
     cells = materialize(sky_maps(scope.read(catalog, "exposures"), scope.read(catalog, "detections")))
-    catalog.together(
-        *(partial(catalog.replace, f"sky_{frame}", cells.where(F.col("frame") == frame), nights) for frame in FRAMES)
-    )
+    maps = {f"sky_{frame}": cells.where(F.col("frame") == frame) for frame in FRAMES}
+    with catalog.transaction():
+        catalog.together(*(partial(catalog.replace, name, rows, nights) for name, rows in maps.items()))
+        catalog.mark_done(Backlog.SKY_MAPS, nights)
 
 
 def refresh_snapshot(catalog: Catalog) -> None:
     """Bring the snapshot up to date, rebuilding only the nights that changed since it was built."""
-    nights = catalog.stale_nights("snapshot")
-    if nights is None or nights:
+    if (nights := catalog.nights_due(Backlog.SNAPSHOT)) != []:
         publish_snapshot(catalog, nights)
 
 
 def refresh_sky_maps(catalog: Catalog) -> None:
     """Bring the sky maps up to date, rebuilding only the nights that changed since they were built."""
-    nights = catalog.stale_nights(f"sky_{FRAMES[0]}")
-    if nights is None or nights:
+    if (nights := catalog.nights_due(Backlog.SKY_MAPS)) != []:
         publish_sky_maps(catalog, nights)
 
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightsky.functions.dates import Date, Span, in_span
-from nightsky.operators.lookups import night_ids, object_ids_by_name, on_nights
+from nightsky.operators.lookups import distinct_nights, night_ids, object_ids_by_name, on_nights
 from nightsky.sources.catalog import Catalog
 
 # A catalog files these under their detection's night, but delivered files need not follow that.
@@ -33,6 +33,12 @@ class Scope:
             ids = F.broadcast(object_ids_by_name(catalog.read("objects").where(F.col("desg").isin(list(targets)))))
         return cls(ids, None if date is None else night_ids(catalog.read("nights"), date))
 
+    def with_nights(self, catalog: Catalog) -> Scope:
+        """The same scope with the nights of its span, which also prune the tables that hold no time."""
+        if self.span is None:
+            return self
+        return replace(self, nights=distinct_nights(self.read(catalog, "detections")))
+
     def read(self, catalog: Catalog, name: str) -> DataFrame:
         """A table, narrowed by each limit that it has a column for."""
         rows = catalog.read(name)

@@ -12,6 +12,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from enum import Enum
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,14 @@ from nightsky.sources.tables import read_table
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Backlog(Enum):
+    """Work that is due again for a night whenever one of these tables changes there."""
+
+    PROCESSING = ("detections", "cutouts", "photometry", "product_files", "projections", "stacks", "previews")
+    SNAPSHOT = ("objects", "detections", "photometry")
+    SKY_MAPS = ("exposures", "detections")
+
+
 class Catalog:
     """The tables under `root`. A table that was never written reads as empty, with its schema.
 
@@ -39,6 +48,7 @@ class Catalog:
         self._history = self.folder / "_manifests"
         self._manifest = Manifest().latest(self._history)
         self._scans: dict[str, DataFrame] = {}
+        self._consulted: set[str] = set()
         self._uncommitted: list[NewFolder] | None = None
         self._lock = threading.Lock()
 
@@ -49,7 +59,7 @@ class Catalog:
 
     def refresh(self) -> None:
         """Pick up what other jobs have committed."""
-        self._manifest, self._scans = self._manifest.latest(self._history), {}
+        self._manifest, self._scans, self._consulted = self._manifest.latest(self._history), {}, set()
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -61,7 +71,7 @@ class Catalog:
         try:
             yield
             saving = True
-            self._manifest = self._manifest.commit(self._history, before, read=self._scans)
+            self._manifest = self._manifest.commit(self._history, before, self._consulted)
         except BaseException as error:
             self._manifest, self._scans = before, {}
             # After an error while saving, the manifest may have appeared, so its folders must stay.
@@ -80,6 +90,7 @@ class Catalog:
     def read(self, name: str) -> DataFrame:
         """The table with its bookkeeping columns. Later writes do not change the result."""
         with self._lock:
+            self._consulted.add(name)
             if name not in self._scans:
                 self._scans[name] = self._scan(name, self._files(name))
             return self._scans[name]
@@ -95,9 +106,16 @@ class Catalog:
         """Whether the table has no files at all."""
         return not (self._files(name).writes or self.is_attached(name))
 
-    def stale_nights(self, name: str) -> list[int] | None:
-        """The nights on which a table's sources changed since it was built; None if that may be all."""
-        return self._files(name).stale
+    def nights_due(self, backlog: Backlog) -> list[int] | None:
+        """The nights that changed since the work was last done; None if that may be all."""
+        self._consulted.add(str(backlog))
+        return self.properties.get(str(backlog))
+
+    def mark_done(self, backlog: Backlog, nights: Collection[int] | None = None) -> None:
+        """Take the given nights, by default all, off a backlog."""
+        with self.transaction(), self._lock:
+            due = self.nights_due(backlog)
+            self.properties[str(backlog)] = [] if nights is None else due and sorted(set(due) - set(nights))
 
     def attach(self, folder: str, *names: str) -> None:
         """Adopt delivered tables where they lie, without copying or ever changing their files."""
@@ -165,7 +183,8 @@ class Catalog:
             self._uncommitted.append(folder)
             written = _write(rows, TABLES[name], folder)
             files = self._files(name).without(dropping).with_write(folder.name, written)
-            self._record(name, files, changed=None if dropping is None else {*dropping, *written})
+            is_rewritten = dropping is None or (dropping and not TABLES[name].partition)
+            self._record(name, files, changed=None if is_rewritten else {*dropping, *written} - {None})
         return TableFiles().with_write(folder.name, written)
 
     def _scan(self, name: str, files: TableFiles) -> DataFrame:
@@ -186,12 +205,13 @@ class Catalog:
     def _files(self, name: str) -> TableFiles:
         return self._manifest.tables.get(name, TableFiles())
 
-    def _record(self, name: str, files: TableFiles, changed: Collection[Partition] | None) -> None:
+    def _record(self, name: str, files: TableFiles, changed: Collection[int] | None) -> None:
         with self._lock:
-            tables = self._manifest.tables
-            tables[name] = files
-            tables |= {built: tables[built].outdated_in(changed) for built in tables if name in TABLES[built].sources}
+            self._manifest.tables[name] = files
             self._scans.pop(name, None)
+            for backlog in Backlog:
+                if name in backlog.value and (due := self.nights_due(backlog)) is not None:
+                    self.properties[str(backlog)] = None if changed is None else sorted({*due, *changed})
 
 
 def _write(rows: DataFrame, table: Table, folder: Folder) -> list[Partition]:

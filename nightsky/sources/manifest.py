@@ -21,34 +21,27 @@ class TableFiles:
     """Where a table's current rows are.
 
     `writes` maps each folder to its partitions that are still current. `attached` is a folder of
-    delivered tables that supplies all partitions but the `dropped` ones. A table that is built from
-    others is out of date in its `stale` partitions, where None means all of them.
+    delivered tables that supplies all partitions but the `dropped` ones.
     """
 
     writes: dict[str, list[Partition]] = field(default_factory=dict)
     attached: str | None = None
     dropped: list[Partition] = field(default_factory=list)
-    stale: list[int] | None = None
 
     def without(self, partitions: Collection[Partition] | None) -> TableFiles:
         if partitions is None:
-            return TableFiles(stale=[])
+            return TableFiles()
         gone = set(partitions)
         kept = {write: [value for value in values if value not in gone] for write, values in self.writes.items()}
         return replace(
             self,
             writes={write: values for write, values in kept.items() if values},
             dropped=[*self.dropped, *(gone - set(self.dropped))] if self.attached else [],
-            stale=self.stale and sorted(set(self.stale) - gone),
         )
 
     def with_write(self, write: str, partitions: list[Partition]) -> TableFiles:
         return replace(self, writes=self.writes | {write: partitions}) if partitions else self
 
-    def outdated_in(self, partitions: Collection[Partition] | None) -> TableFiles:
-        everywhere = partitions is None or self.stale is None
-        return replace(self, stale=None if everywhere else sorted({*self.stale, *partitions} - {None}))
-
 
 @dataclass
 class Manifest:
@@ -68,13 +61,15 @@ class Manifest:
         saved = json.loads(folder.read_text(max(name for name in folder.names() if name.endswith(".json"))))
         return Manifest(**saved | {"tables": {name: TableFiles(**files) for name, files in saved["tables"].items()}})
 
-    def commit(self, folder: Folder, base: Manifest, read: Collection[str]) -> Manifest:
-        """Save the changes made since `base` on top of the latest manifest, and return the result."""
+    def commit(self, folder: Folder, base: Manifest, consulted: Collection[str]) -> Manifest:
+        """Save the changes made since `base` on top of the latest manifest, and return the result.
+
+        Fails if another job has changed the same tables or properties, or any `consulted` one.
+        """
         tables, properties = self._changes_since(base)
         while tables or properties:
             latest = base.latest(folder)
-            other_tables, other_properties = latest._changes_since(base)
-            if clashes := ({*tables, *read} & set(other_tables)) | (set(properties) & set(other_properties)):
+            if clashes := {*tables, *properties, *consulted} & set().union(*latest._changes_since(base)):
                 raise ConflictError(f"changed by another job: {', '.join(sorted(clashes))}")
             merged = Manifest(latest.version + 1, latest.tables | tables, latest.properties | properties)
             if folder.create_text(_file_name(merged.version), json.dumps(asdict(merged))):

@@ -36,7 +36,6 @@ class Table:
 
     `bookkeeping` columns exist only inside a catalog and are null unless a job fills them.
     `derived` maps further stored columns to the SQL that computes them on every write.
-    A change to one of its `sources` marks that night of the table as out of date.
     """
 
     ddl: str
@@ -44,7 +43,6 @@ class Table:
     partition: str | None = None
     bookkeeping: str = ""
     derived: dict[str, str] = field(default_factory=dict)
-    sources: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -135,7 +133,6 @@ _SKY_MAP = Table(
     "nightid bigint, lon_cell int, lat_cell int, n_exposures bigint, n_detections bigint, n_targets bigint",
     ("nightid", "lon_cell", "lat_cell"),
     NIGHT,
-    sources=("exposures", "detections"),
 )
 
 PUBLISHED_TABLES = {
@@ -145,7 +142,6 @@ PUBLISHED_TABLES = {
         ("foundid",),
         NIGHT,
         bookkeeping="nightid bigint",
-        sources=("objects", "detections", "photometry"),
     ),
     **dict.fromkeys((f"sky_{frame}" for frame in FRAMES), _SKY_MAP),
     "night_targets": Table(

@@ -15,13 +15,12 @@ from nightsky.operators.outbursts import HISTORY_DAYS
 from nightsky.operators.search import footprint_matches
 from nightsky.plans import cleanup, detect, images, ingest, measure, publish, runs
 from nightsky.plans.scope import EVERYTHING, Scope
-from nightsky.sources.catalog import Catalog
+from nightsky.sources.catalog import Backlog, Catalog
 from nightsky.sources.scratch import materialize
 from nightsky.streaming.runner import start_stream
 
 DAILY_STREAM = "daily_stream"
 
-_CAUGHT_UP = f"{DAILY_STREAM}_caught_up"
 _PLACE = ("objid", "nightid", "obsjd")
 
 
@@ -50,14 +49,15 @@ def daily_run(
     """
 
     def apply(batch: DataFrame) -> None:
+        is_caught_up = catalog.nights_due(Backlog.PROCESSING) == []
         changed = _redetect(catalog, ingest.load_pointings(catalog, batch, job=DAILY_STREAM))
         cut = catalog.read("detections").join(images.cut_out(catalog, read_tiles()), "foundid", "left_semi")
         imaged = scored = EVERYTHING
-        if catalog.properties.get(_CAUGHT_UP):
+        if is_caught_up:
             imaged, scored = _affected_by(changed.union(cut.select(*_PLACE)))
         runs.process_cutouts(catalog, imaged, partial(measure.score, catalog, scored, job=DAILY_STREAM, revise=True))
+        catalog.mark_done(Backlog.PROCESSING)
         catalog.together(partial(publish.refresh_snapshot, catalog), partial(publish.refresh_sky_maps, catalog))
-        catalog.properties[_CAUGHT_UP] = True
 
     return start_stream(pointings, catalog, DAILY_STREAM, apply, interval=interval)
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightsky.plans import publish
-from nightsky.sources.catalog import Catalog
+from nightsky.sources.catalog import Backlog, Catalog
 from nightsky.sources.manifest import ConflictError
 from nightsky.sources.scratch import materialize, temporary_tables
 from tests.compare import tuples
@@ -72,6 +72,13 @@ def test_jobs_commit_side_by_side_unless_they_use_the_same_table(spark, catalog)
     assert writing.read("nights").count() == 1 and writing.unused_folders() == []
 
 
+def test_a_load_cannot_slip_past_a_snapshot_that_was_built_meanwhile(spark, catalog):
+    loading = reopened(catalog)
+    publish.publish_snapshot(catalog)
+    with pytest.raises(ConflictError):
+        loading.append("detections", table(spark, "detections", THREE_NIGHTS))
+
+
 def test_compacting_merges_the_files_of_a_night_and_keeps_its_rows(spark, catalog):
     catalog.append("detections", table(spark, "detections", THREE_NIGHTS))
     catalog.append("detections", table(spark, "detections", [{"foundid": 9}]))
@@ -109,7 +116,7 @@ def test_refreshing_the_snapshot_rebuilds_only_changed_nights(spark, catalog):
     assert tuples(catalog.read("snapshot"), "foundid", "mag") == [(1, None), (2, None), (4, 9)]
     (kept,) = before & set(catalog.read("snapshot").inputFiles())
     assert "nightid=1" in kept
-    assert catalog.stale_nights("snapshot") == []
+    assert catalog.nights_due(Backlog.SNAPSHOT) == []
 
     catalog.replace("objects", table(spark, "objects", [{"desg": "1P"}]))
     publish.refresh_snapshot(catalog)

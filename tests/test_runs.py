@@ -9,7 +9,7 @@ from nightsky import cli
 from nightsky.plans import cleanup, images, ingest, measure, runs
 from nightsky.plans.publish import detection_details
 from nightsky.plans.scope import Scope
-from nightsky.sources.catalog import Catalog
+from nightsky.sources.catalog import Backlog, Catalog
 from tests.compare import assert_same_rows, tuples
 from tests.observatory import contents, ephemeris, pixels, shot
 from tests.rows import DATE, image, land, point_source, table
@@ -73,6 +73,19 @@ def test_a_daily_run_that_is_stopped_restarted_and_repeated_gives_the_same_table
         assert_same_contents(contents(catalog), contents(after_daily_run))
 
 
+def test_the_next_run_skips_unchanged_nights_but_scores_what_a_late_night_allows(spark, archive, tmp_path):
+    # The stored projections are deliberately corrupted for the test.
+    for file in (tmp_path / "copy" / "projections").rglob("*.parquet"):
+        file.write_bytes(b"not parquet")
+    late = table(spark, "pointing_feed", [shot(20, 20, -3)])
+    runs.daily_run(archive, late, table(spark, "image_tiles", pixels({20: 1000})))
+
+    scored = archive.read("snapshot").where("ostat IS NOT NULL").join(archive.read("detections"), "foundid")
+    assert tuples(scored, "expid") == [(2,), (3,), (4,), (5,)]
+    assert archive.read("previews").count() == 5
+    assert all(archive.nights_due(backlog) == [] for backlog in Backlog)
+
+
 def test_adding_a_target_leaves_the_others_and_purging_it_undoes_that(spark, archive, tiles):
     before = contents(archive)
     replies = table(spark, "ephemeris_feed", [ephemeris("29P", ra_deg=77.0), ephemeris("2P")])

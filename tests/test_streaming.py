@@ -74,6 +74,11 @@ def test_a_batch_counts_once_whether_the_stop_came_before_or_after_its_commit(sp
     assert tuples(catalog.read("detections"), "foundid") == [(1,), (2,)]
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        in_batches(spark, tmp_path, "detections")
+
+
 def test_corrections_move_exposures_between_the_nightly_counts(spark, catalog, tmp_path):
     land(tmp_path, pointing_feed=[shot(1, 1, 0), shot(5, 2, 1, minutes_late=9, zeropoint=""), shot(3, 3, 1)])
     land(tmp_path, pointing_feed=[shot(4, 1, 1, band="G"), shot(2, 2, 5), shot(3, 3, 1), shot(6, 3, 1, side_px=0)])
