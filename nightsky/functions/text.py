@@ -18,7 +18,10 @@ def percent_encode(text: Column) -> Column:
 
 
 def one_decimal(number: Column | str) -> Column:
-    """The exact binary value to one decimal, ties to even: 18.25 gives 18.2 and 3.15 gives 3.1."""
+    """The exact binary value to one decimal, ties to even: 18.25 gives 18.2 and 3.15 gives 3.1.
+
+    Digits after the seventeenth are written as zeros.
+    """
     return F.translate(F.format_number(number, 1), ",", "")
 
 

@@ -50,7 +50,7 @@ def load_pointings(catalog: Catalog, feed: DataFrame, date: Date | None = None,
     Also quarantines the invalid messages and updates `nights`. Returns the announced exposures as
     stored, with their `outcome`.
     """
-    messages = pointing_feed.parse_pointings(feed)
+    messages = materialize(pointing_feed.parse_pointings(feed))
     pointings = pointing_feed.latest_pointings(messages)
     if date is not None:
         pointings = pointings.where(in_span("obsjd", date_span(date)))

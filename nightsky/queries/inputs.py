@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightsky.plans.runs import CORE_TABLES
 from nightsky.session import apply_defaults
 from nightsky.sources.catalog import Catalog
 from nightsky.sources.scratch import scratch_folder
@@ -15,6 +16,7 @@ DATE = "2019-11-05"
 
 
 def tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """The named tables of `folder`, with their declared schemas."""
     apply_defaults(spark)
     return [read_table(spark, folder, name) for name in names]
 
@@ -24,3 +26,8 @@ def scratch_catalog(spark: SparkSession, folder: str, *names: str) -> Catalog:
     catalog = Catalog(apply_defaults(spark), scratch_folder(spark, "catalog").path)
     catalog.attach(folder, *names)
     return catalog
+
+
+def full_catalog(spark: SparkSession, folder: str) -> Catalog:
+    """A new catalog that starts out with all of the catalog tables in `folder`."""
+    return scratch_catalog(spark, folder, *CORE_TABLES, "product_files", "vettings")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightsky.plans.publish import detection_details
-from nightsky.queries.inputs import scratch_catalog
-from nightsky.queries.runs import NEW_DETECTION, full_catalog
+from nightsky.queries.inputs import full_catalog, scratch_catalog
+from nightsky.queries.runs import NEW_DETECTION
 from nightsky.sources.tables import read_table, stream_table
 from nightsky.streaming import detections, pointings
 
