@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from nightsky.sources.folder import Folder
 from nightsky.sources.schemas import IS_WHOLE
 
 _BLOCK = 2880
@@ -29,9 +30,9 @@ _COLUMN_CARDS = {
 def write_cutout_files(cutouts: DataFrame, path: str) -> None:
     """Write `<nightid>/<foundid>.fits` for each cutout. A failed download gets a header only.
 
-    The tasks write the files, under names that a retry repeats. `path` must be one that PyArrow opens.
+    The tasks write the files, under names that a retry repeats. PyArrow must support the file system.
     """
-    filesystem, root = pyarrow.fs.FileSystem.from_uri(path)
+    filesystem, root = pyarrow.fs.FileSystem.from_uri(Folder(cutouts.sparkSession, path).arrow_uri())
     filesystem.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import threading
 import uuid
 
@@ -24,6 +25,11 @@ class Folder:
         """Reserve a subfolder with a name that nothing else uses."""
         return NewFolder(self, prefix)
 
+    def arrow_uri(self) -> str:
+        """The folder's address for PyArrow, which would take a path without a scheme as each machine's own disk."""
+        filesystem, path = self._resolve()
+        return re.sub("^s3a:", "s3:", filesystem.makeQualified(path).toUri().toASCIIString())
+
     def exists(self) -> bool:
         filesystem, path = self._resolve()
         return filesystem.exists(path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -27,18 +27,21 @@ def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     return (Folder(spark, root) / "nightsky").new_folder(f"{label}-")
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table and return a scan of it, in `spark` if given.
 
     Besides cutting lineage, this tells the optimizer the true size of the rows, so later joins
     broadcast them only if they are small, and lets every reader prune columns.
     """
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    if (temporary := _temporary_tables.get()) is not None:
-        temporary.append(folder)
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _store(rows, spark or rows.sparkSession, _temporary_tables.get(), compression)
+
+
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove the tables that it materialized on the way."""
+    enclosing = _temporary_tables.get()
+    with temporary_tables():
+        rows = build()
+        return _store(rows, rows.sparkSession, enclosing)
 
 
 def materialize_with(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
@@ -49,7 +52,7 @@ def materialize_with(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
 
 @contextmanager
 def temporary_tables() -> Iterator[None]:
-    """Remove the tables materialized inside the block when it ends."""
+    """Remove the tables materialized inside the block, or the decorated function, when it ends."""
     made: list[NewFolder] = []
     token = _temporary_tables.set(made)
     try:
@@ -58,3 +61,13 @@ def temporary_tables() -> Iterator[None]:
         _temporary_tables.reset(token)
         for folder in made:
             folder.discard()
+
+
+def _store(
+    rows: DataFrame, spark: SparkSession, temporary: list[NewFolder] | None, compression: str | None = None
+) -> DataFrame:
+    folder = scratch_folder(spark, "table")
+    if temporary is not None:
+        temporary.append(folder)
+    rows.write.parquet(folder.path, compression=compression)
+    return spark.read.schema(rows.schema).parquet(folder.path)
