@@ -18,14 +18,15 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_per_class: int)
     `labels` has `doc_id` and `label`. Labels other than 0 and 1 are ignored, and 1 wins a conflict.
     A document counts once however often its id occurs. The choice depends on the ids alone.
     """
-    known = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
-    known = materialize(known)
+    usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
+    known = materialize(usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label")))
     totals = dict(known.groupBy("label").count().collect())
     negatives, positives = (
         known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class)
         for label in (0, 1)
     )
-    texts = documents.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(negatives.union(positives)), "doc_id")
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
+    texts = texts.join(F.broadcast(negatives.union(positives)), "doc_id")
     sample = materialize(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
     return sample, np.array([max(totals.get(label, 0) / max_per_class, 1.0) for label in (0, 1)])
 

@@ -1,13 +1,14 @@
 """Toxicity scores from a factorization machine over hashed terms (Rendle, ICDM 2010).
 
-Each term has a weight and a short vector of factors. A text's margin adds the weights of its
-distinct terms and the dot products of all their pairs, so an insult next to the mention of a group
-can count for more than the two do apart. Terms are only present or absent: a long text does not
-dilute them.
+Each term has a weight and a short vector of factors. A text's margin adds the weights of its terms
+and the dot products of all their pairs, so an insult next to the mention of a group can count for
+more than the two do apart. A term's value grows with its count up to a bound, so a long text
+neither dilutes nor inflates it. The logarithm of the text's length is one more feature.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,20 +17,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightsky.llm.columns import TEXT, number_array
+from nightsky.llm.columns import TEXT
 from nightsky.llm.learning import Adam, labelled_sample, sigmoid
-from nightsky.sources.scratch import materialize, temporary_tables
+from nightsky.llm.terms import count_terms
+from nightsky.llm.word_cache import slices
+from nightsky.sources.scratch import materialize_with, temporary_tables
 
-_WORDS = rf"regexp_extract_all(lower({TEXT}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
-_TERMS = f"array_distinct(transform({_WORDS}, word -> xxhash64(word)))"
-
-_STEPS = 1200
+_STEPS = 600
 _BATCH = 512
+_TYPICAL_BYTES = 2000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted term hashes, a weight and a row of factors for each, and the margin of a text without any."""
+    """Term hashes, a weight and a row of factors for each and last for the length, and the constant margin."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -37,86 +38,126 @@ class ToxicityModel:
     bias: float
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Each row's `doc_id` and `score` from 0 to 1, by its whole `text`. A null text scores as an empty one."""
-
-        @F.arrow_udf("double")
-        def probability(terms: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(self._margins(terms)))
+        """Each row's `doc_id` and `score` from 0 to 1, by its whole `text` and no other column.
 
-        return documents.select("doc_id", probability(F.expr(_TERMS)).alias("score"))
+        A null text scores as an empty one, repeated rows score alike, and an empty table stays empty.
+        """
 
-    def _margins(self, terms: pa.ListArray) -> np.ndarray:
-        rows, known = _find_terms(terms, self.terms)
-
-        def total(values: np.ndarray) -> np.ndarray:
-            return np.bincount(rows, values[known], len(terms))
+        @F.arrow_udf("double")
+        def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in (batch[part] for batch in batches for part in slices(batch)):
+                yield pa.array(sigmoid(self.bias + _margins(_features(texts, self.terms), self.weights, self.factors)))
 
-        alone = total(self.weights - (self.factors**2).sum(axis=1) / 2)
-        return self.bias + alone + sum(total(factor) ** 2 for factor in self.factors.T) / 2
+        return documents.select("doc_id", probability(F.expr(TEXT)).alias("score"))
 
 
 @temporary_tables()
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_per_class: int = 20_000, max_terms: int = 1024, rank: int = 8
+    documents: DataFrame, labels: DataFrame, max_per_class: int = 10_000, max_terms: int = 1024, rank: int = 8
 ) -> ToxicityModel:
     """Learn from at most `max_per_class` documents of each `label` (1 is toxic); see `labelled_sample`.
 
-    The model keeps at most `max_terms` terms, and only those are collected. `rank` 0 gives a linear
-    model. Without labels every text scores 0.5.
+    Spark counts all their terms. The model keeps at most `max_terms`, and only the values of those
+    are collected. `rank` 0 gives a linear model. Without labels every text scores 0.5.
     """
     sample, class_weights = labelled_sample(documents, labels, max_per_class)
-    sample = materialize(sample.selectExpr("doc_id", "label", f"{_TERMS} AS terms"))
-    terms = _choose_terms(sample, max_terms)
-    table = sample.withColumn("terms", F.expr(f"array_intersect({number_array(terms)}, terms)")).toArrow()
+    terms, trust, log_ratio = _choose_terms(sample, max_terms)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_slices(batches):
+            values = [row.tobytes() for row in _features(rows["text"], terms).astype(np.float16)]
+            yield rows.select(["doc_id", "label"]).append_column("values", pa.array(values, pa.binary()))
+
+    table = sample.mapInArrow(packed, "doc_id bigint, label int, values binary").toArrow().sort_by("doc_id")
     if not table.num_rows:
-        return ToxicityModel(terms, np.zeros(0), np.zeros((0, rank)), 0.0)
-    table = table.sort_by("doc_id")
-    present = np.zeros((table.num_rows, len(terms)), bool)
-    present[_find_terms(table["terms"].combine_chunks(), terms)] = True
-    weights, factors, bias = _descend(present, table["label"].to_numpy().astype(np.float32), rank)
+        return ToxicityModel(terms, np.zeros(1), np.zeros((1, rank)), 0.0)
+    features = np.stack([np.frombuffer(row.as_buffer(), np.float16) for row in table["values"]])
+    weights, factors, bias = _descend(features, table["label"].to_numpy(), rank, trust, log_ratio)
     # Sampling the labels at different rates shifts the log odds by a constant.
     return ToxicityModel(terms, weights, factors, bias + float(np.log(class_weights[1] / class_weights[0])))
 
 
-def _choose_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms that most mark toxic texts by a G-test, and the commonest, which may matter only in pairs."""
-    n_texts, n_toxic = sample.selectExpr("count(*)", "count_if(label = 1)").first()
-    prior = (n_toxic + 1) / (n_texts + 2)
-    counts = materialize(
-        sample.selectExpr("label", "explode(terms) AS term")
-        .groupBy("term")
-        .agg(F.count("*").alias("n"), F.avg("label").alias("rate"))
-        .where("n > 1")
-    )
-    evidence = f"n * (rate * ln(rate / {prior}) + if(rate < 1, (1 - rate) * ln((1 - rate) / {1 - prior}), 0))"
-    common = counts.orderBy(F.desc("n"), "term").limit(max_terms // 4)
-    telling = counts.where(F.col("rate") > prior).orderBy(F.expr(evidence).desc(), "term").limit(max_terms * 3 // 4)
-    return np.unique(np.array([row.term for row in common.union(telling).collect()], np.int64))
+def _features(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
+    rows, columns, counts, _ = count_terms(texts, terms)
+    features = np.zeros((len(texts), len(terms) + 1), np.float32)
+    features[rows, columns] = _saturated(counts)
+    features[:, -1] = np.log((pc.binary_length(texts).to_numpy() + 100) / _TYPICAL_BYTES)
+    return features
+
 
+def _saturated(counts: np.ndarray) -> np.ndarray:
+    return 4 * counts / (counts + 3)
 
-def _find_terms(texts: pa.ListArray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text's number and the place in `terms` of every occurrence of one of them."""
-    places = pc.index_in(texts.flatten(), pa.array(terms))
-    return texts.value_parent_indices().filter(places.is_valid()).to_numpy(), places.drop_null().to_numpy()
 
+def _margins(features: np.ndarray, weights: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The sum over all pairs is half of what the squared sum has more than the sum of squares."""
+    return features @ weights + (((features @ factors) ** 2).sum(axis=1) - features**2 @ (factors**2).sum(axis=1)) / 2
 
-def _descend(present: np.ndarray, labels: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """Minimise the logistic loss. A term's penalty grows with its frequency, so harmless words stay near zero."""
-    random = np.random.default_rng(0)
-    n_texts, n_terms = present.shape
-    weights = np.zeros(n_terms, np.float32)
-    factors = random.normal(0, 0.01, (n_terms, rank)).astype(np.float32)
+
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in slices(batch["text"]))
+
+
+def _choose_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms that most mark toxic texts by a G-test, and the commonest, which may matter only in pairs.
+
+    With each come the `trust`, from 0 to 1, that it is not just the luckiest of all the terms
+    tested, and the logarithm of how much more often toxic texts use it.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _in_slices(batches):
+            rows, columns, counts, terms = count_terms(texts["text"])
+            # Sixteenths add up exactly, in any order.
+            values = np.rint(16 * _saturated(counts)) / 16
+            sums = (np.bincount(columns, weights) for weights in (None, values, values * texts["label"].take(rows)))
+            yield pa.record_batch([terms, *(part.astype(float) for part in sums)], ["term", "texts", "uses", "toxic"])
+
+    totals, (n_terms, uses, toxic) = materialize_with(
+        sample.mapInArrow(tally, "term bigint, texts double, uses double, toxic double")
+        .groupBy("term")
+        .agg(*(F.sum(name).alias(name) for name in ("texts", "uses", "toxic")))
+        .where("texts > 1"),
+        "struct(count(*), coalesce(sum(uses), 0), coalesce(sum(toxic), 0))",
+    )
+    share = (toxic + 1) / (uses + 2)
+    sides = (F.col("toxic"), share), (F.col("uses") - F.col("toxic"), 1 - share)
+    evidence = sum(F.when(n > 0, n * F.ln(n / F.col("uses") / expected)).otherwise(0) for n, expected in sides)
+    in_toxic, in_others = (F.log1p(n / expected) for n, expected in sides)
+    judged = totals.select("term", "texts", (in_toxic - in_others).alias("log_ratio"), evidence.alias("evidence"))
+    judged = judged.withColumn("evidence", F.expr("if(log_ratio > 0, evidence, 0)"))
+    common = judged.orderBy(F.desc("texts"), "term").limit(max_terms // 4)
+    telling = judged.orderBy(F.desc("evidence"), "term").limit(max_terms * 3 // 4)
+    chosen = common.union(telling).distinct().toArrow().sort_by("term")
+    terms, _, log_ratio, evidence = (column.to_numpy() for column in chosen.columns)
+    return terms, sigmoid(evidence - np.log1p(n_terms)), log_ratio
+
+
+def _descend(
+    features: np.ndarray, labels: np.ndarray, rank: int, trust: np.ndarray, log_ratio: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Minimise the logistic loss.
+
+    A trusted term is drawn towards the weight that it would have alone, so that it also counts where
+    its usual companions are absent. Other weights, and all factors, end at exactly zero unless the
+    labels need them: a long text has so many pairs that the least noise in them would decide its score.
+    """
+    random, n_texts = np.random.default_rng(0), len(labels)
+    energy = np.einsum("ij,ij->j", features, features, dtype=np.float32) / n_texts
+    # What chance alone contributes to a feature's gradient.
+    noise, shrinkage = np.sqrt(energy / n_texts), 0.1 * energy + 0.5 / n_texts
+    prior, doubt = np.append(trust * log_ratio / 2, 0).astype(np.float32), np.append(1 - trust, 1)
+    weights, factors = prior.copy(), random.normal(0, 0.01, (len(prior), rank)).astype(np.float32)
     bias = np.array([np.log((labels.sum() + 1) / (n_texts - labels.sum() + 1))], np.float32)
-    penalty = (0.01 * present.mean(axis=0) + 0.05 / n_texts).astype(np.float32)
     optimizer = Adam(weights, factors, bias)
-    for step in range(_STEPS):
+    for step, rate in enumerate(np.linspace(0.1, 0, _STEPS).tolist()):
         batch = random.choice(n_texts, min(_BATCH, n_texts), replace=False)
-        x = present[batch].astype(np.float32)
-        sums = x @ factors
-        margins = bias + x @ (weights - (factors**2).sum(axis=1) / 2) + (sums**2).sum(axis=1) / 2
-        errors = (sigmoid(margins) - labels[batch]) / len(batch)
-        by_term = errors @ x
-        by_factor = x.T @ (errors[:, None] * sums) - by_term[:, None] * factors
-        gradients = by_term + penalty * np.sign(weights), by_factor + 10 * penalty[:, None] * factors, errors.sum()
-        optimizer.step(gradients, 0.05 * (1 - step / _STEPS))
+        x = features[batch].astype(np.float32)
+        errors = (sigmoid(bias + _margins(x, weights, factors)) - labels[batch]).astype(np.float32) / len(batch)
+        # A pair shows only once both of its factors have grown, so the pull to zero starts late.
+        pull = shrinkage + (step > _STEPS // 3) * noise / (np.linalg.norm(factors, axis=1) + 1e-6)
+        by_weight = errors @ x + doubt * noise * np.sign(weights) + 0.1 * (weights - prior) / n_texts
+        by_factor = x.T @ (errors[:, None] * (x @ factors)) + (pull - errors @ x**2)[:, None] * factors
+        optimizer.step((by_weight, by_factor, errors.sum()), rate)
+    weights[abs(weights) < 0.01] = factors[np.linalg.norm(factors, axis=1) < 0.01] = 0
     return weights.astype(float), factors.astype(float), float(bias[0])

@@ -1,11 +1,16 @@
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
+import regex
+import xxhash
 
 from nightsky.llm.compression import fit_compression
 from nightsky.llm.learning import labelled_sample
+from nightsky.llm.terms import STEM_LENGTHS, count_terms
 from nightsky.llm.toxicity import fit_toxicity
-from tests.llm.corpus import documents, labels, odd_rows, prose
+from tests.llm.corpus import ODD_TEXTS, documents, labels, odd_rows, prose
 
 
 def held_out_accuracy(spark, fit, texts, truth, **options):
@@ -62,3 +67,16 @@ def test_the_sample_is_bounded_and_weighted(spark):
     sample, weights = labelled_sample(table, labels(spark, [(i, int(i < 5)) for i in range(50)]), 9)
     assert dict(sample.groupBy("label").count().collect()) == {0: 9, 1: 5}
     assert weights.tolist() == [5, 1]
+
+
+def test_terms_are_words_and_their_stems():
+    texts = [*(text or "" for text in ODD_TEXTS), "Grubby GRUBS, grub-grubs!", prose(0, 500)]
+    expected = Counter(
+        (row, xxhash.xxh3_64_intdigest(word[: stem or None].encode(), stem))
+        for row, text in enumerate(texts)
+        for word in regex.findall(r"[\pL\pM\pN]+", text.lower())
+        for stem in (0, *STEM_LENGTHS)
+        if len(word) >= stem
+    )
+    rows, columns, counts, terms = count_terms(pa.array(["left out", *texts])[1:])
+    assert dict(zip(zip(rows, terms.view("uint64")[columns]), counts)) == expected
