@@ -9,6 +9,7 @@ shows no difference, so the calibration also sees the compressed size per byte.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +21,31 @@ from nightsky.llm.columns import TEXT
 from nightsky.llm.learning import fit_logistic, labelled_sample
 from nightsky.sources.scratch import temporary_tables
 
-WINDOW_BYTES = 4096
+WINDOW_BYTES = 512
 _LEVEL = 3
 
 
+class Dictionaries(NamedTuple):
+    good: bytes
+    bad: bytes
+
+
 @dataclass(frozen=True)
 class CompressionModel:
-    """Two dictionaries, and the calibration's slopes for `saving` and `ratio` and its intercept."""
+    """Pairs of dictionaries whose measures are averaged, the slopes for `saving` and `ratio`, and the intercept."""
 
-    good: bytes
-    bad: bytes
+    pairs: tuple[Dictionaries, ...]
     calibration: tuple[float, float, float]
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Each row's `doc_id`, `saving`, `ratio` and `score` from 0 to 1, by its whole `text`.
+        """Each row's `doc_id`, `saving`, `ratio` and `score` from 0 to 1, by its whole `text` and no other column.
 
         A null or empty text has a saving and a ratio of 0, like one that compresses to nothing.
+        Repeated rows score alike, and an empty table stays empty.
         """
         by_saving, by_ratio, intercept = self.calibration
         margin = by_saving * F.col("saving") + by_ratio * F.col("ratio") + intercept
-        sizes = documents.select("doc_id", _sizes(self.good, self.bad).alias("sizes")).select("doc_id", "sizes.*")
+        sizes = documents.select("doc_id", _sizes(*self.pairs).alias("sizes")).select("doc_id", "sizes.*")
         return sizes.withColumn("score", 1 / (1 + F.exp(-margin)))
 
 
@@ -48,24 +54,29 @@ def fit_compression(
     documents: DataFrame,
     labels: DataFrame,
     max_per_class: int = 6000,
-    max_windows: int = 3000,
+    max_windows: int = 12_000,
     dictionary_bytes: int = 65_536,
 ) -> CompressionModel:
     """Learn from at most `max_per_class` documents of each `label` (1 is good); see `labelled_sample`.
 
-    Half of them give at most `max_windows` windows to each dictionary. The others calibrate, as a
-    dictionary flatters the texts it was built from. Without labels every text scores 0.5.
+    Each half of them gives a pair of dictionaries, from at most `max_windows` windows of each label.
+    A dictionary flatters the texts it was built from, so for the calibration each half is measured
+    with the other's pair. Without labels every text scores 0.5.
     """
     sample, class_weights = labelled_sample(documents, labels, max_per_class)
-    calibrates = F.expr("pmod(hash(doc_id), 2) = 0")
-    bad, good = (_windows(sample.where(~calibrates & (F.col("label") == label)), max_windows) for label in (0, 1))
-    # Equal sizes, or the dictionary of the commoner label would win on every text.
-    size = min(dictionary_bytes, *(sum(map(len, windows)) // 4 for windows in (good, bad)))
-    good, bad = _dictionary(good, size), _dictionary(bad, size)
-    measured = sample.where(calibrates).select("doc_id", "label", _sizes(good, bad)).collect()
-    table = np.array([(label, *sizes) for _, label, sizes in sorted(measured)]).reshape(-1, 3)
+    halves = [sample.where(f"pmod(hash(doc_id), 2) = {half}") for half in (0, 1)]
+    pairs = tuple(_dictionaries(half, max_windows, dictionary_bytes) for half in halves)
+    first, second = (half.select("doc_id", "label", _sizes(pair)) for half, pair in zip(halves, reversed(pairs)))
+    table = np.array([(label, *sizes) for _, label, sizes in sorted(first.union(second).collect())]).reshape(-1, 3)
     truth = table[:, 0].astype(int)
-    return CompressionModel(good, bad, tuple(fit_logistic(table[:, 1:], truth, class_weights[truth]).tolist()))
+    return CompressionModel(pairs, tuple(fit_logistic(table[:, 1:], truth, class_weights[truth]).tolist()))
+
+
+def _dictionaries(sample: DataFrame, max_windows: int, max_bytes: int) -> Dictionaries:
+    good, bad = (_windows(sample.where(F.col("label") == label), max_windows) for label in (1, 0))
+    # Equal sizes, or the dictionary of the commoner label would win on every text.
+    size = min(max_bytes, *(sum(map(len, windows)) // 2 for windows in (good, bad)))
+    return Dictionaries(_dictionary(good, size), _dictionary(bad, size))
 
 
 def _windows(sample: DataFrame, limit: int) -> list[bytes]:
@@ -88,13 +99,14 @@ def _dictionary(windows: list[bytes], size: int) -> bytes:
         return b"".join(windows)[:size]
 
 
-def _sizes(good: bytes, bad: bytes) -> Column:
+def _sizes(*pairs: Dictionaries) -> Column:
     @F.arrow_udf("saving double, ratio double")
     def sizes(texts: pa.Array) -> pa.Array:
         contents = texts.cast(pa.large_binary()).to_pylist()
         lengths = np.maximum([len(content) for content in contents], 1)
-        with_good, with_bad = (_compressed_sizes(contents, dictionary) / lengths for dictionary in (good, bad))
-        return pa.StructArray.from_arrays([with_bad - with_good, np.minimum(with_good, with_bad)], ["saving", "ratio"])
+        measured = [[_compressed_sizes(contents, dictionary) for dictionary in pair] for pair in pairs]
+        with_good, with_bad = np.mean(measured, axis=0) / lengths
+        return pa.StructArray.from_arrays([with_bad - with_good, with_good], ["saving", "ratio"])
 
     return sizes(F.expr(TEXT))
 
