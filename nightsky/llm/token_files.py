@@ -14,15 +14,18 @@ import json
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from nightsky.llm import addressable_codes
 from nightsky.llm.addressable_codes import CodeReader
@@ -58,7 +61,7 @@ class TokenFile:
 
 @temporary_tables()
 def write_tokens(
-    documents: DataFrame, path: str, tokenizer_file: str, end_id: int, tokens_per_file: int = 8 << 20
+    documents: DataFrame, path: str, tokenizer_file: str, end_id: int, tokens_per_file: int = 4 << 20
 ) -> None:
     """Write the ids of every whole `text`, each followed by `end_id`, in `doc_id` order to the new folder `path`.
 
@@ -145,18 +148,28 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(texts), 256):
-            for encoding in tokenizer.encode_batch_fast(texts[start : start + 256], add_special_tokens=False):
-                yield encoding.ids
+    # In a byte-level vocabulary, a token has one character for each byte.
+    token_bytes = np.array([len(tokenizer.id_to_token(token) or "") for token in range(tokenizer.get_vocab_size())])
+
+    def encode_words(words: list[str]) -> pa.ListArray:
+        runs = ([words[start : start + 256]] for start in range(0, len(words), 256))
+        encodings = (tokenizer.encode_batch_fast(run, is_pretokenized=True, add_special_tokens=False) for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), np.int32)
+        word_ends = pc.binary_length(pa.array(words, pa.string())).to_numpy().cumsum()
+        return pa.ListArray.from_arrays(np.append(0, token_bytes[ids].cumsum().searchsorted(word_ends, "right")), ids)
+
+    def encode_texts(texts: pa.Array) -> pa.ListArray:
+        return pa.array((tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts), IDS)
 
     settings = json.loads(definition)
     splitter = settings["pre_tokenizer"] or {}
     by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     as_written = not splitter.get("add_prefix_space") and not settings["normalizer"]
-    if by_pattern and as_written and all(token["special"] for token in settings["added_tokens"]):
-        return WordCache(encode).encode
-    return lambda texts: pa.array(encode(texts.to_pylist()), IDS)
+    has_marks = any(settings["model"].get(mark) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
+    is_lossless = not has_marks and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+    if by_pattern and as_written and is_lossless and all(token["special"] for token in settings["added_tokens"]):
+        return WordCache(encode_words).encode
+    return encode_texts
 
 
 def _tokenized(

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 IDS = pa.list_(pa.int32())
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 
 # Bytes that cannot start white space: all but the space, control codes and the UTF-8 leads of Unicode's other spaces.
 _STARTS_WORD = np.ones(256, bool)
@@ -40,7 +40,10 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts with about `max_bytes` each, to bound the memory of a step."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
     cuts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1))
-    return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(texts)]))
+    for start, stop in pairwise([*cuts.tolist(), len(texts)]):
+        yield slice(start, stop)
+    # A worker lives on between tasks, and would keep what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 class WordCache:
@@ -50,7 +53,7 @@ class WordCache:
     it is a plain space, and at punctuation after a letter. Cutting a text there cannot change its ids.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], max_words: int = 800_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], max_words: int = 300_000):
         self._encode = encode
         self._max_words = max_words
         self._words = pa.array([], pa.large_string())
