@@ -64,15 +64,16 @@ def round_trip(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 def _encoder(ranks: dict[bytes, int]) -> WordCache:
     split, transduce = regex.compile(SPLIT_PATTERN).findall, Transducer(Merges(ranks)).encode
 
-    def encode_words(words: list[str]) -> Iterator[list[int]]:
-        for word in words:
-            yield [token for piece in split(word) for token in transduce(piece.encode())]
+    def encode_words(words: list[str]) -> pa.ListArray:
+        pieces = pa.array(map(split, words), pa.list_(pa.binary()))
+        ids = transduce(pieces.values.to_pylist())
+        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
-    return WordCache(encode_words)
+    return WordCache(encode_words, max_words=60_000)
 
 
 def _encode_batches(batches: Iterator[pa.Array], encoder: WordCache) -> Iterator[pa.ListArray]:
-    return (encoder.encode(texts[part]) for texts in batches for part in slices(texts))
+    return (encoder.encode(texts[part]) for texts in batches for part in slices(texts, 2 << 20))
 
 
 def _decode_batch(lists: pa.ListArray, decoder: StreamDecoder) -> pa.Array:

@@ -9,16 +9,21 @@ at once, and emits the tokens on which they agree.
 from __future__ import annotations
 
 import marshal
-from collections.abc import Mapping
+from array import array
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 # The tokens that a guess has closed but not yet emitted, the last one that it closed, and the bytes read since.
 Guess = tuple[tuple[int, ...], bytes, bytes]
 
 _BYTES = [bytes([byte]) for byte in range(256)]
 _END = 256
+_N_SYMBOLS = 257
+_ARCS_PER_STATE = 3
+_PIECES_AT_ONCE = 1 << 15
 _START: tuple[Guess, ...] = (((), b"", b""),)
 
 
@@ -65,40 +70,71 @@ class Transducer:
 
     A state is a set of guesses. A guess dies once its open bytes start no token, so the lookahead
     before a token is emitted depends on the vocabulary and not on the length of the input.
+    The arcs lie in flat arrays, so many pieces can take a step together.
     """
 
-    def __init__(self, merges: Merges, max_states: int = 300_000):
+    def __init__(self, merges: Merges, max_states: int = 400_000):
         self._merges = merges
         self._max_states = max_states
+        self._forget()
+
+    def encode(self, pieces: Sequence[bytes]) -> pa.ListArray:
+        """The ids of each piece, in a single pass without backtracking."""
+        groups = range(0, len(pieces) or 1, _PIECES_AT_ONCE)
+        return pa.concat_arrays([self._run(pieces[start : start + _PIECES_AT_ONCE]) for start in groups])
+
+    def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Read a symbol in each state; the first is 0. Returns the next states, how many ids each emits, and those."""
+        if len(self._states) > self._max_states or len(self._targets) > _ARCS_PER_STATE * self._max_states:
+            current = [self._states[state] for state in states.tolist()]
+            self._forget()
+            states = np.array([self._number(packed) for packed in current])
+        keys = states * _N_SYMBOLS + symbols
+        arcs = self._arcs.get(keys)
+        if (is_new := arcs < 0).any():
+            for key in np.unique(keys[is_new]).tolist():
+                self._add_arc(key)
+            arcs[is_new] = self._arcs.get(keys[is_new])
+        targets, bounds, ids = (np.frombuffer(table, np.int32) for table in (self._targets, self._bounds, self._ids))
+        counts = bounds[arcs + 1] - bounds[arcs]
+        places = np.repeat(bounds[arcs + 1] - counts.cumsum(), counts)
+        return targets[arcs], counts, ids[places + np.arange(len(places))]
+
+    def _run(self, pieces: Sequence[bytes]) -> pa.ListArray:
+        lengths = np.fromiter(map(len, pieces), np.int64)
+        symbols = np.insert(np.frombuffer(b"".join(pieces), np.uint8).astype(np.int32), lengths.cumsum(), _END)
+        bounds = np.append(0, (lengths + 1).cumsum())
+        # A piece has no more ids than bytes, so they fit into its own stretch of the output.
+        reading, writing, output = bounds[:-1], bounds[:-1], np.full(len(symbols), -1, np.int32)
+        states = np.zeros(len(pieces), np.int32)
+        while len(reading):
+            states, counts, ids = self.step(states, symbols[reading])
+            writing = writing + counts
+            output[np.repeat(writing - counts.cumsum(), counts) + np.arange(len(ids))] = ids
+            goes_on = symbols[reading] != _END
+            reading, writing, states = reading[goes_on] + 1, writing[goes_on], states[goes_on]
+        used = np.flatnonzero(output >= 0)
+        return pa.ListArray.from_arrays(used.searchsorted(bounds), output[used])
+
+    def _forget(self) -> None:
         self._states: list[bytes] = []
         self._numbers: dict[bytes, int] = {}
-        self._arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self._number(_START)
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The ids of one piece, in a single pass without backtracking."""
-        arcs, state, ids = self._arcs, 0, []
-        for symbol in (*piece, _END):
-            state, emitted = arcs.get(state + symbol) or self.step(state, symbol)
-            ids += emitted
-        return ids
-
-    def step(self, state: int, symbol: int) -> tuple[int, tuple[int, ...]]:
-        """Work out and remember the next state and the ids emitted. The first state is 0."""
-        guesses, emitted = self._advance(marshal.loads(self._states[state // (_END + 1)]), symbol)
-        if len(self._states) < self._max_states and len(self._arcs) < 3 * self._max_states:
-            self._arcs[state + symbol] = arc = self._number(guesses), emitted
-            return arc
-        for table in (self._states, self._numbers, self._arcs):
-            table.clear()
-        self._number(_START)
-        return self._number(guesses), emitted
-
-    def _number(self, guesses: tuple[Guess, ...]) -> int:
-        """States are numbered in strides, so that a state plus a symbol names an arc. They are kept packed."""
-        packed = marshal.dumps(guesses, 2)
-        number = self._numbers.setdefault(packed, len(self._states) * (_END + 1))
-        if len(self._numbers) > len(self._states):
+        self._arcs = _Numbering(_ARCS_PER_STATE * self._max_states + _PIECES_AT_ONCE)
+        # Arc n leads to the state `_targets[n]` and emits `_ids` from `_bounds[n]` up to `_bounds[n + 1]`.
+        self._targets, self._bounds, self._ids = array("i"), array("i", [0]), array("i")
+        self._number(marshal.dumps(_START, 2))
+
+    def _add_arc(self, key: int) -> None:
+        state, symbol = divmod(key, _N_SYMBOLS)
+        guesses, emitted = self._advance(marshal.loads(self._states[state]), symbol)
+        self._arcs.put(key, len(self._targets))
+        self._targets.append(self._number(marshal.dumps(guesses, 2)))
+        self._ids.extend(emitted)
+        self._bounds.append(len(self._ids))
+
+    def _number(self, packed: bytes) -> int:
+        number = self._numbers.setdefault(packed, len(self._states))
+        if number == len(self._states):
             self._states.append(packed)
         return number
 
@@ -124,6 +160,31 @@ class Transducer:
         return tuple(alive), closed[:agreed]
 
 
+class _Numbering:
+    """A hash table for up to `capacity` non-negative keys, far smaller than a dict and able to look up many at once."""
+
+    def __init__(self, capacity: int):
+        self._keys, self._numbers = np.full((2, 2 * capacity + 1), -1, np.int32)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key, or -1."""
+        slots, probing = self._home(keys.astype(np.int64)), np.arange(len(keys))
+        while len(probing):
+            found = self._keys[slots[probing]]
+            probing = probing[(found != keys[probing]) & (found >= 0)]
+            slots[probing] -= 1
+        return self._numbers[slots]
+
+    def put(self, key: int, number: int) -> None:
+        slot = self._home(key)
+        while self._keys[slot] >= 0:
+            slot -= 1
+        self._keys[slot], self._numbers[slot] = key, number
+
+    def _home(self, keys):
+        return keys * 2654435761 % len(self._keys)
+
+
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 # Well-formed UTF-8 by the Unicode standard: the bytes that may continue a character, and where the second is limited.

@@ -31,8 +31,8 @@ def test_the_transducer_agrees_with_tiktoken(name, max_states):
     @settings(max_examples=400, deadline=None, derandomize=True)
     @given(AWKWARD | st.text() | st.builds(str.__mul__, st.text("a-=.0", max_size=2), st.integers(1, 200)))
     def check(text):
-        pieces = regex.findall(SPLIT_PATTERN, text)
-        assert [i for piece in pieces for i in transducer.encode(piece.encode())] == expected.encode_ordinary(text)
+        pieces = [piece.encode() for piece in regex.findall(SPLIT_PATTERN, text)]
+        assert transducer.encode(pieces).flatten().to_pylist() == expected.encode_ordinary(text)
 
     check()
 
@@ -41,9 +41,9 @@ def test_tokens_are_emitted_after_a_bounded_lookahead(ranks):
     transducer, lengths = Transducer(Merges(ranks)), {rank: len(token) for token, rank in ranks.items()}
     longest = max(lengths.values())
     for piece in (b"a" * 5000, b"-" * 5000, prose(0, 1000).replace(" ", "").encode()):
-        state = waiting = 0
+        state, waiting = np.array([0]), 0
         for byte in piece:
-            state, emitted = transducer.step(state, byte)
+            state, _, emitted = transducer.step(state, np.array([byte]))
             waiting += 1 - sum(map(lengths.get, emitted))
             assert waiting <= 2 * longest
 
