@@ -68,8 +68,8 @@ class PartitionIndex:
         routed = materialize(distinct.withColumn("route", self.router.likeliest(probes)))
         visits = routed.selectExpr("vec_id", "vector", "posexplode(route) AS (probe, partition)")
 
-        # Each side of a partition is cut into blocks, and every block meets every block of the other.
-        block_rows = max(self.block_bytes // (8 * length), 1)
+        # Each side of a large or crowded partition is cut into blocks, and every block meets every block of the other.
+        block_rows = min(self.block_bytes // (8 * length), 2 * sum(self.sizes) // len(self.sizes)) + 1
         row_blocks, query_blocks = (
             f"{number_array(count // block_rows + 1 for count in counts)}[partition]"
             for counts in (self.sizes, _partition_sizes(visits, len(self.sizes)))
