@@ -15,8 +15,7 @@ from nightsky.functions.dates import as_date
 from nightsky.plans import cleanup, detect, images, ingest, measure, publish, runs
 from nightsky.plans.scope import Scope
 from nightsky.session import build_session
-from nightsky.sources.catalog import Catalog
-from nightsky.sources.ephemeris_feed import BACKFILL_START, BACKFILL_STOP
+from nightsky.sources.catalog import Backlog, Catalog
 from nightsky.sources.schemas import INPUT_TABLES, TABLES
 from nightsky.sources.scratch import temporary_tables
 from nightsky.sources.tables import read_table, stream_table
@@ -56,6 +55,10 @@ _OPTIONS = {
     "base_url": {"help": "the address of the web pages that the report links to"},
     "title": {"help": "the name in the report's heading"},
     "user": {"help": "address the report to this user instead of the channel"},
+    "destination": {"help": "the folder that the web pages read; later jobs publish there too"},
+    "arcmin": {"type": float, "help": "the side of a cutout"},
+    "clean": {"nargs": "*", "choices": runs.CLEANABLE, "help": "what to delete first"},
+    "error_boxes": {"action": "store_true", "help": "also store the exposures that only the uncertainty reaches"},
     "dry_run": {"action": "store_true", "help": "only print the message"},
 }
 
@@ -84,7 +87,7 @@ def load_pointings(catalog, folder, date=None):
 
 
 @_command
-def load_ephemerides(catalog, folder, targets=None, start=BACKFILL_START, stop=BACKFILL_STOP):
+def load_ephemerides(catalog, folder, targets=None, start=None, stop=None):
     """Load the ephemeris feed and register new targets."""
     ingest.load_ephemerides(catalog, *_landed(catalog, folder, "ephemeris_feed"), targets, start, stop)
 
@@ -96,9 +99,15 @@ def load_cutout_files(catalog, path):
 
 
 @_command
-def search(catalog, targets=None, date=None):
+def process_downloads(catalog, path):
+    """Load a folder of FITS cutouts, and align, stack, measure and score them."""
+    runs.process_downloads(catalog, path)
+
+
+@_command
+def search(catalog, targets=None, date=None, error_boxes=False):
     """Find the exposures that cover the targets."""
-    detect.search(catalog, Scope.of(catalog, targets, date))
+    detect.search(catalog, Scope.of(catalog, targets, date), error_boxes=error_boxes)
 
 
 @_command
@@ -107,6 +116,12 @@ def cut_out(catalog, folder, targets=None, date=None, force=False):
     images.cut_out(catalog, *_landed(catalog, folder, "image_tiles"), Scope.of(catalog, targets, date), force)
 
 
+@_command
+def recut(catalog, folder, arcmin=5.0, targets=None):
+    """Remake the cutouts at another size, and all that is made from them."""
+    runs.recut(catalog, *_landed(catalog, folder, "image_tiles"), arcmin, Scope.of(catalog, targets))
+
+
 @_command
 def run_stage(catalog, stage, targets=None, date=None, force=False):
     """Run one of the stages that follow the cutouts."""
@@ -132,21 +147,36 @@ def reprocess(catalog, folder, date, rescore_days=0):
 
 
 @_command
-def add_targets(catalog, folder, targets=None, start=BACKFILL_START, stop=BACKFILL_STOP):
+def add_targets(catalog, folder, targets=None, start=None, stop=None):
     """Backfill new targets over the whole archive."""
     runs.add_targets(catalog, *_landed(catalog, folder, "ephemeris_feed", "image_tiles"), targets, start, stop)
 
 
 @_command
-def refresh_targets(catalog, folder, targets=None, start=BACKFILL_START, stop=BACKFILL_STOP):
-    """Rebuild known targets from revised ephemerides."""
-    runs.refresh_targets(catalog, *_landed(catalog, folder, "ephemeris_feed", "image_tiles"), targets, start, stop)
+def refresh_targets(
+    catalog, folder, targets=None, start=None, stop=None, clean=("ephemerides", "detections"), error_boxes=False
+):
+    """Search again for known targets, with revised ephemerides."""
+    feeds = _landed(catalog, folder, "ephemeris_feed", "image_tiles")
+    runs.refresh_targets(catalog, *feeds, targets, start, stop, clean, error_boxes)
 
 
 @_command
 def purge(catalog, targets):
-    """Delete the targets' ephemerides, detections and products."""
-    cleanup.purge_targets(catalog, Scope.of(catalog, targets).targets)
+    """Delete the targets' ephemerides, detections and photometry."""
+    cleanup.purge_targets(catalog, Scope.of(catalog, targets))
+
+
+@_command
+def clean_ephemerides(catalog, targets):
+    """Delete only the targets' ephemerides."""
+    cleanup.clean_ephemerides(catalog, Scope.of(catalog, targets))
+
+
+@_command
+def clean_detections(catalog, targets):
+    """Delete only the targets' detections and their photometry."""
+    cleanup.clean_detections(catalog, Scope.of(catalog, targets))
 
 
 @_command
@@ -180,6 +210,12 @@ def unused_folders(catalog):
     print(*catalog.unused_folders(), sep="\n")
 
 
+@_command
+def site(catalog, destination=None):
+    """Make the snapshot, the sky maps and the previews current for the web pages."""
+    publish.publish_site(catalog, destination)
+
+
 @_command
 def snapshot(catalog):
     """Rebuild the whole table that the web pages read."""
@@ -192,6 +228,13 @@ def sky_maps(catalog, date=None):
     publish.publish_sky_maps(catalog, Scope.of(catalog, date=date).nights)
 
 
+@_command
+def previews(catalog, targets=None, date=None, force=False):
+    """Make the previews of the stored stacks, and publish them."""
+    images.preview(catalog, Scope.of(catalog, targets, date), force)
+    publish.refresh_site(catalog, Backlog.PREVIEWS)
+
+
 @_command
 def publish_night(catalog, date):
     """Publish all that the web pages show for one date."""

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import datetime
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNIX_EPOCH_JD = 2440587.5
 
+# Ephemerides are stored in periods of this many days. The first and last also take all times beyond 1970 to 2100.
+PERIOD_DAYS = 32
+_LAST_PERIOD = 1484
+
 Date = datetime.date | str
 Span = tuple[float, float]
 
@@ -27,6 +32,16 @@ def date_span(first: Date, last: Date | None = None) -> Span:
     return midnight_jd(first), midnight_jd(last or first) + 1
 
 
+def open_span(first: Date | None, last: Date | None) -> Span:
+    """Like `date_span`, but a missing date sets no limit."""
+    return midnight_jd(first) if first else -math.inf, midnight_jd(last) + 1 if last else math.inf
+
+
+def period_of(jd: Column) -> Column:
+    periods = (jd - UNIX_EPOCH_JD) / PERIOD_DAYS
+    return F.greatest(F.least(periods, F.lit(_LAST_PERIOD)), F.lit(0)).cast("int")
+
+
 def in_span(jd: str, span: Span) -> Column:
     """A plain range test, which reaches the Parquet scan."""
     return (F.col(jd) >= span[0]) & (F.col(jd) < span[1])

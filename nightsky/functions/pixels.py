@@ -3,20 +3,30 @@
 Each works on a whole batch of images at once. Masked pixels are null in Spark and NaN in here.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StructField, StructType
 
+# The side of a standard image in pixels.
 SIDE = 15
 CENTRE = SIDE // 2
 N_PIXELS = SIDE * SIDE
 
 IMAGE = ArrayType(DoubleType())
-ROW_OFFSETS, COLUMN_OFFSETS = np.indices((SIDE, SIDE)).reshape(2, N_PIXELS) - CENTRE
-DISTANCES = np.hypot(ROW_OFFSETS, COLUMN_OFFSETS)
+DISTANCES = np.hypot(*np.indices((SIDE, SIDE)).reshape(2, N_PIXELS) - CENTRE)
+
+_VALUES_AT_ONCE = 1 << 18
+_ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "binary": pa.binary(),
+    "array<float>": pa.list_(pa.float32()),
+    "array<double>": pa.list_(pa.float64()),
+}
 
 
 def doubles(*names: str) -> StructType:
@@ -36,6 +46,21 @@ def as_struct(**fields: np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(values, from_pandas=True) for values in fields.values()], list(fields))
 
 
+def as_batch(rows: Sequence[tuple], columns: str) -> pa.RecordBatch:
+    """Rows as an Arrow batch with the given Spark `columns`, such as "expid bigint, sky double"."""
+    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, columns.split(", ")))
+    return pa.record_batch([[row[index] for row in rows] for index in range(len(schema))], schema=schema)
+
+
+def in_equal_sizes(compute: Callable[[np.ndarray], np.ndarray], *dimensions: np.ndarray) -> pa.Array:
+    """One image for each row of a batch. `compute` gets the numbers of a few rows whose `dimensions` are equal."""
+    shapes, groups = np.column_stack(dimensions), []
+    for shape in np.unique(shapes, axis=0):
+        alike, at_once = np.flatnonzero((shapes == shape).all(axis=1)), _VALUES_AT_ONCE // (shape.prod() + 1) + 1
+        groups += np.split(alike, range(at_once, len(alike), at_once))
+    return pa.concat_arrays([as_images(compute(rows)) for rows in groups]).take(np.argsort(np.concatenate(groups)))
+
+
 def nan_median(values: np.ndarray) -> np.ndarray:
     """The median along axis 1, ignoring NaN. Several times faster than NumPy's, and silent."""
     ordered = np.sort(values, axis=1)
@@ -79,52 +104,88 @@ def cutout_struct():
     return F.expr("struct(target_x, target_y, width, height, pixels)")
 
 
+@F.arrow_udf(ArrayType(FloatType()))
+def mosaic(pieces: pa.Array, sides: pa.Array) -> pa.Array:
+    """A square image from pieces that each have a corner (`x`, `y`) in it, a `width` and `pixels`.
+
+    Later pieces cover earlier ones, and what no piece covers is null.
+    """
+    sides = sides.to_numpy().astype(np.int64)
+    offsets = np.append(0, np.cumsum(sides * sides))
+    canvas = np.full(offsets[-1], np.nan, np.float32)
+    *places, pixels = pieces.flatten().flatten()
+    parts = np.split(pixels.flatten().to_numpy(zero_copy_only=False), np.cumsum(pixels.value_lengths().to_numpy()))
+    for row, x, y, width, part in zip(*(a.to_pylist() for a in (pieces.value_parent_indices(), *places)), parts):
+        area = canvas[offsets[row] : offsets[row + 1]].reshape(-1, sides[row])[max(y, 0) :, max(x, 0) :]
+        part = part.reshape(-1, width)[max(-y, 0) :, max(-x, 0) :][: area.shape[0], : area.shape[1]]
+        area[: part.shape[0], : part.shape[1]] = part
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(canvas, from_pandas=True))
+
+
 @F.arrow_udf(IMAGE)
-def sun_aligned(cutout: pa.Array, sun_pa_deg: pa.Array) -> pa.Array:
-    """Resample bilinearly so that the target is at the centre and the Sun lies towards +x."""
-    images = Cutouts(cutout)
-    angle = np.radians(as_floats(sun_pa_deg))[:, None]
-    x = images.x - COLUMN_OFFSETS * np.sin(angle) - ROW_OFFSETS * np.cos(angle)
-    y = images.y + COLUMN_OFFSETS * np.cos(angle) - ROW_OFFSETS * np.sin(angle)
-    total = np.zeros_like(x)
-    for column in (np.floor(x), np.floor(x) + 1):
-        for row in (np.floor(y), np.floor(y) + 1):
-            weight = (1 - abs(x - column)) * (1 - abs(y - row))
-            # A neighbour that only rounding brought in must not mask the pixel.
-            total += np.where(weight >= 1e-9, weight * images.at(column, row)[0], 0)
-    return as_images(total)
+def sun_aligned(cutout: pa.Array, sun_pa_deg: pa.Array, sides: pa.Array) -> pa.Array:
+    """Resample bilinearly to a square in which the target is at the centre and the Sun lies towards +x."""
+    angles, sides = np.radians(as_floats(sun_pa_deg))[:, None], sides.to_numpy()
+
+    def resample(rows: np.ndarray) -> np.ndarray:
+        images, angle, side = Cutouts(cutout.take(rows)), angles[rows], sides[rows[0]]
+        v, u = np.indices((side, side)).reshape(2, -1) - side // 2
+        x, y = images.x - u * np.sin(angle) - v * np.cos(angle), images.y + u * np.cos(angle) - v * np.sin(angle)
+        total = np.zeros_like(x)
+        for column in (np.floor(x), np.floor(x) + 1):
+            for row in (np.floor(y), np.floor(y) + 1):
+                weight = (1 - abs(x - column)) * (1 - abs(y - row))
+                # A neighbour that only rounding brought in must not mask the pixel.
+                total += np.where(weight >= 1e-9, weight * images.at(column, row)[0], 0)
+        return total
+
+    return in_equal_sizes(resample, sides, sides)
 
 
 @F.arrow_udf(IMAGE)
 def sky_subtracted(pixels: pa.Array, scale: pa.Array) -> pa.Array:
-    """Subtract each standard-sized image's own median and multiply by `scale`."""
-    images = as_floats(pixels.flatten()).reshape(-1, N_PIXELS)
-    return as_images((images - nan_median(images)[:, None]) * as_floats(scale)[:, None])
+    """Subtract each image's own median and multiply by `scale`."""
+    scales = as_floats(scale)[:, None]
+
+    def subtract(rows: np.ndarray) -> np.ndarray:
+        images = as_floats(pixels.take(rows).flatten()).reshape(len(rows), -1)
+        return (images - nan_median(images)[:, None]) * scales[rows]
+
+    return in_equal_sizes(subtract, pixels.value_lengths())
 
 
 @F.arrow_udf(IMAGE)
 def median_image(piles: pa.Array) -> pa.Array:
-    """The per-pixel median of each list of standard-sized images."""
-    images = as_floats(piles.flatten().flatten()).reshape(-1, N_PIXELS)
+    """The per-pixel median of each list of equally sized images. An empty list gives an empty image."""
     depths = piles.value_lengths().to_numpy()
-    starts = np.cumsum(depths) - depths
-    medians = np.full((len(piles), N_PIXELS), np.nan)
-    for depth in np.unique(depths[depths > 0]):
-        medians[depths == depth] = nan_median(images[starts[depths == depth, None] + np.arange(depth)])
-    return as_images(medians)
+    n_values = np.bincount(piles.value_parent_indices(), piles.flatten().value_lengths(), len(piles)).astype(np.int64)
+
+    def combine(rows: np.ndarray) -> np.ndarray:
+        values, depth = as_floats(piles.take(rows).flatten().flatten()), depths[rows[0]]
+        return nan_median(values.reshape(len(rows), depth, -1)) if depth else np.zeros((len(rows), 0))
+
+    return in_equal_sizes(combine, depths, n_values // np.maximum(depths, 1))
 
 
 def quick_look(block: int):
-    """A function of a standard-sized image that gives its block means, stretched to levels from 0 to 255."""
+    """A function of a square image that gives its block means, stretched to levels from 0 to 255."""
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def levels(pixels: pa.Array) -> pa.Array:
-        blocks = as_floats(pixels.flatten()).reshape(-1, SIDE // block, block, SIDE // block, block)
-        means = np.ma.masked_invalid(blocks).mean(axis=(2, 4)).reshape(len(blocks), -1)
-        above = means - means.min(axis=1, keepdims=True)
-        stretched = 255 * above / np.ma.masked_less(above.max(axis=1, keepdims=True), 1e-6)
-        # Halves go up, also where rounding left them a hair short.
-        return as_images(np.floor(stretched + 0.5 + 1e-10).filled(0).astype(np.int32))
+        sides = np.sqrt(pixels.value_lengths().to_numpy()).astype(np.int64)
+
+        def stretch(rows: np.ndarray) -> np.ndarray:
+            side = sides[rows[0]]
+            images, margin = as_floats(pixels.take(rows).flatten()).reshape(-1, side, side), (0, -side % block)
+            images = np.pad(images, ((0, 0), margin, margin), constant_values=np.nan)
+            blocks = images.reshape(len(rows), -1, block, images.shape[2] // block, block)
+            means = np.ma.masked_invalid(blocks).mean(axis=(2, 4)).reshape(len(rows), -1)
+            above = means - means.min(axis=1, keepdims=True)
+            stretched = 255 * above / np.ma.masked_less(above.max(axis=1, keepdims=True), 1e-6)
+            # Halves go up, also where rounding left them a hair short.
+            return np.floor(stretched + 0.5 + 1e-10).filled(0).astype(np.int32)
+
+        return in_equal_sizes(stretch, sides, sides)
 
     return levels
 

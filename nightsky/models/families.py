@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -25,7 +26,7 @@ SHAPE = {
 }
 
 
-def lightcurve_shapes(detections: DataFrame, photometry: DataFrame, min_dates: int = 5) -> DataFrame:
+def lightcurve_shapes(detections: DataFrame, photometry: DataFrame) -> DataFrame:
     """Per object, the shape of its distance-corrected light curve with the colour removed.
 
     `amplitude` is the standard deviation, `trend` the slope per day and `flare` the greatest
@@ -51,23 +52,26 @@ def lightcurve_shapes(detections: DataFrame, photometry: DataFrame, min_dates: i
             F.expr("-min(change) AS flare"),
             F.expr("coalesce(1 - try_divide(avg(step * step), 2 * variance(change)), 0) AS smoothness"),
         )
-        .where(F.col("n_dates") >= max(min_dates, 2))
     )
 
 
 def train(shapes: DataFrame, path: str, families: int = 6, seed: int = 0) -> None:
-    """Fit k-means to the standardised shapes and save it in the new folder `path`."""
+    """Fit k-means to the standardised shapes, learn `is_comet` from them, and save both in the new folder `path`."""
     stages = [
         VectorAssembler(inputCols=[f"even_{name}" for name in SHAPE], outputCol="shape"),
         StandardScaler(inputCol="shape", outputCol="features", withMean=True),
+        LogisticRegression(labelCol="label", predictionCol="", regParam=0.01, maxIter=15),
         # The default block solver fails when there are fewer shapes than families.
         KMeans(k=families, seed=seed, tol=0.01, solver="row"),
     ]
-    Pipeline(stages=stages).fit(_evened(shapes)).save(path)
+    Pipeline(stages=stages).fit(_evened(shapes).selectExpr("*", "double(is_comet) AS label")).save(path)
 
 
 def with_family(shapes: DataFrame, path: str) -> DataFrame:
-    """Add `family`, numbered from the steadiest, and `oddness`, the distance from that family's centre."""
+    """Add `family`, numbered from the steadiest, and `oddness`, the distance from that family's centre.
+
+    `comet_score` is the probability that an object with such a light curve is a comet.
+    """
     model = PipelineModel.load(path)
     centres = np.array(model.stages[-1].clusterCenters())
     numbers = F.lit((centres[:, 0].argsort().argsort() + 1).tolist())
@@ -75,28 +79,35 @@ def with_family(shapes: DataFrame, path: str) -> DataFrame:
     squares = F.zip_with(vector_to_array("features"), centre, lambda own, mean: (own - mean) ** 2)
     oddness = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return model.transform(_evened(shapes)).select(
-        *shapes.columns, numbers[F.col("prediction")].alias("family"), oddness.alias("oddness")
+        *shapes.columns,
+        numbers[F.col("prediction")].alias("family"),
+        oddness.alias("oddness"),
+        (1 - vector_to_array("probability")[0]).alias("comet_score"),
     )
 
 
-def lightcurve_families(objects: DataFrame, detections: DataFrame, photometry: DataFrame, path: str) -> DataFrame:
-    """Train a model at `path` and give each well-observed object its family.
+def lightcurve_families(
+    objects: DataFrame,
+    detections: DataFrame,
+    photometry: DataFrame,
+    path: str,
+    min_dates: int = 5,
+    min_score: float = 0.8,
+) -> DataFrame:
+    """Train a model at `path`, and list every known or measured object with its family and `comet_score`.
 
-    `comet_share` is the share of comets in the family. An object that is no comet by name
-    `behaves_like_comet` if most of its family are.
+    Both are null for an object measured on fewer than `min_dates` dates. One that is no comet by
+    name `behaves_like_comet` from `min_score` on; review those in the order of their scores.
     """
-    shapes = materialize(lightcurve_shapes(detections, photometry))
-    if shapes.isEmpty():
-        members = shapes.selectExpr("*", "int(NULL) AS family", "double(NULL) AS oddness")
-    else:
-        train(shapes, path)
-        members = with_family(shapes, path)
-    members = with_comet_flag(members, objects)
-    shares = members.groupBy("family").agg(F.expr("avg(int(is_comet)) AS comet_share"))
-    # One row per family.
-    return members.join(F.broadcast(shares), "family").selectExpr(
-        *members.columns, "comet_share", "NOT is_comet AND comet_share > 0.5 AS behaves_like_comet"
-    )
+    shapes = objects.select("objid").join(lightcurve_shapes(detections, photometry), "objid", "full")
+    shapes = materialize(with_comet_flag(shapes.fillna({"n_dates": 0}), objects))
+    has_shape = F.col("n_dates") >= max(min_dates, 2)
+    unknown = ("int(NULL) AS family", "double(NULL) AS oddness", "double(NULL) AS comet_score")
+    members = shapes.where(~has_shape).selectExpr("*", *unknown)
+    if not shapes.where(has_shape).isEmpty():
+        train(shapes.where(has_shape), path)
+        members = members.unionByName(with_family(shapes.where(has_shape), path))
+    return members.withColumn("behaves_like_comet", F.expr(f"(NOT is_comet AND comet_score >= {min_score}) IS TRUE"))
 
 
 def _evened(shapes: DataFrame) -> DataFrame:

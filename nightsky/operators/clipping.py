@@ -1,4 +1,4 @@
-"""Sigma clipping per group: fit, drop the outliers for good, and refit until nothing is dropped.
+"""Sigma clipping of a line per group: fit, drop the outliers for good, and refit until nothing is dropped.
 
 An ordinary group is gathered once and iterated inside a task. A group too large for that is
 iterated across the cluster, on sums alone. Both ways give the same result.
@@ -26,61 +26,49 @@ _FIT = ("n_points", "n_kept", "mean", "slope", "rms", "n_passes")
 
 
 def clipped_fit(
-    chunks: DataFrame, keys: Sequence[str], large: HotGroups | None, sigmas: float, floor: float = 0.0
+    points: DataFrame, keys: Sequence[str], large: HotGroups | None, sigmas: float, floor: float = 0.0
 ) -> DataFrame:
-    """Per group, a clipped least-squares line through the array `values` against the array `times`.
+    """Per group, a clipped least-squares line through the values `y` against the times `t`.
 
-    Without `times` the fit is a constant. A group's points may be spread over any number of rows,
-    and `large` names the groups that must not be gathered. A point is dropped if its residual
-    exceeds both `floor` and `sigmas` times the root mean square.
+    `large` names the groups that must not be gathered. A point is dropped if its residual exceeds
+    both `floor` and `sigmas` times the root mean square.
 
     Returns `n_points`, `n_kept`, `mean`, `slope`, `rms` and `n_passes`, the passes that dropped any.
     """
     keys, sigmas = list(keys), sigmas * _ROUNDING
-    fits = _fit_in_task(large.without(chunks) if large else chunks, keys, sigmas, floor)
+    fits = _fit_in_task(large.without(points) if large else points, keys, sigmas, floor)
     if large:
-        fits = fits.unionByName(_fit_across_tasks(large.only(chunks), keys, sigmas, floor))
+        fits = fits.unionByName(_fit_across_tasks(large.only(points), keys, sigmas, floor))
     return fits.selectExpr(*keys, *(f"bigint({name}) AS {name}" if name.startswith("n_") else name for name in _FIT))
 
 
-def _fit_in_task(chunks: DataFrame, keys: list[str], sigmas: float, floor: float) -> DataFrame:
-    arrays = [name for name in ("values", "times") if name in chunks.columns]
-
+def _fit_in_task(points: DataFrame, keys: list[str], sigmas: float, floor: float) -> DataFrame:
     @F.arrow_udf(doubles(*_FIT))
-    def fit(points: pa.Array) -> pa.Array:
-        group = points.field("values").value_parent_indices().to_numpy()
-        flat = {name: as_floats(points.field(name).flatten()) for name in arrays}
-        return as_struct(**_clip(len(points), sigmas, floor, group, **flat))
+    def fit(series: pa.Array) -> pa.Array:
+        values, times = (as_floats(series.flatten().field(name)) for name in "yt")
+        return as_struct(**_clip(len(series), sigmas, floor, series.value_parent_indices().to_numpy(), values, times))
 
-    gathered = F.struct(*(F.flatten(f"chunks.{name}").alias(name) for name in arrays))
-    return (
-        chunks.where("exists(values, value -> value IS NOT NULL)")
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct(*arrays)).alias("chunks"))
-        .select(*keys, fit(gathered).alias("fit"))
-        .select(*keys, "fit.*")
-    )
+    gathered = points.groupBy(*keys).agg(F.collect_list(F.struct("t", "y")).alias("series"))
+    return gathered.select(*keys, fit("series").alias("fit")).select(*keys, "fit.*")
 
 
 def _clip(
-    size: int, sigmas: float, floor: float, group: np.ndarray, values: np.ndarray, times: np.ndarray | None = None
+    size: int, sigmas: float, floor: float, group: np.ndarray, values: np.ndarray, times: np.ndarray
 ) -> dict[str, np.ndarray]:
     """Clip all groups of a batch together; a group leaves the arrays once it is stable."""
     fit = {name: np.zeros(size) for name in _FIT}
-    keep = ~np.isnan(values)
-    fit["n_points"] += np.bincount(group[keep], minlength=size)
+    fit["n_points"] += np.bincount(group, minlength=size)
+    keep = np.ones(len(group), bool)
     while keep.any():
-        group, values = group[keep], values[keep]
+        group, values, times = group[keep], values[keep], times[keep]
         starts = np.flatnonzero(np.diff(group, prepend=-1))
         active, counts = group[starts], np.diff(starts, append=len(group))
         fit["n_kept"][active] = counts
         fit["mean"][active], residuals = _centre(values, starts, counts)
-        if times is not None:
-            times = times[keep]
-            _, elapsed = _centre(times, starts, counts)
-            spread = np.add.reduceat(elapsed**2, starts)
-            fit["slope"][active] = np.add.reduceat(elapsed * residuals, starts) / np.where(spread > 0, spread, 1)
-            residuals -= fit["slope"][group] * elapsed
+        _, elapsed = _centre(times, starts, counts)
+        spread = np.add.reduceat(elapsed**2, starts)
+        fit["slope"][active] = np.add.reduceat(elapsed * residuals, starts) / np.where(spread > 0, spread, 1)
+        residuals -= fit["slope"][group] * elapsed
         fit["rms"][active] = np.sqrt(np.add.reduceat(residuals**2, starts) / counts)
         outliers = abs(residuals) > np.maximum(sigmas * fit["rms"][active], floor).repeat(counts)
         unstable = np.logical_or.reduceat(outliers, starts)
@@ -96,16 +84,9 @@ def _centre(samples: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tupl
     return samples[starts] + means, shifted - means.repeat(counts)
 
 
-def _fit_across_tasks(chunks: DataFrame, keys: list[str], sigmas: float, floor: float) -> DataFrame:
-    """The points are written once. Each pass adds the band around its fit to the group's `bands`."""
-    time = "times[index]" if "times" in chunks.columns else "0D"
-    # Equal points collapse into one with a weight, so an image becomes its histogram.
-    points = materialize(
-        chunks.selectExpr("*", "posexplode(values) AS (index, value)")
-        .where("value IS NOT NULL")
-        .groupBy(*keys, F.expr(f"{time} AS t"), F.expr("double(value) AS y"))
-        .agg(F.count("*").alias("w"))
-    )
+def _fit_across_tasks(points: DataFrame, keys: list[str], sigmas: float, floor: float) -> DataFrame:
+    """The points are written once, equal ones with a weight. Each pass adds the band around its fit to `bands`."""
+    points = materialize(points.groupBy(*keys, "t", "y").agg(F.count("*").alias("w")))
     unstable = materialize(
         points.groupBy(*keys).agg(
             F.sum("w").alias("n_points"),

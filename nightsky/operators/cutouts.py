@@ -6,76 +6,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightsky.functions.criteria import whole
-from nightsky.functions.pixels import CENTRE, SIDE, cutout_struct, sun_aligned, windowed_centroid
+from nightsky.functions.pixels import SIDE, cutout_struct, mosaic, sun_aligned, windowed_centroid
+from nightsky.operators.grid import with_covered_cells
 from nightsky.operators.hot_groups import join_summary
 from nightsky.sources.schemas import STACK_KEY
 
 TILE_SIDE = 16
 
-_TILE = ["expid", "tile_x", "tile_y"]
-_BLOCK = ["expid", "block_x", "block_y"]
-_QUADRANTS = {"south_west": (0, 0), "south_east": (1, 0), "north_west": (0, 1), "north_east": (1, 1)}
 
+def landed_exposures(tiles: DataFrame) -> DataFrame:
+    """Each exposure with a whole tile: a hash of which tiles these are, and the `dates` they are filed under."""
+    places = whole(tiles).select("expid", "tile_x", "tile_y", "night_date").distinct()
+    return places.groupBy("expid").agg(
+        F.expr("bit_xor(xxhash64(tile_x, tile_y)) AS tiles_hash"), F.collect_set("night_date").alias("dates")
+    )
 
-def extract_cutouts(detections: DataFrame, tiles: DataFrame) -> DataFrame:
-    """A cutout around each detection whose exposure has a whole tile. Missing pixels are null.
 
-    A cutout lies within a block of two by two tiles. Only the blocks that are needed are put
-    together, each once however many detections share it, and never a whole exposure.
-    """
-    tiles = whole(tiles)
-    corners = detections.selectExpr(
-        "foundid", "nightid", "expid", "x", "y", *(f"floor({axis} + 0.5D) - {CENTRE} AS {axis}0" for axis in "xy")
-    ).selectExpr("*", *(f"floor({axis}0 / {TILE_SIDE}) AS block_{axis}" for axis in "xy"))
-    start = f"int(pmod(y0, {TILE_SIDE}) * {2 * TILE_SIDE} + pmod(x0, {TILE_SIDE})) + 1"
-    rows = ", ".join(f"slice(block, start + {row * 2 * TILE_SIDE}, {SIDE})" for row in range(SIDE))
-    fetched = join_summary(corners, tiles.select("expid").distinct(), ["expid"])
-    return (
-        join_summary(fetched, _blocks(corners.select(*_BLOCK).distinct(), tiles), _BLOCK, "left")
-        .selectExpr("*", f"{start} AS start")
-        .selectExpr(
-            "foundid",
-            "nightid",
-            "x - x0 AS target_x",
-            "y - y0 AS target_y",
-            f"{SIDE} AS width",
-            f"{SIDE} AS height",
-            f"coalesce(concat({rows}), {_nulls(SIDE * SIDE)}) AS pixels",
-        )
-    )
+def with_angular_side(detections: DataFrame, exposures: DataFrame, arcmin: float) -> DataFrame:
+    """The detections on a known exposure, with the odd `side` in its pixels that comes nearest to `arcmin`."""
+    side = f"int(2 * floor({float(arcmin)!r}D * side_px / (240 * half_deg) + 0.5D) + 1) AS side"
+    scales = exposures.where("half_deg > 0 AND side_px > 0").join(detections, "expid", "left_semi")
+    return detections.join(scales.selectExpr("expid", side), "expid")
+
+
+def with_side(rows: DataFrame) -> DataFrame:
+    """Give the rows that ask for no image `side` the standard one."""
+    return rows.fillna({"side": SIDE}) if "side" in rows.columns else rows.withColumn("side", F.lit(SIDE))
 
 
-def _blocks(wanted: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The pixels of each wanted block that has any tile. Repeated tiles collapse on the map side."""
-    parts = ", ".join(f"'{name}', block_x + {dx}, block_y + {dy}" for name, (dx, dy) in _QUADRANTS.items())
-    # Tiles at an exposure's edge are smaller; they and missing ones are filled up with nulls.
-    padded = f"""
-        if(width = {TILE_SIDE} AND height = {TILE_SIDE}, pixels, transform(
-            sequence(0, {TILE_SIDE**2 - 1}),
-            k -> if(k % {TILE_SIDE} < width, get(pixels, int(k DIV {TILE_SIDE}) * width + k % {TILE_SIDE}), NULL)))
+def extract_cutouts(detections: DataFrame, tiles: DataFrame) -> DataFrame:
+    """A cutout of any odd `side` around each detection whose exposure has a whole tile.
+
+    A pixel that no tile holds is null, or taken from the column `earlier`, a former cut of the same
+    size. A cutout gathers only the rows of tiles that it overlaps, and never a whole exposure.
     """
-    quadrants = (
-        F.expr(f"coalesce(first(pixels) FILTER (WHERE quadrant = '{name}'), {_nulls(TILE_SIDE**2)}) AS {name}")
-        for name in _QUADRANTS
+    tiles = whole(tiles)
+    corners = (f"floor({axis} + 0.5D) - side DIV 2 AS {axis}0" for axis in "xy")
+    frames = join_summary(with_side(detections).selectExpr("*", *corners), tiles.select("expid").distinct(), ["expid"])
+    bounds = {f"tile_{axis}": (f"{axis}0", f"{axis}0 + side - 1") for axis in "xy"}
+    overlap = "slice(pixels, greatest(-y, 0) * width + 1, (side - greatest(y, 0)) * width)"
+    pieces = (
+        with_covered_cells(frames.select("foundid", "expid", "side", "x0", "y0"), bounds, str(TILE_SIDE))
+        .join(tiles, ["expid", "tile_x", "tile_y"])
+        .selectExpr("*", *(f"int(tile_{axis} * {TILE_SIDE} - {axis}0) AS {axis}" for axis in "xy"))
+        .groupBy("foundid")
+        .agg(F.expr(f"collect_set(struct(x, greatest(y, 0) AS y, width, {overlap} AS pixels)) AS pieces"))
     )
-    runs = ", ".join(
-        f"slice({half}_{side}, {row * TILE_SIDE + 1}, {TILE_SIDE})"
-        for half in ("south", "north")
-        for row in range(TILE_SIDE)
-        for side in ("west", "east")
+    former = "earlier" if "earlier" in detections.columns else "NULL"
+    ground = f"struct(0 AS x, 0 AS y, side AS width, coalesce({former}, CAST(array() AS array<float>)) AS pixels)"
+    return frames.join(pieces, "foundid", "left").select(
+        "foundid",
+        "nightid",
+        *(F.expr(f"{axis} - {axis}0 AS target_{axis}") for axis in "xy"),
+        *(F.col("side").alias(name) for name in ("width", "height", "side")),
+        mosaic(F.expr(f"concat(array({ground}), coalesce(pieces, array()))"), "side").alias("pixels"),
     )
-    return (
-        wanted.selectExpr("*", f"stack({len(_QUADRANTS)}, {parts}) AS (quadrant, tile_x, tile_y)")
-        .join(tiles, _TILE)
-        .withColumn("pixels", F.expr(padded))
-        .groupBy(*_BLOCK)
-        .agg(*quadrants)
-        .selectExpr(*_BLOCK, f"concat({runs}) AS block")
-    )
-
-
-def _nulls(count: int) -> str:
-    return f"array_repeat(float(NULL), {count})"
 
 
 def with_detection(cutouts: DataFrame, detections: DataFrame) -> DataFrame:
@@ -84,10 +69,10 @@ def with_detection(cutouts: DataFrame, detections: DataFrame) -> DataFrame:
 
 
 def sun_aligned_images(cutouts: DataFrame, detections: DataFrame) -> DataFrame:
-    """Each cutout resampled so that the target is centred and the Sun lies to the right."""
-    oriented = with_detection(cutouts, detections.where("sun_pa_deg IS NOT NULL"))
-    pixels = sun_aligned(cutout_struct(), "sun_pa_deg").alias("pixels")
-    return oriented.select("foundid", *STACK_KEY, "zeropoint", pixels)
+    """Each cutout resampled to its `side`, so that the target is centred and the Sun lies to the right."""
+    oriented = with_detection(with_side(cutouts), detections.where("sun_pa_deg IS NOT NULL"))
+    pixels = sun_aligned(cutout_struct(), "sun_pa_deg", "side").alias("pixels")
+    return oriented.select("foundid", *STACK_KEY, "side", "zeropoint", pixels)
 
 
 def centroid_offsets(cutouts: DataFrame, sigma_px: float = 1.5, moves: int = 20) -> DataFrame:

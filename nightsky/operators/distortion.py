@@ -1,7 +1,7 @@
 """Flux-conserving alignment that corrects each camera's optical distortion.
 
-A camera is a footprint size with a number of pixels. Its optics move light that belongs at the
-offset u from the exposure's centre to u (1 + k r^2), where r is |u| in half sides.
+Light that a camera records at p, r pixels from its optical axis a, belongs at
+a + (p - a)(1 + k1 r^2 + k2 r^4). Raw cutouts show that displacement; all other images are free of it.
 """
 
 import numpy as np
@@ -9,61 +9,114 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightsky.functions.criteria import well_located
+from nightsky.functions.criteria import well_located, whole
 from nightsky.functions.pixels import IMAGE, N_PIXELS, SIDE, Cutouts, as_floats, as_images, cutout_struct
-from nightsky.operators.cutouts import centroid_offsets, with_detection
+from nightsky.operators.cutouts import centroid_offsets
+from nightsky.operators.hot_groups import join_summary
 from nightsky.sources.schemas import STACK_KEY
+from nightsky.sources.scratch import materialize
 
-CAMERA = ["half_deg", "side_px"]
-
-# The squared ratio of a centroid's error (0.3 pixels) to a typical k (0.01). It keeps the k of a
-# camera with few measurements near zero.
-_DAMPING = 900
+# A good centroid's error in pixels. The coefficients on file may be wrong by about a pixel at the edge.
+_CENTROID_ERROR = 0.1
 _IMAGES_AT_ONCE = 128
 
 
 def fit_distortions(
-    cutouts: DataFrame, detections: DataFrame, exposures: DataFrame, max_arcsec: float = 5.0, max_offset_px: float = 2.0
+    raw_cutouts: DataFrame,
+    detections: DataFrame,
+    exposure_cameras: DataFrame,
+    cameras: DataFrame,
+    max_arcsec: float = 5.0,
+    passes: int = 3,
 ) -> DataFrame:
-    """Each camera's `distortion` k, by least squares from where precisely predicted targets really lie."""
+    """The `cameras` with `k1` and `k2` fitted to where `n_targets` precisely predicted targets were recorded.
+
+    Each pass weighs a target down by its distance from the fit before, so stars and blends count for
+    little. A camera with few targets stays near its coefficients on file, or near 0 without any.
+    """
     located = detections.where(well_located(max_arcsec)).select("foundid", "expid", "x", "y")
+    cameras = cameras.fillna(0.0, ["k1", "k2"])
+    points = materialize(
+        centroid_offsets(_about_target(raw_cutouts.join(located, "foundid")))
+        .join(exposure_cameras.distinct().join(cameras, "cameraid"), "expid")
+        .selectExpr("*", *(f"origin_{axis} + centre_{axis} - axis_{axis} AS u_{axis}" for axis in "xy"))
+        .selectExpr("*", "hypot(u_x, u_y) AS r", *(f"target_{axis} - centre_{axis} AS d_{axis}" for axis in "xy"))
+        .where("r > 0")
+        .selectExpr(
+            "cameraid",
+            "pow(r, 3) AS a",
+            "pow(r, 5) AS b",
+            "(d_x * u_x + d_y * u_y) / r - k1 * pow(r, 3) - k2 * pow(r, 5) AS outward",
+            "(d_x * u_y - d_y * u_x) / r AS sideways",
+        )
+    )
+    changes = cameras.selectExpr("cameraid", "0D AS dk1", "0D AS dk2")
+    for _ in range(passes):
+        changes = _reweighted_fit(join_summary(points, changes, ["cameraid"]))
+    fitted = (f"k{n} + coalesce(dk{n}, 0) AS k{n}" for n in "12")
+    return cameras.join(changes, "cameraid", "left").selectExpr(
+        "cameraid", "axis_x", "axis_y", *fitted, "coalesce(n_targets, 0) AS n_targets"
+    )
+
+
+def _reweighted_fit(points: DataFrame) -> DataFrame:
+    """Per camera, the damped least-squares solution of outward = dk1 a + dk2 b."""
+    variance = _CENTROID_ERROR**2
+    weight = f"pow(1 + (pow(outward - dk1 * a - dk2 * b, 2) + pow(sideways, 2)) / {4 * variance}D, -2) AS w"
+    sums = [f"sum(w * {term} * {term}) + {variance}D * max({term} * {term}) AS {term}{term}" for term in "ab"]
+    sums += ["sum(w * a * b) AS ab", "sum(w * a * outward) AS ay", "sum(w * b * outward) AS by"]
     return (
-        centroid_offsets(cutouts)
-        .join(located, "foundid")
-        .join(exposures.select("expid", *CAMERA), "expid")
-        .selectExpr("*", "x - (side_px - 1) / 2 AS u_x", "y - (side_px - 1) / 2 AS u_y")
-        .selectExpr("*", f"if(offset_px <= {max_offset_px}, pow(2 * hypot(u_x, u_y) / side_px, 2), NULL) AS r2")
-        .groupBy(*CAMERA)
-        .agg(
-            F.count("r2").alias("n_targets"),
-            F.expr("sum(r2 * (u_x * (centre_x - target_x) + u_y * (centre_y - target_y))) AS moment"),
-            F.expr("sum(r2 * r2 * (u_x * u_x + u_y * u_y)) AS leverage"),
+        points.selectExpr("*", weight)
+        .groupBy("cameraid")
+        .agg(*map(F.expr, sums), F.count("*").alias("n_targets"))
+        .selectExpr(
+            "cameraid",
+            "try_divide(bb * ay - ab * by, aa * bb - ab * ab) AS dk1",
+            "try_divide(aa * by - ab * ay, aa * bb - ab * ab) AS dk2",
+            "n_targets",
         )
-        .selectExpr(*CAMERA, "n_targets", f"coalesce(moment / (leverage + {_DAMPING}), 0) AS distortion")
     )
 
 
+def _about_target(raw_cutouts: DataFrame) -> DataFrame:
+    return raw_cutouts.withColumns({f"target_{axis}": F.expr(f"{axis} - origin_{axis}") for axis in "xy"})
+
+
 def undistorted_images(
-    cutouts: DataFrame, detections: DataFrame, exposures: DataFrame, cameras: DataFrame
+    cutouts: DataFrame,
+    raw_cutouts: DataFrame,
+    detections: DataFrame,
+    exposures: DataFrame,
+    exposure_cameras: DataFrame,
+    cameras: DataFrame,
 ) -> DataFrame:
-    """Each cutout on a true sky grid about its target, with the Sun to the right.
+    """Each whole cutout, raw (`is_raw`) or not, on a true sky grid about its target, with the Sun to the right.
 
     Every output pixel holds exactly the counts that fall within its outline on the detector, and is
-    null if part of that outline is masked or outside the cutout. The outline follows the camera's
-    `distortion`, and the stretch and the turn of north away from the exposure's centre. A detection
-    whose exposure is unknown is only rotated.
+    null if part of that outline is masked or outside the cutout. The outline follows the stretch and
+    the turn of north away from the exposure's centre and, in a raw cutout, its camera's distortion.
+    Whichever of the exposure and the camera is unknown is left uncorrected.
     """
-    optics = exposures.join(cameras, CAMERA, "left").selectExpr("expid", *CAMERA, "dec_deg AS field_dec", "distortion")
+    images = whole(cutouts).drop("nightid").unionByName(whole(raw_cutouts), allowMissingColumns=True)
     geometry = F.expr(
         """struct(
-            radians(sun_pa_deg) AS sun, coalesce(radians(field_dec), 0) AS dec, coalesce(distortion, 0) AS k,
+            radians(sun_pa_deg) AS sun, coalesce(radians(field_dec), 0) AS dec,
             coalesce(x - (side_px - 1) / 2, 0) AS u_x, coalesce(y - (side_px - 1) / 2, 0) AS u_y,
-            coalesce(side_px / 2, 1) AS half_side, greatest(radians(2 * half_deg / side_px), 1e-7) AS scale)"""
+            greatest(radians(2 * half_deg / side_px), 1e-7) AS scale,
+            coalesce(x - axis_x, 0) AS a_x, coalesce(y - axis_y, 0) AS a_y,
+            coalesce(k1 * int(is_raw), 0) AS k1, coalesce(k2 * int(is_raw), 0) AS k2)"""
+    )
+    targets = {f"target_{axis}": F.expr(f"coalesce({axis} - origin_{axis}, target_{axis})") for axis in "xy"}
+    described = (
+        detections.where("sun_pa_deg IS NOT NULL")
+        .join(images, "foundid", "left_semi")
+        .join(exposures.selectExpr("expid", "half_deg", "side_px", "dec_deg AS field_dec"), "expid", "left")
+        .join(exposure_cameras.distinct().join(cameras, "cameraid"), "expid", "left")
     )
     return (
-        with_detection(cutouts, detections.where("sun_pa_deg IS NOT NULL").join(optics, "expid", "left"))
-        .withColumn("pixels", _resample(cutout_struct(), geometry))
-        .select("foundid", *STACK_KEY, "distortion", "pixels")
+        images.join(described, "foundid")
+        .withColumns(targets | {"is_raw": F.isnotnull("origin_x")})
+        .select("foundid", "is_raw", *STACK_KEY, _resample(cutout_struct(), geometry).alias("pixels"))
     )
 
 
@@ -82,7 +135,7 @@ def _resample(cutout: pa.Array, geometry: pa.Array) -> pa.Array:
     return as_images(resampled)
 
 
-def _pixel_corners(sun, dec, k, u_x, u_y, half_side, scale) -> tuple[np.ndarray, np.ndarray]:
+def _pixel_corners(sun, dec, u_x, u_y, scale, a_x, a_y, k1, k2) -> tuple[np.ndarray, np.ndarray]:
     """Where the output pixels' corners fall on the detector, relative to the predicted position."""
     v, u = np.indices((SIDE + 1, SIDE + 1)) - SIDE / 2
     east, north = scale * (u * np.sin(sun) + v * np.cos(sun)), scale * (u * np.cos(sun) - v * np.sin(sun))
@@ -94,9 +147,14 @@ def _pixel_corners(sun, dec, k, u_x, u_y, half_side, scale) -> tuple[np.ndarray,
     p_x, p_y = level * np.cos(lon) - east * np.sin(lon), level * np.sin(lon) + east * np.cos(lon)
     p_z = np.sin(lat) + north * np.cos(lat)
     depth = scale * (p_x * np.cos(dec) + p_z * np.sin(dec))
-    x, y = -p_y / depth, (p_z * np.cos(dec) - p_x * np.sin(dec)) / depth
-    stretch = 1 + k * np.minimum((x * x + y * y) / half_side**2, 4)
-    return x * stretch - u_x, y * stretch - u_y
+    x, y = a_x - u_x - p_y / depth, a_y - u_y + (p_z * np.cos(dec) - p_x * np.sin(dec)) / depth
+    # Newton's method finds the share of its true distance from the axis at which a corner was recorded.
+    share = np.ones_like(x)
+    for _ in range(5):
+        r2 = share**2 * (x * x + y * y)
+        error, slope = share * (1 + k1 * r2 + k2 * r2**2) - 1, 1 + 3 * k1 * r2 + 5 * k2 * r2**2
+        share = np.clip(share - error / np.maximum(slope, 0.1), 0.5, 2)
+    return x * share - a_x, y * share - a_y
 
 
 def _sums_within(layers: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightsky.functions import sphere
-from nightsky.functions.dates import UNIX_EPOCH_JD, Span, midnight_jd, utc_day
+from nightsky.functions.dates import UNIX_EPOCH_JD, Span, midnight_jd, period_of, utc_day
 from nightsky.operators.grid import nearby_objects
-from nightsky.operators.ordered import bracket_join, merge_spans, with_previous
+from nightsky.operators.ordered import bracket_join, in_blocks, merge_spans, with_previous
 from nightsky.sources.schemas import PREDICTED, SAMPLE_VALUES
 from nightsky.sources.scratch import materialize
 
@@ -36,11 +36,29 @@ def segments(ephemerides: DataFrame, values: tuple[str, ...] = PREDICTED, span:
     position = sphere.unit_vector("u")
     columns = ["jd", *position, *values]
     samples = distinct_samples(ephemerides, span).withColumns(position).selectExpr("objid", *columns)
-    # No two samples of an object share a time, so slices of an hour split its ephemeris.
-    samples = samples.withColumn("block", F.expr("floor(jd * 24)"))
+    samples = in_blocks(samples, ["objid"], ["jd"], source=ephemerides)
     return with_previous(samples, ["objid"], ["jd"], columns).where("last_jd IS NOT NULL")
 
 
+def in_periods(samples: DataFrame) -> DataFrame:
+    """Each of the distinct `samples` under its `period`, and copies under the others that its segments reach.
+
+    A period then holds all that is needed to interpolate at any of its times, however long the gaps.
+    """
+    own = samples.select("objid", "jd", *SAMPLE_VALUES, period_of(F.col("jd")).alias("period"))
+    sample, in_order = F.struct("jd", *SAMPLE_VALUES), Window.partitionBy("objid").orderBy("period")
+    ends = "array(if(period > start, before, NULL), if(period < stop, after, NULL))"
+    copies = (
+        own.groupBy("objid", "period")
+        .agg(F.min(sample).alias("after"), F.max(sample).alias("last"))
+        .withColumns({"before": F.lag("last").over(in_order), "start": F.lag("period").over(in_order)})
+        .withColumnRenamed("period", "stop")
+        .selectExpr("*", "explode(sequence(start, stop)) AS period")
+        .selectExpr("objid", f"inline(array_compact({ends}))", "period")
+    )
+    return own.unionByName(copies)
+
+
 def position_at(name: str, time: str) -> dict[str, Column]:
     """A segment's direction at `time`, as a vector that is a little shorter than 1."""
     return sphere.blend(name, "last_u", "u", _fraction(time))

@@ -15,12 +15,12 @@ def merge_pointings(exposures: DataFrame, pointings: DataFrame, job: str) -> Dat
 
     Stored rows remember the message they came from, so an older message that arrives in a later
     load loses. `outcome` says what became of the values: inserted, updated or kept. `needs_write`
-    is also true where only the bookkeeping changed.
+    is also true where only the bookkeeping changed. `old_obsjd` and `old_nightid` say where the stored row lies.
     """
     values = ", ".join(POINTING_VALUES)
     version = f"struct(received_at, msgid, struct({values}) AS values)"
     stored = exposures.join(pointings, "expid", "left_semi").selectExpr(
-        "expid", f"{version} AS old", "is_corrected AS was_corrected", "added_by"
+        "expid", f"{version} AS old", "nightid AS old_nightid", "is_corrected AS was_corrected", "added_by"
     )
     return (
         pointings.selectExpr("expid", f"{version} AS new", "is_corrected")
@@ -39,6 +39,8 @@ def merge_pointings(exposures: DataFrame, pointings: DataFrame, job: str) -> Dat
             "best.msgid",
             "is_corrected",
             "added_by",
+            "old.values.obsjd AS old_obsjd",
+            "old_nightid",
             """CASE WHEN old IS NULL THEN 'inserted' WHEN best.values <=> old.values THEN 'kept'
                     ELSE 'updated' END AS outcome""",
             "NOT (best <=> old AND is_corrected <=> was_corrected) AS needs_write",

@@ -9,18 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightsky.sources.scratch import materialize
+from nightsky.sources.scratch import materialize, materialize_with
 
 MAX_MEDIAN_VALUES = 50_000
 
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The keys of the oversized groups, the size of the largest and the size of all together."""
+    """The keys of the oversized groups, and the size of the largest."""
 
     keys: DataFrame
     largest: int
-    total: int
 
     def only(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.keys, self.keys.columns, "left_semi")
@@ -32,8 +31,8 @@ class HotGroups:
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], limit: int, size: str = "count(*)") -> HotGroups | None:
     """The groups whose `size` aggregate exceeds `limit`, or None if there are none."""
     hot = rows.groupBy(*keys).agg(F.expr(size).alias("_size")).where(F.col("_size") > limit)
-    largest, total = hot.agg(F.max("_size"), F.sum("_size")).first()
-    return None if largest is None else HotGroups(materialize(hot.drop("_size")), largest, total)
+    hot, largest = materialize_with(hot, "max(_size)")
+    return None if largest is None else HotGroups(hot.drop("_size"), largest)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -17,7 +17,7 @@ from nightsky.functions.dates import utc_date
 from nightsky.operators.clipping import MAX_VALUES_IN_TASK, clipped_fit
 from nightsky.operators.hot_groups import find_hot_groups, group_median, join_summary
 from nightsky.operators.lookups import only_comets, with_designation, with_photometry
-from nightsky.operators.ordered import bracket_join, in_time_blocks, with_row_number
+from nightsky.operators.ordered import bracket_join, in_blocks, with_row_number
 from nightsky.sources.scratch import materialize
 
 SERIES = ["objid", "band"]
@@ -28,17 +28,17 @@ def good_measurements(detections: DataFrame, photometry: DataFrame) -> DataFrame
     return with_photometry(detections, photometry.where(well_measured()))
 
 
-def with_seq(rows: DataFrame, tie_break: str = "foundid") -> DataFrame:
-    """Add `seq`, which numbers each object's rows from 1 in time order."""
+def with_seq(rows: DataFrame, detections: DataFrame, tie_break: str = "foundid") -> DataFrame:
+    """Add `seq` to `rows` made from `detections`. It numbers each object's rows from 1 in time order."""
     order = ["obsjd", tie_break]
-    return with_row_number(in_time_blocks(materialize(rows), ["objid"], order), ["objid"], order, "seq")
+    return with_row_number(in_blocks(rows, ["objid"], order, source=detections), ["objid"], order, "seq")
 
 
 def numbered_measurements(detections: DataFrame, photometry: DataFrame, objects: DataFrame) -> DataFrame:
     """Every measurement with its designation and `seq`, its place in the object's light curve."""
     values = ["obsjd", "band", "tmtp", "rh", "delta", "flux", "mag", "mag_err", "ostat"]
-    measured = with_photometry(detections, photometry).select("foundid", "objid", *values)
-    return with_designation(with_seq(measured), objects).select("foundid", "objid", "desg", "seq", *values)
+    measured = with_seq(with_photometry(detections, photometry).select("foundid", "objid", *values), detections)
+    return with_designation(measured, objects).select("foundid", "objid", "desg", "seq", *values)
 
 
 def target_summaries(objects: DataFrame, detections: DataFrame, photometry: DataFrame) -> DataFrame:
@@ -225,7 +225,7 @@ def quiescent_trends(
         .agg(F.count("*").alias("n_points"), F.count_distinct("nightid").alias("n_nights"))
         .where((F.col("n_points") >= min_points) & (F.col("n_nights") >= min_nights))
     )
-    points = measured.selectExpr(*SERIES, "array(obsjd) AS times", "array(h) AS values")
+    points = measured.selectExpr(*SERIES, "obsjd AS t", "h AS y")
     return (
         clipped_fit(points, SERIES, find_hot_groups(measured, SERIES, limit), sigmas=2.5, floor=0.05)
         .join(sampled, SERIES, "left_semi")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightsky.functions.criteria import NUMBERED_COMETS, comet_rule
 from nightsky.functions.dates import Date, as_date
 from nightsky.sources.schemas import TABLES
+from nightsky.sources.scratch import materialize
 
 
 def classify_comets(objects: DataFrame, listed: Sequence[str] = NUMBERED_COMETS) -> DataFrame:
@@ -39,6 +40,11 @@ def with_photometry(detections: DataFrame, photometry: DataFrame, how: str = "in
     return detections.join(photometry.selectExpr(*TABLES["photometry"].types), "foundid", how)
 
 
+def photometry_of(few: DataFrame, photometry: DataFrame) -> DataFrame:
+    """The measurements of a few detections. Their ids are stored, so Spark can broadcast them and shuffle nothing."""
+    return photometry.join(materialize(few.select("foundid")), "foundid", "left_semi")
+
+
 def object_ids_by_name(objects: DataFrame) -> DataFrame:
     """The `objid` that each `desg` stands for: the lowest, where objects share a designation."""
     return objects.groupBy("desg").agg(F.min("objid").alias("objid"))
@@ -54,11 +60,17 @@ def night_ids(nights: DataFrame, date: Date | None = None) -> list[int]:
     return [night.nightid for night in nights.orderBy(F.desc("night_date")).take(1)]
 
 
-def on_nights(rows: DataFrame, nightids: Sequence[int] | None) -> DataFrame:
-    """The rows of the given nights; all rows for None."""
+def on_nights(rows: DataFrame, nightids: Sequence[int | None] | None) -> DataFrame:
+    """The rows of the given nights; all rows for None. Among the nights, None stands for the rows without one."""
     if nightids is None:
         return rows
-    return rows.where(f"nightid IN ({', '.join(map(str, nightids))})" if nightids else "false")
+    listed = is_among("nightid", [night for night in nightids if night is not None])
+    return rows.where(listed | F.isnull("nightid") if None in nightids else listed)
+
+
+def is_among(column: str, ids: Sequence[int]) -> Column:
+    """A test against literal ids, which reaches the Parquet scan."""
+    return F.expr(f"{column} IN ({', '.join(map(str, ids))})" if ids else "false")
 
 
 def distinct_nights(*tables: DataFrame) -> list[int]:

@@ -18,6 +18,7 @@ from nightsky.operators.lookups import (
     night_ids,
     on_nights,
     only_comets,
+    photometry_of,
     with_comet_flag,
     with_designation,
     with_photometry,
@@ -126,7 +127,7 @@ def night_comets(
     found = only_comets(on_nights(detections, night_ids(nights, date)), objects)
     named = with_designation(found, objects).join(nights.select("nightid", "night_date"), "nightid")
     return (
-        with_photometry(named, photometry, "left")
+        with_photometry(named, photometry_of(found, photometry), "left")
         .withColumn("well_located", F.coalesce(well_located(), F.lit(False)))
         .select("foundid", "night_date", "objid", "desg", "obsjd", "band", "vmag", "well_located", "mag", "ostat")
     )

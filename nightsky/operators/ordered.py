@@ -1,9 +1,10 @@
 """Order-dependent operations on groups that may be too large for one task.
 
 A window partitioned by object would sort the busiest comet's whole history in one task. These
-operators work inside *blocks* of each group in parallel, and then pass at most two rows per block
-through a per-group step. The results equal those of the plain window. The column `block` may hold
-anything that never decreases along the sort order; `in_time_blocks` provides one.
+operators work inside *blocks* of such a group in parallel, and then pass one row per block through
+a per-group step. The results equal those of the plain window. The column `block` may hold anything
+that never decreases along the sort order. It is null for a group that is not split, which then
+takes the plain window and nothing else. `in_blocks` provides one.
 """
 
 from __future__ import annotations
@@ -16,63 +17,52 @@ from pyspark.sql import functions as F
 from nightsky.operators.hot_groups import find_hot_groups
 from nightsky.sources.scratch import materialize
 
-BLOCKS_PER_DAY = 256
 MAX_BLOCK_ROWS = 100_000
 
-# Blocks are sized from a sample in which one at the limit has this many rows.
+# Groups are sized from a sample in which one at the limit has this many rows.
 _SAMPLED_ROWS = 200
 
 
-def in_time_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int = MAX_BLOCK_ROWS
+def in_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    limit: int = MAX_BLOCK_ROWS,
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `block`: a slice of about six minutes of the Julian date that leads `order`.
+    """Add `block`, which cuts each group of more than about `limit` rows into runs of `order`.
 
-    A slice that holds more than about `limit` rows of one group, as with a flood of equal times, is
-    cut further into ranges of `order`. `rows` is read more than once, so it should be cheap to scan.
+    Sizing the groups reads the keys of `rows`, or of a `source` of theirs that is cheaper to scan.
     """
-    sliced = rows.withColumn("block", F.floor(F.col(order[0]) * BLOCKS_PER_DAY))
     sampled_limit = min(_SAMPLED_ROWS, limit)
-    sample = sliced.select(*keys, "block").sample(sampled_limit / limit, seed=0)
-    crowded = find_hot_groups(sample, sample.columns, sampled_limit)
-    if crowded is None:
-        return sliced
-    ranges = crowded.only(sliced).repartitionByRange(2 * crowded.total // sampled_limit, *keys, *order)
+    sample = (rows if source is None else source).select(*keys).sample(sampled_limit / limit, seed=0)
+    unsplit = rows.withColumn("block", F.lit(None).cast("bigint"))
+    hot = find_hot_groups(sample, keys, sampled_limit)
+    if hot is None:
+        return unsplit
+    ranges = hot.only(rows).repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     # Stored, because ranges are drawn anew each time they are computed.
-    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
-    both = crowded.without(sliced).withColumn("_range", F.lit(0)).unionByName(ranges)
-    return both.withColumn("block", F.struct("block", "_range")).select(*sliced.columns)
+    split = materialize(ranges.withColumn("block", F.expr(f"monotonically_increasing_id() DIV {-(-limit // 2)}")))
+    return hot.without(unsplit).unionByName(split).select(*unsplit.columns)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Replace `block` by `last_<column>`: the value in the group's preceding row, null for the first."""
-    carried = F.expr(f"struct({', '.join(columns)})")
-    in_block = Window.partitionBy(*keys, "block").orderBy(*order)
-    inner = rows.withColumns(
-        {"_previous": F.lag(carried).over(in_block), "_has_next": F.lead(F.lit(True)).over(in_block)}
-    )
-    # The first and last rows of all blocks meet in the null lane; other rows stay with their block.
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy(*order)
-    return (
-        inner.withColumn("_lane", F.expr("if(_previous IS NOT NULL AND _has_next, block, NULL)"))
-        .withColumn("_previous", F.coalesce("_previous", F.lag(carried).over(in_lane)))
-        .selectExpr(*rows.columns, *(f"_previous.{column} AS last_{column}" for column in columns))
-        .drop("block")
-    )
+    carried = F.struct(*columns)
+    ends = _per_block(rows, keys, F.max_by(carried, F.struct(*order)).alias("_end"))
+    ends = ends.withColumn("_end", F.lag("_end").over(Window.partitionBy(*keys).orderBy("block")))
+    inside = rows.withColumn("_previous", F.lag(carried).over(Window.partitionBy(*keys, "block").orderBy(*order)))
+    previous = (f"coalesce(_previous, _end).{column} AS last_{column}" for column in columns)
+    return _with_block_values(inside, ends, keys).selectExpr(*rows.columns, *previous).drop("block")
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Replace `block` by a bigint column that numbers each group's rows from 1."""
-    block_key = [*keys, "block"]
     earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy(*block_key).count().select(*block_key, F.sum("count").over(earlier).alias("_offset"))
-    return (
-        rows.withColumn("_number", F.row_number().over(Window.partitionBy(*block_key).orderBy(*order)))
-        # The window has already partitioned and sorted the rows for a merge join.
-        .join(offsets.hint("merge"), block_key)
-        .selectExpr(*rows.columns, f"coalesce(_offset, 0) + _number AS {name}")
-        .drop("block")
-    )
+    offsets = _per_block(rows, keys, F.count("*").alias("_size")).withColumn("_offset", F.sum("_size").over(earlier))
+    inside = rows.withColumn("_number", F.row_number().over(Window.partitionBy(*keys, "block").orderBy(*order)))
+    number = f"coalesce(_offset, 0) + _number AS {name}"
+    return _with_block_values(inside, offsets, keys).selectExpr(*rows.columns, number).drop("block")
 
 
 def bracket_join(
@@ -88,20 +78,16 @@ def bracket_join(
     marks = marks.select(*keys, time, F.struct(*fields).alias("_mark"))
     # A null `_probe` puts a mark before the probes of its time, which any hash keeps apart.
     events = probes.withColumn("_probe", F.xxhash64("*")).unionByName(marks, allowMissingColumns=True)
-    events = in_time_blocks(events, keys, [time, "_probe"], limit)
+    events = in_blocks(events, keys, [time, "_probe"], limit)
 
     def last_seen(mark: str, partition: Sequence[str], *order: Column) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return F.last(mark, ignorenulls=True).over(earlier)
 
-    outside = (
-        events.groupBy(*block_key)
-        .agg(F.min("_mark").alias("_first"), F.max("_mark").alias("_last"))
-        .select(
-            *block_key,
-            last_seen("_last", keys, F.asc("block")).alias("_before_block"),
-            last_seen("_first", keys, F.desc("block")).alias("_after_block"),
-        )
+    outside = _per_block(events, keys, F.min("_mark").alias("_first"), F.max("_mark").alias("_last")).select(
+        *block_key,
+        last_seen("_last", keys, F.asc("block")).alias("_before_block"),
+        last_seen("_first", keys, F.desc("block")).alias("_after_block"),
     )
     inside = events.withColumns(
         {
@@ -109,15 +95,20 @@ def bracket_join(
             "_after": last_seen("_mark", block_key, F.desc(time), F.desc("_probe")),
         }
     )
-    return (
-        inside.where("_probe IS NOT NULL")
-        .join(outside.hint("merge"), block_key)
-        .selectExpr(
-            *probes.columns, "coalesce(_before, _before_block) AS before", "coalesce(_after, _after_block) AS after"
-        )
+    return _with_block_values(inside.where("_probe IS NOT NULL"), outside, keys).selectExpr(
+        *probes.columns, "coalesce(_before, _before_block) AS before", "coalesce(_after, _after_block) AS after"
     )
 
 
+def _per_block(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    return rows.where("block IS NOT NULL").groupBy(*keys, "block").agg(*aggregates)
+
+
+def _with_block_values(windowed: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The window has already partitioned and sorted the rows for a merge join."""
+    return windowed.join(blocks.hint("merge"), [*keys, "block"], "left")
+
+
 def merge_spans(
     spans: DataFrame, keys: Sequence[str], start: str, stop: str, max_gap: float, *aggregates: Column
 ) -> DataFrame:

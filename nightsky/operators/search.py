@@ -30,6 +30,11 @@ FINEST_CELL = 0.02
 # Footprints include their edges; the 1e-12 absorbs the rounding of a position that lies exactly on one.
 _INSIDE = "greatest(abs(xi), abs(eta)) <= half_deg + 1e-12"
 
+# The greater half diagonal of a segment's two error boxes, in radians.
+_ERROR_MARGIN = "radians(greatest({}, {}) / 3600)".format(
+    *(f"hypot(greatest({end}ra3sig, 0), greatest({end}dec3sig, 0))" for end in ("last_", ""))
+)
+
 _CELLS = {f"cell_{axis}": axis for axis in sphere.AXES}
 _CELL_SIZE = f"({FINEST_CELL}D * shiftleft(1, 2 * greatest(field_level, margin_level)))"
 _SLOTS_PER_DAY = "shiftleft(1L, 4 * int(greatest(-log(16, jd - last_jd), 0)))"
@@ -38,8 +43,43 @@ _PATH_CLASS = ["margin_level", "slots_per_day"]
 _BUCKET = f"xxhash64({', '.join([*_PATH_CLASS, 'field_level', 'slot', *_CELLS])}) AS bucket"
 
 
-def footprint_matches(ephemerides: DataFrame, exposures: DataFrame) -> DataFrame:
-    """One row per object and exposure whose footprint holds it, with the columns of a detection."""
+def footprint_matches(ephemerides: DataFrame, exposures: DataFrame, span: Span | None = None) -> DataFrame:
+    """One row per object and exposure whose footprint holds it, with the columns of a detection.
+
+    Pass the exposures' `time_span` if it is known already.
+    """
+    return _as_detections(_candidates(ephemerides, exposures, PREDICTED, "0D", span).where(_INSIDE))
+
+
+def error_box_matches(ephemerides: DataFrame, exposures: DataFrame, span: Span | None = None) -> DataFrame:
+    """Like `footprint_matches`, but also the exposures that only the object's error box reaches.
+
+    `on_image` tells the two apart, `miss_ra` and `miss_dec` say by how many arcsec the position lies
+    outside, and `box_share` is the share of the box that the footprint covers.
+    """
+    pairs = _within_error_box(_candidates(ephemerides, exposures, PREDICTED, _ERROR_MARGIN, span))
+    shares = (
+        f"if({reach} > 0, (least({reach}, 3600 * (half_deg - {at})) + least({reach}, 3600 * (half_deg + {at})))"
+        f" / (2 * {reach}), 1)"
+        for at, reach in (("xi", "reach_ra"), ("eta", "reach_dec"))
+    )
+    pairs = pairs.withColumn("box_share", F.expr(" * ".join(shares)))
+    return _as_detections(pairs, "on_image", "miss_ra", "miss_dec", "box_share")
+
+
+def near_misses(ephemerides: DataFrame, exposures: DataFrame) -> DataFrame:
+    """The exposures that miss an object's predicted position, but by no more than its uncertainty."""
+    pairs = _within_error_box(_candidates(ephemerides, exposures, ("ra3sig", "dec3sig"), _ERROR_MARGIN))
+    return pairs.where("NOT on_image").select("objid", "expid", "nightid", "miss_ra", "miss_dec")
+
+
+def time_span(exposures: DataFrame) -> Span | None:
+    """The first and the last time of the exposures; None if there are none."""
+    first, last = exposures.selectExpr("min(obsjd)", "max(obsjd)").first()
+    return None if first is None else (first, last)
+
+
+def _as_detections(pairs: DataFrame, *others: str) -> DataFrame:
     values = {
         "ra_deg": sphere.longitude("p"),
         "dec_deg": sphere.latitude("p"),
@@ -47,35 +87,29 @@ def footprint_matches(ephemerides: DataFrame, exposures: DataFrame) -> DataFrame
         "y": F.expr("(side_px - 1) / 2 + try_divide(eta, 2 * half_deg / side_px)"),
         **values_at("obsjd"),
     }
-    return (
-        _candidates(ephemerides, exposures, PREDICTED, margin="0D")
-        .where(_INSIDE)
-        .withColumns(values)
-        .selectExpr("objid", "expid", "nightid", "obsjd", "band", "zeropoint", *values)
-    )
+    exposure = ("expid", "nightid", "obsjd", "band", "zeropoint")
+    return pairs.withColumns(values).selectExpr("objid", *exposure, *values, *others)
 
 
-def near_misses(ephemerides: DataFrame, exposures: DataFrame) -> DataFrame:
-    """The exposures that miss an object's predicted position, but by no more than its uncertainty."""
-    diagonals = (f"hypot(greatest({end}ra3sig, 0), greatest({end}dec3sig, 0))" for end in ("last_", ""))
-    allowed = values_at("obsjd")
+def _within_error_box(pairs: DataFrame) -> DataFrame:
+    predicted = values_at("obsjd")
+    reaches = {f"reach_{axis}": F.greatest(predicted[f"{axis}3sig"], F.lit(0)) for axis in ("ra", "dec")}
     return (
-        _candidates(ephemerides, exposures, ("ra3sig", "dec3sig"), f"radians(greatest({', '.join(diagonals)}) / 3600)")
+        pairs.withColumns(reaches | {"on_image": F.expr(_INSIDE)})
         .selectExpr("*", "greatest(3600 * (abs(xi) - half_deg), 0) AS miss_ra")
         .selectExpr("*", "greatest(3600 * (abs(eta) - half_deg), 0) AS miss_dec")
-        .where(f"NOT ({_INSIDE})")
-        .where(F.col("miss_ra") <= F.greatest(allowed["ra3sig"], F.lit(0)))
-        .where(F.col("miss_dec") <= F.greatest(allowed["dec3sig"], F.lit(0)))
-        .select("objid", "expid", "nightid", "miss_ra", "miss_dec")
+        .where("on_image OR (miss_ra <= reach_ra AND miss_dec <= reach_dec)")
     )
 
 
-def _candidates(ephemerides: DataFrame, exposures: DataFrame, values: tuple[str, ...], margin: str) -> DataFrame:
+def _candidates(
+    ephemerides: DataFrame, exposures: DataFrame, values: tuple[str, ...], margin: str, span: Span | None = None
+) -> DataFrame:
     """Pairs of a segment and an exposure that it may pass within `margin` radians of.
 
     They come with the object's direction `p` and its gnomonic coordinates `xi` and `eta`.
     """
-    span = exposures.selectExpr("coalesce(min(obsjd), 0D)", "coalesce(max(obsjd), 0D)").first()
+    span = span or time_span(exposures) or (0.0, 0.0)
     tracks = segments(ephemerides, values, span).where((F.col("jd") > span[0]) & (F.col("last_jd") <= span[1]))
     tracks = _with_reach(tracks, "margin", margin).selectExpr("*", f"{_SLOTS_PER_DAY} AS slots_per_day")
     fields = _with_reach(exposures, "field", "sqrt(2) * radians(half_deg) + 1e-9")
@@ -104,10 +138,11 @@ def _in_slots(time: str) -> str:
 
 
 def _field_cells(fields: DataFrame, paths: DataFrame) -> DataFrame:
-    """Each exposure with its join key, once for each class of path. There is usually one class."""
-    classes = paths.selectExpr(f"collect_set(struct({', '.join(_PATH_CLASS)}))").scalar()
-    fields = fields.withColumns(sphere.unit_vector("c") | {"classes": classes})
-    fields = fields.selectExpr("*", "inline(classes)").selectExpr("*", f"floor({_in_slots('obsjd')}) AS slot")
+    """Each exposure with its join key, once for each class of path on its day. There is usually one class."""
+    # A few rows per calendar day.
+    classes = F.broadcast(paths.select("day", *_PATH_CLASS).distinct())
+    fields = fields.withColumns(sphere.unit_vector("c") | {"day": utc_day("obsjd")}).join(classes, "day")
+    fields = fields.selectExpr("*", f"floor({_in_slots('obsjd')}) AS slot")
     return with_home_cell(fields, {cell: f"c_{axis}" for cell, axis in _CELLS.items()}, _CELL_SIZE)
 
 
@@ -130,6 +165,7 @@ def _nightly_paths(tracks: DataFrame, fields: DataFrame, span: Span) -> DataFram
         .selectExpr("*", "explode(sequence(1, steps)) AS step")
         .selectExpr(
             *tracks.columns,
+            "day",
             "field_level",
             "field_radius",
             "opens + (closes - opens) * (step - 1) / steps AS start",

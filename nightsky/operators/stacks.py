@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightsky.functions.pixels import CENTRE, DISTANCES, SIDE, median_image, quick_look, sky_subtracted
-from nightsky.operators.cutouts import sun_aligned_images
+from nightsky.functions.pixels import CENTRE, DISTANCES, N_PIXELS, SIDE, median_image, quick_look, sky_subtracted
+from nightsky.operators.cutouts import sun_aligned_images, with_side
 from nightsky.operators.hot_groups import MAX_MEDIAN_VALUES, find_hot_groups, group_median
 from nightsky.sources.schemas import STACK_KEY
 from nightsky.sources.scratch import materialize
 
 STACK_ZEROPOINT = 25
-CENTRE_PIXEL = CENTRE * SIDE + CENTRE
 
-# The most images that one task combines at once: about 4 MB of pixels.
-MAX_IMAGES_IN_TASK = 2048
+# The most standard images that one task combines at once, or as many pixels of others: about 30 MB.
+MAX_IMAGES_IN_TASK = 16_384
+
+_STACK = [*STACK_KEY, "side"]
 
 
 def stackable(detections: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def stackable(detections: DataFrame) -> DataFrame:
 def nightly_stacks(
     cutouts: DataFrame, detections: DataFrame, max_images: int = MAX_IMAGES_IN_TASK, max_values: int = MAX_MEDIAN_VALUES
 ) -> DataFrame:
-    """Per object, night and band, the median of the sky-subtracted images and their `members`.
+    """Per object, night, band and image `side`, the median of the sky-subtracted images and their `members`.
 
     A stack of more than `max_images` images is combined pixel by pixel across the cluster.
     """
@@ -36,7 +37,8 @@ def nightly_stacks(
     def images(members: DataFrame) -> DataFrame:
         return sun_aligned_images(cutouts, members).withColumn("pixels", sky_subtracted("pixels", scale))
 
-    deep = find_hot_groups(detections.join(cutouts.select("foundid"), "foundid"), STACK_KEY, max_images)
+    sizes = detections.join(with_side(cutouts).select("foundid", "side"), "foundid")
+    deep = find_hot_groups(sizes, STACK_KEY, max_images * N_PIXELS, size="sum(bigint(side) * side)")
     if deep is None:
         return _stack_in_task(images(detections))
     return _stack_in_task(images(deep.without(detections))).unionByName(
@@ -46,21 +48,21 @@ def nightly_stacks(
 
 def _stack_in_task(images: DataFrame) -> DataFrame:
     return (
-        images.groupBy(*STACK_KEY)
+        images.groupBy(*_STACK)
         .agg(F.expr("sort_array(collect_list(foundid)) AS members"), F.collect_list("pixels").alias("pixels"))
         .withColumn("pixels", median_image("pixels"))
     )
 
 
 def _stack_by_pixel(images: DataFrame, max_values: int) -> DataFrame:
-    values = images.selectExpr(*STACK_KEY, "posexplode(pixels) AS (index, value)")
+    values = images.selectExpr(*_STACK, "posexplode(pixels) AS (index, value)")
     pixels = (
-        group_median(values, [*STACK_KEY, "index"], "value", limit=max_values)
-        .groupBy(*STACK_KEY)
+        group_median(values, [*_STACK, "index"], "value", limit=max_values)
+        .groupBy(*_STACK)
         .agg(F.expr("sort_array(collect_list(struct(index, median))).median AS pixels"))
     )
-    members = images.groupBy(*STACK_KEY).agg(F.expr("sort_array(collect_list(foundid)) AS members"))
-    return members.join(pixels, list(STACK_KEY))
+    members = images.groupBy(*_STACK).agg(F.expr("sort_array(collect_list(foundid)) AS members"))
+    return members.join(pixels, _STACK)
 
 
 def previews(stacks: DataFrame, block: int = 3) -> DataFrame:

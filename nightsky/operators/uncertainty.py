@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nightsky.functions.criteria import MAX_UNCERTAINTY_ARCSEC, uncertainty, well_located
 from nightsky.operators.lookups import on_nights, with_comet_flag
-from nightsky.operators.ordered import in_time_blocks, with_previous
+from nightsky.operators.ordered import in_blocks, with_previous
 from nightsky.sources.scratch import materialize
 
 # A revised orbit shows as a drop faster than this many arcsec a day, to below this many arcsec.
@@ -48,7 +48,7 @@ def uncertainty_quantiles(detections: DataFrame, objects: DataFrame, accuracy: i
 def uncertainty_history(detections: DataFrame) -> DataFrame:
     """Each detection with its object's previous one and the `rate` of change, in arcsec a day."""
     order = ["obsjd", "foundid"]
-    track = in_time_blocks(detections.selectExpr(*TRACK_COLUMNS), ["objid"], order)
+    track = in_blocks(detections.selectExpr(*TRACK_COLUMNS), ["objid"], order)
     paired = with_previous(track, ["objid"], order, [*order, "ra3sig", "dec3sig"])
     change = "sqrt(pow(ra3sig - last_ra3sig, 2) + pow(dec3sig - last_dec3sig, 2))"
     return paired.withColumn("rate", F.expr(f"try_divide({change}, obsjd - last_obsjd)"))

@@ -1,63 +1,127 @@
-"""Removing rows from a catalog, and checking what is left. Each job commits once or not at all."""
+"""Removing rows from a catalog, and checking what is left. Each job commits once or not at all.
+
+Files in the listing `product_files` are never touched. When one leaves the listing it enters
+`files_to_delete`, for whoever stores them.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from nightsky.operators import upkeep
-from nightsky.plans.ids import record_last_id
+from nightsky.operators.lookups import distinct_nights
+from nightsky.plans.ids import last_id
+from nightsky.plans.scope import EVERYTHING, Scope, night_spans
 from nightsky.sources.catalog import Catalog
 from nightsky.sources.schemas import STACK_KEY
-from nightsky.sources.scratch import materialize
+from nightsky.sources.scratch import materialize, materialize_with, temporary_tables
 
-_ONE_PER_DETECTION = ("photometry", "cutouts", "projections")
+_ONE_PER_DETECTION = ("cutouts", "projections")
 _ONE_PER_STACK = ("stacks", "previews")
 
 
-def purge_targets(catalog: Catalog, targets: DataFrame) -> DataFrame:
-    """Delete the ephemerides, detections and products of the given `objid`s, but keep them in `objects`.
+def purge_targets(catalog: Catalog, scope: Scope) -> DataFrame:
+    """Delete the ephemerides, detections and photometry of the scope's targets, and nothing else.
 
-    Returns the keys of the deleted detections.
+    Their images become orphans, which `remove_orphans` lists and cleans. Returns the deleted detections.
     """
-    targets = materialize(targets.select("objid").distinct())
-    doomed = catalog.read("detections").join(targets, "objid", "left_semi")
-    removed, _ = catalog.together(
-        partial(remove_detections, catalog, doomed), partial(catalog.delete, "ephemerides", targets)
-    )
-    return removed
-
-
-def remove_detections(catalog: Catalog, detections: DataFrame) -> DataFrame:
-    """Delete detections with all that was made from them, and return their keys."""
-    doomed = materialize(detections.select("foundid", "expid", "obsjd", *STACK_KEY))
-    if not doomed.isEmpty():
+    return catalog.together(partial(clean_detections, catalog, scope), partial(clean_ephemerides, catalog, scope))[0]
+
+
+@temporary_tables()
+def clean_ephemerides(catalog: Catalog, scope: Scope) -> None:
+    """Delete the ephemerides of the scope's targets."""
+    catalog.delete("ephemerides", materialize(scope.read(catalog, "ephemerides").select("objid").distinct()))
+
+
+@temporary_tables()
+def clean_detections(catalog: Catalog, scope: Scope, products: bool = False) -> DataFrame:
+    """Delete the detections and near misses in scope. See `remove_detections`."""
+    with catalog.transaction():
+        catalog.delete("near_misses", scope.read(catalog, "near_misses").select("objid", "expid"), scope.nights)
+        return remove_detections(catalog, scope.read(catalog, "detections"), products)
+
+
+@temporary_tables()
+def remove_detections(catalog: Catalog, detections: DataFrame, products: bool = False) -> DataFrame:
+    """Delete detections with their photometry, and with their images if `products`. Returns the detections."""
+    doomed, nights = materialize_with(detections.select("foundid", "nightid"), "collect_set(nightid)")
+    if nights:
         ids = doomed.select("foundid")
+        steps = [partial(catalog.delete, "detections", ids, nights), partial(replace_measurements, catalog, doomed)]
         with catalog.transaction():
-            record_last_id(catalog, "foundid")
-            catalog.together(partial(catalog.delete, "detections", ids), partial(_remove_products, catalog, ids))
-    return doomed
+            if products:
+                steps.append(partial(remove_images, catalog, ids, Scope(nights=nights)))
+            else:
+                catalog.properties["orphans_removed"] = None
+            # The ids must stay used, and the scores that rested on these times must still be found.
+            catalog.together(partial(last_id, catalog, "foundid"), partial(night_spans, catalog))
+            catalog.together(*steps)
+    return detections
 
 
-def remove_orphans(catalog: Catalog) -> DataFrame:
-    """Delete every measurement and image product that holds a detection that is gone.
+def replace_measurements(catalog: Catalog, leaving: DataFrame, arriving: DataFrame | None = None) -> None:
+    """Delete the photometry of the `leaving` detections, given with their `nightid`, and add `arriving` rows.
 
-    Returns the cutouts, measurements and listed files among them. Listed files leave the listing
-    only; what to do with the files themselves is up to whoever stores them.
+    Delivered photometry names no night. Its first change files all of it by night, so that no later one copies it all.
     """
-    detections = catalog.read("detections")
-    found = upkeep.orphan_products(detections, *map(catalog.read, ("cutouts", "photometry", "product_files")))
-    held = catalog.read("product_files").select("foundid")
-    for name in _ONE_PER_DETECTION:
-        held = held.union(catalog.read(name).select("foundid"))
+    nights, ids, stored = distinct_nights(leaving), leaving.select("foundid"), catalog.read("photometry")
+    if nights and catalog.is_attached("photometry"):
+        staying = stored.drop("nightid").join(ids, "foundid", "left_anti")
+        staying = staying.join(catalog.read("detections").select("foundid", "nightid"), "foundid", "left")
+        catalog.replace("photometry", staying if arriving is None else staying.unionByName(arriving))
+    elif arriving is None:
+        catalog.delete("photometry", ids, nights)
+    else:
+        catalog.upsert("photometry", arriving, ids, nights)
+
+
+def remove_images(catalog: Catalog, ids: DataFrame, scope: Scope = EVERYTHING) -> None:
+    """Delete the cutouts of the given `foundid`s on the scope's nights, and every image that holds one of them."""
+
+    def holding(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.join(ids, "foundid", "left_semi").select(*key).distinct()
+
+    def delist_files() -> None:
+        if not catalog.is_empty("product_files"):
+            outdated = catalog.append("files_to_delete", holding(catalog.read("product_files"), "kind", "file_path"))
+            catalog.delete("product_files", outdated)
+
+    matching = dict.fromkeys(_ONE_PER_DETECTION, ids)
     for name in _ONE_PER_STACK:
-        held = held.union(catalog.read(name).selectExpr("explode(members)"))
-    gone = materialize(held.join(detections, "foundid", "left_anti").distinct())
+        members = scope.read(catalog, name).selectExpr(*STACK_KEY, "explode(members) AS foundid")
+        matching[name] = holding(members, *STACK_KEY)
+    deletions = (partial(catalog.delete, name, matching[name], scope.partitions(catalog, name)) for name in matching)
+    catalog.together(delist_files, *deletions)
+
+
+@temporary_tables()
+def remove_orphans(catalog: Catalog, measurements: bool = True) -> DataFrame:
+    """Delete every image product, and unless told not to every measurement, that holds a detection that is gone.
+
+    Returns the cutouts, measurements and listed files among them.
+    """
+    detections, cutouts, files = map(catalog.read, ("detections", "cutouts", "product_files"))
+    photometry = catalog.read("photometry").where(str(measurements))
+    held = [rows.select("foundid") for rows in (files, photometry, *map(catalog.read, _ONE_PER_DETECTION))]
+    held += [catalog.read(name).selectExpr("explode(members)") for name in _ONE_PER_STACK]
+    gone = materialize(reduce(DataFrame.union, held).join(detections, "foundid", "left_anti").distinct())
     with catalog.transaction():
-        record_last_id(catalog, "foundid")
-        _remove_products(catalog, gone)
-    return found
+        last_id(catalog, "foundid")
+        catalog.together(
+            partial(remove_images, catalog, gone),
+            partial(replace_measurements, catalog, photometry.join(gone, "foundid", "left_semi")),
+        )
+        if measurements:
+            catalog.properties["orphans_removed"] = catalog.deliveries
+    return upkeep.orphan_products(detections, cutouts, photometry, files)
+
+
+def may_have_orphans(catalog: Catalog) -> bool:
+    """Whether tables were delivered, or detections removed without their images, since `remove_orphans`."""
+    return catalog.properties.get("orphans_removed") != catalog.deliveries
 
 
 def audit(catalog: Catalog) -> DataFrame:
@@ -65,14 +129,3 @@ def audit(catalog: Catalog) -> DataFrame:
     tables = map(catalog.read, ("objects", "nights", "exposures", "detections", "photometry"))
     catalog.replace("audit", upkeep.audit(*tables))
     return catalog.read("audit")
-
-
-def _remove_products(catalog: Catalog, ids: DataFrame) -> None:
-    def holding(rows: DataFrame, *key: str) -> DataFrame:
-        return rows.join(ids, "foundid", "left_semi").select(*key).distinct()
-
-    matching = dict.fromkeys(_ONE_PER_DETECTION, ids)
-    matching["product_files"] = holding(catalog.read("product_files"), "kind", "file_path")
-    for name in _ONE_PER_STACK:
-        matching[name] = holding(catalog.read(name).selectExpr(*STACK_KEY, "explode(members) AS foundid"), *STACK_KEY)
-    catalog.together(*(partial(catalog.delete, name, rows) for name, rows in matching.items()))

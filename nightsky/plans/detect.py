@@ -5,34 +5,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightsky.operators.ids import with_new_ids
-from nightsky.operators.search import footprint_matches
-from nightsky.plans.ids import record_last_id
+from nightsky.functions.dates import period_of
+from nightsky.operators.lookups import distinct_nights, on_nights
+from nightsky.operators.search import error_box_matches, footprint_matches, time_span
+from nightsky.plans.ids import assign_ids, last_id
 from nightsky.plans.scope import EVERYTHING, Scope
-from nightsky.sources.catalog import Catalog
-from nightsky.sources.scratch import materialize
+from nightsky.sources.catalog import Backlog, Catalog
+from nightsky.sources.scratch import materialize, temporary_tables
 
 PAIR = ["objid", "expid"]
 
 
-def search(catalog: Catalog, scope: Scope = EVERYTHING, job: str = "search") -> DataFrame:
-    """Search the exposures in scope for the targets in scope. Returns the new detections."""
-    matches = footprint_matches(scope.read(catalog, "ephemerides"), scope.read(catalog, "exposures"))
-    return add_detections(catalog, matches, job)
+@temporary_tables()
+def search(
+    catalog: Catalog,
+    scope: Scope = EVERYTHING,
+    job: str = "search",
+    error_boxes: bool = False,
+    exposures: DataFrame | None = None,
+    former: DataFrame | None = None,
+) -> DataFrame:
+    """Search the exposures in scope, or the given ones, for the targets in scope. Returns the new detections.
 
+    A pair of object and exposure is stored once. It gets an id that was never used, or else the id
+    that it had among the `former` detections. With `error_boxes`, the exposures that only a target's
+    uncertainty reaches are stored too, in `near_misses`.
+    """
+    exposures = scope.read(catalog, "exposures") if exposures is None else exposures
+    span = time_span(exposures)
+    if span is None:
+        return catalog.read("detections").limit(0)
+    in_period = F.col("period").between(*(period_of(F.lit(time)) for time in span))
+    ephemerides = scope.read(catalog, "ephemerides").where(in_period | F.isnull("period"))
+    match = error_box_matches if error_boxes else footprint_matches
+    with catalog.transaction():
+        matches, _ = catalog.together(
+            lambda: materialize(match(ephemerides, exposures, span)), lambda: last_id(catalog, "foundid")
+        )
+        if error_boxes:
+            catalog.upsert("near_misses", matches.where("NOT on_image"), replacing=matches.select(*PAIR))
+            matches = matches.where("on_image")
+        return _add_detections(catalog, matches, job, former)
 
-def add_detections(catalog: Catalog, matches: DataFrame, job: str, former: DataFrame | None = None) -> DataFrame:
-    """Store the matches whose pair of object and exposure is not stored yet, and return them.
 
-    Each gets an id that was never used, or else the id that its pair had among `former` detections.
-    """
-    matches, last = catalog.together(lambda: materialize(matches), lambda: record_last_id(catalog, "foundid"))
-    # Narrowing the stored side first keeps a night's search from shuffling the whole archive.
-    known = catalog.read("detections").join(matches, PAIR, "left_semi")
-    found = with_new_ids(matches.join(known, PAIR, "left_anti"), "foundid", PAIR, last)
+def nights_holding(catalog: Catalog, exposures: DataFrame) -> list[int] | None:
+    """The nights under which a detection on one of the exposures may be filed; None if that may be any."""
+    unindexed = catalog.nights_due(Backlog.PROCESSING)
+    if unindexed is None:
+        return None
+    return sorted({*unindexed, *distinct_nights(catalog.read("searched_exposures").join(exposures, "expid", "semi"))})
+
+
+def _add_detections(catalog: Catalog, matches: DataFrame, job: str, former: DataFrame | None) -> DataFrame:
+    # Narrowing the stored side first keeps it from being shuffled.
+    known = on_nights(catalog.read("detections"), nights_holding(catalog, matches)).join(matches, PAIR, "left_semi")
+    found = assign_ids(catalog, matches.join(known, PAIR, "left_anti"), "foundid", PAIR)
     if former is not None:
         ids = former.groupBy(*PAIR).agg(F.min("foundid").alias("former_id"))
         found = found.join(ids, PAIR, "left").withColumn("foundid", F.coalesce("former_id", "foundid"))
-    found = materialize(found.drop("former_id").withColumn("found_by", F.lit(job)))
-    catalog.append("detections", found)
-    return found
+    return catalog.append("detections", found.withColumn("found_by", F.lit(job)))

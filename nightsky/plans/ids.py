@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightsky.operators.ids import with_new_ids
 from nightsky.sources.catalog import Catalog
+from nightsky.sources.scratch import materialize_with
 
 # Foreign keys are not enforced, so an id that only dangles in another table is used too.
 _HOLDERS = {
@@ -17,10 +20,26 @@ _HOLDERS = {
 }
 
 
-def record_last_id(catalog: Catalog, column: str) -> int:
-    """The highest id ever used. Call this before deleting rows, so that their ids are never reused."""
-    ids = reduce(DataFrame.union, (catalog.read(name).select(column) for name in _HOLDERS[column]))
-    key = f"last_{column}"
+def last_id(catalog: Catalog, column: str) -> int:
+    """The highest id ever used. Call this before deleting rows, so that their ids are never reused.
+
+    The tables are searched once after a delivery. From then on the jobs that add ids keep the mark.
+    """
+    if catalog.properties.get(f"{column}_tallied") != catalog.deliveries:
+        ids = reduce(DataFrame.union, (catalog.read(name).select(column) for name in _HOLDERS[column]))
+        with catalog.transaction():
+            note_id(catalog, column, ids.agg(F.max(column)).first()[0])
+            catalog.properties[f"{column}_tallied"] = catalog.deliveries
+    return catalog.properties[f"last_{column}"]
+
+
+def note_id(catalog: Catalog, column: str, used: int | None) -> None:
     with catalog.transaction():
-        catalog.properties[key] = max(ids.agg(F.max(column)).first()[0] or 0, catalog.properties.get(key, 0))
-        return catalog.properties[key]
+        catalog.properties[f"last_{column}"] = max(used or 0, catalog.properties.get(f"last_{column}", 0))
+
+
+def assign_ids(catalog: Catalog, rows: DataFrame, column: str, key: Sequence[str]) -> DataFrame:
+    """Give each row, identified by its unique `key`, an id that the catalog has never used."""
+    numbered, highest = materialize_with(with_new_ids(rows, column, key, last_id(catalog, column)), f"max({column})")
+    note_id(catalog, column, highest)
+    return numbered

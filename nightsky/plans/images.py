@@ -9,69 +9,135 @@ Products made here are rows of the tables `projections`, `stacks` and `previews`
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightsky.functions.criteria import whole
 from nightsky.operators import upkeep
-from nightsky.operators.cutouts import extract_cutouts, sun_aligned_images
+from nightsky.operators.cutouts import (
+    extract_cutouts,
+    landed_exposures,
+    sun_aligned_images,
+    with_angular_side,
+    with_side,
+)
 from nightsky.operators.hot_groups import join_summary
-from nightsky.operators.lookups import on_nights
+from nightsky.operators.lookups import distinct_nights, on_nights
 from nightsky.operators.stacks import nightly_stacks, previews, stackable
+from nightsky.plans import cleanup
 from nightsky.plans.scope import EVERYTHING, Scope
-from nightsky.sources.catalog import Catalog
-from nightsky.sources.schemas import STACK_KEY
-from nightsky.sources.scratch import materialize, materialize_with
+from nightsky.sources.catalog import Backlog, Catalog
+from nightsky.sources.schemas import STACK_KEY, TABLES
+from nightsky.sources.scratch import materialize, materialize_with, temporary_tables
+from nightsky.sources.tables import conform
 
+# The catalog property with the size of new cutouts. Without it they have the standard number of pixels.
+CUTOUT_ARCMIN = "cutout_arcmin"
 
-def cut_out(catalog: Catalog, tiles: DataFrame, scope: Scope = EVERYTHING, force: bool = False) -> DataFrame:
-    """Cut out the detections that lack a whole cutout, replacing failed downloads. Returns the new cutouts."""
-    fetched = tiles.groupBy("expid").agg(F.expr("struct(min(night_date) AS first, max(night_date) AS last) AS dates"))
-    positions = scope.read(catalog, "detections").select("foundid", "nightid", "expid", "x", "y")
-    waiting = positions.join(materialize(fetched), "expid")
-    if not force:
-        waiting, nights = materialize_with(waiting, "collect_set(nightid)")
-        waiting = waiting.join(whole(Scope(nights=nights).read(catalog, "cutouts")), "foundid", "left_anti")
-    dates = "flatten(transform(collect_set(dates), dates -> sequence(dates.first, dates.last)))"
-    waiting, dates = materialize_with(waiting, f"array_distinct({dates})")
-    return catalog.upsert("cutouts", extract_cutouts(waiting, tiles.where(F.col("night_date").isin(dates))))
+
+@temporary_tables()
+def cut_out(
+    catalog: Catalog, tiles: DataFrame, scope: Scope = EVERYTHING, force: bool = False, arcmin: float | None = None
+) -> DataFrame:
+    """Cut out the detections that lack a whole cutout, and fill the gaps in the catalog's own cutouts.
+
+    Delivered cutouts are left alone unless `force`. `arcmin` overrides the catalog's cutout size.
+    Returns the cutouts that are new or have changed.
+    """
+    return _cut(catalog, tiles, materialize(landed_exposures(tiles)), scope, force, arcmin)
+
+
+@temporary_tables()
+def cut_out_due(catalog: Catalog, tiles: DataFrame) -> None:
+    """`cut_out` on the nights that have changed or for which other tiles have landed. No other night is opened."""
+    landed, nights = materialize(landed_exposures(tiles)), catalog.nights_due(Backlog.PROCESSING)
+    if nights is not None:
+        seen = catalog.read("searched_exposures").withColumnRenamed("tiles_hash", "seen").join(landed, "expid")
+        nights = sorted({*nights, *distinct_nights(seen.where("NOT seen <=> tiles_hash"))})
+    if nights != []:
+        scope = Scope(nights=nights)
+        searched = scope.read(catalog, "detections").select("expid", "nightid").distinct().join(landed, "expid", "left")
+        catalog.together(
+            partial(_cut, catalog, tiles, landed, scope, force=False, arcmin=None),
+            partial(catalog.replace, "searched_exposures", searched, nights),
+        )
 
 
+def store_cutouts(catalog: Catalog, cutouts: DataFrame) -> DataFrame:
+    """Store the cutouts that differ from the stored ones, and return them.
+
+    All that was made from a replaced cutout is deleted, so that the later stages make it anew.
+    """
+    if catalog.is_empty("cutouts"):
+        return catalog.append("cutouts", cutouts)
+    cutouts, nights = materialize_with(conform(cutouts, TABLES["cutouts"]), "collect_set(nightid)")
+    scope = Scope(nights=[*nights, None])
+    stored = scope.read(catalog, "cutouts").join(cutouts, "foundid", "left_semi")
+    stored = materialize(stored.select("foundid", "content_hash", "is_whole"))
+    replaced = stored.join(cutouts, ["foundid", "content_hash"], "left_anti")
+    kinds = {row.is_whole for row in replaced.select("is_whole").distinct().collect()}
+    with catalog.transaction():
+        if True in kinds:
+            outdated = materialize(whole(replaced).select("foundid"))
+            measured = scope.read(catalog, "photometry").where("is_own").join(outdated, "foundid", "left_semi")
+            catalog.together(
+                partial(cleanup.remove_images, catalog, outdated, scope),
+                partial(cleanup.replace_measurements, catalog, measured),
+            )
+        failed_downloads = scope.partitions(catalog, "cutouts") if False in kinds else ()
+        changed = cutouts.join(stored, ["foundid", "content_hash"], "left_anti")
+        return catalog.upsert("cutouts", changed, replaced.select("foundid"), failed_downloads)
+
+
+@temporary_tables()
 def project(catalog: Catalog, scope: Scope = EVERYTHING, force: bool = False) -> DataFrame:
     """Store the Sun-aligned image of each whole cutout that has none."""
     waiting = imaged_detections(catalog, scope).where("sun_pa_deg IS NOT NULL")
     if not force:
-        waiting = waiting.join(_finished_products(catalog, scope).where("kind = 'projection'"), "foundid", "left_anti")
+        waiting = materialize(waiting)
+        finished = _finished_products(catalog, scope).where("kind = 'projection'").join(waiting, "foundid", "left_semi")
+        waiting = waiting.join(finished, "foundid", "left_anti")
     aligned = sun_aligned_images(*cutouts_for(catalog, waiting))
-    return (catalog.upsert if force else catalog.append)("projections", aligned)
+    return catalog.upsert("projections", aligned, within=scope.nights if force else ())
 
 
-def stack(catalog: Catalog, scope: Scope = EVERYTHING, force: bool = False) -> DataFrame:
+@temporary_tables()
+def stack(catalog: Catalog, scope: Scope = EVERYTHING, force: bool = False, use_files: bool = True) -> DataFrame:
     """Store the nightly stacks that are missing or whose members have changed.
 
     They are made from the cutouts: resampling costs less than reading the projections back, and
-    projections that exist only as files need not be readable.
+    projections that exist only as files need not be readable. Without `use_files`, stacks that exist
+    only as files are made too.
     """
     members = stackable(imaged_detections(catalog, scope))
     if not force:
         members = materialize(members)
-        members = join_summary(members, _finished_stacks(catalog, scope, members), STACK_KEY, "left_anti")
-    return catalog.upsert("stacks", nightly_stacks(*cutouts_for(catalog, members)))
+        members = join_summary(members, _finished_stacks(catalog, scope, members, use_files), STACK_KEY, "left_anti")
+    return catalog.upsert("stacks", nightly_stacks(*cutouts_for(catalog, members)), within=scope.nights)
 
 
+@temporary_tables()
 def preview(catalog: Catalog, scope: Scope = EVERYTHING, force: bool = False) -> DataFrame:
     """Store a quick-look image of each stack that has none with the same members."""
-    stacks = scope.read(catalog, "stacks")
+    stacks, nights = scope.read(catalog, "stacks"), scope.nights
     if not force and not catalog.is_empty("previews"):
-        outdated = stacks.join(scope.read(catalog, "previews"), [*STACK_KEY, "members"], "left_anti")
+        outdated = stacks.join(scope.read(catalog, "previews"), [*STACK_KEY, "members_hash"], "left_anti")
         outdated, nights = materialize_with(outdated.select(*STACK_KEY), "collect_set(nightid)")
         stacks = on_nights(stacks, nights).join(outdated, list(STACK_KEY), "left_semi")
-    return catalog.upsert("previews", previews(stacks))
+    return catalog.upsert("previews", previews(stacks), within=nights)
+
+
+def stack_and_preview(catalog: Catalog, scope: Scope = EVERYTHING, use_files: bool = True) -> None:
+    if scope.nights != []:
+        stack(catalog, scope, use_files=use_files)
+        preview(catalog, scope)
 
 
-def rebuild_previews(catalog: Catalog, scope: Scope) -> DataFrame:
+def rebuild_previews(catalog: Catalog, scope: Scope = EVERYTHING) -> DataFrame:
     """Make every preview in scope anew, including those whose stack so far exists only as a file."""
-    return catalog.upsert("previews", previews(stack(catalog, scope, force=True)))
+    return catalog.upsert("previews", previews(stack(catalog, scope, force=True)), within=scope.nights)
 
 
 def pending_work(catalog: Catalog, scope: Scope = EVERYTHING, force: bool = False) -> DataFrame:
@@ -89,10 +155,29 @@ def imaged_detections(catalog: Catalog, scope: Scope) -> DataFrame:
 
 def cutouts_for(catalog: Catalog, waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The cutouts of the nights that some of `imaged_detections` need, and those detections, stored."""
-    waiting, nights = materialize_with(waiting, "collect_set(cutout_night)")
+    waiting, nights = materialize_with(waiting, "flatten(collect_set(array(cutout_night)))")
     return on_nights(catalog.read("cutouts"), nights), waiting
 
 
+def _cut(
+    catalog: Catalog, tiles: DataFrame, landed: DataFrame, scope: Scope, force: bool, arcmin: float | None
+) -> DataFrame:
+    waiting = scope.read(catalog, "detections").select("foundid", "nightid", "expid", "x", "y").join(landed, "expid")
+    arcmin = arcmin or catalog.properties.get(CUTOUT_ARCMIN)
+    waiting = with_angular_side(waiting, catalog.read("exposures"), arcmin) if arcmin else with_side(waiting)
+    stored = whole(scope.read(catalog, "cutouts"))
+    if not force:
+        waiting = waiting.join(stored.selectExpr("foundid", "has_gaps", "side AS stored_side"), "foundid", "left")
+        waiting = waiting.where("has_gaps IS NOT FALSE").withColumn("side", F.coalesce("stored_side", "side"))
+    waiting, dates = materialize_with(waiting, "array_distinct(flatten(collect_set(dates)))")
+    if not dates:
+        return stored.limit(0)
+    # A landing folder need not keep the tiles that an earlier cut has used.
+    earlier = stored.where("side IS NOT NULL").join(waiting, "foundid", "left_semi")
+    waiting = waiting.join(earlier.selectExpr("foundid", "side", "pixels AS earlier"), ["foundid", "side"], "left")
+    return store_cutouts(catalog, extract_cutouts(waiting, tiles.where(F.col("night_date").isin(dates))))
+
+
 def _finished_products(catalog: Catalog, scope: Scope) -> DataFrame:
     """The `kind` of each product, file or row, that holds a `foundid`."""
     return (
@@ -104,7 +189,7 @@ def _finished_products(catalog: Catalog, scope: Scope) -> DataFrame:
     )
 
 
-def _finished_stacks(catalog: Catalog, scope: Scope, members: DataFrame) -> DataFrame:
+def _finished_stacks(catalog: Catalog, scope: Scope, members: DataFrame, use_files: bool) -> DataFrame:
     """The stacks that are stored with the right members, or that nothing will need the pixels of.
 
     A stack that exists only as a file qualifies if its preview exists too and no search has since
@@ -114,7 +199,8 @@ def _finished_stacks(catalog: Catalog, scope: Scope, members: DataFrame) -> Data
     stored = scope.read(catalog, "stacks").selectExpr(
         "'row' AS kind", "string(struct(objid, nightid, band)) AS file_path", "explode(members) AS foundid"
     )
-    listed = upkeep.written_files(catalog.read("product_files")).where("kind IN ('stack', 'preview')")
+    listed = upkeep.written_files(catalog.read("product_files")).where(f"{use_files} AND kind IN ('stack', 'preview')")
+    listed = listed.join(materialize(listed.join(members, "foundid", "left_semi")), ["kind", "file_path"], "left_semi")
     searched = scope.read(catalog, "detections").where("found_by IS NOT NULL").selectExpr(*key, "'search' AS kind")
     return (
         upkeep.stack_files(members, stored.unionByName(listed))

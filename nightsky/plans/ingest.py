@@ -9,21 +9,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightsky.functions.dates import Date, date_span, in_span, utc_date
-from nightsky.operators.exposures import merge_pointings, night_calendar
+from nightsky.operators.ephemeris import in_periods
+from nightsky.operators.exposures import merge_pointings
 from nightsky.operators.hot_groups import join_summary
 from nightsky.operators.ids import with_new_ids
 from nightsky.operators.lookups import object_ids_by_name
-from nightsky.plans.ids import record_last_id
+from nightsky.plans.ids import assign_ids, last_id, note_id
+from nightsky.plans.images import store_cutouts
+from nightsky.plans.scope import night_spans
 from nightsky.sources import ephemeris_feed, pointing_feed
 from nightsky.sources.catalog import Catalog
-from nightsky.sources.ephemeris_feed import BACKFILL_START, BACKFILL_STOP
 from nightsky.sources.fits import read_cutout_files
-from nightsky.sources.scratch import materialize
+from nightsky.sources.scratch import materialize, materialize_with, temporary_tables
 from nightsky.sources.tables import read_checked_table
 
 REPORT_TABLES = ("objects", "nights", "detections", "photometry")
 
+_SAMPLE = ["objid", "jd"]
 
+
+@temporary_tables()
 def import_tables(catalog: Catalog, folder: str, others: Sequence[str] = ()) -> None:
     """Replace the catalog's report tables, and any `others`, by checked copies of delivered ones.
 
@@ -37,7 +42,11 @@ def import_tables(catalog: Catalog, folder: str, others: Sequence[str] = ()) ->
     if "cutouts" in tables:
         cutouts = tables["cutouts"].withColumnRenamed("nightid", "own_night").join(nights, "foundid", "left")
         tables["cutouts"] = cutouts.withColumn("nightid", F.coalesce("nightid", "own_night"))
-    catalog.together(*(partial(catalog.replace, name, rows) for name, rows in tables.items()))
+    if "ephemerides" in tables:
+        tables["ephemerides"] = in_periods(tables["ephemerides"].distinct())
+    with catalog.transaction():
+        catalog.copy_in(tables)
+        night_spans(catalog)
 
 
 def quarantine_pointings(catalog: Catalog, messages: DataFrame) -> None:
@@ -50,40 +59,73 @@ def load_pointings(catalog: Catalog, feed: DataFrame, date: Date | None = None,
     Also quarantines the invalid messages and updates `nights`. Returns the announced exposures as
     stored, with their `outcome`.
     """
-    messages = materialize(pointing_feed.parse_pointings(feed))
-    pointings = pointing_feed.latest_pointings(messages)
+    valid = "FILTER (WHERE reason IS NULL)"
+    messages, (n_rejected, *id_range) = materialize_with(
+        pointing_feed.parse_pointings(feed), f"struct(count(reason), min(expid) {valid}, max(expid) {valid})"
+    )
+    # Without a valid message this is never true, and the plans below become empty before they run.
+    is_announced = F.col("expid").between(*id_range)
+    pointings = pointing_feed.latest_pointings(messages.where(is_announced))
     if date is not None:
         pointings = pointings.where(in_span("obsjd", date_span(date)))
 
     def store() -> DataFrame:
-        stored = catalog.read("exposures")
-        merged = materialize(merge_pointings(stored, pointings, job))
-        update_nights(catalog, stored.join(merged, "expid", "left_anti").select("obsjd").union(merged.select("obsjd")))
+        merged, (n_changed, old_nights) = materialize_with(
+            merge_pointings(catalog.read("exposures").where(is_announced), pointings, job),
+            "struct(count_if(needs_write), collect_set(old_nightid) FILTER (WHERE needs_write))",
+        )
+        if n_changed or not _has_nights_tallied(catalog):
+            update_nights(catalog, merged.selectExpr("stack(2, obsjd, 1, old_obsjd, -1) AS (obsjd, change)").dropna())
         nights = catalog.read("nights").select("night_date", "nightid")
         loaded = merged.withColumn("night_date", utc_date("obsjd")).join(nights, "night_date")
-        catalog.upsert("exposures", loaded.where("needs_write"))
-        return loaded
+        if n_changed:
+            catalog.upsert("exposures", loaded.where("needs_write"), within=old_nights)
+        return loaded.where(is_announced)
 
-    return catalog.together(store, partial(quarantine_pointings, catalog, messages))[0]
+    with catalog.transaction():
+        return catalog.together(store, partial(quarantine_pointings, catalog, messages))[0] if n_rejected else store()
 
 
-def update_nights(catalog: Catalog, exposures: DataFrame | None = None) -> None:
-    """Give every date up to the latest exposure a night, also dates on which nothing was observed.
+@temporary_tables()
+def update_nights(catalog: Catalog, moves: DataFrame) -> None:
+    """Count into `nights` the exposures that are about to come (`change` 1) or go (-1) at `obsjd`.
 
-    Logged nights keep the observatory's own count; the others count their exposures. Ids never change.
+    Every date from the first to the last that is logged or observed has a night, and keeps its id.
+    Logged nights keep the observatory's own count. Stored exposures are counted once after a delivery.
     """
-    calendar = night_calendar(catalog.read("exposures") if exposures is None else exposures, catalog.read("nights"))
-    nights = calendar.selectExpr(
-        "nightid", "night_date", "coalesce(logged, n_exposures) AS exposures", "is_new AS is_counted"
+    nights = catalog.read("nights")
+    stored = nights.where("is_counted").select("night_date", F.col("exposures").alias("change"))
+    if not _has_nights_tallied(catalog):
+        stored = catalog.read("exposures").select(utc_date("obsjd").alias("night_date"), F.lit(1).alias("change"))
+    listed = nights.selectExpr("night_date", "nightid", "if(is_counted, NULL, exposures) AS logged")
+    is_real = "FILTER (WHERE logged IS NOT NULL OR counted > 0)"
+    known, (first, last, highest) = materialize_with(
+        stored.union(moves.select(utc_date("obsjd"), "change"))
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy("night_date")
+        .agg(F.sum("change").alias("counted"), F.max("nightid").alias("nightid"), F.max("logged").alias("logged")),
+        f"struct(min(night_date) {is_real}, max(night_date) {is_real}, max(nightid))",
+    )
+    days = catalog.spark.range(0 if first is None else (last - first).days + 1, numPartitions=1)
+    calendar = (
+        days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("night_date"))
+        .join(known, "night_date", "left")
+        .selectExpr("*", "coalesce(logged, counted, 0) AS exposures", "logged IS NULL AS is_counted")
     )
     with catalog.transaction():
-        last = record_last_id(catalog, "nightid")
-        added = with_new_ids(nights.where("nightid IS NULL"), "nightid", ["night_date"], last, lanes=1)
-        catalog.replace("nights", nights.where("nightid IS NOT NULL").unionByName(added))
+        note_id(catalog, "nightid", highest)
+        new_dates = calendar.where("nightid IS NULL")
+        added = with_new_ids(new_dates, "nightid", ["night_date"], last_id(catalog, "nightid"), lanes=1)
+        catalog.replace("nights", calendar.where("nightid IS NOT NULL").unionByName(added))
+        catalog.properties["nights_tallied"] = catalog.deliveries
+
+
+def _has_nights_tallied(catalog: Catalog) -> bool:
+    return catalog.properties.get("nights_tallied") == catalog.deliveries
 
 
 def accept_samples(
-    catalog: Catalog, feed: DataFrame, targets: Sequence[str] | None, start: Date, stop: Date
+    catalog: Catalog, feed: DataFrame, targets: Sequence[str] | None, start: Date | None, stop: Date | None
 ) -> DataFrame:
     """Quarantine what is unusable and return the winning samples. `objid` is null for a new target."""
     parsed = materialize(ephemeris_feed.parse_replies(ephemeris_feed.replies_for(feed, targets), start, stop))
@@ -97,8 +139,7 @@ def register_targets(catalog: Catalog, samples: DataFrame) -> DataFrame:
     """Add the samples' new targets to `objects`, and return the samples with every `objid` filled in."""
     names = samples.where("objid IS NULL").select("desg").distinct()
     with catalog.transaction():
-        added = materialize(with_new_ids(names, "objid", ["desg"], record_last_id(catalog, "objid")))
-        catalog.append("objects", added)
+        added = catalog.append("objects", assign_ids(catalog, names, "objid", ["desg"]))
     named = samples.join(added.withColumnRenamed("objid", "new_objid"), "desg", "left")
     return named.withColumn("objid", F.coalesce("objid", "new_objid")).drop("new_objid")
 
@@ -107,23 +148,45 @@ def load_ephemerides(
     catalog: Catalog,
     feed: DataFrame,
     targets: Sequence[str] | None = None,
-    start: Date = BACKFILL_START,
-    stop: Date = BACKFILL_STOP,
+    start: Date | None = None,
+    stop: Date | None = None,
 ) -> DataFrame:
-    """Merge the targets' samples of the dates `start` to `stop` into `ephemerides`, and return them."""
+    """Merge the targets' samples, by default of all dates, into `ephemerides`, and return them."""
     with catalog.transaction():
         samples = register_targets(catalog, accept_samples(catalog, feed, targets, start, stop))
-        return catalog.upsert("ephemerides", samples)
+        merge_samples(catalog, samples)
+    return samples
+
+
+@temporary_tables()
+def merge_samples(catalog: Catalog, samples: DataFrame) -> None:
+    """Store samples in place of those with the same object and time. Only periods that lose one are rewritten.
+
+    Delivered ephemerides are not filed by period yet, so the first merge lays all of them out.
+    """
+    stored, samples = catalog.read("ephemerides"), samples.select(*catalog.read_plain("ephemerides").columns)
+    is_delivered = catalog.is_attached("ephemerides")
+    kept = (stored if is_delivered else stored.join(samples, "objid", "left_semi")).join(samples, _SAMPLE, "left_anti")
+    placed = in_periods(materialize(kept.drop("period").distinct().unionByName(samples)))
+    if is_delivered:
+        catalog.replace("ephemerides", placed)
+    else:
+        catalog.upsert("ephemerides", placed.join(kept, [*_SAMPLE, "period"], "left_anti"), samples.select(*_SAMPLE))
 
 
+@temporary_tables()
 def load_cutout_files(catalog: Catalog, path: str) -> None:
-    """Load a folder of FITS cutouts into `cutout_images`, and quarantine the unusable files.
+    """Load a folder of FITS files as the catalog's `cutouts`, and quarantine the unusable files.
 
-    A file that is loaded again moves between the two tables if its state has changed.
+    An image is filed under its detection's night, or under none. Of several files with one
+    `foundid`, the last by name counts. A file that has become usable leaves the quarantine.
     """
-    files = materialize(read_cutout_files(catalog.spark, path))
-    seen = files.select("file_path")
+    files, id_range = materialize_with(read_cutout_files(catalog.spark, path), "struct(min(foundid), max(foundid))")
+    nights = catalog.read("detections").where(F.col("foundid").between(*id_range)).join(files, "foundid", "left_semi")
+    chosen = files.where("reason IS NULL").groupBy("foundid").agg(F.max("file_path").alias("file_path"))
+    chosen = materialize(chosen.join(nights.select("foundid", "nightid"), "foundid", "left"))
     catalog.together(
-        partial(catalog.upsert, "cutout_images", files.where("reason IS NULL"), seen),
-        partial(catalog.upsert, "cutout_file_quarantine", files.where("reason IS NOT NULL"), seen),
+        partial(note_id, catalog, "foundid", id_range[1]),
+        partial(store_cutouts, catalog, files.join(chosen, ["foundid", "file_path"])),
+        partial(catalog.upsert, "cutout_file_quarantine", files.where("reason IS NOT NULL"), files.select("file_path")),
     )

@@ -1,4 +1,8 @@
-"""The tables and files that people and web pages read."""
+"""The tables and files that people and web pages read.
+
+The web pages read the catalog's `Site`. A product goes there only from committed tables, and its
+nights stay due until it has arrived, so a stopped job publishes them the next time.
+"""
 
 from __future__ import annotations
 
@@ -9,14 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightsky.functions.dates import Date, utc_date
+from nightsky.operators.hot_groups import join_summary
 from nightsky.operators.lightcurves import numbered_measurements
-from nightsky.operators.lookups import distinct_nights, night_ids, with_designation, with_photometry
+from nightsky.operators.lookups import distinct_nights, night_ids, photometry_of, with_designation, with_photometry
 from nightsky.operators.report import Report
 from nightsky.operators.sky import sky_maps
-from nightsky.operators.stacks import CENTRE_PIXEL
+from nightsky.operators.stacks import stackable
 from nightsky.plans import images
 from nightsky.plans.ingest import REPORT_TABLES
 from nightsky.plans.scope import EVERYTHING, Scope
+from nightsky.session import run_together
 from nightsky.sources.catalog import Backlog, Catalog
 from nightsky.sources.lightcurve_csv import write_lightcurves
 from nightsky.sources.schemas import FRAMES, STACK_KEY
@@ -27,71 +33,105 @@ DEFAULT_TITLE = "Sky Survey"
 
 
 def publish_snapshot(catalog: Catalog, nights: Sequence[int] | None = None) -> None:
-    """Rebuild the flat detection table, or the given nights of it.
-
-    The build goes to a new folder and becomes visible only when it is complete. A failed build
-    removes its folder; one that was killed leaves a folder that no reader is ever sent to.
-    """
+    """Rebuild the flat detection table, or the given nights of it."""
     scope = Scope(nights=nights)
     measured = with_photometry(scope.read(catalog, "detections"), scope.read(catalog, "photometry"), "left")
     dated = with_designation(measured, catalog.read("objects")).join(catalog.read("nights"), "nightid", "left")
-    with catalog.transaction():
-        catalog.replace("snapshot", dated, nights)
-        catalog.mark_done(Backlog.SNAPSHOT, nights)
+    catalog.site.replace("snapshot", dated, nights)
+    catalog.mark_done(Backlog.SNAPSHOT, nights)
 
 
+@temporary_tables()
 def publish_sky_maps(catalog: Catalog, nights: Sequence[int] | None = None) -> None:
     """Rebuild the sky map of each frame, or the given nights of them."""
     scope = Scope(nights=nights)
     cells = materialize(sky_maps(scope.read(catalog, "exposures"), scope.read(catalog, "detections")))
     maps = {f"sky_{frame}": cells.where(F.col("frame") == frame) for frame in FRAMES}
-    with catalog.transaction():
-        catalog.together(*(partial(catalog.replace, name, rows, nights) for name, rows in maps.items()))
-        catalog.mark_done(Backlog.SKY_MAPS, nights)
+    run_together(catalog.spark, *(partial(catalog.site.replace, name, rows, nights) for name, rows in maps.items()))
+    catalog.mark_done(Backlog.SKY_MAPS, nights)
+
+
+def publish_previews(catalog: Catalog, nights: Sequence[int] | None = None) -> None:
+    """Publish the stored previews of all or the given nights, but none whose members are all gone."""
+    scope = Scope(nights=nights)
+    members = stackable(images.imaged_detections(catalog, scope)).select(*STACK_KEY).distinct()
+    catalog.site.replace("previews", scope.read(catalog, "previews").join(members, list(STACK_KEY)), nights)
+    catalog.mark_done(Backlog.PREVIEWS, nights)
+
+
+# How each backlog is worked off, and the products that it gives.
+_PUBLISHERS = {
+    Backlog.SNAPSHOT: (publish_snapshot, ["snapshot"]),
+    Backlog.SKY_MAPS: (publish_sky_maps, [f"sky_{frame}" for frame in FRAMES]),
+    Backlog.PREVIEWS: (publish_previews, ["previews"]),
+}
+
+
+def refresh_site(catalog: Catalog, *backlogs: Backlog) -> None:
+    """Bring the published products, by default all, up to date. Only nights that have changed are rebuilt."""
+
+    def refresh(backlog: Backlog) -> None:
+        publish, products = _PUBLISHERS[backlog]
+        nights = catalog.nights_due(backlog) if all(map(catalog.site.has, products)) else None
+        if nights != []:
+            publish(catalog, nights)
 
+    catalog.together(*(partial(refresh, backlog) for backlog in backlogs or _PUBLISHERS))
 
-def refresh_snapshot(catalog: Catalog) -> None:
-    """Bring the snapshot up to date, rebuilding only the nights that changed since it was built."""
-    if (nights := catalog.nights_due(Backlog.SNAPSHOT)) != []:
-        publish_snapshot(catalog, nights)
 
+def set_destination(catalog: Catalog, destination: str | None) -> None:
+    """Make every later job publish under `destination`, if one is given. At a new address, everything is due."""
+    if destination not in (None, catalog.properties.get("site")):
+        with catalog.transaction():
+            catalog.properties.update(dict.fromkeys(map(str, _PUBLISHERS)), site=destination)
 
-def refresh_sky_maps(catalog: Catalog) -> None:
-    """Bring the sky maps up to date, rebuilding only the nights that changed since they were built."""
-    if (nights := catalog.nights_due(Backlog.SKY_MAPS)) != []:
-        publish_sky_maps(catalog, nights)
+
+def publish_site(catalog: Catalog, destination: str | None = None) -> None:
+    """Make the snapshot, the sky maps and the previews of the whole archive current at `destination`.
+
+    By default that is where the catalog published last. Missing and outdated previews are made first.
+    """
+    set_destination(catalog, destination)
+    due = [catalog.nights_due(backlog) for backlog in (Backlog.PREVIEWS, Backlog.PROCESSING)]
+    changed = Scope(nights=None if None in due else sorted(set().union(*due)))
+    images.stack_and_preview(catalog, changed, use_files=False)
+    refresh_site(catalog)
 
 
 def publish_night(catalog: Catalog, date: Date) -> DataFrame:
     """Publish the snapshot and one date's maps, previews and list of targets. Returns that list."""
     scope = Scope.of(catalog, date=date)
-
-    def list_targets() -> None:
-        previews = images.rebuild_previews(catalog, scope)
-        targets = (
-            with_photometry(scope.read(catalog, "detections"), scope.read(catalog, "photometry"), "left")
-            .groupBy(*STACK_KEY)
-            .agg(
-                F.count("*").alias("n_detections"),
-                F.avg("vmag").alias("mean_vmag"),
-                F.min("mag").alias("min_mag"),
-                F.max("ostat").alias("max_ostat"),
-            )
-            .join(previews, list(STACK_KEY), "left")
-            .selectExpr("*", "coalesce(array_size(members), 0) AS n_stacked", "levels AS preview")
+    previews = images.rebuild_previews(catalog, scope).withColumnRenamed("levels", "preview")
+    targets = (
+        with_photometry(scope.read(catalog, "detections"), scope.read(catalog, "photometry"), "left")
+        .groupBy(*STACK_KEY)
+        .agg(
+            F.count("*").alias("n_detections"),
+            F.avg("vmag").alias("mean_vmag"),
+            F.min("mag").alias("min_mag"),
+            F.max("ostat").alias("max_ostat"),
         )
-        catalog.replace("night_targets", with_designation(targets, catalog.read("objects")), scope.nights)
-
-    catalog.together(partial(refresh_snapshot, catalog), partial(publish_sky_maps, catalog, scope.nights), list_targets)
-    return scope.read(catalog, "night_targets").drop("nightid")
+    )
+    targets = with_designation(_with_deepest(targets, previews, "preview"), catalog.read("objects"))
+    catalog.together(
+        partial(refresh_site, catalog, Backlog.SNAPSHOT),
+        partial(publish_sky_maps, catalog, scope.nights),
+        partial(publish_previews, catalog, scope.nights),
+        partial(catalog.site.replace, "night_targets", targets, scope.nights),
+    )
+    return scope.narrow(catalog.site.read("night_targets")).drop("nightid")
 
 
+@temporary_tables()
 def export_lightcurves(catalog: Catalog, path: str, scope: Scope = EVERYTHING) -> None:
     """Write the photometry in scope as CSV files into the new folder `path`."""
     detections, photometry = scope.read(catalog, "detections"), scope.read(catalog, "photometry")
+    if scope.targets is not None:
+        photometry = photometry_of(detections, photometry)
     write_lightcurves(numbered_measurements(detections, photometry, catalog.read("objects")), path)
 
 
+@temporary_tables()
 def send_report(
     catalog: Catalog,
     base_url: str,
@@ -106,14 +146,14 @@ def send_report(
     A dry run only returns the message and leaves nothing behind. An unknown date gives no message.
     """
     night = night_ids(catalog.read("nights"), date)
-    if dry_run:
-        with temporary_tables():
-            return catalog.spark.createDataFrame(_messages(catalog, base_url, title, night).toArrow())
     message = _messages(catalog, base_url, title, night)
+    if dry_run:
+        return catalog.spark.createDataFrame(message.toArrow())
     recipient = CHANNEL if user is None else f"user:{user}"
-    return catalog.upsert("outbox", message.withColumn("recipient", F.lit(recipient))).drop("recipient")
+    return catalog.upsert("outbox", message.withColumn("recipient", F.lit(recipient)), within=night).drop("recipient")
 
 
+@temporary_tables()
 def archive_reports(catalog: Catalog, base_url: str, title: str, date: Date | None = None) -> None:
     """Store the message of every night in the `reports` table, or rebuild that of one date."""
     nights = Scope.of(catalog, date=date).nights
@@ -121,15 +161,20 @@ def archive_reports(catalog: Catalog, base_url: str, title: str, date: Date | No
 
 
 def detection_details(catalog: Catalog, chosen: DataFrame) -> DataFrame:
-    """The stored detections among `chosen`, with designation, date, photometry and `stack_centre`."""
+    """The stored detections among `chosen`, with designation, date, photometry, `n_stacked` and `stack_centre`."""
     scope = Scope(nights=distinct_nights(chosen))
     detections = scope.read(catalog, "detections").join(chosen, "foundid", "left_semi")
     photometry = scope.read(catalog, "photometry").join(chosen, "foundid", "left_semi")
-    centres = scope.read(catalog, "stacks").selectExpr(*STACK_KEY, f"pixels[{CENTRE_PIXEL}] AS stack_centre")
-    return (
-        with_designation(with_photometry(detections, photometry, "left"), catalog.read("objects"))
-        .join(centres, list(STACK_KEY), "left")
-        .withColumn("night_date", utc_date("obsjd"))
+    named = with_designation(with_photometry(detections, photometry, "left"), catalog.read("objects"))
+    centres = scope.read(catalog, "stacks").withColumn("stack_centre", F.expr("pixels[int(size(pixels) DIV 2)]"))
+    return _with_deepest(named, centres, "stack_centre").withColumn("night_date", utc_date("obsjd"))
+
+
+def _with_deepest(rows: DataFrame, stacks: DataFrame, column: str) -> DataFrame:
+    """Add `n_stacked` and a column of each row's stack: of those in several sizes, the one with the most members."""
+    deepest = stacks.groupBy(*STACK_KEY).agg(F.expr(f"max(struct(size(members) AS n, side, {column})) AS deepest"))
+    return join_summary(rows, deepest, STACK_KEY, "left").selectExpr(
+        *rows.columns, "coalesce(bigint(deepest.n), 0) AS n_stacked", f"deepest.{column}"
     )
 
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightsky.functions.dates import Date, Span, in_span
-from nightsky.operators.lookups import distinct_nights, night_ids, object_ids_by_name, on_nights
-from nightsky.sources.catalog import Catalog
+from nightsky.operators.lookups import is_among, night_ids, object_ids_by_name, on_nights
+from nightsky.sources.catalog import Backlog, Catalog
 
 # A catalog files these under their detection's night, but delivered files need not follow that.
 _FILED_BY_DETECTION = ("cutouts", "photometry")
@@ -18,10 +18,13 @@ _FILED_BY_DETECTION = ("cutouts", "photometry")
 
 @dataclass(frozen=True)
 class Scope:
-    """Limits on `objid` (the `targets` table), `nightid` and `obsjd`. None means no limit."""
+    """Limits on `objid`, `nightid` and `obsjd`. None means no limit.
 
-    targets: DataFrame | None = None
-    nights: Sequence[int] | None = None
+    A few `targets` are a list of ids, which reaches the Parquet scans. Any number can be a table of `objid`.
+    """
+
+    targets: Sequence[int] | DataFrame | None = None
+    nights: Sequence[int | None] | None = None
     span: Span | None = None
 
     @classmethod
@@ -29,28 +32,57 @@ class Scope:
         """The objects with the given designations and the night of `date`. Unknown ones select nothing."""
         ids = None
         if targets is not None:
+            named = object_ids_by_name(catalog.read("objects").where(F.col("desg").isin(list(targets))))
             # At most one row per given name.
-            ids = F.broadcast(object_ids_by_name(catalog.read("objects").where(F.col("desg").isin(list(targets)))))
+            ids = [row.objid for row in named.collect()]
         return cls(ids, None if date is None else night_ids(catalog.read("nights"), date))
 
-    def with_nights(self, catalog: Catalog) -> Scope:
-        """The same scope with the nights of its span, which also prune the tables that hold no time."""
-        if self.span is None:
+    def widened(self, catalog: Catalog, days_before: float = 0, days_after: float = 0) -> Scope:
+        """The same targets on every night with a detection within so many days of this scope's times."""
+        spans = night_spans(catalog)
+        if self.nights is None and self.span is None:
             return self
-        return replace(self, nights=distinct_nights(self.read(catalog, "detections")))
+        own = [self.span] if self.span else [spans[night] for night in self.nights if night in spans]
+        wanted = [(start - days_before, stop + days_after) for start, stop in own]
+        near = [night for night, (first, last) in spans.items() if any(first <= b and last >= a for a, b in wanted)]
+        return Scope(self.targets, near, self.span and wanted[0])
+
+    def partitions(self, catalog: Catalog, name: str) -> Sequence[int | None] | None:
+        """The nights of a table that can hold rows in scope; None if that may be any."""
+        return None if name in _FILED_BY_DETECTION and catalog.is_attached(name) else self.nights
 
     def read(self, catalog: Catalog, name: str) -> DataFrame:
         """A table, narrowed by each limit that it has a column for."""
-        rows = catalog.read(name)
-        if name in _FILED_BY_DETECTION and catalog.is_attached(name):
-            return rows
+        return Scope(self.targets, self.partitions(catalog, name), self.span).narrow(catalog.read(name))
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
         if "nightid" in rows.columns:
             rows = on_nights(rows, self.nights)
         if self.span is not None and "obsjd" in rows.columns:
             rows = rows.where(in_span("obsjd", self.span))
-        if self.targets is not None and "objid" in rows.columns:
-            rows = rows.join(self.targets, "objid", "left_semi")
-        return rows
+        if self.targets is None or "objid" not in rows.columns:
+            return rows
+        if isinstance(self.targets, DataFrame):
+            return rows.join(self.targets, "objid", "left_semi")
+        return rows.where(is_among("objid", self.targets))
 
 
 EVERYTHING = Scope()
+
+
+def night_spans(catalog: Catalog) -> dict[int, Span]:
+    """The first and last time of the detections ever filed under each night.
+
+    Nothing ties a detection's time to its night's date, so this is what turns times into nights.
+    It is kept in the catalog, and only the nights that changed since the last call are read.
+    """
+    spans = {night: (first, last) for night, first, last in catalog.properties.get("night_spans", ())}
+    if (changed := catalog.nights_due(Backlog.NIGHT_SPANS)) != []:
+        times = on_nights(catalog.read("detections"), changed).groupBy("nightid").agg(F.min("obsjd"), F.max("obsjd"))
+        for night, *ends in times.collect():
+            ends += spans.get(night, ())
+            spans[night] = min(ends), max(ends)
+        with catalog.transaction():
+            catalog.properties["night_spans"] = [[night, *span] for night, span in spans.items()]
+            catalog.mark_done(Backlog.NIGHT_SPANS)
+    return spans

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightsky.operators import lightcurves, outbursts, photometry
+from nightsky.operators import lightcurves, outbursts, periods, photometry
 from nightsky.plans import measure, publish
 from nightsky.plans.scope import Scope
 from nightsky.queries.inputs import scratch_catalog, tables
@@ -83,3 +83,8 @@ def quiescent_trend(spark: SparkSession, folder: str) -> DataFrame:
 def zeropoint_selfcal(spark: SparkSession, folder: str) -> DataFrame:
     """Each exposure's zero point, corrected from the objects that it shares with other exposures."""
     return photometry.calibrated_zeropoints(*tables(spark, folder, *_MEASUREMENTS, "exposures"))
+
+
+def rotation_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each object's likeliest rotation period, so that regular brightening is not taken for an outburst."""
+    return periods.rotation_periods(*tables(spark, folder, *_MEASUREMENTS))

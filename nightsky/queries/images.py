@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightsky.operators import cutouts, distortion, photometry, stacks
-from nightsky.plans import images, measure
+from nightsky.operators import background, cutouts, distortion, extraction, stacks
+from nightsky.plans import images, measure, publish
 from nightsky.queries.inputs import scratch_catalog, tables
+from nightsky.sources.schemas import STACK_KEY
 from nightsky.sources.scratch import materialize
 from nightsky.sources.tables import read_table
 
@@ -24,26 +25,30 @@ def cutout_reproject(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def camera_distortion(spark: SparkSession, folder: str) -> DataFrame:
-    """Each camera's radial distortion, fitted from where the targets really lie in their cutouts."""
-    return distortion.fit_distortions(*tables(spark, folder, "cutouts", "detections", "exposures"))
+    """Each camera's radial distortion, fitted from where it recorded the targets in its raw cutouts."""
+    inputs = tables(spark, folder, "raw_cutouts", "detections", "exposure_cameras", "cameras")
+    return distortion.fit_distortions(*inputs)
 
 
 def distortion_reproject(spark: SparkSession, folder: str) -> DataFrame:
-    """Each cutout aligned with the Sun, with its flux conserved and its camera's distortion removed."""
-    cameras = materialize(camera_distortion(spark, folder))
-    return distortion.undistorted_images(*tables(spark, folder, "cutouts", "detections", "exposures"), cameras)
+    """Each stored or raw cutout aligned with the Sun, with its flux conserved and its camera's distortion removed."""
+    inputs = tables(spark, folder, "cutouts", "raw_cutouts", "detections", "exposures", "exposure_cameras")
+    return distortion.undistorted_images(*inputs, materialize(camera_distortion(spark, folder)))
 
 
 def nightly_stack(spark: SparkSession, folder: str) -> DataFrame:
     """Each target's images of one night and band, combined into one."""
-    return images.stack(scratch_catalog(spark, folder, "cutouts", "detections"), force=True)
+    stored = images.stack(scratch_catalog(spark, folder, "cutouts", "detections"), force=True)
+    return stored.select(*STACK_KEY, "members", "pixels")
 
 
-def stack_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """A 5 by 5 pixel, 8-bit quick-look image of each nightly stack."""
+def stack_preview(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """A 5 by 5 pixel, 8-bit quick-look image of each nightly stack, as published under `destination`."""
     catalog = scratch_catalog(spark, folder, "cutouts", "detections")
-    images.stack(catalog, force=True)
-    return images.preview(catalog, force=True).drop("members")
+    publish.set_destination(catalog, destination)
+    images.rebuild_previews(catalog)
+    publish.publish_previews(catalog)
+    return catalog.site.read("previews").select(*STACK_KEY, "levels")
 
 
 def aperture_photometry(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,4 +76,9 @@ def centroid_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def exposure_background(spark: SparkSession, folder: str) -> DataFrame:
     """Each exposure's sky level and noise."""
-    return photometry.exposure_background(*tables(spark, folder, "image_tiles"))
+    return background.exposure_background(*tables(spark, folder, "image_tiles"))
+
+
+def source_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every light source on the fetched exposures, with the predicted targets that fall on it."""
+    return extraction.source_catalog(*tables(spark, folder, "image_tiles", "detections"))

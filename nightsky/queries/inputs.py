@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nightsky.plans.runs import CORE_TABLES
-from nightsky.session import apply_defaults
 from nightsky.sources.catalog import Catalog
 from nightsky.sources.scratch import scratch_folder
 from nightsky.sources.tables import read_table
@@ -13,17 +12,17 @@ from nightsky.sources.tables import read_table
 # What the queries use unless they are given something else.
 BASE_URL = "https://sky.example/browse"
 DATE = "2019-11-05"
+EPHEMERIS_DATES = ("2017-10-15", "2020-12-31")
 
 
 def tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """The named tables of `folder`, with their declared schemas."""
-    apply_defaults(spark)
     return [read_table(spark, folder, name) for name in names]
 
 
 def scratch_catalog(spark: SparkSession, folder: str, *names: str) -> Catalog:
     """A new catalog that starts out with the named tables of `folder`."""
-    catalog = Catalog(apply_defaults(spark), scratch_folder(spark, "catalog").path)
+    catalog = Catalog(spark, scratch_folder(spark, "catalog").path)
     catalog.attach(folder, *names)
     return catalog
 

@@ -5,15 +5,16 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightsky.functions.dates import Date, utc_date
 from nightsky.operators import upkeep
 from nightsky.operators.exposures import night_calendar
 from nightsky.operators.hot_groups import join_summary
-from nightsky.operators.lookups import night_ids, object_ids_by_name, on_nights, with_designation
+from nightsky.operators.lookups import night_ids, object_ids_by_name, on_nights, photometry_of, with_designation
 from nightsky.plans import cleanup, images, ingest
-from nightsky.queries.inputs import DATE, scratch_catalog, tables
-from nightsky.sources.ephemeris_feed import replies_for
+from nightsky.plans.scope import Scope
+from nightsky.queries.inputs import DATE, EPHEMERIS_DATES, scratch_catalog, tables
 from nightsky.sources.pointing_feed import parse_pointings
 from nightsky.sources.schemas import POINTING_VALUES, SAMPLE_VALUES
 from nightsky.sources.scratch import materialize
@@ -35,7 +36,8 @@ def night_by_date(spark: SparkSession, folder: str, date: Date | None = DATE) ->
     """What the catalog holds for one date. An unknown date gives no row."""
     objects, nights, detections, photometry = tables(spark, folder, *ingest.REPORT_TABLES)
     chosen = night_ids(nights, date)
-    return upkeep.night_inventory(objects, on_nights(nights, chosen), on_nights(detections, chosen), photometry)
+    found = on_nights(detections, chosen)
+    return upkeep.night_inventory(objects, on_nights(nights, chosen), found, photometry_of(found, photometry))
 
 
 def catalog_import(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +76,7 @@ def night_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def ephemeris_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The merged ephemeris of every target in the ephemeris feed, after the feed is loaded."""
     catalog = scratch_catalog(spark, folder, "objects", "ephemerides", "detections")
-    loaded = ingest.load_ephemerides(catalog, read_table(spark, folder, "ephemeris_feed"))
+    loaded = ingest.load_ephemerides(catalog, read_table(spark, folder, "ephemeris_feed"), None, *EPHEMERIS_DATES)
     targets = with_designation(loaded.select("objid").distinct(), catalog.read("objects"))
     return (
         join_summary(catalog.read_plain("ephemerides"), targets, ["objid"])
@@ -104,10 +106,8 @@ def orphan_products(spark: SparkSession, folder: str) -> DataFrame:
 def target_purge(spark: SparkSession, folder: str) -> DataFrame:
     """Purge the objects that the ephemeris feed names, and count what every object has left."""
     catalog = scratch_catalog(spark, folder, "objects", "ephemerides", "detections", "photometry")
-    objects, former = catalog.read("objects"), catalog.read("detections")
-    named = replies_for(read_table(spark, folder, "ephemeris_feed")).select("desg").distinct()
-    targets = object_ids_by_name(objects).join(named, "desg", "left_semi")
-    removed = cleanup.purge_targets(catalog, targets)
+    objects, former, targets = catalog.read("objects"), catalog.read("detections"), named_in_feed(spark, folder)
+    removed = cleanup.purge_targets(catalog, Scope(targets))
     counted = {
         "n_listed": objects,
         "n_purged": targets,
@@ -124,3 +124,10 @@ def target_purge(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that would break or distort the report."""
     return cleanup.audit(scratch_catalog(spark, folder, *ingest.REPORT_TABLES, "exposures"))
+
+
+def named_in_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The `objid` of each known object that the ephemeris feed names, whatever its reply holds."""
+    objects, feed = tables(spark, folder, "objects", "ephemeris_feed")
+    names = feed.select(F.trim("desg").alias("desg"))
+    return materialize(object_ids_by_name(objects).join(names, "desg", "left_semi").select("objid"))

@@ -14,7 +14,7 @@ from nightsky.operators.hot_groups import join_summary
 from nightsky.operators.lookups import object_ids_by_name
 from nightsky.plans import detect, publish
 from nightsky.plans.scope import Scope
-from nightsky.queries.inputs import scratch_catalog, tables
+from nightsky.queries.inputs import EPHEMERIS_DATES, scratch_catalog, tables
 from nightsky.sources.ephemeris_feed import latest_samples, parse_replies, replies_for
 from nightsky.sources.schemas import FRAMES, PREDICTED
 from nightsky.sources.scratch import materialize
@@ -48,7 +48,8 @@ def ephemeris_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def ephemeris_revision_shift(spark: SparkSession, folder: str) -> DataFrame:
     """How far the revised ephemerides in the feed move each known target's stored detections."""
     feed, objects, detections = tables(spark, folder, "ephemeris_feed", "objects", "detections")
-    revised = join_summary(latest_samples(parse_replies(replies_for(feed))), object_ids_by_name(objects), ["desg"])
+    samples = latest_samples(parse_replies(replies_for(feed), *EPHEMERIS_DATES))
+    revised = join_summary(samples, object_ids_by_name(objects), ["desg"])
     return ephemeris.revision_shifts(materialize(revised), detections)
 
 
@@ -77,7 +78,7 @@ def sky_coverage(spark: SparkSession, folder: str, date: Date | None = None) ->
     """Each night's pointings and targets per sky cell in three frames, as published."""
     catalog = scratch_catalog(spark, folder, "nights", "exposures", "detections")
     publish.publish_sky_maps(catalog, Scope.of(catalog, date=date).nights)
-    maps = (catalog.read(f"sky_{frame}").withColumn("frame", F.lit(frame)) for frame in FRAMES)
+    maps = (catalog.site.read(f"sky_{frame}").withColumn("frame", F.lit(frame)) for frame in FRAMES)
     return reduce(DataFrame.unionByName, maps).select(
         "nightid", "frame", "lon_cell", "lat_cell", "n_exposures", "n_detections", "n_targets"
     )

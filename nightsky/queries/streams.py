@@ -10,6 +10,7 @@ from nightsky.queries.inputs import full_catalog, scratch_catalog
 from nightsky.queries.runs import NEW_DETECTION
 from nightsky.sources.tables import read_table, stream_table
 from nightsky.streaming import detections, pointings
+from nightsky.streaming.changes import read_current
 
 
 def daily_run_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,11 +55,11 @@ def stream_observing_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each object's runs of continuous coverage."""
     catalog = scratch_catalog(spark, folder)
     detections.observing_runs(catalog, stream_table(spark, folder, "detections")).awaitTermination()
-    return catalog.read_plain("observing_runs")
+    return detections.read_runs(catalog)
 
 
 def stream_target_status(spark: SparkSession, folder: str) -> DataFrame:
     """Where and when each object was last seen."""
     catalog = scratch_catalog(spark, folder, "objects")
     detections.target_status(catalog, stream_table(spark, folder, "detections")).awaitTermination()
-    return catalog.read_plain("target_status")
+    return read_current(catalog, "target_status")

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import threading
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from enum import Enum
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ from nightsky.session import run_together
 from nightsky.sources.folder import Folder, NewFolder
 from nightsky.sources.manifest import ConflictError, Manifest, Partition, TableFiles
 from nightsky.sources.schemas import TABLES, Table
-from nightsky.sources.scratch import materialize
-from nightsky.sources.tables import read_table
+from nightsky.sources.site import Site
+from nightsky.sources.tables import conform, read_table, write_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -34,6 +34,8 @@ class Backlog(Enum):
     PROCESSING = ("detections", "cutouts", "photometry", "product_files", "projections", "stacks", "previews")
     SNAPSHOT = ("objects", "detections", "photometry")
     SKY_MAPS = ("exposures", "detections")
+    PREVIEWS = ("previews", "detections")
+    NIGHT_SPANS = ("detections",)
 
 
 class Catalog:
@@ -57,6 +59,16 @@ class Catalog:
         """Small JSON values, such as stream positions, that a transaction commits with the tables."""
         return self._manifest.properties
 
+    @property
+    def site(self) -> Site:
+        """Where the catalog publishes: the destination last given, or else its own folder `site`."""
+        return Site(self.spark, self.properties.get("site") or (self.folder / "site").path)
+
+    @property
+    def deliveries(self) -> int:
+        """How often tables have come in from outside. Each time voids the tallies that jobs keep."""
+        return self.properties.get("deliveries", 0)
+
     def refresh(self) -> None:
         """Pick up what other jobs have committed."""
         self._manifest, self._scans, self._consulted = self._manifest.latest(self._history), {}, set()
@@ -120,9 +132,16 @@ class Catalog:
     def attach(self, folder: str, *names: str) -> None:
         """Adopt delivered tables where they lie, without copying or ever changing their files."""
         with self.transaction():
+            self.properties["deliveries"] = self.deliveries + 1
             for name in names:
                 self._record(name, TableFiles(attached=str(folder)), changed=None)
 
+    def copy_in(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace tables by copies of delivered ones."""
+        with self.transaction():
+            self.properties["deliveries"] = self.deliveries + 1
+            self.together(*(partial(self.replace, name, rows) for name, rows in tables.items()))
+
     def create_missing(self, *names: str) -> None:
         """Register each of the tables that does not exist yet as empty."""
         with self.transaction():
@@ -131,27 +150,44 @@ class Catalog:
 
     def replace(self, name: str, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Drop the given partitions, by default the whole table, and add `rows`."""
-        self._store(name, rows, partitions)
+        with self.transaction():
+            self._add(name, self._write(name, rows), dropping=partitions)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new, and return them as they were stored."""
-        return self._scan(name, self._store(name, rows, dropping=()))
-
-    def upsert(self, name: str, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        return self.upsert(name, rows, within=())
+
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        replacing: DataFrame | None = None,
+        within: Collection[Partition] | None = None,
+    ) -> DataFrame:
         """Store `rows` in place of the rows with the same key, or of all that match `replacing`.
 
-        Returns the rows as they were stored.
+        Those are looked for `within` the given partitions, by default all. Returns the rows as they were stored.
         """
-        if self.is_empty(name):
-            return self.append(name, rows)
-        rows = materialize(_conform(rows, TABLES[name]))
-        self._rewrite(name, rows.select(*TABLES[name].key) if replacing is None else replacing, [rows])
-        return rows
+        with self.transaction():
+            written = self._write(name, rows)
+            stored = self._scan(name, written)
+            self.delete(name, stored.select(*TABLES[name].key) if replacing is None else replacing, within)
+            self._add(name, written, dropping=())
+        return stored
 
-    def delete(self, name: str, matching: DataFrame) -> None:
-        """Delete the rows that equal a row of `matching` in all of its columns."""
-        if not self.is_empty(name):
-            self._rewrite(name, matching, [])
+    def delete(self, name: str, matching: DataFrame, within: Collection[Partition] | None = None) -> None:
+        """Delete the rows that equal a row of `matching` in all of its columns.
+
+        Only the partitions `within`, by default all, are read, and only those that lose a row are copied.
+        """
+        if self.is_empty(name) or (within is not None and not within):
+            return
+        table, stored = TABLES[name], self.read(name)
+        searched = stored if within is None else stored.where(_in_partitions(table, within))
+        lost = searched.join(matching, matching.columns, "left_semi")
+        if hit := [row[0] for row in lost.select(table.partition or F.lit(None)).distinct().collect()]:
+            staying = stored.where(_in_partitions(table, hit)).join(matching, matching.columns, "left_anti")
+            self.replace(name, staying, hit)
 
     def compact(self, name: str, max_writes: int = 1) -> None:
         """Rewrite the partitions that appends have spread over more than `max_writes` folders."""
@@ -166,32 +202,31 @@ class Catalog:
             for name in sorted(set(self.folder.names()) & set(TABLES))
             for write in (self.folder / name).names()
             if write not in self._files(name).writes
-        ]
-
-    def _rewrite(self, name: str, leaving: DataFrame, arriving: list[DataFrame]) -> None:
-        """Copy only the partitions that lose a row; arriving rows are simply added to the others."""
-        table, stored = TABLES[name], self.read(name)
-        lost = stored.join(leaving, leaving.columns, "left_semi")
-        hit = [row[0] for row in lost.select(table.partition or F.lit(None)).distinct().collect()]
-        if hit or arriving:
-            staying = stored.where(_in_partitions(table, hit)).join(leaving, leaving.columns, "left_anti")
-            self.replace(name, reduce(DataFrame.unionByName, arriving, staying), hit)
-
-    def _store(self, name: str, rows: DataFrame, dropping: Collection[Partition] | None) -> TableFiles:
-        with self.transaction():
-            folder = (self.folder / name).new_folder("write=w")
-            self._uncommitted.append(folder)
-            written = _write(rows, TABLES[name], folder)
-            files = self._files(name).without(dropping).with_write(folder.name, written)
-            is_rewritten = dropping is None or (dropping and not TABLES[name].partition)
-            self._record(name, files, changed=None if is_rewritten else {*dropping, *written} - {None})
-        return TableFiles().with_write(folder.name, written)
+        ] + self.site.unused_folders()
+
+    def _write(self, name: str, rows: DataFrame) -> TableFiles:
+        """Write to a new folder, which the transaction removes if it fails."""
+        column, folder = TABLES[name].partition, (self.folder / name).new_folder("write=w")
+        self._uncommitted.append(folder)
+        write_table(rows, TABLES[name], folder.path)
+        if not column:
+            return TableFiles({folder.name: [None]})
+        values = [entry.partition("=")[2] for entry in folder.names() if entry.startswith(column)]
+        partitions = [None if value == _NULL_PARTITION else int(value) for value in values]
+        if not partitions:
+            folder.discard()
+        return TableFiles({folder.name: partitions} if partitions else {})
+
+    def _add(self, name: str, written: TableFiles, dropping: Collection[Partition] | None) -> None:
+        is_rewritten = dropping is None or (dropping and not TABLES[name].partition)
+        changed = None if is_rewritten else set(dropping).union(*written.writes.values()) - {None}
+        self._record(name, self._files(name).without(dropping).with_writes(written), changed)
 
     def _scan(self, name: str, files: TableFiles) -> DataFrame:
         table, root = TABLES[name], (self.folder / name).path
         pieces = []
         if files.attached:
-            delivered = _conform(read_table(self.spark, files.attached, name), table)
+            delivered = conform(read_table(self.spark, files.attached, name), table)
             pieces.append(delivered.where(~_in_partitions(table, files.dropped)))
         if files.writes:
             paths = [f"{root}/{write}/{_subfolder(table, p)}" for write, kept in files.writes.items() for p in kept]
@@ -214,17 +249,6 @@ class Catalog:
                     self.properties[str(backlog)] = None if changed is None else sorted({*due, *changed})
 
 
-def _write(rows: DataFrame, table: Table, folder: Folder) -> list[Partition]:
-    rows = _conform(rows, table)
-    if not table.partition:
-        rows.write.parquet(folder.path)
-        return [None]
-    # Rebalancing gives a quiet night one file and spreads a busy night over many tasks.
-    rows.hint("rebalance", table.partition).write.partitionBy(table.partition).parquet(folder.path)
-    values = [entry.partition("=")[2] for entry in folder.names() if entry.startswith(table.partition)]
-    return [None if value == _NULL_PARTITION else int(value) for value in values]
-
-
 def _subfolder(table: Table, partition: Partition) -> str:
     return f"{table.partition}={_NULL_PARTITION if partition is None else partition}" if table.partition else ""
 
@@ -235,11 +259,3 @@ def _in_partitions(table: Table, partitions: Collection[Partition]) -> Column:
     column = table.partition or "NULL"
     listed = f"{column} IS NOT NULL AND {column} IN ({values})" if values else "false"
     return F.expr(f"{column} IS NULL OR {listed}" if None in partitions else listed)
-
-
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    """Exactly the table's stored columns. Only bookkeeping columns may be missing from `rows`."""
-    given = {*rows.columns, *table.types}
-    values = {column: column if column in given else "NULL" for column in table.stored_types}
-    values |= {column.split()[0]: sql for column, sql in table.derived.items()}
-    return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in table.stored_types.items()))

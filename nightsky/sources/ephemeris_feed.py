@@ -8,13 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightsky.functions.columns import with_columns_once
-from nightsky.functions.dates import Date, date_span, in_span
+from nightsky.functions.dates import Date, in_span, open_span
 from nightsky.sources.schemas import SAMPLE_VALUES
 
-# The dates that a backfill covers unless told otherwise.
-BACKFILL_START = "2017-10-15"
-BACKFILL_STOP = "2020-12-31"
-
 # The position of a row that stands for a whole reply.
 WHOLE_REPLY = -1
 
@@ -46,10 +42,11 @@ def replies_for(feed: DataFrame, targets: Sequence[str] | None = None) -> DataFr
     return replies.distinct()
 
 
-def parse_replies(replies: DataFrame, start: Date = BACKFILL_START, stop: Date = BACKFILL_STOP) -> DataFrame:
+def parse_replies(replies: DataFrame, start: Date | None = None, stop: Date | None = None) -> DataFrame:
     """One row per sample, or per unusable reply, with its `content` and a `reason` if it is unusable.
 
-    A value that is not a finite JSON number is null. Sound samples outside the dates are left out.
+    A value that is not a finite JSON number is null.
+    Sound samples outside the dates, if any are given, are left out.
     """
     reply = ["replyid", "received_at", "desg"]
     # The JSON reader stops after the first value; wrapping the text in a list exposes what follows.
@@ -65,7 +62,7 @@ def parse_replies(replies: DataFrame, start: Date = BACKFILL_START, stop: Date =
         with_columns_once(listed, {"sample": F.from_json("content", _SAMPLE_SCHEMA, _STRICT)})
         .selectExpr(*listed.columns, *numbers)
         .withColumn("reason", F.expr(f"coalesce(reason, {_SAMPLE_PROBLEM})"))
-        .where(F.col("reason").isNotNull() | in_span("jd", date_span(start, stop)))
+        .where(F.col("reason").isNotNull() | in_span("jd", open_span(start, stop)))
         .withColumn("content", F.expr("if(reason IS NULL, NULL, content)"))
     )
 

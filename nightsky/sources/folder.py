@@ -39,6 +39,13 @@ class Folder:
         filesystem, path = self._resolve()
         return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path)) if self.exists() else []
 
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder. Nothing is ever replaced: the target must not exist."""
+        (filesystem, path), (_, new_path) = self._resolve(), target._resolve()
+        filesystem.mkdirs(new_path.getParent())
+        if target.exists() or not filesystem.rename(path, new_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def read_text(self, name: str) -> str:
         filesystem, path = (self / name)._resolve()
         stream = filesystem.open(path)

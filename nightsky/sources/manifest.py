@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass, field, replace
 
 from nightsky.sources.folder import Folder
 
-# A night or shard number. An unpartitioned table is the single partition None.
+# A night or period number. An unpartitioned table is the single partition None.
 Partition = int | None
 
 
@@ -39,8 +39,8 @@ class TableFiles:
             dropped=[*self.dropped, *(gone - set(self.dropped))] if self.attached else [],
         )
 
-    def with_write(self, write: str, partitions: list[Partition]) -> TableFiles:
-        return replace(self, writes=self.writes | {write: partitions}) if partitions else self
+    def with_writes(self, other: TableFiles) -> TableFiles:
+        return replace(self, writes=self.writes | other.writes)
 
 
 @dataclass

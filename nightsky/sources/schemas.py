@@ -5,8 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 NIGHT = "nightid"
-SHARD = "shard"
-OBJECT_SHARDS = 16
+PERIOD = "period"
 
 PREDICTED = ("vmag", "ra3sig", "dec3sig", "tmtp", "rh", "delta", "sun_pa_deg")
 SAMPLE_VALUES = ("ra_deg", "dec_deg", *PREDICTED)
@@ -15,6 +14,8 @@ STACK_KEY = ("objid", "nightid", "band")
 FRAMES = ("equatorial", "ecliptic", "galactic")
 
 IS_WHOLE = "coalesce(array_size(pixels) = bigint(width) * height, false)"
+# A hash skips nulls, so their places go in separately.
+CUTOUT_HASH = "xxhash64(nightid, target_x, target_y, width, side, pixels, transform(pixels, value -> value IS NULL))"
 
 _PREDICTED = ", ".join(f"{name} double" for name in PREDICTED)
 _STACK = "objid bigint, nightid bigint, band string"
@@ -23,7 +24,9 @@ _REPORT = (
     "nightid bigint, night_date date, fallback string, title string, text string, covered string, "
     "brightest string, best_observed string, payload string"
 )
-_BY_OBJECT = {"partition": SHARD, "derived": {"shard int": f"pmod(xxhash64(objid), {OBJECT_SHARDS})"}}
+_MEMBERS_HASH = {"members_hash bigint": "xxhash64(members)"}
+_TRACK = "foundid bigint, objid bigint, nightid bigint, obsjd double, ra3sig double, dec3sig double"
+_RUN = "objid bigint, start_date date, first_obsjd double, last_obsjd double, n_detections bigint, min_vmag double"
 
 
 def _types(*ddl: str) -> dict[str, str]:
@@ -69,28 +72,38 @@ INPUT_TABLES = {
         NIGHT,
         bookkeeping="received_at timestamp_ntz, msgid bigint, is_corrected boolean, added_by string",
     ),
+    # A sample is repeated in every period that needs it. The period is null in delivered files.
     "ephemerides": Table(
-        f"objid bigint, jd double, ra_deg double, dec_deg double, {_PREDICTED}", ("objid", "jd"), **_BY_OBJECT
+        f"objid bigint, jd double, ra_deg double, dec_deg double, {_PREDICTED}",
+        ("objid", "jd"),
+        PERIOD,
+        bookkeeping="period int",
     ),
     "detections": Table(
         "foundid bigint, objid bigint, nightid bigint, expid bigint, obsjd double, band string, "
         f"zeropoint double, x double, y double, ra_deg double, dec_deg double, {_PREDICTED}",
         ("foundid",),
         NIGHT,
-        bookkeeping="found_by string",
+        bookkeeping="found_by string, box_share double",
     ),
     "photometry": Table(
         "foundid bigint, flux double, flux_err double, mag double, mag_err double, ostat double",
         ("foundid",),
         NIGHT,
-        bookkeeping="nightid bigint, sky double, n_history bigint, baseline double, scored_by string",
+        bookkeeping="nightid bigint, is_own boolean, sky double, n_history bigint, baseline double, scored_by string",
     ),
     "cutouts": Table(
         f"foundid bigint, nightid bigint, target_x double, target_y double, {_IMAGE}",
         ("foundid",),
         NIGHT,
-        # Lets a job find unfinished work without reading any pixels.
-        derived={"is_whole boolean": IS_WHOLE},
+        # Null for a delivered cutout, which is aligned to the standard size and never cut again.
+        bookkeeping="side int",
+        # These let a job find unfinished work without reading any pixels.
+        derived={
+            "is_whole boolean": IS_WHOLE,
+            "has_gaps boolean": "side IS NOT NULL AND size(array_compact(pixels)) < size(pixels)",
+            "content_hash bigint": CUTOUT_HASH,
+        },
     ),
     "product_files": Table(
         "file_path string, kind string, foundid bigint, size_bytes bigint, written_at timestamp_ntz",
@@ -105,14 +118,30 @@ INPUT_TABLES = {
     "image_tiles": Table(
         f"expid bigint, tile_x int, tile_y int, night_date date, {_IMAGE}", ("expid", "tile_x", "tile_y")
     ),
+    "cameras": Table("cameraid bigint, axis_x double, axis_y double, k1 double, k2 double", ("cameraid",)),
+    "exposure_cameras": Table("expid bigint, cameraid bigint", ("expid",)),
+    "raw_cutouts": Table(f"foundid bigint, origin_x int, origin_y int, {_IMAGE}", ("foundid",)),
+}
+
+SEARCH_RESULTS = {
+    "near_misses": Table(
+        "objid bigint, expid bigint, nightid bigint, x double, y double, miss_ra double, miss_dec double, "
+        "box_share double",
+        ("objid", "expid"),
+        NIGHT,
+    ),
+    # Under which nights an exposure's detections are filed, and which tiles they were last cut from.
+    "searched_exposures": Table("expid bigint, nightid bigint, tiles_hash bigint", ("expid", "nightid"), NIGHT),
 }
 
 IMAGE_PRODUCTS = {
     "projections": Table(f"foundid bigint, {_STACK}, pixels array<double>", ("foundid",), NIGHT),
-    "stacks": Table(f"{_STACK}, members array<bigint>, pixels array<double>", STACK_KEY, NIGHT),
-    "previews": Table(f"{_STACK}, members array<bigint>, levels array<int>", STACK_KEY, NIGHT),
-    "cutout_images": Table(
-        f"file_path string, foundid bigint, target_x double, target_y double, {_IMAGE}", ("file_path",)
+    # A key has one row for each side among its members' images.
+    "stacks": Table(
+        f"{_STACK}, side int, members array<bigint>, pixels array<double>", STACK_KEY, NIGHT, derived=_MEMBERS_HASH
+    ),
+    "previews": Table(
+        f"{_STACK}, side int, members array<bigint>, levels array<int>", STACK_KEY, NIGHT, derived=_MEMBERS_HASH
     ),
 }
 
@@ -126,6 +155,7 @@ QUARANTINES = {
         "file_path string, foundid bigint, target_x double, target_y double, width int, height int, reason string",
         ("file_path",),
     ),
+    "files_to_delete": Table("kind string, file_path string", ("kind", "file_path")),
     "audit": Table("problem string, row_id bigint", ("problem", "row_id")),
 }
 
@@ -135,7 +165,7 @@ _SKY_MAP = Table(
     NIGHT,
 )
 
-PUBLISHED_TABLES = {
+SITE_TABLES = {
     "snapshot": Table(
         "foundid bigint, objid bigint, desg string, night_date date, obsjd double, band string, ra_deg double, "
         "dec_deg double, vmag double, mag double, mag_err double, ostat double",
@@ -151,6 +181,10 @@ PUBLISHED_TABLES = {
         NIGHT,
         bookkeeping="nightid bigint",
     ),
+    "previews": Table(f"{_STACK}, side int, levels array<int>", STACK_KEY, NIGHT),
+}
+
+REPORTS = {
     "reports": Table(_REPORT, ("nightid",), NIGHT),
     "outbox": Table(f"recipient string, {_REPORT}", ("recipient", "nightid"), NIGHT),
 }
@@ -172,25 +206,21 @@ LIVE_TABLES = {
         ("nightid", "objid"),
         NIGHT,
     ),
-    "uncertainty_track": Table(
-        "foundid bigint, objid bigint, nightid bigint, obsjd double, ra3sig double, dec3sig double",
-        ("foundid",),
-        **_BY_OBJECT,
-    ),
+    # Detections that wait for their measurement, and measurements, with a null night, that wait for theirs.
+    "unmatched": Table("foundid bigint, nightid bigint, objid bigint, ostat double", ("foundid",), NIGHT),
+    "uncertainty_track": Table(_TRACK, ("foundid",)),
+    "track_ends": Table(_TRACK, ("objid",), bookkeeping="version bigint"),
     "update_flags": Table(
         "foundid bigint, objid bigint, nightid bigint, last_foundid bigint, rate double", ("foundid",), NIGHT
     ),
-    "observing_runs": Table(
-        "objid bigint, start_date date, first_obsjd double, last_obsjd double, n_detections bigint, min_vmag double",
-        ("objid", "start_date"),
-        **_BY_OBJECT,
-    ),
+    "closed_runs": Table(_RUN, ("objid", "start_date"), PERIOD, bookkeeping="period int"),
+    "open_runs": Table(_RUN, ("objid",), bookkeeping="version bigint"),
     "target_status": Table(
         "objid bigint, desg string, foundid bigint, nightid bigint, obsjd double, ra_deg double, dec_deg double, "
         "vmag double, n_detections bigint, first_obsjd double",
         ("objid",),
-        **_BY_OBJECT,
+        bookkeeping="version bigint",
     ),
 }
 
-TABLES = INPUT_TABLES | IMAGE_PRODUCTS | QUARANTINES | PUBLISHED_TABLES | LIVE_TABLES
+TABLES = INPUT_TABLES | SEARCH_RESULTS | IMAGE_PRODUCTS | QUARANTINES | REPORTS | LIVE_TABLES

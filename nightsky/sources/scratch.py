@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from nightsky.session import is_local
@@ -17,14 +20,14 @@ _temporary_tables: ContextVar[list[NewFolder] | None] = ContextVar("temporary_ta
 
 
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
-    """A new folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    """A new folder under `spark.checkpoint.dir` that lasts at most as long as this program.
+
+    Only a local session may leave that setting unset.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="nightsky-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return (Folder(spark, root) / "nightsky").new_folder(f"{label}-")
+    if not root and not is_local(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _program_folder(spark, root or f"file://{tempfile.gettempdir()}").new_folder(f"{label}-")
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
@@ -71,3 +74,16 @@ def _store(
         temporary.append(folder)
     rows.write.parquet(folder.path, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@cache
+def _program_folder(spark: SparkSession, root: str) -> NewFolder:
+    folder = Folder(spark, root).new_folder("nightsky-")
+
+    @atexit.register
+    def discard() -> None:
+        # The JVM may have ended first.
+        with suppress(Py4JError, OSError):
+            folder.discard()
+
+    return folder

@@ -1,11 +1,11 @@
-"""Readers for delivered tables: one Parquet file or folder named `<table>.parquet` each."""
+"""Reading delivered tables, one Parquet file or folder named `<table>.parquet` each, and writing declared ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightsky.sources.folder import Folder
-from nightsky.sources.schemas import TABLES
+from nightsky.sources.schemas import TABLES, Table
 
 
 class SchemaError(ValueError):
@@ -46,3 +46,22 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     reader = spark.readStream.schema(TABLES[name].ddl).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only through a glob, hence the braces.
     return reader.parquet(table_path(folder, f"{{{name}}}"))
+
+
+def write_table(rows: DataFrame, table: Table, path: str) -> None:
+    """Write the table's stored columns to a new folder, with a subfolder for each partition."""
+    rows = conform(rows, table)
+    if table.partition:
+        # Rebalancing gives a quiet night one file and spreads a busy night over many tasks. In the
+        # order of their objects, a file's statistics let a reader of one target skip most of it.
+        order = [name for name in (table.partition, "objid") if name in rows.columns]
+        rows = rows.hint("rebalance", table.partition).sortWithinPartitions(*order)
+    rows.write.parquet(path, partitionBy=table.partition)
+
+
+def conform(rows: DataFrame, table: Table) -> DataFrame:
+    """Exactly the table's stored columns. Only bookkeeping columns may be missing from `rows`."""
+    given, derived = {*rows.columns, *table.types}, {column.split()[0]: sql for column, sql in table.derived.items()}
+    plain = {name: kind for name, kind in table.stored_types.items() if name not in derived}
+    rows = rows.selectExpr(*(f"CAST({name if name in given else 'NULL'} AS {plain[name]}) AS {name}" for name in plain))
+    return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in derived.items()))

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightsky.functions.criteria import OUTBURST_THRESHOLD, well_located
-from nightsky.functions.dates import utc_date, utc_day
+from nightsky.functions.dates import period_of, utc_date
 from nightsky.operators.lookups import distinct_nights, on_nights, only_comets, with_designation
 from nightsky.operators.nightly import bins_seen, comet_counts
 from nightsky.operators.ordered import merge_spans
 from nightsky.operators.uncertainty import TRACK_COLUMNS, abrupt_drops, history_around
 from nightsky.sources.catalog import Catalog
+from nightsky.sources.scratch import materialize, materialize_with
+from nightsky.streaming.changes import read_current, upsert_current
 from nightsky.streaming.runner import start_stream
 
 
@@ -29,10 +33,11 @@ def night_coverage(catalog: Catalog, detections: DataFrame, interval: str | None
 
 
 def target_status(catalog: Catalog, detections: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep where and when each object was last seen in `target_status`. The state is a row per object."""
+    """Keep where and when each object was last seen in `target_status`, which `read_current` serves."""
 
     def apply(changed: DataFrame) -> None:
-        catalog.upsert("target_status", with_designation(changed, catalog.read("objects")).select("*", "latest.*"))
+        named = with_designation(changed, catalog.read("objects"))
+        upsert_current(catalog, "target_status", named.select("*", "latest.*"))
 
     status = detections.groupBy("objid").agg(
         F.expr("max(struct(obsjd, foundid, nightid, ra_deg, dec_deg, vmag)) AS latest"),
@@ -47,13 +52,15 @@ def outburst_alerts(
 ) -> StreamingQuery:
     """Keep one alert per night and object in `outburst_alerts`, once both halves of a match have arrived.
 
-    Either half may be late by any delay, so the join remembers three ids of every detection.
+    Either half may be late by any delay, and waits in `unmatched`. A detection has at most one
+    measurement, so both are forgotten once they have met.
     """
-    alert = ["nightid", "objid"]
+    alert, values = ["nightid", "objid"], ("nightid", "objid", "ostat")
 
-    def apply(matches: DataFrame) -> None:
-        new = matches.selectExpr(*alert, "ostat AS max_ostat", "foundid AS peak_foundid", "1L AS n_flagged")
-        raised = on_nights(catalog.read("outburst_alerts"), distinct_nights(matches)).join(matches, alert, "left_semi")
+    def raise_alerts(flagged: DataFrame) -> None:
+        new = flagged.selectExpr(*alert, "ostat AS max_ostat", "foundid AS peak_foundid", "1L AS n_flagged")
+        nights = distinct_nights(flagged)
+        raised = on_nights(catalog.read("outburst_alerts"), nights).join(flagged, alert, "left_semi")
         merged = (
             new.unionByName(raised.drop("desg"))
             .groupBy(*alert)
@@ -63,57 +70,95 @@ def outburst_alerts(
                 F.sum("n_flagged").alias("n_flagged"),
             )
         )
-        catalog.upsert("outburst_alerts", with_designation(merged, catalog.read("objects")))
+        catalog.upsert("outburst_alerts", with_designation(merged, catalog.read("objects")), within=nights)
 
-    flagged = photometry.where(F.col("ostat") >= OUTBURST_THRESHOLD).select("foundid", "ostat")
-    matches = detections.select("foundid", *alert).join(flagged, "foundid")
-    return start_stream(matches, catalog, "outburst_alerts", apply, interval=interval)
+    def apply(batch: DataFrame) -> None:
+        waited = materialize(catalog.read("unmatched").join(batch, "foundid", "left_semi"))
+        met = batch.unionByName(waited).groupBy("foundid")
+        met = materialize(met.agg(*(F.max(name).alias(name) for name in values), F.count("*").alias("n_halves")))
+        catalog.together(
+            partial(catalog.upsert, "unmatched", met.where("n_halves = 1"), waited.select("foundid")),
+            partial(raise_alerts, met.where("n_halves > 1").where(F.col("ostat") >= OUTBURST_THRESHOLD)),
+        )
+
+    halves = detections.select("foundid", *alert).unionByName(photometry.select("foundid", "ostat"), True)
+    return start_stream(halves, catalog, "outburst_alerts", apply, interval=interval)
 
 
 def observing_runs(
     catalog: Catalog, detections: DataFrame, max_gap_days: float = 3.0, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each object's runs of continuous coverage in `observing_runs`.
+    """Keep each object's runs of continuous coverage, which `read_runs` serves.
 
-    A batch is reduced to one span per object and day, which then extend or join the stored runs.
+    A batch is reduced to one span per object and day, which extend or follow the object's latest
+    run in `open_runs`. Its `closed_runs` are read only if a span starts before that one.
     """
     if max_gap_days < 1:
         raise ValueError("runs are built from whole days, so max_gap_days must be at least 1")
     totals = [F.sum("n_detections").alias("n_detections"), F.min("min_vmag").alias("min_vmag")]
+    is_open = F.col("first_obsjd") == F.max("first_obsjd").over(Window.partitionBy("objid"))
+    derived = {"start_date": utc_date("first_obsjd"), "period": period_of(F.col("last_obsjd")), "is_open": is_open}
 
     def apply(batch: DataFrame) -> None:
-        days = batch.groupBy("objid", utc_day("obsjd").alias("day")).agg(
-            F.min("obsjd").alias("first_obsjd"),
-            F.max("obsjd").alias("last_obsjd"),
-            F.count("*").alias("n_detections"),
-            F.min("vmag").alias("min_vmag"),
+        days = materialize(
+            batch.groupBy("objid", utc_date("obsjd").alias("start_date")).agg(
+                F.min("obsjd").alias("first_obsjd"),
+                F.max("obsjd").alias("last_obsjd"),
+                F.count("*").alias("n_detections"),
+                F.min("vmag").alias("min_vmag"),
+            )
+        )
+        latest = materialize(read_current(catalog, "open_runs", days))
+        late = days.join(latest.selectExpr("objid", "first_obsjd AS opened"), "objid").where("first_obsjd < opened")
+        reach = (F.min("first_obsjd") - max_gap_days - 1).alias("reach")
+        late, earliest = materialize_with(late.groupBy("objid").agg(reach), "min(reach)")
+        closed = catalog.read("closed_runs").where(F.col("last_obsjd") >= F.lit(earliest))
+        closed = closed.where(F.col("period") >= period_of(F.lit(earliest))).join(late, "objid")
+        reopened = closed.where("last_obsjd >= reach").select(*days.columns)
+        spans = days.unionByName(latest).unionByName(reopened)
+        runs = merge_spans(spans, ["objid"], "first_obsjd", "last_obsjd", max_gap_days, *totals)
+        runs = materialize(runs.withColumns(derived))
+        catalog.together(
+            partial(catalog.upsert, "closed_runs", runs.where("NOT is_open"), reopened.select("objid", "start_date")),
+            partial(upsert_current, catalog, "open_runs", runs.where("is_open")),
         )
-        seen = batch.select("objid").distinct()
-        stored = catalog.read_plain("observing_runs").join(seen, "objid", "left_semi")
-        spans = days.drop("day").unionByName(stored.drop("start_date"))
-        merged = merge_spans(spans, ["objid"], "first_obsjd", "last_obsjd", max_gap_days, *totals)
-        catalog.upsert("observing_runs", merged.withColumn("start_date", utc_date("first_obsjd")), replacing=seen)
 
     times = detections.select("objid", "obsjd", "vmag")
     return start_stream(times, catalog, "observing_runs", apply, interval=interval)
 
 
+def read_runs(catalog: Catalog) -> DataFrame:
+    return catalog.read_plain("closed_runs").unionByName(read_current(catalog, "open_runs"))
+
+
 def ephemeris_updates(catalog: Catalog, detections: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the detections with an abrupt drop in uncertainty in `update_flags`.
 
-    A late detection can add, change or withdraw its successor's flag, so the history is kept in a
-    table. Each batch judges only the stretch of it that lies around its own rows.
+    Rows that arrive in order need only their object's last row, from `track_ends`. A late one can
+    add, change or withdraw its successor's flag, so for its object the batch also judges the
+    surrounding stretch of the history in `uncertainty_track`.
     """
+    place = F.struct("obsjd", "foundid")
 
     def apply(batch: DataFrame) -> None:
-        history = catalog.read_plain("uncertainty_track").unionByName(batch)
+        ends = materialize(read_current(catalog, "track_ends", batch.select("objid").distinct()))
+        recent, history = batch.unionByName(ends), batch.unionByName(catalog.read("uncertainty_track"))
 
         def judge() -> None:
-            stretch = history_around(history, batch)
-            lead_in = stretch.where("is_lead_in")
-            flags = abrupt_drops(stretch).join(lead_in, "foundid", "left_anti")
-            catalog.upsert("update_flags", flags, replacing=stretch.where("NOT is_lead_in").select("foundid"))
-
-        catalog.together(judge, lambda: catalog.append("uncertainty_track", batch))
+            late = batch.join(ends.select("objid", place.alias("end")), "objid").where(place < F.col("end"))
+            late = materialize(late.select("objid").distinct())
+            catalog.append("update_flags", abrupt_drops(recent.join(late, "objid", "left_anti")))
+            if not late.isEmpty():
+                stretch = history_around(history, batch.join(late, "objid", "left_semi"))
+                flags = abrupt_drops(stretch).join(stretch.where("is_lead_in"), "foundid", "left_anti")
+                judged = stretch.where("NOT is_lead_in")
+                catalog.upsert("update_flags", flags, judged.select("foundid"), distinct_nights(judged))
+
+        last = recent.groupBy("objid").agg(F.max_by(F.struct(*TRACK_COLUMNS), place).alias("last")).select("last.*")
+        catalog.together(
+            judge,
+            partial(catalog.append, "uncertainty_track", batch),
+            partial(upsert_current, catalog, "track_ends", last),
+        )
 
     return start_stream(detections.select(*TRACK_COLUMNS), catalog, "update_flags", apply, interval=interval)

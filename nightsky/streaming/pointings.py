@@ -11,27 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nightsky.operators.exposures import exposure_counts
 from nightsky.operators.lookups import distinct_nights, on_nights
-from nightsky.operators.outbursts import HISTORY_DAYS
-from nightsky.operators.search import footprint_matches
-from nightsky.plans import cleanup, detect, images, ingest, measure, publish, runs
-from nightsky.plans.scope import EVERYTHING, Scope
-from nightsky.sources.catalog import Backlog, Catalog
-from nightsky.sources.scratch import materialize
+from nightsky.plans import cleanup, detect, ingest, publish, runs
+from nightsky.sources.catalog import Catalog
 from nightsky.streaming.runner import start_stream
 
 DAILY_STREAM = "daily_stream"
 
-_PLACE = ("objid", "nightid", "obsjd")
-
 
 def ingest_pointings(catalog: Catalog, pointings: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep `exposures`, `nights` and the per-night `exposure_counts` current."""
 
     def apply(batch: DataFrame) -> None:
-        before = catalog.read("exposures")
         changed = ingest.load_pointings(catalog, batch).where("needs_write")
         # A correction can move an exposure, so its former night is recounted too.
-        nights = distinct_nights(changed, before.join(changed, "expid", "left_semi"))
+        nights = distinct_nights(changed, changed.selectExpr("old_nightid AS nightid").dropna())
         catalog.replace("exposure_counts", exposure_counts(on_nights(catalog.read("exposures"), nights)), nights)
 
     return start_stream(pointings, catalog, "exposure_counts", apply, interval=interval)
@@ -43,36 +36,19 @@ def daily_run(
     """Run the daily job on every batch of pointings, with the outcome of one run over all of them.
 
     When a correction arrives for an exposure that this job added, everything made from the former
-    version is replaced. Tiles are read anew for each batch, since they may land after their
-    pointing. The first batch finishes the catalog's backlog; later ones stack, measure and score
-    only the objects and nights that they change.
+    version is replaced. Tiles are read anew for each batch, since all or some of them may land after
+    their pointing. A batch reads only the nights that it changes and their two weeks on either side.
     """
 
     def apply(batch: DataFrame) -> None:
-        is_caught_up = catalog.nights_due(Backlog.PROCESSING) == []
-        changed = _redetect(catalog, ingest.load_pointings(catalog, batch, job=DAILY_STREAM))
-        cut = catalog.read("detections").join(images.cut_out(catalog, read_tiles()), "foundid", "left_semi")
-        imaged = scored = EVERYTHING
-        if is_caught_up:
-            imaged, scored = _affected_by(changed.union(cut.select(*_PLACE)))
-        runs.process_cutouts(catalog, imaged, partial(measure.score, catalog, scored, job=DAILY_STREAM, revise=True))
-        catalog.mark_done(Backlog.PROCESSING)
-        catalog.together(partial(publish.refresh_snapshot, catalog), partial(publish.refresh_sky_maps, catalog))
-
-    return start_stream(pointings, catalog, DAILY_STREAM, apply, interval=interval)
-
-
-def _redetect(catalog: Catalog, loaded: DataFrame) -> DataFrame:
-    """Search this job's new and corrected exposures. Returns where detections came or went."""
-    own = loaded.where((F.col("added_by") == DAILY_STREAM) & (F.col("outcome") != "kept"))
-    made_here = catalog.read("detections").where(F.col("found_by") == DAILY_STREAM)
-    lost = cleanup.remove_detections(catalog, made_here.join(own.where("outcome = 'updated'"), "expid", "left_semi"))
-    found = detect.add_detections(catalog, footprint_matches(catalog.read("ephemerides"), own), DAILY_STREAM)
-    return lost.select(*_PLACE).union(found.select(*_PLACE))
-
-
-def _affected_by(detections: DataFrame) -> tuple[Scope, Scope]:
-    """Where images and where scores can change along with these detections."""
-    nights, first, last = detections.selectExpr("collect_set(nightid)", "min(obsjd)", "max(obsjd)").first()
-    targets = materialize(detections.select("objid").distinct())
-    return Scope(targets, nights), Scope(targets, span=(first, last + HISTORY_DAYS + 1) if nights else (0.0, 0.0))
+        loaded = ingest.load_pointings(catalog, batch, job=DAILY_STREAM)
+        own = loaded.where((F.col("added_by") == DAILY_STREAM) & (F.col("outcome") != "kept"))
+        corrected = own.where("outcome = 'updated'")
+        stored = on_nights(catalog.read("detections"), distinct_nights(corrected.selectExpr("old_nightid AS nightid")))
+        outdated = stored.where(F.col("found_by") == DAILY_STREAM).join(corrected, "expid", "left_semi")
+        cleanup.remove_detections(catalog, outdated, products=True)
+        detect.search(catalog, job=DAILY_STREAM, exposures=own)
+        runs.finish_pending(catalog, read_tiles(), DAILY_STREAM, revise=True)
+
+    refresh = partial(publish.refresh_site, catalog)
+    return start_stream(pointings, catalog, DAILY_STREAM, apply, interval=interval, publish=refresh)

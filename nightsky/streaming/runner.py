@@ -18,11 +18,13 @@ def start_stream(
     apply: Callable[[DataFrame], object],
     output_mode: str = "append",
     interval: str | None = None,
+    publish: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
     """Call `apply` on every micro-batch, until the input is used up or every `interval`.
 
     A batch's changes and its number are committed together, so a batch that is replayed after a
-    stop is skipped. No stream sets a watermark: a late night must be processed, not dropped.
+    stop is skipped. `publish` is called after the commit, also for a replayed batch.
+    No stream sets a watermark: a late night must be processed, not dropped.
     """
     position = f"last_batch_of_{name}"
 
@@ -35,6 +37,7 @@ def start_stream(
                 with catalog.transaction():
                     apply(rows)
                     catalog.properties[position] = number
+            publish()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import warnings
+
 import numpy as np
 
 
@@ -26,6 +29,74 @@ def background(pixels: np.ndarray) -> dict:
     return {name: fit[source] for name, source in names.items()}
 
 
+def assembled(tiles: list[dict]) -> np.ndarray:
+    """An exposure from its whole tiles, NaN where there is none."""
+    pixels = np.full([16 * max(tile[axis] + 1 for tile in tiles) for axis in ("tile_y", "tile_x")], np.nan)
+    for tile in tiles:
+        area = pixels[16 * tile["tile_y"] :, 16 * tile["tile_x"] :][: tile["height"], : tile["width"]]
+        area[:] = np.array(tile["pixels"], float).reshape(area.shape)
+    return pixels
+
+
+def sources(pixels: np.ndarray, detections: list[dict]) -> list[dict]:
+    """Flood-fill the lit pixels."""
+    fit, found = background(pixels), []
+    signal = pixels - fit["sky"]
+    lit = set(map(tuple, np.argwhere(signal > 3 * fit["noise"] + 1e-6).tolist()))
+    while lit:
+        group = [lit.pop()]
+        for y, x in group:
+            touching = lit & set(itertools.product((y - 1, y, y + 1), (x - 1, x, x + 1)))
+            group += touching
+            lit -= touching
+        ys, xs = np.array(sorted(group)).T
+        light, peak = signal[ys, xs], signal[ys, xs].argmax()
+        hits = [row for row in detections if (np.floor(row["y"] + 0.5), np.floor(row["x"] + 0.5)) in group]
+        found.append(
+            {
+                **{"peak_x": xs[peak], "peak_y": ys[peak], "n_pixels": len(group), "flux": light.sum()},
+                **{"x": np.average(xs, weights=light), "y": np.average(ys, weights=light)},
+                "n_targets": len({row["objid"] for row in hits}),
+                "foundid": min((row["foundid"] for row in hits), default=None),
+            }
+        )
+    return [source for source in found if source["n_pixels"] >= 3]
+
+
+def stacked(members: list[dict], exposures: dict[int, np.ndarray], side: int) -> np.ndarray:
+    """The median of the members' cutouts, each aligned with the Sun, less its sky and scaled."""
+    half, images = side // 2, []
+    v, u = np.indices((side, side)) - half
+    for row in members:
+        pixels, angle, total = exposures[row["expid"]], np.radians(row["sun_pa_deg"]), np.zeros((side, side))
+        x, y = row["x"] - u * np.sin(angle) - v * np.cos(angle), row["y"] + u * np.cos(angle) - v * np.sin(angle)
+        for px, py in itertools.product(*((np.floor(at).astype(int), np.floor(at).astype(int) + 1) for at in (x, y))):
+            is_cut = np.maximum(abs(px - np.floor(row["x"] + 0.5)), abs(py - np.floor(row["y"] + 0.5))) <= half
+            is_held = is_cut & (px >= 0) & (py >= 0) & (px < pixels.shape[1]) & (py < pixels.shape[0])
+            weight = (1 - abs(x - px)) * (1 - abs(y - py))
+            total += np.where(weight < 1e-9, 0, weight * np.where(is_held, pixels[py * is_held, px * is_held], np.nan))
+        images.append(total)
+    scales = np.array([10 ** (0.4 * (25 - row["zeropoint"])) for row in members])[:, None, None]
+    with warnings.catch_warnings(action="ignore", category=RuntimeWarning):
+        return np.nanmedian((images - np.nanmedian(images, axis=(1, 2), keepdims=True)) * scales, axis=0)
+
+
+def best_frequency(times: list[float], values: list[float], errors: list[float]) -> dict:
+    """A separate least-squares fit at every trial frequency."""
+    frequencies, scales = np.linspace(0.5, 12, 5751), 1 / np.array(errors)
+    if min(values) == max(values):
+        return {"frequency": 0.5, "period_hours": 96.0, "power": 0.0}
+    centred, shares = scales * (values - np.average(values, weights=scales**2)), []
+    for some in np.array_split(frequencies, 50):
+        phases = 2 * np.pi * np.outer(some, np.array(times) - min(times))
+        design = np.stack([np.ones_like(phases), np.cos(phases), np.sin(phases)], axis=2) * scales[:, None]
+        basis, lengths, _ = np.linalg.svd(design, full_matrices=False)
+        shares += ((centred @ basis * (lengths > 1e-6 * lengths[:, :1])) ** 2).sum(axis=1).tolist()
+    shares = np.array(shares) / (centred @ centred)
+    frequency = frequencies[np.argmax(shares >= shares.max() - 1e-9)]
+    return {"frequency": frequency, "period_hours": 48 / frequency, "power": shares.max()}
+
+
 def centroid(pixels: np.ndarray, x: float, y: float) -> tuple[float, float]:
     if np.isnan(pixels).all():
         return x, y

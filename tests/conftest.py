@@ -1,5 +1,8 @@
 import os
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -26,9 +29,35 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir(request) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
 
 
 @pytest.fixture
 def catalog(spark, tmp_path) -> Catalog:
     return Catalog(spark, str(tmp_path / "catalog"))
+
+
+@pytest.fixture
+def activity(spark):
+    """A context manager whose value afterwards has the block's Spark `jobs`, `rows_read` and `rows_shuffled`."""
+    context = spark.sparkContext
+
+    @contextmanager
+    def watch():
+        work, group = SimpleNamespace(), uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            yield work
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = tracker.getJobIdsForGroup(group)
+        stages = [store.lastStageAttempt(n) for n in {n for job in jobs for n in tracker.getJobInfo(job).stageIds}]
+        work.jobs = len(jobs)
+        work.rows_read = sum(stage.inputRecords() for stage in stages)
+        work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+
+    return watch

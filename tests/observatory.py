@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from nightsky.sources.catalog import Catalog
 from nightsky.sources.schemas import FRAMES
 from tests.compare import rows_of
@@ -20,9 +22,8 @@ RESULT_TABLES = (
     "projections",
     "stacks",
     "previews",
-    "snapshot",
-    *(f"sky_{frame}" for frame in FRAMES),
 )
+PRODUCTS = ("snapshot", "previews", *(f"sky_{frame}" for frame in FRAMES))
 
 
 def ephemeris(desg: str, ra_deg: float | None = None, **columns) -> dict:
@@ -40,6 +41,15 @@ def pixels(counts_by_exposure: dict[int, float]) -> list[dict]:
 
 
 def contents(catalog: Catalog) -> dict[str, list[dict]]:
-    """The committed rows of every table that a run writes."""
+    """The committed rows of every table that a run writes, and the published ones as `site/<product>`."""
     committed = Catalog(catalog.spark, catalog.folder.path)
-    return {name: rows_of(committed.read_plain(name)) for name in RESULT_TABLES}
+    stored = {name: rows_of(committed.read_plain(name)) for name in RESULT_TABLES}
+    return stored | {f"site/{name}": rows_of(committed.site.read(name)) for name in PRODUCTS}
+
+
+def corrupt(catalog: Catalog, pattern: str) -> None:
+    """Deliberately spoil the matching files, so that a job fails if it opens one."""
+    files = list(Path(catalog.folder.path).glob(f"{pattern}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not parquet")

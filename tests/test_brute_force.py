@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
-from nightsky.queries import brightness, images, report, sky
+from nightsky.queries import brightness, images, report, runs, sky
 from nightsky.queries.sql import definition
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.rows import as_array
+from tests.rows import as_array, image
 
 
 def test_exposure_background(spark, data_dir):
@@ -23,6 +23,53 @@ def test_exposure_background(spark, data_dir):
     assert_same_rows(images.exposure_background(spark, data_dir), expected)
 
 
+@pytest.fixture(scope="module")
+def exposures(data_dir):
+    tiles = "SELECT expid, list(t) AS tiles FROM image_tiles AS t WHERE len(pixels) = width * height GROUP BY expid"
+    return {row["expid"]: brute_force.assembled(row["tiles"]) for row in rows_of(run_sql(data_dir, tiles))}
+
+
+def test_source_catalog(spark, data_dir, exposures):
+    listed = "SELECT expid, list(d) AS found FROM detections AS d SEMI JOIN image_tiles USING (expid) GROUP BY expid"
+    detections = {row["expid"]: row["found"] for row in rows_of(run_sql(data_dir, listed))}
+    expected = [
+        {"expid": expid, **source}
+        for expid, pixels in exposures.items()
+        if not np.isnan(pixels).all()
+        for source in brute_force.sources(pixels, detections.get(expid, []))
+    ]
+    assert_same_rows(images.source_catalog(spark, data_dir), expected)
+
+
+def test_archive_recut(spark, data_dir, exposures):
+    stacks = """
+        SELECT objid, d.nightid, d.band, 2 * floor(20 * side_px / (240 * half_deg) + 0.5)::INT + 1 AS side,
+            list(d) AS members
+        FROM detections AS d JOIN exposures USING (expid)
+        SEMI JOIN (FROM image_tiles WHERE len(pixels) = width * height) USING (expid)
+        WHERE sun_pa_deg + d.zeropoint IS NOT NULL GROUP BY ALL
+    """
+    expected = rows_of(run_sql(data_dir, stacks))
+    for row in expected:
+        row["n_members"] = len(row["members"])
+        pixels = brute_force.stacked(row.pop("members"), exposures, row["side"])
+        row["n_pixels"] = np.count_nonzero(~np.isnan(pixels))
+        row["total"] = np.nansum(pixels) if row["n_pixels"] else None
+        row["sun_axis"] = image(pixels[[row["side"] // 2]])["pixels"]
+    assert_same_rows(runs.archive_recut(spark, data_dir), expected, tolerance=1e-6)
+
+
+def test_rotation_periods(spark, data_dir):
+    curves = f"""
+        WITH good AS ({definition("good_measurements")})
+        SELECT objid, count(*) AS n_points, [list(obsjd), list(change), list(mag_err)] AS curve
+        FROM (SELECT *, h - median(h) OVER (PARTITION BY objid, band) AS change FROM good)
+        WHERE round(abs(change), 6) <= 0.5 GROUP BY objid HAVING count(*) >= 20 AND count(DISTINCT nightid) >= 5
+    """
+    expected = [brute_force.best_frequency(*row.pop("curve")) | row for row in rows_of(run_sql(data_dir, curves))]
+    assert_same_rows(brightness.rotation_periods(spark, data_dir), expected)
+
+
 def test_quiescent_trend(spark, data_dir):
     series = f"""
         SELECT objid, band, list(obsjd) AS times, list(h) AS h FROM ({definition("good_measurements")})
@@ -46,7 +93,8 @@ def test_centroid_offsets(spark, data_dir):
 
 
 def test_distortion_reproject_stays_close_to_plain_alignment(spark, data_dir):
-    results = run_sql(data_dir, definition("cutout_reproject")), images.distortion_reproject(spark, data_dir)
+    undistorted = images.distortion_reproject(spark, data_dir).where("NOT is_raw")
+    results = run_sql(data_dir, definition("cutout_reproject")), undistorted
     plain, corrected = ({row["foundid"]: as_array(row["pixels"]) for row in rows_of(result)} for result in results)
     assert set(corrected) == set(plain)
     assert np.nanmedian([abs(corrected[foundid] / plain[foundid] - 1) for foundid in plain]) < 0.01

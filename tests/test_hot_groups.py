@@ -6,16 +6,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from nightsky.operators.background import exposure_background
 from nightsky.operators.clipping import clipped_fit
 from nightsky.operators.companions import connected_components
 from nightsky.operators.hot_groups import find_hot_groups, group_median
 from nightsky.operators.ids import with_new_ids
 from nightsky.operators.nightly import with_position
-from nightsky.operators.ordered import MAX_BLOCK_ROWS, bracket_join, in_time_blocks, with_previous, with_row_number
-from nightsky.operators.photometry import exposure_background
+from nightsky.operators.ordered import MAX_BLOCK_ROWS, bracket_join, in_blocks, with_previous, with_row_number
+from nightsky.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of, tuples
-from tests.rows import image, table, tiles_of
+from tests.rows import image, land, table, tiles_of
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,7 @@ IN_ORDER = ["time", "id"]
 
 @pytest.fixture(scope="module", params=[MAX_BLOCK_ROWS, 50])
 def blocked(events, request):
-    return in_time_blocks(events, ["key"], IN_ORDER, request.param)
+    return in_blocks(events, ["key"], IN_ORDER, request.param)
 
 
 def test_with_previous_equals_lag(events, blocked):
@@ -52,7 +53,7 @@ def test_with_row_number_equals_row_number(events, blocked):
 
 def test_a_flood_of_equal_times_is_spread_over_blocks(spark):
     size = 3 * MAX_BLOCK_ROWS
-    flood = in_time_blocks(spark.range(size).selectExpr("id", "1 AS key", "0.5D AS time"), ["key"], IN_ORDER)
+    flood = in_blocks(spark.range(size).selectExpr("id", "1 AS key", "0.5D AS time"), ["key"], IN_ORDER)
     assert flood.groupBy("block").count().agg(F.max("count")).first()[0] < MAX_BLOCK_ROWS
     assert with_previous(flood, ["key"], IN_ORDER, ["id"]).where("last_id = id - 1").count() == size - 1
 
@@ -105,14 +106,14 @@ def test_clipped_lines_are_the_same_inside_and_across_tasks(spark, limit):
         noise, outbursts = random.uniform(-0.1, 0.1, size), random.random(size) < 0.1
         series[key] = times, 15 + 0.01 * (times - 2458800) + noise - outbursts
     series[4] = np.full(30, 2458800.123), np.append(np.full(29, 15.1), 9)
-    points = [{"key": key, "times": [t], "values": [v]} for key in series for t, v in zip(*series[key])]
+    points = [{"key": key, "t": t, "y": v} for key in series for t, v in zip(*series[key])]
     points = spark.createDataFrame(pa.Table.from_pylist(points))
     fits = clipped_fit(points, ["key"], find_hot_groups(points, ["key"], limit), 2.5, floor=0.05)
     assert_same_rows(fits, [{"key": key, **brute_force.clipped_line(*series[key], 2.5, 0.05)} for key in series])
 
 
-@pytest.mark.parametrize("limit", [10**6, 5])
-def test_background_ignores_stars_masks_repeats_and_broken_tiles(spark, limit):
+@pytest.mark.parametrize("n_extremes", [10**6, 1])
+def test_background_ignores_stars_masks_repeats_and_broken_tiles(spark, n_extremes):
     starry = np.random.default_rng(3).integers(90, 110, (20, 40)).astype(float)
     starry[3, 4], starry[9, 30], starry[:, 7] = 60000, 400, np.nan
     on_the_limit = np.array([[0.0] * 9 + [10.0]])
@@ -129,7 +130,20 @@ def test_background_ignores_stars_masks_repeats_and_broken_tiles(spark, limit):
         for expid, pixels in {1: starry, 2: np.full(256, 0.1), 3: on_the_limit}.items()
     ]
     assert [(row["n_kept"], row["n_rounds"]) for row in expected] == [(778, 2), (256, 0), (10, 0)]
-    assert_same_rows(exposure_background(table(spark, "image_tiles", tiles), limit=limit), expected)
+    assert_same_rows(exposure_background(table(spark, "image_tiles", tiles), n_extremes=n_extremes), expected)
+
+
+def test_the_background_of_a_large_frame_takes_one_pass(spark, tmp_path, activity):
+    random = np.random.default_rng(4)
+    frame = random.normal(500, 7, (2048, 2048)) + random.exponential(300, (2048, 2048)) * (random.random(2048) < 0.01)
+    frame = frame.astype(np.float32)
+    pieces = frame.reshape(128, 16, 128, 16).swapaxes(1, 2).reshape(-1, 256)
+    rows = [{"tile_x": n % 128, "tile_y": n // 128, "pixels": piece} for n, piece in enumerate(pieces)]
+    folder = land(tmp_path, image_tiles=[{"expid": 1, "width": 16, "height": 16, **row} for row in rows])
+    with activity() as work:
+        result = rows_of(exposure_background(read_table(spark, folder, "image_tiles")))
+    assert_same_rows(result, [{"expid": 1, **brute_force.background(frame)}])
+    assert work.rows_read < 1.1 * len(rows) and work.rows_shuffled < 100
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):

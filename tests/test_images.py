@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from nightsky.operators import cutouts, distortion, stacks
+from nightsky.operators import cutouts, distortion, extraction, stacks
 from nightsky.operators.photometry import aperture_photometry
 from tests import brute_force
 from tests.compare import assert_same_rows, tuples
@@ -17,7 +17,8 @@ def blob(x, y, side=15):
     return 1000 * np.exp(-((xs - x) ** 2 + (ys - y) ** 2) / 2)
 
 
-def test_cutouts_span_tiles_and_are_null_wherever_pixels_are_missing(spark):
+@pytest.mark.parametrize("side", [15, 61, 1])
+def test_cutouts_span_tiles_and_are_null_wherever_pixels_are_missing(spark, side):
     exposure = np.arange(40.0 * 37).reshape(40, 37)
     exposure[17, 3] = np.nan
     tiles = tiles_of(1, exposure)
@@ -28,14 +29,15 @@ def test_cutouts_span_tiles_and_are_null_wherever_pixels_are_missing(spark):
     detections = [{"expid": 1, "x": x, "y": y} for x, y in places] + [{"expid": 2}, {"expid": 3}]
     tiles = table(spark, "image_tiles", tiles * 2 + [{"expid": 2, "pixels": None}])
 
-    found = cutouts.extract_cutouts(table(spark, "detections", detections), tiles).orderBy("foundid").collect()
+    sized = table(spark, "detections", detections).selectExpr("*", f"{side} AS side")
+    found = cutouts.extract_cutouts(sized, tiles).orderBy("foundid").collect()
 
     padded = np.pad(exposure, 300, constant_values=np.nan)
     assert len(found) == len(places)
     for row, (x, y) in zip(found, places):
-        left, bottom = (int(np.floor(value + 0.5)) - 7 for value in (x, y))
+        left, bottom = (int(np.floor(value + 0.5)) - side // 2 for value in (x, y))
         assert (row.target_x, row.target_y) == pytest.approx((x - left, y - bottom))
-        np.testing.assert_array_equal(as_array(row.pixels), padded[bottom + 300 :, left + 300 :][:15, :15])
+        np.testing.assert_array_equal(as_array(row.pixels, side), padded[bottom + 300 :, left + 300 :][:side, :side])
 
 
 def test_alignment_turns_the_sunward_side_to_the_right(spark):
@@ -106,23 +108,27 @@ def test_centroids_of_any_size_and_of_blank_images(spark):
 
 
 def test_a_known_distortion_is_fitted_and_removed_without_losing_flux(spark):
-    k, random = 0.012, np.random.default_rng(7)
-    offsets = random.uniform(-45, 45, (300, 2))
-    shifts = k * offsets * (offsets**2).sum(axis=1, keepdims=True) / 48**2
-    scenes = [blob(10 + dx, 10 + dy, 21) for dx, dy in shifts]
-    inputs = (
-        table(spark, "cutouts", [{"target_x": 10.0, "target_y": 10.0, **image(scene)} for scene in scenes]),
-        table(
-            spark,
-            "detections",
-            [{"expid": 1, "x": 47.5 + x, "y": 47.5 + y, "sun_pa_deg": random.uniform(0, 360)} for x, y in offsets],
-        ),
-        table(spark, "exposures", [{"side_px": 96, "half_deg": 0.27, "dec_deg": 60.0}]),
+    k1, k2, axis, random = 4e-6, 5e-10, np.array([45.0, 50.0]), np.random.default_rng(7)
+    recorded = random.uniform(3, 93, (300, 2))
+    r2 = ((recorded - axis) ** 2).sum(axis=1, keepdims=True)
+    true, origins = axis + (recorded - axis) * (1 + k1 * r2 + k2 * r2**2), np.rint(recorded).astype(int) - 10
+    scenes = [blob(x, y, 21) for x, y in recorded - origins]
+    # Every tenth target is blended with a star.
+    blended = [scene + blob(12, 11, 21) * (n % 10 == 0) for n, scene in enumerate(scenes)]
+    raw, raw_blended = (
+        table(spark, "raw_cutouts", [{"origin_x": x, "origin_y": y, **image(s)} for (x, y), s in zip(origins, shown)])
+        for shown in (scenes, blended)
     )
-    cameras = distortion.fit_distortions(*inputs)
-    assert cameras.first().distortion == pytest.approx(k, rel=0.01)
-
-    aligned = pixels_by_id(distortion.undistorted_images(*inputs, cameras))
+    places = [{"expid": 1, "x": x, "y": y, "sun_pa_deg": random.uniform(0, 360)} for x, y in true]
+    detections = table(spark, "detections", places)
+    used = table(spark, "exposure_cameras", [{"expid": 1, "cameraid": 5}] * 2)
+    on_file = [{"cameraid": cameraid, "axis_x": 45.0, "axis_y": 50.0, "k1": 3e-6} for cameraid in (5, 6)]
+    cameras = distortion.fit_distortions(raw_blended, detections, used, table(spark, "cameras", on_file))
+    assert tuples(cameras, "n_targets", "k1", "k2") == [(0, 3e-6, 0), pytest.approx((300, k1, k2), rel=0.01)]
+
+    exposures = table(spark, "exposures", [{"side_px": 96, "half_deg": 0.27, "dec_deg": 60.0}])
+    no_cutouts = table(spark, "cutouts", [])
+    aligned = pixels_by_id(distortion.undistorted_images(no_cutouts, raw, detections, exposures, used, cameras))
     for foundid, scene in enumerate(scenes, 1):
         assert np.nansum(aligned[foundid]) == pytest.approx(scene.sum(), rel=1e-6)
         assert brute_force.centroid(aligned[foundid], 7, 7) == pytest.approx((7, 7), abs=0.03)
@@ -132,10 +138,32 @@ def test_flux_conserving_alignment_follows_the_local_north(spark):
     original = np.arange(225.0).reshape(15, 15)
     original[2, 3] = np.nan
     # The second target lies beyond the pole as seen from its exposure's centre, so its north is down.
-    detections = table(spark, "detections", [{"expid": 404}, {"expid": 1, "x": 15.5, "y": 30.0}])
-    exposures = table(spark, "exposures", [{"dec_deg": 89.99}])
-    cameras = exposures.selectExpr(*distortion.CAMERA, "0D AS distortion")
-    images = table(spark, "cutouts", [{"target_x": 8.0, "target_y": 8.0, **image(np.pad(original, 1))}] * 2)
-    aligned = pixels_by_id(distortion.undistorted_images(images, detections, exposures, cameras))
+    inputs = {
+        "cutouts": [{"target_x": 8.0, "target_y": 8.0, **image(np.pad(original, 1))}] * 2,
+        "raw_cutouts": [],
+        "detections": [{"expid": 404}, {"expid": 1, "x": 15.5, "y": 30.0}],
+        "exposures": [{"dec_deg": 89.99}],
+        "exposure_cameras": [{"cameraid": 5}],
+        "cameras": [{"cameraid": 5, "axis_x": 0.0, "axis_y": 0.0, "k1": 1e-4}],
+    }
+    aligned = pixels_by_id(distortion.undistorted_images(*(table(spark, *given) for given in inputs.items())))
     np.testing.assert_allclose(aligned[1], original, atol=1e-6)
     np.testing.assert_allclose(aligned[2][:9], np.rot90(original, 2)[:9], atol=0.02)
+
+
+@pytest.mark.parametrize("patch_px", [512, 5])
+def test_sources_are_whole_across_tiles_and_patches(spark, patch_px):
+    random = np.random.default_rng(12)
+    exposure = random.normal(100, 1, (70, 90)).astype(np.float32)
+    # A diagonal streak, a hook whose arms meet far from their ends, a pair that is too small, and a tie.
+    exposure[np.arange(40), 60 - np.arange(40)] += 500
+    exposure[45:66, [3, 9]] = exposure[65, 3:9] = 900
+    exposure[50, 50:52] = exposure[60:62, 79:81] = 700
+    exposure[20, 40] = np.nan
+    places = [(1, 3.4, 44.5), (1, 9.0, 50.0), (2, 5.0, 65.0), (3, 50.0, 50.0), (4, 3.5, 45.0)]
+    detections = [{"foundid": n, "objid": objid, "expid": 1, "x": x, "y": y} for n, (objid, x, y) in enumerate(places)]
+    tiles = table(spark, "image_tiles", tiles_of(1, exposure) * 2 + tiles_of(2, np.ones((9, 9))))
+    found = extraction.source_catalog(tiles, table(spark, "detections", detections), patch_px=patch_px)
+    expected = [{"expid": 1, **source} for source in brute_force.sources(exposure.astype(float), detections)]
+    assert sorted((row["n_pixels"], row["n_targets"]) for row in expected) == [(4, 0), (19, 0), (20, 0), (47, 2)]
+    assert_same_rows(found, expected)

@@ -176,7 +176,7 @@ def test_fits_files_round_trip_and_damaged_ones_are_quarantined(spark, catalog,
     (folder / "integers.fits").write_bytes(complete.replace(b"-32", b" 16", 1))
     ingest.load_cutout_files(catalog, str(folder))
     columns = [column for column in cutouts.columns if column != "nightid"]
-    assert tuples(catalog.read("cutout_images"), *columns) == tuples(cutouts, *columns)[:1]
+    assert tuples(catalog.read("cutouts"), *columns) == tuples(cutouts, *columns)[:1]
     assert tuples(catalog.read("cutout_file_quarantine"), "foundid", "reason") == [
         (None, "bad_header"),
         (2, "incomplete_image"),
@@ -186,5 +186,5 @@ def test_fits_files_round_trip_and_damaged_ones_are_quarantined(spark, catalog,
 
     (folder / "1" / "2.fits").write_bytes(complete)
     ingest.load_cutout_files(catalog, str(folder))
-    assert tuples(catalog.read("cutout_images"), "foundid") == [(1,), (2,)]
+    assert tuples(catalog.read("cutouts"), "foundid") == [(1,), (2,)]
     assert catalog.read("cutout_file_quarantine").count() == 3

@@ -90,9 +90,10 @@ def test_the_forecast_beats_the_ephemeris_without_seeing_later_photometry(spark,
 
 def test_without_training_data_the_forecast_is_the_ephemeris_and_there_are_no_families(spark, tmp_path):
     detections = [{"obsjd": LATER}, {"obsjd": LATER, "vmag": 99.0}]
-    folder = land(tmp_path, objects=[], detections=detections, photometry=[{"mag": 10.0}])
+    folder = land(tmp_path, objects=[{"objid": 2}], detections=detections, photometry=[{"mag": 10.0}])
     assert tuples(learned.magnitude_forecast(spark, folder)) == [(1, 1, "r", 18, 18)]
-    assert learned.lightcurve_families(spark, folder).isEmpty()
+    families = learned.lightcurve_families(spark, folder).select("objid", "n_dates", "family", "behaves_like_comet")
+    assert tuples(families) == [(1, 1, None, False), (2, 0, None, False)]
 
 
 @pytest.mark.parametrize("n_objects", [1, 120])
@@ -108,3 +109,21 @@ def test_an_asteroid_that_brightens_like_the_comets_stands_out(spark, tmp_path,
     families = learned.lightcurve_families(spark, folder)
     assert families.dropna().count() == n_objects
     assert tuples(families.where("behaves_like_comet"), "objid") == [(50,)][: n_objects - 1]
+
+
+def test_planted_active_asteroids_lead_the_ranking_among_variable_ones(spark, tmp_path):
+    random = np.random.default_rng(12)
+    # Four comets in five and ten of the 200 asteroids change steadily. Every object also scatters by its own amount.
+    is_active = [objid % 5 > 0 if objid < 100 else objid < 110 for objid in range(300)]
+    slopes, scatter = random.uniform(0.01, 0.03, 300) * random.choice([-1, 1], 300), random.uniform(0.02, 0.2, 300)
+    visits = [(objid, day) for objid in range(300) for day in range(0, 60, 4)]
+    folder = land(
+        tmp_path,
+        objects=[{"objid": objid, "desg": f"{objid}P" if objid < 100 else str(objid)} for objid in range(300)],
+        detections=[{"objid": objid, "obsjd": MIDNIGHT + day} for objid, day in visits],
+        photometry=[{"mag": random.normal(18 + is_active[n] * slopes[n] * day, scatter[n])} for n, day in visits],
+    )
+    asteroids = learned.lightcurve_families(spark, folder).where("NOT is_comet").sort("comet_score", ascending=False)
+    ranked = asteroids.collect()
+    assert sum(is_active[row.objid] for row in ranked[:10]) >= 9
+    assert np.mean([is_active[row.objid] for row in ranked if row.behaves_like_comet]) >= 0.9

@@ -7,11 +7,12 @@ import pytest
 
 from nightsky.plans import images, ingest, measure
 from nightsky.plans.scope import Scope
-from nightsky.queries import report
+from nightsky.queries import brightness, report
 from nightsky.session import apply_defaults, run_together
 from nightsky.sources.catalog import Catalog
 from tests.compare import tuples
-from tests.rows import DATE, image, land, point_source
+from tests.observatory import corrupt
+from tests.rows import DATE, MIDNIGHT, image, land, point_source
 
 
 @pytest.fixture
@@ -42,29 +43,48 @@ def test_the_report_needs_no_python_and_no_nested_loop(spark, data_dir, plan_of)
 
 
 @pytest.fixture
-def two_nights(catalog, tmp_path):
+def three_nights(catalog, tmp_path):
     folder = land(
         tmp_path,
-        objects=[],
+        objects=[{"desg": "1P"}],
         nights=[{"nightid": 2}],
-        detections=[{"nightid": 1}, {"nightid": 2}],
-        photometry=[{"foundid": 1}],
+        detections=[{"nightid": night, "obsjd": MIDNIGHT - age} for night, age in ((1, 700), (2, 0), (3, 14), (3, 1))],
+        photometry=[{"foundid": foundid, "mag": 19.0} for foundid in (1, 3, 4)],
         cutouts=[image(point_source(1000))] * 2,
     )
     ingest.import_tables(catalog, folder, ["cutouts"])
     return catalog
 
 
-def test_a_stage_for_one_date_opens_no_file_of_another_night(spark, two_nights, tmp_path):
-    # The other night's files are deliberately corrupted for the test.
-    for file in (tmp_path / "catalog").glob("*/*/nightid=1/*.parquet"):
-        file.write_bytes(b"not parquet")
-    catalog = Catalog(spark, two_nights.folder.path)
-    assert tuples(measure.measure(catalog, Scope.of(catalog, date=DATE)), "foundid", "mag") == [(2, 17.5)]
+def test_a_stage_for_one_date_opens_no_file_of_another_night(spark, three_nights):
+    corrupt(three_nights, "*/*/nightid=1")
+    catalog = Catalog(spark, three_nights.folder.path)
+    scope = Scope.of(catalog, date=DATE)
+    assert tuples(measure.measure(catalog, scope), "foundid", "mag") == [(2, 17.5)]
+    measure.score(catalog, scope)
+    assert tuples(scope.read(catalog, "photometry"), "foundid", "n_history", "baseline") == [(2, 2, 19)]
 
 
-def test_unfinished_work_is_found_without_reading_pixels(two_nights, plan_of):
-    assert "pixels" not in plan_of(images.pending_work(two_nights))
+def test_the_first_change_files_delivered_photometry_by_night(catalog, tmp_path):
+    detections = [{"nightid": day, "obsjd": MIDNIGHT + day} for day in range(3)]
+    catalog.attach(land(tmp_path, detections=detections, photometry=[{"mag": 18.0}] * 4), "detections", "photometry")
+    measure.score(catalog)
+    assert tuples(catalog.read("photometry"), "nightid", "ostat") == [(None, None), (0, None), (1, None), (2, 0)]
+
+
+def test_a_named_target_reaches_the_scan(three_nights, plan_of):
+    assert "EqualTo(objid,1)" in plan_of(Scope.of(three_nights, ["1P"]).read(three_nights, "detections"))
+
+
+@pytest.mark.parametrize(("query", "most"), [(report.uncertainty_history, 1.2), (brightness.lightcurve_export, 3)])
+def test_ordinary_objects_pay_nothing_for_the_splitting_of_hot_ones(spark, data_dir, activity, query, most):
+    with activity() as work:
+        n_rows = query(spark, data_dir).toArrow().num_rows
+    assert n_rows <= work.rows_shuffled <= most * n_rows
+
+
+def test_unfinished_work_is_found_without_reading_pixels(three_nights, plan_of):
+    assert "pixels" not in plan_of(images.pending_work(three_nights))
 
 
 def test_defaults_leave_the_settings_of_a_session_alone(spark):
@@ -73,6 +93,14 @@ def test_defaults_leave_the_settings_of_a_session_alone(spark):
     assert apply_defaults(session).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
 
 
+def test_a_query_changes_no_setting(spark, data_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    report.brightest_comets(session, data_dir)
+    brightness.lightcurve_export(session, data_dir, ["no such comet"])
+    assert session.conf.getAll == before
+
+
 def test_concurrent_steps_inherit_job_properties_without_sharing_them(spark):
     context, both_set = spark.sparkContext, threading.Barrier(2, timeout=60)
 

@@ -2,17 +2,20 @@
 
 import json
 import shutil
+from pathlib import Path
 
 import pytest
 
 from nightsky import cli
-from nightsky.plans import cleanup, images, ingest, measure, runs
+from nightsky.plans import cleanup, detect, images, ingest, measure, runs
 from nightsky.plans.publish import detection_details
 from nightsky.plans.scope import Scope
 from nightsky.sources.catalog import Backlog, Catalog
+from nightsky.sources.fits import write_cutout_files
+from nightsky.sources.scratch import scratch_folder
 from tests.compare import assert_same_rows, tuples
-from tests.observatory import contents, ephemeris, pixels, shot
-from tests.rows import DATE, image, land, point_source, table
+from tests.observatory import contents, corrupt, ephemeris, pixels, shot
+from tests.rows import DATE, MIDNIGHT, image, land, point_source, reply, table
 
 # 29P is steady for three nights and flares on the fourth. The field of 2P is observed once.
 SHOTS = [shot(1, 1, -2), shot(2, 2, -1), shot(3, 3, 0), shot(4, 4, 0), shot(5, 5, 1), shot(6, 6, 0, "2P")]
@@ -52,10 +55,10 @@ def test_the_daily_run_finds_measures_and_reports_an_outburst(archive):
     assert tuples(details, "expid", "stack_centre") == [
         pytest.approx(row) for row in [(1, 1000), (2, 1000), (3, 1050), (4, 1050), (5, 10000)]
     ]
-    assert tuples(archive.read("snapshot").where("ostat >= 3"), "desg", "mag") == [("29P", 15)]
+    assert tuples(archive.site.read("snapshot").where("ostat >= 3"), "desg", "mag") == [("29P", 15)]
     assert "Possible outbursts:\n  <https://sky.example?target=29P|29P>" in archive.read("outbox").first().text
     sizes = {name: len(rows) for name, rows in contents(archive).items()}
-    assert [sizes[name] for name in ("projections", "stacks", "previews", "sky_galactic")] == [5, 4, 4, 5]
+    assert [sizes[name] for name in ("projections", "stacks", "previews", "site/sky_galactic")] == [5, 4, 4, 5]
     assert tuples(images.pending_work(archive), "stage") == [("score",)] * 2
 
 
@@ -64,41 +67,129 @@ def test_a_daily_run_that_is_stopped_restarted_and_repeated_gives_the_same_table
 ):
     catalog, feed = following_29p(spark, tmp_path), table(spark, "pointing_feed", SHOTS)
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(measure, "measure", lambda *_: 1 / 0)
+        broken.setattr(measure, "measure_and_score", lambda *_: 1 / 0)
         runs.daily_run(catalog, feed, tiles)
-    assert catalog.is_empty("snapshot") and not catalog.is_empty("cutouts")
+    assert not catalog.site.has("snapshot") and not catalog.is_empty("cutouts")
 
     for _ in range(2):
         assert runs.daily_run(Catalog(spark, str(tmp_path)), feed, tiles).isEmpty()
         assert_same_contents(contents(catalog), contents(after_daily_run))
 
 
-def test_the_next_run_skips_unchanged_nights_but_scores_what_a_late_night_allows(spark, archive, tmp_path):
-    # The stored projections are deliberately corrupted for the test.
-    for file in (tmp_path / "copy" / "projections").rglob("*.parquet"):
-        file.write_bytes(b"not parquet")
+def test_the_next_run_skips_unchanged_nights_but_scores_what_a_late_night_allows(spark, archive):
+    corrupt(archive, "projections/*/*")
     late = table(spark, "pointing_feed", [shot(20, 20, -3)])
     runs.daily_run(archive, late, table(spark, "image_tiles", pixels({20: 1000})))
 
-    scored = archive.read("snapshot").where("ostat IS NOT NULL").join(archive.read("detections"), "foundid")
+    scored = archive.site.read("snapshot").where("ostat IS NOT NULL").join(archive.read("detections"), "foundid")
     assert tuples(scored, "expid") == [(2,), (3,), (4,), (5,)]
     assert archive.read("previews").count() == 5
     assert all(archive.nights_due(backlog) == [] for backlog in Backlog)
 
 
-def test_adding_a_target_leaves_the_others_and_purging_it_undoes_that(spark, archive, tiles):
-    before = contents(archive)
+def test_a_new_night_opens_nothing_older_than_its_history_and_leaves_no_scratch(spark, archive, activity):
+    later = reply("29P", [{"jd": MIDNIGHT + day} for day in (100, 500)])
+    ingest.load_ephemerides(archive, table(spark, "ephemeris_feed", [later]))
+    for name in ("detections", "cutouts", "photometry", "projections", "stacks", "previews"):
+        corrupt(archive, f"{name}/*/*")
+    corrupt(archive, "ephemerides/*/period=568")
+    scratch = Path(scratch_folder(spark, "any").path.removeprefix("file://")).parent
+    before, tiles = set(scratch.iterdir()), table(spark, "image_tiles", TILES + pixels({20: 1000}))
+
+    with activity() as idle:
+        runs.daily_run(archive, table(spark, "pointing_feed", []), tiles)
+    found = runs.daily_run(archive, table(spark, "pointing_feed", [shot(20, 20, 450)]), tiles)
+
+    assert idle.jobs < 15 and set(scratch.iterdir()) == before
+    assert tuples(detection_details(archive, found), "expid", "mag") == [(20, 17.5)]
+    assert archive.site.read("snapshot").count() == 6
+
+
+def test_a_corrected_date_leaves_no_night_behind(spark, archive, tiles):
+    nights = tuples(archive.read("nights"), "nightid", "night_date")
+    for message in (shot(20, 20, 400, "2P"), shot(21, 20, 1, "2P")):
+        runs.daily_run(archive, table(spark, "pointing_feed", [message]), tiles)
+    assert tuples(archive.read("nights"), "nightid", "night_date") == nights
+    assert [count for _, count in tuples(archive.read("nights"), "night_date", "exposures")] == [1, 1, 3, 2]
+
+
+def test_tiles_split_over_two_runs_give_the_tables_of_one_run(spark, after_daily_run, tmp_path):
+    catalog = following_29p(spark, tmp_path)
+    late = [tile for tile in TILES if tile["expid"] == 5 and tile["tile_x"] == 1]
+    early = [tile for tile in TILES if tile not in late]
+    runs.daily_run(catalog, table(spark, "pointing_feed", SHOTS), table(spark, "image_tiles", early))
+    assert catalog.read("photometry").where("mag IS NULL").count() == 1
+    runs.daily_run(catalog, table(spark, "pointing_feed", []), table(spark, "image_tiles", late))
+    assert_same_contents(contents(catalog), contents(after_daily_run))
+
+
+def test_a_recut_replaces_images_of_another_size_and_a_second_changes_nothing(archive, tiles):
+    measured = tuples(archive.read_plain("photometry"))
+    runs.recut(archive, tiles, arcmin=7)
+    files = [archive.read(name).inputFiles() for name in ("cutouts", "stacks", "photometry")]
+    for name in ("cutouts", "projections", "stacks"):
+        assert {len(row.pixels) for row in archive.read(name).collect()} == {21 * 21}
+    assert tuples(archive.read("previews"), "levels") == [([0] * 24 + [255] + [0] * 24,)] * 4
+    assert tuples(archive.read_plain("photometry")) == [pytest.approx(row) for row in measured]
+
+    runs.recut(archive, tiles, arcmin=7)
+    assert [archive.read(name).inputFiles() for name in ("cutouts", "stacks", "photometry")] == files
+
+
+def test_downloads_in_any_order_or_twice_give_the_same_stacks_and_scores(spark, catalog, tmp_path):
+    days, counts = (-2, -1, 0, 0), (1000, 1000, 9000, 11000)
+    catalog.attach(land(tmp_path, detections=[{"nightid": day, "obsjd": MIDNIGHT + day} for day in days]), "detections")
+    cutouts = table(spark, "cutouts", [image(point_source(count)) for count in (*counts, 5)])
+    for number, delivery in enumerate(["foundid > 3", "foundid < 3", "foundid > 1"]):
+        write_cutout_files(cutouts.where(delivery), str(tmp_path / f"files{number}"))
+        runs.process_downloads(catalog, str(tmp_path / f"files{number}"))
+    details = detection_details(catalog, catalog.read("cutouts")).selectExpr("*", "ostat > 3 AS is_flagged")
+    assert tuples(details, "foundid", "flux", "n_stacked", "stack_centre", "is_flagged") == [
+        (1, 1000, 1, pytest.approx(1000), None),
+        (2, 1000, 1, pytest.approx(1000), None),
+        (3, 9000, 2, pytest.approx(10000), True),
+        (4, 11000, 2, pytest.approx(10000), True),
+    ]
+
+
+def test_adding_a_target_leaves_the_others_and_purging_and_cleaning_undo_that(spark, archive, tiles):
+    before, files = contents(archive), set(archive.read("photometry").inputFiles())
     replies = table(spark, "ephemeris_feed", [ephemeris("29P", ra_deg=77.0), ephemeris("2P")])
     found = runs.add_targets(archive, replies, tiles)
     assert tuples(detection_details(archive, found), "desg", "expid", "mag") == [("2P", 6, 20)]
-    assert archive.read("previews").count() == 5 and archive.read("snapshot").count() == 6
+    assert archive.read("previews").count() == 5 and archive.site.read("snapshot").count() == 6
+    assert files < set(archive.read("photometry").inputFiles())
 
     for _ in range(2):
-        cleanup.purge_targets(archive, Scope.of(archive, ["2P"]).targets)
+        cleanup.purge_targets(archive, Scope.of(archive, ["2P"]))
+    assert tuples(cleanup.remove_orphans(archive), "kind", "action") == [("cutout", "delete")]
     after = contents(archive)
     assert len(after["objects"]) == 2
-    published = [name for name in before if name.startswith(("snapshot", "sky_"))]
-    assert_same_contents(after, {name: before[name] for name in before if name not in ("objects", *published)})
+    assert_same_contents(after, {name: before[name] for name in before if not name.startswith(("objects", "site/"))})
+
+
+def test_ephemerides_and_detections_are_cleaned_separately(archive):
+    def sizes():
+        return [archive.read(name).count() for name in ("ephemerides", "detections", "photometry", "cutouts")]
+
+    scope, (n_samples, *_) = Scope.of(archive, ["29P"]), sizes()
+    cleanup.clean_detections(archive, scope)
+    assert sizes() == [n_samples, 0, 0, 5]
+    detect.search(archive, scope)
+    cleanup.clean_ephemerides(archive, scope)
+    assert sizes() == [0, 5, 0, 5]
+
+
+def test_a_recovery_keeps_old_samples_and_stores_near_misses_apart(spark, archive, tiles):
+    # On the last night the comet now lies 36 arcsec beyond the edge, with an error box of 144 on either side.
+    beyond = {"dec_deg": 0.1, "dec3sig": 144.0}
+    replies = table(spark, "ephemeris_feed", [reply("29P", [{"jd": MIDNIGHT + day, **beyond} for day in (1.1, 2)])])
+    ids = tuples(archive.read("detections").where("expid < 5"), "foundid")
+    for _ in range(2):
+        runs.refresh_targets(archive, replies, tiles, clean=("detections", "orphans"), error_boxes=True)
+        assert tuples(archive.read("near_misses"), "expid", "box_share") == [(5, pytest.approx(108 / 288, abs=1e-5))]
+        assert tuples(archive.site.read("snapshot").where("mag > 0"), "foundid") == ids
+        assert tuples(archive.read("cutouts"), "foundid") == ids
 
 
 def test_a_refreshed_target_has_only_what_its_new_ephemeris_gives(spark, archive, tiles):
@@ -107,30 +198,30 @@ def test_a_refreshed_target_has_only_what_its_new_ephemeris_gives(spark, archive
     runs.refresh_targets(archive, moved, tiles)
     refreshed = contents(archive)
     assert {len(refreshed[name]) for name in ("objects", "detections", "cutouts", "stacks", "previews")} == {1}
-    assert [(row["mag"], row["foundid"] > last_id) for row in refreshed["snapshot"]] == [(20, True)]
+    assert [(row["mag"], row["foundid"] > last_id) for row in refreshed["site/snapshot"]] == [(20, True)]
 
     runs.refresh_targets(archive, moved, tiles)
     assert_same_contents(contents(archive), refreshed)
 
 
 def test_reprocessing_replaces_a_night_and_keeps_the_others(spark, archive):
-    later_scores = tuples(archive.read("snapshot").where("ostat >= 3"))
+    later_scores = tuples(archive.site.read("snapshot").where("ostat >= 3"))
     delivery = table(spark, "pointing_feed", [shot(10, 3, 0), shot(11, 7, 0), shot(12, 8, 1)])
     found = runs.reprocess_night(archive, delivery, table(spark, "image_tiles", pixels({7: 900})), DATE)
 
     assert tuples(detection_details(archive, found), "expid", "stack_centre") == [(7, pytest.approx(950))]
     assert tuples(archive.read("exposures"), "expid") == [(1,), (2,), (3,), (5,), (7,)]
     ids = tuples(archive.read("detections"), "foundid")
-    for name in ("cutouts", "photometry", "projections", "snapshot"):
-        assert tuples(archive.read(name), "foundid") == ids
-    assert tuples(archive.read("snapshot").where("ostat >= 3")) == later_scores
+    for rows in (*map(archive.read, ("cutouts", "photometry", "projections")), archive.site.read("snapshot")):
+        assert tuples(rows, "foundid") == ids
+    assert tuples(archive.site.read("snapshot").where("ostat >= 3")) == later_scores
 
 
 def test_a_night_can_be_reprocessed_to_nothing_and_later_scores_follow_on_request(spark, archive, tiles):
     runs.reprocess_night(archive, table(spark, "pointing_feed", []), tiles, DATE, rescore_days=14)
     assert tuples(archive.read("detections"), "expid") == [(1,), (2,), (5,)]
     assert tuples(archive.read("nights"), "night_date", "exposures")[2] == (DATE, 0)
-    assert archive.read("previews").count() == archive.read("snapshot").count() == 3
+    assert archive.read("previews").count() == archive.site.read("snapshot").count() == 3
     assert tuples(archive.read("photometry").where("ostat >= 3"), "n_history") == [(2,)]
 
 
@@ -158,6 +249,11 @@ def test_products_that_exist_as_files_are_not_made_again(spark, catalog, tmp_pat
     assert tuples(orphans, "product", "action") == [("outdated", "rebuild"), ("outdated.png", "rebuild")]
     assert cleanup.remove_orphans(catalog).isEmpty()
 
+    cleanup.purge_targets(catalog, Scope([3]))
+    orphans, listed_to_delete = cleanup.remove_orphans(catalog), catalog.read("files_to_delete")
+    assert tuples(orphans, "product", "action") == [("5", "delete"), ("without preview", "delete")]
+    assert tuples(listed_to_delete, "file_path") == [("outdated",), ("outdated.png",), ("without preview",)]
+
 
 def test_the_stages_one_by_one_from_the_command_line(spark, tmp_path, capsys):
     landing = land(tmp_path, pointing_feed=SHOTS[1:3] + SHOTS[5:], ephemeris_feed=[ephemeris("29P")], image_tiles=TILES)

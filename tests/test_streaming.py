@@ -9,10 +9,17 @@ from nightsky.queries.sql import definition
 from nightsky.sources.catalog import Catalog
 from nightsky.sources.tables import read_table, stream_table
 from nightsky.streaming import detections, pointings
+from nightsky.streaming.changes import read_current, upsert_current
 from nightsky.streaming.runner import start_stream
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.observatory import pixels, shot
-from tests.rows import MIDNIGHT, land
+from tests.observatory import corrupt, pixels, shot
+from tests.rows import MIDNIGHT, land, table
+
+
+def served(catalog, name):
+    if name == "observing_runs":
+        return detections.read_runs(catalog)
+    return read_current(catalog, name) if name in ("target_status", "open_runs") else catalog.read_plain(name)
 
 
 def in_batches(spark, folder, name):
@@ -51,7 +58,34 @@ def test_shuffled_detections_across_a_restart(spark, catalog, tmp_path, job, inp
             land(tmp_path, detections=found[part], photometry=measured[part])
         restarted = Catalog(spark, catalog.folder.path)
         job(restarted, *(in_batches(spark, tmp_path, name) for name in inputs)).awaitTermination()
-        assert_same_rows(restarted.read_plain(output), run_sql(str(tmp_path), definition(expected)))
+        assert_same_rows(served(restarted, output), run_sql(str(tmp_path), definition(expected)))
+    if "photometry" in inputs:
+        assert restarted.read("unmatched").count() == 20
+
+
+@pytest.mark.parametrize(
+    ("job", "history", "output", "expected"),
+    [
+        (detections.observing_runs, "closed_runs/*/*", "open_runs", [(1, 2)]),
+        (detections.ephemeris_updates, "uncertainty_track/*", "update_flags", [(3, 2)]),
+    ],
+)
+def test_a_batch_in_order_reads_no_old_history(spark, catalog, tmp_path, job, history, output, expected):
+    wide = {"ra3sig": 9.0, "dec3sig": 9.0}
+    land(tmp_path, detections=[{"obsjd": MIDNIGHT - 50, **wide}, {"obsjd": MIDNIGHT, **wide}])
+    job(catalog, in_batches(spark, tmp_path, "detections")).awaitTermination()
+    corrupt(catalog, history)
+    land(tmp_path, detections=[{"foundid": 3, "obsjd": MIDNIGHT + 1}])
+    job(catalog, in_batches(spark, tmp_path, "detections")).awaitTermination()
+    columns = ("objid", "n_detections") if output == "open_runs" else ("foundid", "last_foundid")
+    assert tuples(served(catalog, output), *columns) == expected
+
+
+def test_outdated_rows_are_dropped_every_few_batches(spark, catalog):
+    for foundid, objid in enumerate([1, 2, 1, 1, 1, 3]):
+        upsert_current(catalog, "track_ends", table(spark, "detections", [{"foundid": foundid, "objid": objid}]), 3)
+    assert tuples(read_current(catalog, "track_ends"), "objid", "foundid") == [(1, 4), (2, 1), (3, 5)]
+    assert catalog.read("track_ends").count() == 3
 
 
 def test_a_batch_counts_once_whether_the_stop_came_before_or_after_its_commit(spark, catalog, tmp_path):
@@ -86,6 +120,7 @@ def test_corrections_move_exposures_between_the_nightly_counts(spark, catalog, t
     expected = run_sql(str(tmp_path), definition("stream_exposure_ingest"))
     assert_same_rows(catalog.read_plain("exposure_counts"), expected)
     assert tuples(catalog.read("pointing_quarantine"), "msgid") == [(6,)]
+    assert tuples(catalog.read("nights"), "exposures") == [(3,)]
 
 
 def test_the_daily_stream_ends_like_one_run_over_the_whole_feed(spark, catalog, tmp_path):
@@ -119,5 +154,6 @@ def test_the_daily_stream_ends_like_one_run_over_the_whole_feed(spark, catalog,
     assert_same_rows(detection_details(restarted, stored.where("foundid > 2")).select(expected.column_names), expected)
     assert (2, 0.5) in tuples(restarted.read("photometry"), "foundid", "ostat")
     published = ["foundid", "mag", "ostat"]
-    assert tuples(restarted.read("snapshot"), *published) == tuples(detection_details(restarted, stored), *published)
+    snapshot = restarted.site.read("snapshot")
+    assert tuples(snapshot, *published) == tuples(detection_details(restarted, stored), *published)
     assert tuples(restarted.read("previews"), "members") == tuples(restarted.read("stacks"), "members")
