@@ -17,11 +17,15 @@ from nightsky.sources.scratch import materialize
 
 # A monotonically increasing id holds the row's number within its partition in this many low bits.
 _ROW_BITS = 33
+_BYTES_PER_ROW = 2048
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
-    """The rows with their `position` from 0, and their number."""
-    ranges = _sorted_ranges(rows, order)
+def numbered(rows: DataFrame, order: Sequence[Column | str], bulky: str | None = None) -> tuple[DataFrame, int]:
+    """The rows with their `position` from 0, and their number.
+
+    If the order may bring the long values of a `bulky` text column together, name it to balance the tasks by its bytes.
+    """
+    ranges = _sorted_ranges(rows.repartitionByRange(*order) if bulky is None else _by_bytes(rows, order, bulky), order)
     (before,) = _totals_before(ranges, F.count("*"))
     position = F.expr(f"{number_array(before)}[_range] + _row")
     return ranges.withColumn("position", position).drop("_range", "_row"), before[-1]
@@ -29,7 +33,7 @@ def numbered(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame,
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], *amounts: str) -> tuple[DataFrame, list[float]]:
     """The rows with `<amount>_before`, the sum over all earlier rows, and the total of each amount."""
-    ranges = _sorted_ranges(rows, order)
+    ranges = _sorted_ranges(rows.repartitionByRange(*order), order)
     offsets = _totals_before(ranges, *map(F.sum, amounts))
     earlier = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     kinds = dict(rows.dtypes)
@@ -41,10 +45,18 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], *amounts: str
     return ranges.withColumns(sums).drop("_range", "_row"), [before[-1] for before in offsets]
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _by_bytes(rows: DataFrame, order: Sequence[Column | str], bulky: str) -> DataFrame:
+    """Spark gives each range equally many rows, so a long value travels with empty rows that make up its weight."""
+    weight = (F.coalesce(F.octet_length(bulky), F.lit(0)) / _BYTES_PER_ROW).cast("int")
+    padded = rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), weight)))
+    ranges = padded.withColumn(bulky, F.when(F.col("_copy") == 0, F.col(bulky))).repartitionByRange(*order)
+    # A test that depends on the partition is not moved in front of the shuffle.
+    return ranges.where(F.col("_copy") + F.spark_partition_id() == F.spark_partition_id()).drop("_copy")
+
+
+def _sorted_ranges(ranges: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id() % (1 << _ROW_BITS)}
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns(places), compression="zstd")
+    return materialize(ranges.sortWithinPartitions(*order).withColumns(places), compression="zstd")
 
 
 def _totals_before(ranges: DataFrame, *aggregates: Column) -> list[list]:

@@ -38,7 +38,8 @@ def hilbert_shards(documents: DataFrame, dimensions: Sequence[str], n_shards: in
     neutral = dict(zip(documents.columns, carried.rows.columns))
     cells = {f"axis_{i}": _quantised(carried.rows, neutral[name], bits) for i, name in enumerate(dimensions)}
     on_curve = with_curve_index(carried.rows.withColumns(cells), list(cells), bits)
-    rows, n_rows = numbered(on_curve.withColumn("group", F.xxhash64("text")), ["curve_index", "group", "doc_id"])
+    grouped = on_curve.withColumn("group", F.xxhash64("text"))
+    rows, n_rows = numbered(grouped, ["curve_index", "group", "doc_id"], bulky="text")
     rows = rows.selectExpr("*", f"int(position * {n_shards} div {max(n_rows, 1)}) AS shard").selectExpr(
         "*", f"position - (shard * {n_rows}L + {n_shards - 1}) div {n_shards} AS slot"
     )
