@@ -15,9 +15,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightsky.llm.batches import per_worker, slices
 from nightsky.llm.columns import TEXT
 from nightsky.llm.transducer import Merges, StreamDecoder, Transducer
-from nightsky.llm.word_cache import SPLIT_PATTERN, WordCache, per_worker, slices
+from nightsky.llm.word_cache import SPLIT_PATTERN, WordCache
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

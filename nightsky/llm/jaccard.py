@@ -17,21 +17,22 @@ Shingles are compared by 64-bit hashes. No bucket is capped and nothing is colle
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightsky.functions.columns import with_columns_once
-from nightsky.llm.columns import Carried, let, words
+from nightsky.llm.batches import slices, small_batches
+from nightsky.llm.columns import TEXT, Carried
 from nightsky.llm.components import component_roots
+from nightsky.llm.shingles import BITMAP_WORDS, bitmaps, fingerprints, lowest_share, overlaps, shingle_sets
 from nightsky.operators.hot_groups import join_summary
 from nightsky.sources.scratch import materialize, materialize_result
 
-_BITMAP_WORDS = 32
+_SET_FIELDS = ["n_shingles", "fingerprint", "bitmap", "shingles"]
 
 
 @dataclass(frozen=True)
@@ -40,21 +41,26 @@ class JaccardJoin:
 
     A-Z are lower-cased. A text with fewer words is one shingle, and a null or wordless text is
     linked with nothing, as is a row without `doc_id`. Rows that share an id are one document, with
-    the largest of their sets. The last two settings change the plan and never the result: a tile is
-    split into blocks of about `block_size` documents, and up to `max_broadcast_ids` ids are broadcast.
+    the largest of their sets. An empty table has no components, and other columns play no part.
+
+    The last two settings change the plan and never the result: a tile is split into blocks of about
+    `block_size` documents, and up to `max_broadcast_ids` ids are broadcast.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
     block_size: int = 2000
-    max_broadcast_ids: int = 4_000_000
+    max_broadcast_ids: int = 2_000_000
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
             raise ValueError("a shingle needs a word, and the threshold must be from 1 to 100 percent")
 
     def components(self, documents: DataFrame) -> DataFrame:
-        """Per document: `n_shingles`, and the smallest id with its set (`class_id`) or linked (`component_id`)."""
+        """Per document: `n_shingles`, and the smallest id that is linked (`component_id`) or has its set (`class_id`).
+
+        `n_rows` counts the rows with its id.
+        """
 
         def build() -> DataFrame:
             classes, sets, prefixes = self._prepare(documents)
@@ -63,60 +69,63 @@ class JaccardJoin:
             links = self._verified(self._tile_pairs(_rooted(prefixes, first, "id", "part"), sets), sets)
             second = component_roots(links.selectExpr("a_part AS a", "b_part AS b"))
             rooted = _rooted(_rooted(classes, first, "class_id", "part"), second, "part", "component_id")
-            return rooted.select("doc_id", "n_shingles", "component_id", "class_id")
+            return rooted.select("doc_id", "n_shingles", "component_id", "class_id", "n_rows")
 
-        return materialize_result(build)
+        with small_batches(documents.sparkSession):
+            return materialize_result(build)
 
     def links(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link (`a_id`, `b_id`, `jaccard`) between classes, once, and each `doc_id` with its `class_id`."""
-        classes, sets, prefixes = self._prepare(documents)
-        links = self._verified(self._tile_pairs(prefixes.withColumn("part", F.col("id")), sets), sets)
-        return links.select("a_id", "b_id", "jaccard"), classes.select("doc_id", "class_id")
+        with small_batches(documents.sparkSession):
+            classes, sets, prefixes = self._prepare(documents)
+            links = self._verified(self._tile_pairs(prefixes.withColumn("part", F.col("id")), sets), sets)
+            return materialize(links.select("a_id", "b_id", "jaccard")), classes.select("doc_id", "class_id")
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
-        """One row of each component, with the smallest id and all its columns, and all rows without an id."""
-        keepers = self.components(documents).where("doc_id = component_id").select("doc_id")
-        carried = Carried(documents, "doc_id", "text")
+        """One row of each component, with all its columns, and all rows without an id.
+
+        The smallest id stays, and of its rows the one with the longest text.
+        """
+        components, carried = self.components(documents), Carried(documents, "doc_id", "text")
+        plain = self._join_ids(carried.rows, components.where("doc_id != component_id OR n_rows > 1"), "left_anti")
+        repeated = self._join_ids(carried.rows, components.where("doc_id = component_id AND n_rows > 1"), "left_semi")
         longest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.length("text").desc(), "text"))
-        kept = carried.rows.where("doc_id IS NOT NULL").withColumn("place", longest).where("place = 1")
-        return carried.restore(kept.join(keepers, "doc_id", "left_semi")).union(documents.where("doc_id IS NULL"))
+        return carried.restore(plain).union(carried.restore(repeated.withColumn("place", longest).where("place = 1")))
+
+    def _join_ids(self, documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+        """The texts are shuffled only if the ids are too many to broadcast."""
+        ids = listed.select("doc_id")
+        return documents.join(F.broadcast(ids) if ids.count() <= self.max_broadcast_ids else ids, "doc_id", how)
 
     def _prepare(self, documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Every document's class, and the sets and prefixes of the classes that may have a link."""
         texts = documents.select("doc_id", "text")
         classes = materialize_result(lambda: self._classes(texts))
-        wanted = classes.where("is_open AND doc_id = class_id").select("doc_id", F.col("fingerprint").alias("wanted"))
-        if wanted.count() <= self.max_broadcast_ids:
-            wanted = F.broadcast(wanted)
-        sets = self._with_shingles(texts.join(wanted, "doc_id")).where("fingerprint = wanted")
-        sets = sets.selectExpr("doc_id AS id", "n_shingles AS size", "sort_array(shingles) AS shingles")
-        bitmap = F.arrow_udf(_bitmaps, "array<bigint>")("shingles")
-        sets = materialize(sets.dropDuplicates(["id"]).withColumn("bitmap", bitmap))
+        wanted = classes.where("is_open AND doc_id = class_id")
+        single = self._sets(self._join_ids(texts, wanted.where("n_rows = 1"), "left_semi"))
+        shared = self._sets(self._join_ids(texts, wanted.where("n_rows > 1"), "left_semi"))
+        sets = single.unionByName(shared.join(wanted, ["doc_id", "fingerprint"], "left_semi").distinct())
+        sets = materialize(sets.selectExpr("doc_id AS id", "n_shingles AS size", "shingles", "bitmap"))
         return classes, sets, materialize(self._prefixes(sets))
 
-    def _with_shingles(self, texts: DataFrame) -> DataFrame:
-        lowered = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-        starts = f"sequence(1, greatest(size(words) - {self.shingle_words - 1}, 1))"
-        hashes = f"array_distinct(transform({starts}, i -> xxhash64(slice(words, i, {self.shingle_words}))))"
-        shingles = let(f"if(size(words) = 0, array(), {hashes})", words=words(lowered))
-        # Two sums that ignore order: 128 bits, as a collision here would merge unrelated documents.
-        digests = (f"aggregate(shingles, 0L, (digest, h) -> digest ^ {term})" for term in ("h", "xxhash64(h)"))
-        summary = {"n_shingles": "bigint(size(shingles))", "fingerprint": f"struct({', '.join(digests)})"}
-        return with_columns_once(with_columns_once(texts, {"shingles": shingles}), summary)
+    def _sets(self, texts: DataFrame, percent: int = 100) -> DataFrame:
+        """Each row's `n_shingles`, `fingerprint` and `bitmap`, and its `shingles` in that share of the hash range."""
+        n_words = self.shingle_words
+
+        @F.arrow_udf("n_shingles bigint, fingerprint binary, bitmap array<bigint>, shingles array<bigint>")
+        def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for part in (batch[rows] for batch in batches for rows in slices(batch, 1 << 20)):
+                sets = shingle_sets(part, n_words)
+                fields = sets.value_lengths().cast(pa.int64()), fingerprints(sets), bitmaps(sets)
+                yield pa.StructArray.from_arrays([*fields, lowest_share(sets, percent)], _SET_FIELDS)
+
+        return texts.select("doc_id", described(F.expr(TEXT)).alias("set")).select("doc_id", "set.*")
 
     def _classes(self, texts: DataFrame) -> DataFrame:
-        """Per document: `n_shingles`, `fingerprint`, `class_id`, and `is_open` unless it surely has no link."""
-        slice_percent = min(110 - self.min_percent, 100)
-        rows = materialize(
-            self._with_shingles(texts).selectExpr(
-                "doc_id",
-                "n_shingles",
-                "fingerprint",
-                f"filter(shingles, h -> pmod(h, 100) < {slice_percent}) AS witnesses",
-            )
-        )
+        """Each document's size, `fingerprint`, `n_rows` and `class_id`. It `is_open` unless it surely has no link."""
+        rows = materialize(self._sets(texts, min(110 - self.min_percent, 100)).drop("bitmap"))
         own = (
-            rows.selectExpr("doc_id", "explode(witnesses) AS shingle")
+            rows.selectExpr("doc_id", "explode(shingles) AS shingle")
             .groupBy("shingle")
             .agg(F.expr("if(count(*) = 1, min(doc_id), NULL) AS doc_id"))
             .groupBy("doc_id")
@@ -129,14 +138,14 @@ class JaccardJoin:
             .agg(F.max(F.struct("n_shingles", "fingerprint")).alias("largest"), F.count("*").alias("n_rows"))
             .select("doc_id", "n_rows", "largest.*")
             .join(own, "doc_id", "left")
-            .selectExpr("doc_id", "n_shingles", "fingerprint", f"n_shingles > 0 AND NOT ({is_alone}) AS is_open")
+            .selectExpr("* EXCEPT (n_own)", f"n_shingles > 0 AND NOT ({is_alone}) AS is_open")
         )
         open_ones = known.where("is_open")
         smallest = open_ones.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"))
         return (
             join_summary(open_ones, smallest, ["fingerprint"])
             .unionByName(known.where("NOT is_open").withColumn("class_id", F.col("doc_id")))
-            .unionByName(rows.where("doc_id IS NULL").drop("witnesses"), allowMissingColumns=True)
+            .unionByName(rows.where("doc_id IS NULL").drop("shingles"), allowMissingColumns=True)
         )
 
     def _prefixes(self, sets: DataFrame) -> DataFrame:
@@ -156,34 +165,39 @@ class JaccardJoin:
     def _tile_pairs(self, prefixes: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs from different `part`s that share a tile and pass all bounds.
 
-        One of the two lies outside the shingle's largest part, so only such documents probe.
+        One of the two lies outside the shingle's largest part, so only such documents probe. And the
+        smaller one has the shingle early enough for a partner of its own size, so documents that have
+        it late, such as pages that share a template and little else, never meet each other.
         """
+        is_early = f"{100 + self.min_percent} * (size - rank) >= {2 * self.min_percent} * size"
         mixed = (
             prefixes.groupBy("shingle", "part")
-            .count()
+            .agg(F.count("*").alias("count"), F.expr(f"any({is_early}) AS has_early"))
             .groupBy("shingle")
             .agg(
                 F.expr("max_by(part, struct(count, part)) AS largest"),
                 F.expr(f"ceil(sum(count) / {self.block_size}) AS n_blocks"),
-                F.count("*").alias("n_parts"),
+                F.expr("count(*) > 1 AND any(has_early) AS has_pairs"),
             )
-            .where("n_parts > 1")
+            .where("has_pairs")
         )
         members = materialize(join_summary(prefixes, mixed, ["shingle"]).join(sets.select("id", "bitmap"), "id"))
-        fields = ("id", "part", "size", "rank", "bitmap")
+        fields, key = ("id", "part", "size", "rank", "bitmap"), ["shingle", "band", "block", "is_early"]
         tiles = members.selectExpr(
-            "shingle", f"{_band('size')} AS band", "pmod(xxhash64(id), n_blocks) AS block", *_side("a", *fields)
-        )
+            "*", f"{_band('size')} AS band", "pmod(xxhash64(id), n_blocks) AS block", f"{is_early} AS is_early"
+        ).selectExpr(*key, *_side("a", *fields))
         bands = f"sequence({_band(self._min_overlap('size'))}, {_band(f'size * 100 div {self.min_percent}')})"
         probes = (
             members.where("part != largest")
             .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
-            .selectExpr("shingle", f"explode({bands}) AS band", "block", "largest", *_side("b", *fields))
+            .selectExpr("*", f"explode({bands}) AS band")
+            .selectExpr("*", f"explode(if({is_early}, array(true, false), array(true))) AS is_early")
+            .selectExpr(*key, "largest", *_side("b", *fields))
         )
         once = F.expr("a_part != b_part AND (a_part = largest OR a_id < b_id)")
         # In the tile of a pair's first common shingle, nothing of lower rank is common.
         in_reach = self._reaches_threshold("least(a_size - a_rank, b_size - b_rank)")
-        pairs = probes.join(tiles, ["shingle", "band", "block"]).where(once & in_reach & self._bitmaps_allow())
+        pairs = probes.join(tiles, key).where(once & in_reach & self._bitmaps_allow())
         swapped = "struct(b_id AS a_id, b_part AS a_part, a_id AS b_id, a_part AS b_part)"
         ordered = pairs.selectExpr(f"if(a_id < b_id, struct(a_id, a_part, b_id, b_part), {swapped}) AS pair")
         return ordered.select("pair.*").distinct()
@@ -193,14 +207,14 @@ class JaccardJoin:
         columns = pairs.columns
         for side in "ba":
             pairs = pairs.join(sets.selectExpr(*_side(side, *sets.columns)), f"{side}_id")
-        overlap = F.arrow_udf(_overlaps, "bigint")("a_shingles", "b_shingles")
+        overlap = F.arrow_udf(overlaps, "bigint")("a_shingles", "b_shingles")
         links = with_columns_once(pairs.where(self._bitmaps_allow()), {"overlap": overlap})
         jaccard = "overlap / (a_size + b_size - overlap) AS jaccard"
         return links.where(self._reaches_threshold("overlap")).selectExpr(*columns, jaccard)
 
     def _bitmaps_allow(self) -> Column:
         """A bit in which the bitmaps differ stands for a shingle that only one set has."""
-        differing = " + ".join(f"bit_count(a_bitmap[{i}] ^ b_bitmap[{i}])" for i in range(_BITMAP_WORDS))
+        differing = " + ".join(f"bit_count(a_bitmap[{i}] ^ b_bitmap[{i}])" for i in range(BITMAP_WORDS))
         return self._reaches_threshold(f"least(a_size, b_size, (a_size + b_size - ({differing})) div 2)")
 
     def _reaches_threshold(self, overlap: str) -> Column:
@@ -230,17 +244,3 @@ def _pairs_with_hubs(prefixes: DataFrame) -> DataFrame:
 def _rooted(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
     joined = rows.join(roots.withColumnRenamed("node", node), node, "left")
     return joined.withColumn(name, F.coalesce("root", node)).drop("root")
-
-
-def _bitmaps(shingles: pa.Array) -> pa.Array:
-    """Every shingle flips one bit, chosen by its hash."""
-    bits = (shingles.flatten().to_numpy().view(np.uint64) >> 32) % (64 * _BITMAP_WORDS)
-    bitmaps = np.zeros((len(shingles), _BITMAP_WORDS), np.uint64)
-    np.bitwise_xor.at(bitmaps, (shingles.value_parent_indices().to_numpy(), bits // 64), 1 << bits % 64)
-    return pa.ListArray.from_arrays(np.arange(len(shingles) + 1) * _BITMAP_WORDS, bitmaps.ravel().view(np.int64))
-
-
-def _overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
-    """The number of values that two sorted, non-empty arrays share."""
-    arrays = ((a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(left, right))
-    return pa.array([np.count_nonzero(a.take(a.searchsorted(b), mode="clip") == b) for a, b in arrays], pa.int64())

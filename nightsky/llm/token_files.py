@@ -29,9 +29,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from nightsky.llm import addressable_codes
 from nightsky.llm.addressable_codes import CodeReader
+from nightsky.llm.batches import SLICE_BYTES, per_worker, slices
 from nightsky.llm.columns import TEXT
 from nightsky.llm.ordering import running_totals
-from nightsky.llm.word_cache import IDS, SLICE_BYTES, WordCache, per_worker, slices
+from nightsky.llm.word_cache import IDS, WordCache
 from nightsky.sources.folder import Folder
 from nightsky.sources.scratch import materialize, temporary_tables
 

@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightsky.llm.batches import slices
 from nightsky.llm.columns import TEXT
 from nightsky.llm.learning import Adam, labelled_sample, sigmoid
 from nightsky.llm.terms import count_terms
-from nightsky.llm.word_cache import slices
 from nightsky.sources.scratch import materialize_with, temporary_tables
 
 _STEPS = 600

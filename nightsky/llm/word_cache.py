@@ -3,19 +3,15 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
 # How byte-level BPE splits a text into the pieces that it encodes separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 IDS = pa.list_(pa.int32())
-SLICE_BYTES = 4 << 20
 
 # Bytes that cannot start white space: all but the space, control codes and the UTF-8 leads of Unicode's other spaces.
 _STARTS_WORD = np.ones(256, bool)
@@ -24,28 +20,6 @@ _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 
-def per_worker(spark: SparkSession, build: Callable, vocabulary: object) -> Callable:
-    """Broadcast a vocabulary. The result gives `build(vocabulary)`, which a Python worker keeps between tasks."""
-    slot = spark.sparkContext.broadcast({"vocabulary": vocabulary})
-
-    def built():
-        if "built" not in slot.value:
-            slot.value["built"] = build(slot.value["vocabulary"])
-        return slot.value["built"]
-
-    return built
-
-
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of whole texts with about `max_bytes` each, to bound the memory of a step."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1))
-    for start, stop in pairwise([*cuts.tolist(), len(texts)]):
-        yield slice(start, stop)
-    # A worker lives on between tasks, and would keep what it has freed.
-    pa.default_memory_pool().release_unused()
-
-
 class WordCache:
     """Remembers the ids of about `max_words` words for an encoder that splits by `SPLIT_PATTERN`.
 

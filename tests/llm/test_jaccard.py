@@ -51,7 +51,7 @@ def test_components_equal_brute_force(spark, join):
     sets, links = brute_force(texts, join)
     lowest = lowest_reachable(texts, links)
     result = join.components(documents(spark, texts.items())).drop("class_id").collect()
-    assert sorted(result) == [(doc_id, len(sets[doc_id]), lowest[doc_id]) for doc_id in texts]
+    assert sorted(result) == [(doc_id, len(sets[doc_id]), lowest[doc_id], 1) for doc_id in texts]
 
 
 def test_every_link_between_classes_is_found_once(spark):
@@ -74,6 +74,13 @@ def test_deduplication_keeps_one_of_a_crowd_and_all_odd_rows(spark):
     assert_carried(kept)
 
 
+def test_pages_of_one_template_are_linked_only_through_the_bare_template(spark):
+    pages = [(i, f"{prose(7, 170)} {prose(100 + i, 30)}") for i in range(1, 300)]
+    for rows, n_components in ((pages, 299), ([*pages, (0, prose(7, 170))], 1)):
+        components = JaccardJoin().components(documents(spark, rows))
+        assert components.select("component_id").distinct().count() == n_components
+
+
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin().deduplicate(documents(spark, [])).collect() == []
 
