@@ -59,4 +59,5 @@ class Carried:
     def restore(self, rows: DataFrame, *added: str) -> DataFrame:
         """The original columns of `rows`, then those `added`, which replace any of the same name."""
         pairs = zip(self._neutral, self._names)
-        return rows.select(*(F.col(neutral).alias(name) for neutral, name in pairs if name.lower() not in added), *added)
+        originals = [F.col(neutral).alias(name) for neutral, name in pairs if name.lower() not in added]
+        return rows.select(*originals, *added)

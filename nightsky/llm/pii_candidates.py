@@ -14,7 +14,8 @@ def digits(value: str) -> str:
 
 
 def passes_luhn(value: str) -> str:
-    terms = "(digit, i) -> if(i % 2 = 0, ascii(digit) - 48, get(array(0, 2, 4, 6, 8, 1, 3, 5, 7, 9), ascii(digit) - 48))"
+    doubled = "array(0, 2, 4, 6, 8, 1, 3, 5, 7, 9)"
+    terms = f"(digit, i) -> if(i % 2 = 0, ascii(digit) - 48, get({doubled}, ascii(digit) - 48))"
     backwards = f"reverse(regexp_extract_all({value}, '[0-9]', 0))"
     return f"aggregate(transform({backwards}, {terms}), 0L, (total, term) -> total + term) % 10 = 0"
 

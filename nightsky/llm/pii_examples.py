@@ -26,7 +26,8 @@ _ALPHABETS = {
 _PHONES = ("### ### ####", "##########", "0### #######", "0# ## ## ## ##", "###-###-####", "###.###.####")
 _LONG_NUMBERS = ("4###############", "5### #### #### ####", "4###-####-####-####")
 _IDS = ("#########", "### ## ####", "############")
-_KEYS = ("^" * 32, "^" * 40, "^" * 64, "#" + "*" * 15, "*" * 20 + "#" + "*" * 15, "^^^^^^^^-^^^^-4^^^-^^^^-^^^^^^^^^^^^")
+_UUID = "^^^^^^^^-^^^^-4^^^-^^^^-^^^^^^^^^^^^"
+_KEYS = ("^" * 32, "^" * 40, "^" * 64, "#" + "*" * 15, "*" * 20 + "#" + "*" * 15, _UUID)
 _NO_CUE = ("", "", "see ", "use ", '"', "| ", "value = ")
 
 # Whether it is personal, its masks, and what may stand before it.
@@ -77,7 +78,8 @@ def made_up_examples(spark: SparkSession, count: int = 8000, seed: int = 0) -> D
     }
     span = "named_struct('start', length(head), 'stop', length(head) + length(value))"
     rows = with_columns_once(with_columns_once(spark.range(count), {"family": pick(families, "-5")}), parts)
-    return rows.selectExpr("concat(head, value, tail) AS text", f"if(family.is_personal, array({span}), array()) AS spans")
+    spans = f"if(family.is_personal, array({span}), array()) AS spans"
+    return rows.selectExpr("concat(head, value, tail) AS text", spans)
 
 
 def _constant(value: object, kind: str = "array<string>") -> str:

@@ -196,7 +196,8 @@ def utf8_step(pending: bytes, data: bytes) -> tuple[bytes, bytes]:
     """Read `data` after an unfinished character. Returns the new unfinished one and the valid UTF-8 completed."""
     done = b""
     for byte in data:
-        if pending and byte not in (_SECOND_BYTE.get(pending[0], _CONTINUATION) if len(pending) == 1 else _CONTINUATION):
+        expected = _SECOND_BYTE.get(pending[0], _CONTINUATION) if len(pending) == 1 else _CONTINUATION
+        if pending and byte not in expected:
             pending, done = b"", done + _REPLACEMENT
         pending += _BYTES[byte]
         lead = pending[0]

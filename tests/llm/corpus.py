@@ -43,7 +43,7 @@ def prose(seed, n_words=80):
 def documents(spark, rows, clashing=False):
     """A table from tuples of doc_id, text and optionally source."""
     records = [
-        {"doc_id": doc_id, "text": text, "source": source[0] if source else "web", "n_chars": text and len(text) or None}
+        {"doc_id": doc_id, "text": text, "source": (*source, "web")[0], "n_chars": len(text) if text else None}
         for doc_id, text, *source in rows
     ]
     table = pa.Table.from_pylist(records, SCHEMA)

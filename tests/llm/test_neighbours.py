@@ -7,7 +7,8 @@ from nightsky.llm.neighbours import balanced_parts, build_index, neighbour_graph
 
 
 def embeddings(spark, rows):
-    return spark.createDataFrame([(*row, 0, 0) for row in rows], "vec_id long, embedding array<double>, vector int, partition int")
+    schema = "vec_id long, embedding array<double>, vector int, partition int"
+    return spark.createDataFrame([(*row, 0, 0) for row in rows], schema)
 
 
 def clustered(count):

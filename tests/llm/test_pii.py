@@ -41,7 +41,8 @@ def model(spark):
 
 def test_base_spans_equal_the_plain_rules(spark, model):
     rng = random.Random(0)
-    bits = [*"@@..-+ 0(_%😀é\n", "a@b.c", "x", "256", "1.2.3.4", "000000000007", "4111 1111 1111 1111", "+1 555 010 0199"]
+    bits = [*"@@..-+ 0(_%😀é\n", "a@b.c", "x", "256", "1.2.3.4", "000000000007"]
+    bits += ["4111 1111 1111 1111", "+1 555 010 0199"]
     rows = [*odd_rows(), *((100 + i, "".join(rng.choices(bits, k=i % 40))) for i in range(1500))]
     found = model.find(documents(spark, rows, clashing=True)).collect()
     assert len(found) == len(rows)
@@ -72,8 +73,8 @@ def test_context_and_format_decide_what_else_is_redacted(spark, model):
 
 def test_precision_and_recall_on_fresh_examples(spark, model):
     rows = model.find(made_up_examples(spark, 1500, seed=1).withColumnRenamed("spans", "truth")).collect()
-    personal = [row for row in rows if row.truth]
-    covered = [any(s.start <= row.truth[0].start and s.stop >= row.truth[0].stop for s in row.spans) for row in personal]
+    personal = [(row.truth[0], row.spans) for row in rows if row.truth]
+    covered = [any(span.start <= true.start and span.stop >= true.stop for span in spans) for true, spans in personal]
     false_alarms = [any(span.kind not in PLAIN_RULES for span in row.spans) for row in rows if not row.truth]
     assert np.mean(covered) > 0.97 and np.mean(false_alarms) < 0.03
 

@@ -9,11 +9,15 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from nightsky.llm import queries
-from nightsky.llm.definitions import QUALITY_VERDICTS_SQL
-from tests.llm.corpus import documents, odd_rows, prose
+from nightsky.llm.bpe import read_ranks
+from nightsky.llm.definitions import JACCARD_COMPONENTS_SQL, QUALITY_VERDICTS_SQL
+from tests.llm.corpus import documents, odd_rows, prose, split_words, tokenizer_file
+from tests.llm.test_bpe import library
+from tests.llm.test_mixing import reshared_targets
 from tests.llm.test_neighbours import brute_force
 from tests.llm.test_pii import base_spans
 
@@ -26,6 +30,53 @@ def assert_no_python(result):
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", result._jdf.queryExecution().executedPlan().toString())
 
 
+@pytest.fixture(scope="module")
+def texts(data_dir):
+    table = pd.read_parquet(f"{data_dir}/documents.parquet")
+    return dict(sorted(zip(table.doc_id, table.text.fillna(""))))
+
+
+def test_token_files_hold_what_the_tokenizer_gives(spark, data_dir, texts):
+    tokenizer, start, expected = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), 0, []
+    tokenizer.encode_special_tokens = True
+    for doc_id, text in texts.items():
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert sorted(queries.addressable_tokens(spark, data_dir).collect()) == expected
+
+
+def test_bpe_digests_match_tiktoken(spark, data_dir, texts):
+    encode = library(read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))).encode_ordinary
+    encoded = ((doc_id, text, encode(text)) for doc_id, text in texts.items())
+    expected = [(doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(text)) for doc_id, text, ids in encoded]
+    assert sorted(queries.bpe_round_trip(spark, data_dir).collect()) == expected
+
+
+def test_jaccard_components_match_their_sql(spark, data_dir):
+    expected = duckdb.read_parquet(f"{data_dir}/documents.parquet").query("documents", JACCARD_COMPONENTS_SQL)
+    result = queries.jaccard_components(spark, data_dir).select(expected.columns)
+    assert sorted(result.collect()) == sorted(expected.fetchall())
+
+
+def test_the_mix_shares_out_all_words(spark, data_dir, texts):
+    result = queries.source_mix(spark, data_dir)
+    mix = result.toPandas()
+    assert dict(zip(mix.doc_id, mix["size"])) == {doc_id: len(split_words(text)) for doc_id, text in texts.items()}
+    sources = mix.groupby("source", dropna=False).agg({"size": "sum", "taken": "sum", "target": "max"}).reset_index()
+    targets = reshared_targets(dict(sources["size"]), {place: (5, 2, 1)[place % 3] for place in sources.index})
+    assert dict(sources.target) == pytest.approx(targets) and dict(sources.taken) == pytest.approx(targets, rel=0.1)
+    assert_no_python(result)
+
+
+def test_shards_hold_every_text_once_in_even_gapless_runs(spark, data_dir, texts):
+    rows = queries.hilbert_shards(spark, data_dir).collect()
+    contents = {doc_id: text.encode() for doc_id, text in texts.items()}
+    assert sorted(row[:3] for row in rows) == [(n, len(text) + 1, zlib.crc32(text)) for n, text in contents.items()]
+    slots = [sorted(row.slot for row in rows if row.shard == shard) for shard in range(8)]
+    assert all(own == list(range(len(own))) and abs(len(own) - len(rows) / 8) < 1 for own in slots)
+
+
 def test_quality_verdicts_match_their_sql(spark, data_dir):
     result = queries.quality_verdicts(spark, data_dir)
     expected = duckdb.read_parquet(f"{data_dir}/documents.parquet").query("documents", QUALITY_VERDICTS_SQL)
@@ -33,8 +84,7 @@ def test_quality_verdicts_match_their_sql(spark, data_dir):
     assert_no_python(result)
 
 
-def test_personal_data_digests_match_the_plain_rules(spark, data_dir):
-    texts = pd.read_parquet(f"{data_dir}/documents.parquet").set_index("doc_id").text
+def test_personal_data_digests_match_the_plain_rules(spark, data_dir, texts):
     result = queries.personal_data(spark, data_dir)
     rows = result.collect()
     assert len(rows) == len(texts)
@@ -48,7 +98,7 @@ def test_personal_data_digests_match_the_plain_rules(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("query", "label", "modulus", "remainder", "least_area"),
-    [(queries.toxicity_scores, "toxic", 3, 1, 0.8), (queries.compression_quality, "quality", 5, 0, 0.95)],
+    [(queries.toxicity_scores, "toxic", 3, 1, 0.85), (queries.compression_quality, "quality", 5, 0, 0.95)],
 )
 def test_scores_rank_held_out_documents(spark, data_dir, query, label, modulus, remainder, least_area):
     scores = query(spark, data_dir).toPandas()
@@ -60,6 +110,7 @@ def test_scores_rank_held_out_documents(spark, data_dir, query, label, modulus,
 
 def test_neighbours_reach_their_recall(spark, data_dir):
     table = pd.read_parquet(f"{data_dir}/embeddings.parquet").sort_values("vec_id")
+    table = table[[vector is not None and np.isfinite(vector).all() and vector.any() for vector in table.embedding]]
     ids = table.vec_id.to_numpy()
     nearest = brute_force(np.stack(table.embedding).astype(float), np.flatnonzero(ids % 100 == 0))
     truth = {(ids[query], ids[row]) for query, _, row, _ in nearest}
