@@ -14,7 +14,7 @@ from nightsky.llm.jaccard import JaccardJoin
 from nightsky.llm.pii import fit_pii
 from nightsky.llm.pii_examples import made_up_examples
 from nightsky.llm.queries import SOURCE_WEIGHTS, bpe_digests, read_corpus_table
-from nightsky.sources.scratch import materialize_result
+from nightsky.sources.scratch import scratch_folder, temporary_tables
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,15 +52,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each is written as Parquet, and only the last one's table is kept."""
-
-    def through(stages: list) -> DataFrame:
-        if not stages:
-            return read_corpus_table(spark, sf_dir, "documents")
-        *earlier, (_, stage) = stages
-        return materialize_result(lambda: stage(spark, through(earlier), sf_dir))
-
-    return through(STAGES)
+    """Apply the stages to `documents`. Each is written as Parquet, which goes once the next has been written."""
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        table = scratch_folder(spark, name)
+        with temporary_tables():
+            stage(spark, docs, sf_dir).write.parquet(table.path)
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.parquet(table.path), table
+    return docs
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
