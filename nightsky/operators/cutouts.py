@@ -9,17 +9,23 @@ from nightsky.functions.criteria import whole
 from nightsky.functions.pixels import SIDE, cutout_struct, mosaic, sun_aligned, windowed_centroid
 from nightsky.operators.grid import with_covered_cells
 from nightsky.operators.hot_groups import join_summary
-from nightsky.sources.schemas import STACK_KEY
+from nightsky.sources.schemas import IS_WHOLE, STACK_KEY
 
 TILE_SIDE = 16
 
 
 def landed_exposures(tiles: DataFrame) -> DataFrame:
-    """Each exposure with a whole tile: a hash of which tiles these are, and the `dates` they are filed under."""
-    places = whole(tiles).select("expid", "tile_x", "tile_y", "night_date").distinct()
-    return places.groupBy("expid").agg(
-        F.expr("bit_xor(xxhash64(tile_x, tile_y)) AS tiles_hash"), F.collect_set("night_date").alias("dates")
-    )
+    """Each exposure with a tile: a hash of which tiles these are, and the `dates` they are filed under.
+
+    No pixel is read.
+    """
+    listing = F.expr("sum(bigint(hash(tile_x, tile_y))) AS tiles_hash")
+    return tiles.groupBy("expid").agg(listing, F.collect_set("night_date").alias("dates"))
+
+
+def failed_downloads(tiles: DataFrame) -> DataFrame:
+    """Each exposure that has tiles which are not whole, with their number `n_failed`."""
+    return tiles.where(f"NOT {IS_WHOLE}").groupBy("expid").agg(F.count("*").alias("n_failed"))
 
 
 def with_angular_side(detections: DataFrame, exposures: DataFrame, arcmin: float) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightsky.operators import upkeep
 from nightsky.operators.lookups import distinct_nights
@@ -104,7 +105,7 @@ def remove_orphans(catalog: Catalog, measurements: bool = True) -> DataFrame:
     Returns the cutouts, measurements and listed files among them.
     """
     detections, cutouts, files = map(catalog.read, ("detections", "cutouts", "product_files"))
-    photometry = catalog.read("photometry").where(str(measurements))
+    photometry = catalog.read("photometry").where(F.lit(measurements))
     held = [rows.select("foundid") for rows in (files, photometry, *map(catalog.read, _ONE_PER_DETECTION))]
     held += [catalog.read(name).selectExpr("explode(members)") for name in _ONE_PER_STACK]
     gone = materialize(reduce(DataFrame.union, held).join(detections, "foundid", "left_anti").distinct())

@@ -18,6 +18,7 @@ from nightsky.functions.criteria import whole
 from nightsky.operators import upkeep
 from nightsky.operators.cutouts import (
     extract_cutouts,
+    failed_downloads,
     landed_exposures,
     sun_aligned_images,
     with_angular_side,
@@ -36,6 +37,8 @@ from nightsky.sources.tables import conform
 # The catalog property with the size of new cutouts. Without it they have the standard number of pixels.
 CUTOUT_ARCMIN = "cutout_arcmin"
 
+_ALL_DATES = "array_distinct(flatten(collect_set(dates)))"
+
 
 @temporary_tables()
 def cut_out(
@@ -54,15 +57,17 @@ def cut_out_due(catalog: Catalog, tiles: DataFrame) -> None:
     """`cut_out` on the nights that have changed or for which other tiles have landed. No other night is opened."""
     landed, nights = materialize(landed_exposures(tiles)), catalog.nights_due(Backlog.PROCESSING)
     if nights is not None:
-        seen = catalog.read("searched_exposures").withColumnRenamed("tiles_hash", "seen").join(landed, "expid")
-        nights = sorted({*nights, *distinct_nights(seen.where("NOT seen <=> tiles_hash"))})
+        nights = sorted({*nights, *_nights_with_other_tiles(catalog, tiles, landed)})
+    scope = Scope(nights=nights)
+
+    def note_tiles() -> None:
+        searched = scope.read(catalog, "detections").select("expid", "nightid").distinct()
+        searched, dates = materialize_with(searched.join(landed, "expid", "left"), _ALL_DATES)
+        failed = failed_downloads(_on_dates(tiles, dates))
+        catalog.replace("searched_exposures", searched.join(failed, "expid", "left"), nights)
+
     if nights != []:
-        scope = Scope(nights=nights)
-        searched = scope.read(catalog, "detections").select("expid", "nightid").distinct().join(landed, "expid", "left")
-        catalog.together(
-            partial(_cut, catalog, tiles, landed, scope, force=False, arcmin=None),
-            partial(catalog.replace, "searched_exposures", searched, nights),
-        )
+        catalog.together(partial(_cut, catalog, tiles, landed, scope, force=False, arcmin=None), note_tiles)
 
 
 def store_cutouts(catalog: Catalog, cutouts: DataFrame) -> DataFrame:
@@ -77,18 +82,18 @@ def store_cutouts(catalog: Catalog, cutouts: DataFrame) -> DataFrame:
     stored = scope.read(catalog, "cutouts").join(cutouts, "foundid", "left_semi")
     stored = materialize(stored.select("foundid", "content_hash", "is_whole"))
     replaced = stored.join(cutouts, ["foundid", "content_hash"], "left_anti")
-    kinds = {row.is_whole for row in replaced.select("is_whole").distinct().collect()}
+    n_whole, n_failed = replaced.selectExpr("count_if(is_whole)", "count_if(NOT is_whole)").first()
     with catalog.transaction():
-        if True in kinds:
+        if n_whole:
             outdated = materialize(whole(replaced).select("foundid"))
             measured = scope.read(catalog, "photometry").where("is_own").join(outdated, "foundid", "left_semi")
             catalog.together(
                 partial(cleanup.remove_images, catalog, outdated, scope),
                 partial(cleanup.replace_measurements, catalog, measured),
             )
-        failed_downloads = scope.partitions(catalog, "cutouts") if False in kinds else ()
+        with_failed_ones = scope.partitions(catalog, "cutouts") if n_failed else ()
         changed = cutouts.join(stored, ["foundid", "content_hash"], "left_anti")
-        return catalog.upsert("cutouts", changed, replaced.select("foundid"), failed_downloads)
+        return catalog.upsert("cutouts", changed, replaced.select("foundid"), with_failed_ones)
 
 
 @temporary_tables()
@@ -169,13 +174,28 @@ def _cut(
     if not force:
         waiting = waiting.join(stored.selectExpr("foundid", "has_gaps", "side AS stored_side"), "foundid", "left")
         waiting = waiting.where("has_gaps IS NOT FALSE").withColumn("side", F.coalesce("stored_side", "side"))
-    waiting, dates = materialize_with(waiting, "array_distinct(flatten(collect_set(dates)))")
+    waiting, dates = materialize_with(waiting, _ALL_DATES)
     if not dates:
         return stored.limit(0)
     # A landing folder need not keep the tiles that an earlier cut has used.
     earlier = stored.where("side IS NOT NULL").join(waiting, "foundid", "left_semi")
     waiting = waiting.join(earlier.selectExpr("foundid", "side", "pixels AS earlier"), ["foundid", "side"], "left")
-    return store_cutouts(catalog, extract_cutouts(waiting, tiles.where(F.col("night_date").isin(dates))))
+    return store_cutouts(catalog, extract_cutouts(waiting, _on_dates(tiles, dates)))
+
+
+def _nights_with_other_tiles(catalog: Catalog, tiles: DataFrame, landed: DataFrame) -> list[int]:
+    """A repeated download can replace a failed tile without changing the listing, so failures are counted again."""
+    seen = catalog.read("searched_exposures").withColumnsRenamed({"tiles_hash": "seen", "n_failed": "had_failed"})
+    seen = seen.join(landed, "expid").withColumn("dates", F.expr("if(had_failed > 0, dates, NULL)"))
+    nights, dates = seen.selectExpr("collect_set(nightid) FILTER (WHERE NOT seen <=> tiles_hash)", _ALL_DATES).first()
+    if dates:
+        retried = seen.where("had_failed > 0").join(failed_downloads(_on_dates(tiles, dates)), "expid", "left")
+        nights += distinct_nights(retried.where("NOT had_failed <=> n_failed"))
+    return nights
+
+
+def _on_dates(tiles: DataFrame, dates: list) -> DataFrame:
+    return tiles.where(F.col("night_date").isin(dates))
 
 
 def _finished_products(catalog: Catalog, scope: Scope) -> DataFrame:

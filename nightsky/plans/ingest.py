@@ -159,19 +159,22 @@ def load_ephemerides(
 
 
 @temporary_tables()
-def merge_samples(catalog: Catalog, samples: DataFrame) -> None:
-    """Store samples in place of those with the same object and time. Only periods that lose one are rewritten.
+def merge_samples(catalog: Catalog, samples: DataFrame, alone: bool = False) -> None:
+    """Store samples in place of those with the same object and time or, if `alone`, of all with the same object.
 
-    Delivered ephemerides are not filed by period yet, so the first merge lays all of them out.
+    Only periods that lose a sample are rewritten. Delivered ephemerides are not filed by period yet,
+    so the first merge lays all of them out.
     """
     stored, samples = catalog.read("ephemerides"), samples.select(*catalog.read_plain("ephemerides").columns)
+    replacing = samples.select("objid").distinct() if alone else samples.select(*_SAMPLE)
     is_delivered = catalog.is_attached("ephemerides")
-    kept = (stored if is_delivered else stored.join(samples, "objid", "left_semi")).join(samples, _SAMPLE, "left_anti")
+    concerned = stored if is_delivered else stored.join(samples, "objid", "left_semi").where(F.lit(not alone))
+    kept = concerned.join(replacing, replacing.columns, "left_anti")
     placed = in_periods(materialize(kept.drop("period").distinct().unionByName(samples)))
     if is_delivered:
         catalog.replace("ephemerides", placed)
     else:
-        catalog.upsert("ephemerides", placed.join(kept, [*_SAMPLE, "period"], "left_anti"), samples.select(*_SAMPLE))
+        catalog.upsert("ephemerides", placed.join(kept, [*_SAMPLE, "period"], "left_anti"), replacing)
 
 
 @temporary_tables()

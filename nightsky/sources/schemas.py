@@ -131,7 +131,9 @@ SEARCH_RESULTS = {
         NIGHT,
     ),
     # Under which nights an exposure's detections are filed, and which tiles they were last cut from.
-    "searched_exposures": Table("expid bigint, nightid bigint, tiles_hash bigint", ("expid", "nightid"), NIGHT),
+    "searched_exposures": Table(
+        "expid bigint, nightid bigint, tiles_hash bigint, n_failed bigint", ("expid", "nightid"), NIGHT
+    ),
 }
 
 IMAGE_PRODUCTS = {

@@ -142,23 +142,19 @@ def ephemeris_updates(catalog: Catalog, detections: DataFrame, interval: str | N
 
     def apply(batch: DataFrame) -> None:
         ends = materialize(read_current(catalog, "track_ends", batch.select("objid").distinct()))
-        recent, history = batch.unionByName(ends), batch.unionByName(catalog.read("uncertainty_track"))
-
-        def judge() -> None:
-            late = batch.join(ends.select("objid", place.alias("end")), "objid").where(place < F.col("end"))
-            late = materialize(late.select("objid").distinct())
-            catalog.append("update_flags", abrupt_drops(recent.join(late, "objid", "left_anti")))
-            if not late.isEmpty():
-                stretch = history_around(history, batch.join(late, "objid", "left_semi"))
-                flags = abrupt_drops(stretch).join(stretch.where("is_lead_in"), "foundid", "left_anti")
-                judged = stretch.where("NOT is_lead_in")
-                catalog.upsert("update_flags", flags, judged.select("foundid"), distinct_nights(judged))
-
+        recent = batch.unionByName(ends)
+        late = batch.join(ends.select("objid", place.alias("end")), "objid").where(place < F.col("end"))
+        late = materialize(late.select("objid").distinct())
         last = recent.groupBy("objid").agg(F.max_by(F.struct(*TRACK_COLUMNS), place).alias("last")).select("last.*")
         catalog.together(
-            judge,
+            lambda: catalog.append("update_flags", abrupt_drops(recent.join(late, "objid", "left_anti"))),
             partial(catalog.append, "uncertainty_track", batch),
             partial(upsert_current, catalog, "track_ends", last),
         )
+        if not late.isEmpty():
+            stretch = history_around(catalog.read("uncertainty_track"), batch.join(late, "objid", "left_semi"))
+            flags = abrupt_drops(stretch).join(stretch.where("is_lead_in"), "foundid", "left_anti")
+            judged = stretch.where("NOT is_lead_in")
+            catalog.upsert("update_flags", flags, judged.select("foundid"), distinct_nights(judged))
 
     return start_stream(detections.select(*TRACK_COLUMNS), catalog, "update_flags", apply, interval=interval)

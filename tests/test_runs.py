@@ -113,10 +113,13 @@ def test_a_corrected_date_leaves_no_night_behind(spark, archive, tiles):
     assert [count for _, count in tuples(archive.read("nights"), "night_date", "exposures")] == [1, 1, 3, 2]
 
 
-def test_tiles_split_over_two_runs_give_the_tables_of_one_run(spark, after_daily_run, tmp_path):
+@pytest.mark.parametrize("fail_first", [False, True])
+def test_tiles_split_over_two_runs_give_the_tables_of_one_run(spark, after_daily_run, tmp_path, fail_first):
     catalog = following_29p(spark, tmp_path)
     late = [tile for tile in TILES if tile["expid"] == 5 and tile["tile_x"] == 1]
     early = [tile for tile in TILES if tile not in late]
+    if fail_first:
+        early, late = early + [tile | {"pixels": None} for tile in late], TILES
     runs.daily_run(catalog, table(spark, "pointing_feed", SHOTS), table(spark, "image_tiles", early))
     assert catalog.read("photometry").where("mag IS NULL").count() == 1
     runs.daily_run(catalog, table(spark, "pointing_feed", []), table(spark, "image_tiles", late))
