@@ -71,9 +71,9 @@ def _quantised(rows: DataFrame, column: str, bits: int) -> Column:
     counts, (n_rows,) = running_totals(counts, ["value"], "count")
     cell = F.expr(f"(2 * count_before + count) * {1 << bits} div {2 * max(n_rows, 1)}")
     starts = sorted(counts.where("value IS NOT NULL").groupBy(cell).agg(F.min("value")).collect())
-    if not starts:
-        return F.lit(0).cast("bigint")
-    lowest = F.lit([value for _, value in starts]).cast(f"array<{dict(rows.dtypes)[column]}>")
+    # Also without any value the cell stays a function of the row: the optimizer would copy a constant
+    # into every step of the curve, exponentially often.
+    lowest = F.array(*(F.lit(value) for _, value in starts)).cast(f"array<{dict(rows.dtypes)[column]}>")
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(lowest, passed + step - 1) <= F.col(column), passed + step).otherwise(passed)

@@ -45,3 +45,10 @@ def test_file_statistics_prune_on_either_dimension(spark, tmp_path):
 def test_fewer_rows_than_shards(spark, tmp_path, n_rows):
     table = documents(spark, [(i, "text") for i in range(n_rows)])
     assert [row.slot for row in write_shards(table, str(tmp_path / "shards"), ["source"], 8).collect()] == [0] * n_rows
+
+
+@pytest.mark.parametrize("n_rows", [0, 4])
+def test_dimensions_without_any_value(spark, n_rows):
+    table = documents(spark, [(i, None, None) for i in range(n_rows)])
+    sharded = hilbert_shards(table, ("lang", "source", "n_chars"), 2).select("doc_id", "curve_index", "shard", "slot")
+    assert sorted(sharded.collect()) == [(i, 0, i // 2, i % 2) for i in range(n_rows)]
