@@ -29,7 +29,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from nightsky.llm import addressable_codes
 from nightsky.llm.addressable_codes import CodeReader
-from nightsky.llm.batches import SLICE_BYTES, per_worker, slices
+from nightsky.llm.batches import SLICE_BYTES, per_worker, slices, small_batches
 from nightsky.llm.columns import TEXT
 from nightsky.llm.ordering import running_totals
 from nightsky.llm.word_cache import IDS, WordCache
@@ -92,7 +92,8 @@ def write_tokens(
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     files = ordered.mapInArrow(write, "file string, n_tokens bigint")
     # Sorting samples its input. Stored first, the files are not written again for that.
-    listed, _ = running_totals(materialize(files), ["file"], "n_tokens")
+    with small_batches(spark):
+        listed, _ = running_totals(materialize(files), ["file"], "n_tokens")
     listed.selectExpr("file", "n_tokens_before AS start", "n_tokens").write.parquet(f"{path}/manifest")
 
 
