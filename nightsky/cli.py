@@ -125,7 +125,7 @@ def recut(catalog, folder, arcmin=5.0, targets=None):
 @_command
 def run_stage(catalog, stage, targets=None, date=None, force=False):
     """Run one of the stages that follow the cutouts."""
-    _STAGES[stage](catalog, Scope.of(catalog, targets, date), force)
+    _STAGES[stage](catalog, Scope.of(catalog, targets, date).located(catalog), force)
 
 
 @_command

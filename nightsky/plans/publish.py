@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from nightsky.functions.dates import Date, utc_date
 from nightsky.operators.hot_groups import join_summary
 from nightsky.operators.lightcurves import numbered_measurements
-from nightsky.operators.lookups import distinct_nights, night_ids, photometry_of, with_designation, with_photometry
+from nightsky.operators.lookups import distinct_nights, night_ids, with_designation, with_photometry
 from nightsky.operators.report import Report
 from nightsky.operators.sky import sky_maps
 from nightsky.operators.stacks import stackable
@@ -125,9 +125,8 @@ def publish_night(catalog: Catalog, date: Date) -> DataFrame:
 @temporary_tables()
 def export_lightcurves(catalog: Catalog, path: str, scope: Scope = EVERYTHING) -> None:
     """Write the photometry in scope as CSV files into the new folder `path`."""
+    scope = scope.located(catalog)
     detections, photometry = scope.read(catalog, "detections"), scope.read(catalog, "photometry")
-    if scope.targets is not None:
-        photometry = photometry_of(detections, photometry)
     write_lightcurves(numbered_measurements(detections, photometry, catalog.read("objects")), path)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nightsky.functions.dates import Date, Span, in_span
 from nightsky.operators.lookups import is_among, night_ids, object_ids_by_name, on_nights
 from nightsky.sources.catalog import Backlog, Catalog
+from nightsky.sources.scratch import materialize_with
 
 # A catalog files these under their detection's night, but delivered files need not follow that.
 _FILED_BY_DETECTION = ("cutouts", "photometry")
@@ -26,6 +27,7 @@ class Scope:
     targets: Sequence[int] | DataFrame | None = None
     nights: Sequence[int | None] | None = None
     span: Span | None = None
+    foundids: DataFrame | None = None
 
     @classmethod
     def of(cls, catalog: Catalog, targets: Sequence[str] | None = None, date: Date | None = None) -> Scope:
@@ -37,6 +39,17 @@ class Scope:
             ids = [row.objid for row in named.collect()]
         return cls(ids, None if date is None else night_ids(catalog.read("nights"), date))
 
+    def located(self, catalog: Catalog) -> Scope:
+        """For a scope of targets alone, the same with their nights and their stored `foundids`.
+
+        These narrow the tables that have no `objid` at the scan, instead of after a shuffle.
+        """
+        if self.targets is None or self.nights is not None or self.span is not None:
+            return self
+        found = self.read(catalog, "detections").select("foundid", "nightid")
+        found, nights = materialize_with(found, "collect_set(nightid)")
+        return replace(self, nights=nights, foundids=found.select("foundid"))
+
     def widened(self, catalog: Catalog, days_before: float = 0, days_after: float = 0) -> Scope:
         """The same targets on every night with a detection within so many days of this scope's times."""
         spans = night_spans(catalog)
@@ -45,7 +58,7 @@ class Scope:
         own = [self.span] if self.span else [spans[night] for night in self.nights if night in spans]
         wanted = [(start - days_before, stop + days_after) for start, stop in own]
         near = [night for night, (first, last) in spans.items() if any(first <= b and last >= a for a, b in wanted)]
-        return Scope(self.targets, near, self.span and wanted[0])
+        return replace(self, nights=near, span=self.span and wanted[0])
 
     def partitions(self, catalog: Catalog, name: str) -> Sequence[int | None] | None:
         """The nights of a table that can hold rows in scope; None if that may be any."""
@@ -53,13 +66,15 @@ class Scope:
 
     def read(self, catalog: Catalog, name: str) -> DataFrame:
         """A table, narrowed by each limit that it has a column for."""
-        return Scope(self.targets, self.partitions(catalog, name), self.span).narrow(catalog.read(name))
+        return replace(self, nights=self.partitions(catalog, name)).narrow(catalog.read(name))
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         if "nightid" in rows.columns:
             rows = on_nights(rows, self.nights)
         if self.span is not None and "obsjd" in rows.columns:
             rows = rows.where(in_span("obsjd", self.span))
+        if self.foundids is not None and "foundid" in rows.columns and "objid" not in rows.columns:
+            rows = rows.join(self.foundids, "foundid", "left_semi")
         if self.targets is None or "objid" not in rows.columns:
             return rows
         if isinstance(self.targets, DataFrame):
