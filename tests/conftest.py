@@ -1,5 +1,5 @@
+import json
 import os
-import uuid
 from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
@@ -40,24 +40,33 @@ def catalog(spark, tmp_path) -> Catalog:
 
 
 @pytest.fixture
-def activity(spark):
-    """A context manager whose value afterwards has the block's Spark `jobs`, `rows_read` and `rows_shuffled`."""
-    context = spark.sparkContext
+def activity(spark, tmp_path_factory):
+    """A context manager whose value afterwards has the block's Spark `jobs`, `rows_read` and `rows_shuffled`.
+
+    They come from an event log of just that block.
+    """
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
 
     @contextmanager
     def watch():
-        work, group = SimpleNamespace(), uuid.uuid4().hex
-        context.setLocalProperty("spark.jobGroup.id", group)
+        work, folder = SimpleNamespace(), tmp_path_factory.mktemp("events")
+        plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "block", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
         try:
             yield work
         finally:
-            context.setLocalProperty("spark.jobGroup.id", None)
-        context._jsc.sc().listenerBus().waitUntilEmpty()
-        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-        jobs = tracker.getJobIdsForGroup(group)
-        stages = [store.lastStageAttempt(n) for n in {n for job in jobs for n in tracker.getJobInfo(job).stageIds}]
-        work.jobs = len(jobs)
-        work.rows_read = sum(stage.inputRecords() for stage in stages)
-        work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = list(map(json.loads, (folder / "block").read_bytes().splitlines()))
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        work.jobs = sum(event["Event"] == "SparkListenerJobStart" for event in events)
+        work.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+        work.rows_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
     return watch

@@ -100,7 +100,7 @@ def test_a_new_night_opens_nothing_older_than_its_history_and_leaves_no_scratch(
         runs.daily_run(archive, table(spark, "pointing_feed", []), tiles)
     found = runs.daily_run(archive, table(spark, "pointing_feed", [shot(20, 20, 450)]), tiles)
 
-    assert idle.jobs < 15 and set(scratch.iterdir()) == before
+    assert 0 < idle.jobs < 15 and set(scratch.iterdir()) == before
     assert tuples(detection_details(archive, found), "expid", "mag") == [(20, 17.5)]
     assert archive.site.read("snapshot").count() == 6
 
