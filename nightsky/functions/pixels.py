@@ -4,6 +4,7 @@ Each works on a whole batch of images at once. Masked pixels are null in Spark a
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,12 @@ def as_batch(rows: Sequence[tuple], columns: str) -> pa.RecordBatch:
     return pa.record_batch([[row[index] for row in rows] for index in range(len(schema))], schema=schema)
 
 
+def in_slices(n_values: np.ndarray) -> Iterator[slice]:
+    """Consecutive runs of a batch's rows that are small enough to work on at once, given each row's `n_values`."""
+    starts = np.flatnonzero(np.diff(np.cumsum(n_values, dtype=np.int64) // _VALUES_AT_ONCE, prepend=-1))
+    return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(n_values)]))
+
+
 def in_equal_sizes(compute: Callable[[np.ndarray], np.ndarray], *dimensions: np.ndarray) -> pa.Array:
     """One image for each row of a batch. `compute` gets the numbers of a few rows whose `dimensions` are equal."""
     shapes, groups = np.column_stack(dimensions), []
@@ -122,8 +129,7 @@ def mosaic(pieces: pa.Array, sides: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(canvas, from_pandas=True))
 
 
-@F.arrow_udf(IMAGE)
-def sun_aligned(cutout: pa.Array, sun_pa_deg: pa.Array, sides: pa.Array) -> pa.Array:
+def _sun_aligned(cutout: pa.Array, sun_pa_deg: pa.Array, sides: pa.Array) -> pa.Array:
     """Resample bilinearly to a square in which the target is at the centre and the Sun lies towards +x."""
     angles, sides = np.radians(as_floats(sun_pa_deg))[:, None], sides.to_numpy()
 
@@ -142,8 +148,7 @@ def sun_aligned(cutout: pa.Array, sun_pa_deg: pa.Array, sides: pa.Array) -> pa.A
     return in_equal_sizes(resample, sides, sides)
 
 
-@F.arrow_udf(IMAGE)
-def sky_subtracted(pixels: pa.Array, scale: pa.Array) -> pa.Array:
+def _sky_subtracted(pixels: pa.Array, scale: pa.Array) -> pa.Array:
     """Subtract each image's own median and multiply by `scale`."""
     scales = as_floats(scale)[:, None]
 
@@ -154,8 +159,7 @@ def sky_subtracted(pixels: pa.Array, scale: pa.Array) -> pa.Array:
     return in_equal_sizes(subtract, pixels.value_lengths())
 
 
-@F.arrow_udf(IMAGE)
-def median_image(piles: pa.Array) -> pa.Array:
+def _median_image(piles: pa.Array) -> pa.Array:
     """The per-pixel median of each list of equally sized images. An empty list gives an empty image."""
     depths = piles.value_lengths().to_numpy()
     n_values = np.bincount(piles.value_parent_indices(), piles.flatten().value_lengths(), len(piles)).astype(np.int64)
@@ -167,6 +171,64 @@ def median_image(piles: pa.Array) -> pa.Array:
     return in_equal_sizes(combine, depths, n_values // np.maximum(depths, 1))
 
 
+sun_aligned = F.arrow_udf(_sun_aligned, IMAGE)
+sky_subtracted = F.arrow_udf(_sky_subtracted, IMAGE)
+median_image = F.arrow_udf(_median_image, IMAGE)
+
+
+def median_stacks(key: Sequence[str]):
+    """A function for `mapInArrow` that aligns, sky-subtracts and combines each run of rows with the same `key`.
+
+    A row has a `foundid`, `cutout`, `sun_pa_deg`, `side` and `scale`; a stack has the key, `members` and
+    `pixels`. Only one slice of images and the stack that it may continue are held at a time.
+    """
+
+    def calibrated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_values = batch["cutout"].field("pixels").value_lengths().to_numpy()
+            for rows in in_slices(np.maximum(n_values, batch["side"].to_numpy().astype(np.int64) ** 2)):
+                part = batch[rows]
+                aligned = _sun_aligned(part["cutout"], part["sun_pa_deg"], part["side"])
+                yield part.select([*key, "foundid"]).append_column("pixels", _sky_subtracted(aligned, part["scale"]))
+
+    def stacks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished, keys = [], [None]
+        for images in calibrated(batches):
+            keys = [keys[-1], *zip(*(images[name].to_pylist() for name in key))]
+            if starts := [row for row, (before, own) in enumerate(pairwise(keys)) if own != before]:
+                if unfinished:
+                    yield _stack_of_parts([*unfinished, images[: starts[0]]], key)
+                if len(starts) > 1:
+                    yield _stacks_between(images, starts, key)
+                unfinished, images = [], images[starts[-1] :]
+            unfinished.append(images)
+        if unfinished:
+            yield _stack_of_parts(unfinished, key)
+
+    return stacks
+
+
+def _stacks_between(images: pa.RecordBatch, bounds: list[int], key: Sequence[str]) -> pa.RecordBatch:
+    members, piles = (pa.ListArray.from_arrays(bounds, images[name]) for name in ("foundid", "pixels"))
+    return _as_stacks(images.select(key).take(bounds[:-1]), pa.concat_arrays([members]), _median_image(piles))
+
+
+def _stack_of_parts(parts: list[pa.RecordBatch], key: Sequence[str]) -> pa.RecordBatch:
+    """Combine one stack a few pixels at a time, so that its images are never copied together."""
+    ids, n_pixels = pa.concat_arrays([part["foundid"] for part in parts]), len(parts[0]["pixels"][0])
+    at_once, medians = _VALUES_AT_ONCE // len(ids) + 1, []
+    for pixels in np.split(np.arange(n_pixels), range(at_once, n_pixels, at_once)):
+        places = ((np.arange(len(part))[:, None] * n_pixels + pixels).ravel() for part in parts)
+        values = np.concatenate([as_floats(part["pixels"].flatten().take(at)) for part, at in zip(parts, places)])
+        medians.append(nan_median(values.reshape(1, len(ids), -1)))
+    members = pa.ListArray.from_arrays([0, len(ids)], ids)
+    return _as_stacks(parts[0].select(key)[:1], members, as_images(np.hstack(medians)))
+
+
+def _as_stacks(keys: pa.RecordBatch, members: pa.Array, pixels: pa.Array) -> pa.RecordBatch:
+    return keys.append_column("members", members).append_column("pixels", pixels)
+
+
 def quick_look(block: int):
     """A function of a square image that gives its block means, stretched to levels from 0 to 255."""
 

@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightsky.functions.pixels import CENTRE, DISTANCES, N_PIXELS, SIDE, median_image, quick_look, sky_subtracted
-from nightsky.operators.cutouts import sun_aligned_images, with_side
+from nightsky.functions.pixels import (
+    CENTRE,
+    DISTANCES,
+    N_PIXELS,
+    SIDE,
+    cutout_struct,
+    median_image,
+    median_stacks,
+    quick_look,
+    sky_subtracted,
+)
+from nightsky.operators.cutouts import sun_aligned_images, with_detection, with_side
 from nightsky.operators.hot_groups import MAX_MEDIAN_VALUES, find_hot_groups, group_median
-from nightsky.sources.schemas import STACK_KEY
+from nightsky.sources.schemas import STACK_KEY, TABLES
 from nightsky.sources.scratch import materialize
 
 STACK_ZEROPOINT = 25
@@ -17,6 +27,7 @@ STACK_ZEROPOINT = 25
 MAX_IMAGES_IN_TASK = 16_384
 
 _STACK = [*STACK_KEY, "side"]
+_SCALE = f"pow(10, 0.4D * ({STACK_ZEROPOINT} - zeropoint))"
 
 
 def stackable(detections: DataFrame) -> DataFrame:
@@ -32,25 +43,24 @@ def nightly_stacks(
     A stack of more than `max_images` images is combined pixel by pixel across the cluster.
     """
     detections = stackable(detections)
-    scale = F.expr(f"pow(10, 0.4D * ({STACK_ZEROPOINT} - zeropoint))")
-
-    def images(members: DataFrame) -> DataFrame:
-        return sun_aligned_images(cutouts, members).withColumn("pixels", sky_subtracted("pixels", scale))
-
     sizes = detections.join(with_side(cutouts).select("foundid", "side"), "foundid")
     deep = find_hot_groups(sizes, STACK_KEY, max_images * N_PIXELS, size="sum(bigint(side) * side)")
     if deep is None:
-        return _stack_in_task(images(detections))
-    return _stack_in_task(images(deep.without(detections))).unionByName(
-        _stack_by_pixel(materialize(images(deep.only(detections))), max_values)
-    )
+        return _stack_in_task(cutouts, detections)
+    images = sun_aligned_images(cutouts, deep.only(detections))
+    images = materialize(images.withColumn("pixels", sky_subtracted("pixels", F.expr(_SCALE))))
+    return _stack_in_task(cutouts, deep.without(detections)).unionByName(_stack_by_pixel(images, max_values))
 
 
-def _stack_in_task(images: DataFrame) -> DataFrame:
+def _stack_in_task(cutouts: DataFrame, detections: DataFrame) -> DataFrame:
+    """Sort the cutouts, which are smaller than their aligned images, and combine the stacks one after another."""
+    by_night = ["nightid", "objid", "band", "side"]
     return (
-        images.groupBy(*_STACK)
-        .agg(F.expr("sort_array(collect_list(foundid)) AS members"), F.collect_list("pixels").alias("pixels"))
-        .withColumn("pixels", median_image("pixels"))
+        with_detection(with_side(cutouts), detections)
+        .select(*_STACK, "foundid", "sun_pa_deg", F.expr(f"{_SCALE} AS scale"), cutout_struct().alias("cutout"))
+        .repartitionByRange(*by_night)
+        .sortWithinPartitions(*by_night, "foundid")
+        .mapInArrow(median_stacks(_STACK), TABLES["stacks"].ddl)
     )
 
 
