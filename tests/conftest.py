@@ -1,5 +1,6 @@
 import json
 import os
+import re
 from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
@@ -41,7 +42,7 @@ def catalog(spark, tmp_path) -> Catalog:
 
 @pytest.fixture
 def activity(spark, tmp_path_factory):
-    """A context manager whose value afterwards has the block's Spark `jobs`, `rows_read` and `rows_shuffled`.
+    """A context manager whose value afterwards has the block's Spark `jobs`, `rows_read` and other figures.
 
     They come from an event log of just that block.
     """
@@ -68,5 +69,10 @@ def activity(spark, tmp_path_factory):
         work.jobs = sum(event["Event"] == "SparkListenerJobStart" for event in events)
         work.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
         work.rows_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+        work.python_batch_bytes = {
+            int(event["modifiedConfigs"].get("spark.sql.execution.arrow.maxBytesPerBatch", 0))
+            for event in events
+            if "modifiedConfigs" in event and re.search("ArrowEvalPython|MapInArrow", event["physicalPlanDescription"])
+        }
 
     return watch

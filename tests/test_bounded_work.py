@@ -1,12 +1,15 @@
 """What a job holds in memory, shuffles and collects, which decides how large an archive can be."""
 
 import re
+from contextlib import ExitStack
 
 import numpy as np
 import pytest
 
 from nightsky.operators import stacks
-from tests.rows import as_array, image, table
+from nightsky.plans import runs
+from nightsky.session import PIXEL_BATCH_BYTES, pixel_batches
+from tests.rows import as_array, image, land, table, tiles_of
 
 
 def noise(n_images, side=15):
@@ -29,3 +32,26 @@ def test_stacks_are_combined_across_batches_by_one_worker_per_task(spark, capsys
         assert row.members == [n for n, objid in enumerate(owners, 1) if objid == row.objid]
         expected = np.median(signal[np.array(row.members) - 1], axis=0)
         np.testing.assert_allclose(as_array(row.pixels), expected, atol=1e-9)
+
+
+def test_pending_images_reach_python_in_small_batches(spark, catalog, activity, tmp_path):
+    catalog.attach(land(tmp_path, detections=[{}], cutouts=[{"pixels": None}]), "detections", "cutouts")
+    settings = spark.conf.getAll
+    with activity() as work:
+        runs.finish_pending(catalog, table(spark, "image_tiles", tiles_of(1, noise(1, 32)[0])))
+    assert work.python_batch_bytes == {PIXEL_BATCH_BYTES}
+    assert spark.conf.getAll == settings
+
+
+def test_the_batch_limit_outlasts_overlapping_blocks_and_yields_to_the_sessions_own(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    with ExitStack() as first:
+        first.enter_context(pixel_batches(session))
+        with pixel_batches(session):
+            first.close()
+            assert session.conf.get(setting) == str(PIXEL_BATCH_BYTES)
+    assert session.conf.get(setting, None) is None
+    session.conf.set(setting, "1000")
+    with pixel_batches(session):
+        assert session.conf.get(setting) == "1000"
+    assert session.conf.get(setting) == "1000"
