@@ -6,10 +6,11 @@ from contextlib import ExitStack
 import numpy as np
 import pytest
 
-from nightsky.operators import stacks
+from nightsky.operators import search, stacks
 from nightsky.plans import runs
 from nightsky.session import PIXEL_BATCH_BYTES, pixel_batches
-from tests.rows import as_array, image, land, table, tiles_of
+from tests.compare import tuples
+from tests.rows import MIDNIGHT, as_array, image, land, table, tiles_of
 
 
 def noise(n_images, side=15):
@@ -55,3 +56,23 @@ def test_the_batch_limit_outlasts_overlapping_blocks_and_yields_to_the_sessions_
     with pixel_batches(session):
         assert session.conf.get(setting) == "1000"
     assert session.conf.get(setting) == "1000"
+
+
+def without_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def one_field_among_many_targets(spark):
+    """The ephemerides of 100 resting targets, and 30 nightly exposures of the first."""
+    samples = [{"objid": n, "jd": MIDNIGHT + day, "ra_deg": 10.0 + 3 * n} for n in range(100) for day in (0, 31)]
+    exposures = [{"obsjd": MIDNIGHT + day + 0.25} for day in range(30)]
+    return table(spark, "ephemerides", samples), table(spark, "exposures", exposures)
+
+
+def test_paths_across_unobserved_sky_are_not_shuffled(spark, activity):
+    with activity() as work:
+        matches = search.footprint_matches(*one_field_among_many_targets(without_broadcasts(spark)))
+        assert tuples(matches, "objid", "expid") == [(0, expid) for expid in range(1, 31)]
+    assert work.rows_shuffled < 100 * 30 / 2
