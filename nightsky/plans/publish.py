@@ -162,8 +162,10 @@ def archive_reports(catalog: Catalog, base_url: str, title: str, date: Date | No
 def detection_details(catalog: Catalog, chosen: DataFrame) -> DataFrame:
     """The stored detections among `chosen`, with designation, date, photometry, `n_stacked` and `stack_centre`."""
     scope = Scope(nights=distinct_nights(chosen))
-    detections = scope.read(catalog, "detections").join(chosen, "foundid", "left_semi")
-    photometry = scope.read(catalog, "photometry").join(chosen, "foundid", "left_semi")
+    # A search gives ids above all stored ones, so for its finds this keeps the archive out of the joins.
+    in_range = F.col("foundid").between(*chosen.selectExpr("min(foundid)", "max(foundid)").first())
+    detections = scope.read(catalog, "detections").where(in_range).join(chosen, "foundid", "left_semi")
+    photometry = scope.read(catalog, "photometry").where(in_range).join(chosen, "foundid", "left_semi")
     named = with_designation(with_photometry(detections, photometry, "left"), catalog.read("objects"))
     centres = scope.read(catalog, "stacks").withColumn("stack_centre", F.expr("pixels[int(size(pixels) DIV 2)]"))
     return _with_deepest(named, centres, "stack_centre").withColumn("night_date", utc_date("obsjd"))

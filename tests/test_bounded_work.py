@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from nightsky.operators import search, stacks
-from nightsky.plans import runs
+from nightsky.plans import publish, runs
 from nightsky.session import PIXEL_BATCH_BYTES, pixel_batches
+from nightsky.sources.catalog import Catalog
 from tests.compare import tuples
 from tests.rows import MIDNIGHT, as_array, image, land, table, tiles_of
 
@@ -76,3 +77,12 @@ def test_paths_across_unobserved_sky_are_not_shuffled(spark, activity):
         matches = search.footprint_matches(*one_field_among_many_targets(without_broadcasts(spark)))
         assert tuples(matches, "objid", "expid") == [(0, expid) for expid in range(1, 31)]
     assert work.rows_shuffled < 100 * 30 / 2
+
+
+def test_details_of_new_detections_leave_the_archive_unshuffled(spark, activity, tmp_path):
+    catalog = Catalog(without_broadcasts(spark), str(tmp_path / "catalog"))
+    catalog.attach(land(tmp_path, detections=[{}] * 1000, photometry=[{}] * 1000), "detections", "photometry")
+    chosen = table(catalog.spark, "detections", [{"foundid": 998}, {"foundid": 1000}])
+    with activity() as work:
+        assert tuples(publish.detection_details(catalog, chosen), "foundid", "mag_err") == [(998, 0.1), (1000, 0.1)]
+    assert work.rows_shuffled < 100
