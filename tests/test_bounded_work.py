@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from nightsky.operators import search, stacks
-from nightsky.plans import publish, runs
+from nightsky.plans import images, publish, runs
 from nightsky.session import PIXEL_BATCH_BYTES, pixel_batches
 from nightsky.sources.catalog import Catalog
 from tests.compare import tuples
@@ -86,3 +86,14 @@ def test_details_of_new_detections_leave_the_archive_unshuffled(spark, activity,
     with activity() as work:
         assert tuples(publish.detection_details(catalog, chosen), "foundid", "mag_err") == [(998, 0.1), (1000, 0.1)]
     assert work.rows_shuffled < 100
+
+
+@pytest.mark.parametrize("stage", [images.project, images.stack])
+def test_aligned_images_are_stored_without_being_shuffled(catalog, activity, tmp_path, stage):
+    detections = [{"objid": n, "nightid": n % 2, "sun_pa_deg": 33.0} for n in range(300)]
+    catalog.attach(land(tmp_path, detections=detections, cutouts=list(map(image, noise(300)))), "detections", "cutouts")
+    with activity() as work:
+        stored = stage(catalog, force=True)
+    n_images, n_pixels = stored.selectExpr("count(*)", "sum(size(array_compact(pixels)))").first()
+    assert n_images == 300
+    assert work.bytes_shuffled < 8 * n_pixels
