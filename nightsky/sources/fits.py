@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, FloatType
 
 from nightsky.sources.folder import Folder
 from nightsky.sources.schemas import IS_WHOLE
+from nightsky.sources.small_files import read_small_files
 
 _BLOCK = 2880
 _CARD = 80
@@ -56,7 +57,7 @@ def write_cutout_files(cutouts: DataFrame, path: str) -> None:
 
 def read_cutout_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per FITS file under `path`. Unless its image is complete, it has a `reason` and no pixels."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.fits", recursiveFileLookup="true").load(path)
+    files = read_small_files(spark, path, ".fits")
     any_cards = f"(?s)^(?:.{{{_CARD}}})*?"
 
     def card(key: str) -> str:

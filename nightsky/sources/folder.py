@@ -30,6 +30,11 @@ class Folder:
         filesystem, path = self._resolve()
         return re.sub("^s3a:", "s3:", filesystem.makeQualified(path).toUri().toASCIIString())
 
+    def qualified_path(self) -> str:
+        """The folder's path as Spark's readers report it, with its scheme."""
+        filesystem, path = self._resolve()
+        return filesystem.makeQualified(path).toString().rstrip("/")
+
     def exists(self) -> bool:
         filesystem, path = self._resolve()
         return filesystem.exists(path)

@@ -10,6 +10,8 @@ from nightsky.operators import search, stacks
 from nightsky.plans import images, publish, runs
 from nightsky.session import PIXEL_BATCH_BYTES, pixel_batches
 from nightsky.sources.catalog import Catalog
+from nightsky.sources.fits import read_cutout_files, write_cutout_files
+from nightsky.sources.small_files import read_small_files
 from tests.compare import tuples
 from tests.rows import MIDNIGHT, as_array, image, land, table, tiles_of
 
@@ -97,3 +99,25 @@ def test_aligned_images_are_stored_without_being_shuffled(catalog, activity, tmp
     n_images, n_pixels = stored.selectExpr("count(*)", "sum(size(array_compact(pixels)))").first()
     assert n_images == 300
     assert work.bytes_shuffled < 8 * n_pixels
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    write_cutout_files(table(spark, "cutouts", [image(np.ones((2, 2)))] * 100 * cores), str(tmp_path))
+    files = read_cutout_files(spark, str(tmp_path)).where("reason IS NULL").selectExpr("spark_partition_id() AS task")
+    tasks = tuples(files)
+    assert len(tasks) == 100 * cores
+    assert len(set(tasks)) <= cores
+
+
+@pytest.mark.parametrize("part", ["", "a b%20", "*/deep", "top.fits", "bare"])
+def test_small_files_are_those_that_sparks_reader_finds(spark, tmp_path, part):
+    names = ["top.fits", "a b%20/1.fits", "a b%20/deep/2.fits", "_k=1/3.fits", "_temporary/4.fits", ".5.fits"]
+    # The contents are made up for the test: each file holds its own name.
+    for name in [*names, "bare/notes.txt"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(name.encode())
+    (tmp_path / "empty.fits").touch()
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.fits", recursiveFileLookup="true")
+    path = str(tmp_path / part)
+    assert tuples(read_small_files(spark, path, ".fits")) == tuples(reader.load(path), "path", "content")
