@@ -70,6 +70,7 @@ def activity(spark, tmp_path_factory):
         work.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
         work.rows_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
         work.bytes_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+        work.result_bytes = sum(task["Result Size"] for task in tasks)
         work.python_batch_bytes = {
             int(event["modifiedConfigs"].get("spark.sql.execution.arrow.maxBytesPerBatch", 0))
             for event in events

@@ -121,3 +121,14 @@ def test_small_files_are_those_that_sparks_reader_finds(spark, tmp_path, part):
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.fits", recursiveFileLookup="true")
     path = str(tmp_path / part)
     assert tuples(read_small_files(spark, path, ".fits")) == tuples(reader.load(path), "path", "content")
+
+
+def test_task_results_do_not_grow_with_the_number_of_files(spark, activity, tmp_path):
+    sent = []
+    for n_files in (200, 3000):
+        cutouts = [{"nightid": n % 40, **image(np.ones((2, 2)))} for n in range(n_files)]
+        write_cutout_files(table(spark, "cutouts", cutouts), str(tmp_path / str(n_files)))
+        with activity() as work:
+            assert read_cutout_files(spark, str(tmp_path / str(n_files))).where("reason IS NULL").count() == n_files
+        sent.append(work.result_bytes)
+    assert sent[1] < 1.5 * sent[0]
