@@ -13,7 +13,7 @@ from nightsky.sources.catalog import Catalog
 from nightsky.sources.fits import read_cutout_files, write_cutout_files
 from nightsky.sources.small_files import read_small_files
 from tests.compare import tuples
-from tests.rows import MIDNIGHT, as_array, image, land, table, tiles_of
+from tests.rows import MIDNIGHT, as_array, image, land, point_source, table, tiles_of
 
 
 def noise(n_images, side=15):
@@ -132,3 +132,10 @@ def test_task_results_do_not_grow_with_the_number_of_files(spark, activity, tmp_
             assert read_cutout_files(spark, str(tmp_path / str(n_files))).where("reason IS NULL").count() == n_files
         sent.append(work.result_bytes)
     assert sent[1] < 1.5 * sent[0]
+
+
+def test_stacks_reach_python_in_small_batches_for_their_previews(catalog, activity, tmp_path):
+    catalog.attach(land(tmp_path, detections=[{}], cutouts=[image(point_source(1000))]), "detections", "cutouts")
+    with activity() as work:
+        assert tuples(images.rebuild_previews(catalog), "levels") == [([0] * 12 + [255] + [0] * 12,)]
+    assert work.python_batch_bytes == {PIXEL_BATCH_BYTES}
