@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nightsky.functions.criteria import whole
 from nightsky.functions.pixels import as_batch
-from nightsky.sources.scratch import materialize
+from nightsky.sources.scratch import materialize_pixel_work
 
 # A summary lists this many of the lowest values and as many of the highest: 1 MB at most.
 N_EXTREMES = 1 << 16
@@ -69,7 +69,7 @@ def exposure_background(tiles: DataFrame, sigmas: float = 3.0, n_extremes: int =
     tiles = whole(tiles)
     unsettled, passes = tiles.selectExpr("*", "double('-inf') AS low", "double('inf') AS high"), []
     while True:
-        passes.append(materialize(_clipping_pass(unsettled, sigmas, n_extremes)))
+        passes.append(materialize_pixel_work(_clipping_pass(unsettled, sigmas, n_extremes)))
         intervals = passes[-1].where("n_kept IS NULL").select("expid", "low", "high")
         if intervals.isEmpty():
             break

@@ -14,7 +14,7 @@ from nightsky.functions.criteria import whole
 from nightsky.operators.background import exposure_background
 from nightsky.operators.companions import connected_components
 from nightsky.operators.cutouts import TILE_SIDE
-from nightsky.sources.scratch import materialize
+from nightsky.sources.scratch import materialize, materialize_pixel_work
 
 _PIXEL = ["expid", "px", "py"]
 _LABELLED = "array<struct<py: bigint, px: bigint, signal: double, first_x: bigint, first_y: bigint>>"
@@ -32,7 +32,7 @@ def source_catalog(
     detections whose nearest pixel is one of its own give `n_targets`, the number of their objects,
     and their lowest `foundid`. `patch_px` bounds the work of a task and never changes the result.
     """
-    pixels = _with_source(materialize(_in_fragments(lit_pixels(tiles, sigmas), patch_px)), patch_px)
+    pixels = _with_source(materialize_pixel_work(_in_fragments(lit_pixels(tiles, sigmas), patch_px)), patch_px)
     nearest = detections.selectExpr("expid", "floor(x + 0.5D) AS px", "floor(y + 0.5D) AS py", "objid", "foundid")
     targets = (
         nearest.join(pixels, _PIXEL)

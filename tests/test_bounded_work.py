@@ -6,7 +6,7 @@ from contextlib import ExitStack
 import numpy as np
 import pytest
 
-from nightsky.operators import search, stacks
+from nightsky.operators import extraction, search, stacks
 from nightsky.plans import images, publish, runs
 from nightsky.session import PIXEL_BATCH_BYTES, pixel_batches
 from nightsky.sources.catalog import Catalog
@@ -139,3 +139,12 @@ def test_stacks_reach_python_in_small_batches_for_their_previews(catalog, activi
     with activity() as work:
         assert tuples(images.rebuild_previews(catalog), "levels") == [([0] * 12 + [255] + [0] * 12,)]
     assert work.python_batch_bytes == {PIXEL_BATCH_BYTES}
+
+
+def test_exposures_reach_python_in_small_batches_for_their_sources(spark, activity):
+    exposure = noise(1, 32)[0]
+    exposure[14:17, 14:17] = 900
+    tiles, detections = table(spark, "image_tiles", tiles_of(1, exposure)), table(spark, "detections", [{}])
+    with activity() as work:
+        assert tuples(extraction.source_catalog(tiles, detections), "n_pixels", "foundid") == [(9, 1)]
+    assert work.python_batch_bytes == {PIXEL_BATCH_BYTES}
