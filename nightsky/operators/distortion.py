@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightsky.functions.criteria import well_located, whole
-from nightsky.functions.pixels import IMAGE, N_PIXELS, SIDE, Cutouts, as_floats, as_images, cutout_struct
+from nightsky.functions.pixels import IMAGE, N_PIXELS, SIDE, Cutouts, as_floats, as_images, cutout_struct, in_slices
 from nightsky.operators.cutouts import centroid_offsets
 from nightsky.operators.hot_groups import join_summary
 from nightsky.sources.schemas import STACK_KEY
-from nightsky.sources.scratch import materialize
+from nightsky.sources.scratch import materialize, materialize_pixel_work
 
 # A good centroid's error in pixels. The coefficients on file may be wrong by about a pixel at the edge.
 _CENTROID_ERROR = 0.1
 _IMAGES_AT_ONCE = 128
+# The most detector pixels that an output pixel's edge spans in an ordinary image.
+_USUAL_EDGE_PX = 2
 
 
 def fit_distortions(
@@ -36,9 +38,10 @@ def fit_distortions(
     """
     located = detections.where(well_located(max_arcsec)).select("foundid", "expid", "x", "y")
     cameras = cameras.fillna(0.0, ["k1", "k2"])
+    # Stored, or the filter on `r` would have a second Python worker find every centroid again.
+    centroids = materialize_pixel_work(centroid_offsets(_about_target(raw_cutouts.join(located, "foundid"))))
     points = materialize(
-        centroid_offsets(_about_target(raw_cutouts.join(located, "foundid")))
-        .join(exposure_cameras.distinct().join(cameras, "cameraid"), "expid")
+        centroids.join(exposure_cameras.distinct().join(cameras, "cameraid"), "expid")
         .selectExpr("*", *(f"origin_{axis} + centre_{axis} - axis_{axis} AS u_{axis}" for axis in "xy"))
         .selectExpr("*", "hypot(u_x, u_y) AS r", *(f"target_{axis} - centre_{axis} AS d_{axis}" for axis in "xy"))
         .where("r > 0")
@@ -122,6 +125,11 @@ def undistorted_images(
 
 @F.arrow_udf(IMAGE)
 def _resample(cutout: pa.Array, geometry: pa.Array) -> pa.Array:
+    n_values = np.maximum(cutout.field("pixels").value_lengths().to_numpy(), N_PIXELS)
+    return pa.concat_arrays([_resample_slice(cutout[rows], geometry[rows]) for rows in in_slices(n_values)])
+
+
+def _resample_slice(cutout: pa.Array, geometry: pa.Array) -> pa.Array:
     cutouts = Cutouts(cutout)
     fields = {field.name: as_floats(geometry.field(field.name))[:, None, None] for field in geometry.type}
     resampled = np.empty((len(cutout), N_PIXELS))
@@ -164,6 +172,11 @@ def _sums_within(layers: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray
     Neighbouring cells share an edge with opposite signs, which is why no flux is lost.
     """
     _, count, height, width = layers.shape
+    # Every edge gets as many cuts as the longest, so a badly stretched mesh is parted from the others.
+    longest = max(abs(np.diff(corners, axis=axis)).max() for corners in (x, y) for axis in (1, 2))
+    if count > 1 and count * longest > _IMAGES_AT_ONCE * _USUAL_EDGE_PX:
+        halves = (slice(count // 2), slice(count // 2, count))
+        return np.concatenate([_sums_within(layers[:, half], x[half], y[half]) for half in halves], axis=1)
     values = layers.reshape(len(layers), -1)
     to_the_left = (np.cumsum(layers, axis=-1) - layers).reshape(len(layers), -1)
     first_pixel = (np.arange(count) * height * width)[:, None, None, None]

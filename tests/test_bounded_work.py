@@ -1,12 +1,13 @@
 """What a job holds in memory, shuffles and collects, which decides how large an archive can be."""
 
 import re
+import tracemalloc
 from contextlib import ExitStack
 
 import numpy as np
 import pytest
 
-from nightsky.operators import extraction, search, stacks
+from nightsky.operators import distortion, extraction, search, stacks
 from nightsky.plans import images, publish, runs
 from nightsky.session import PIXEL_BATCH_BYTES, pixel_batches
 from nightsky.sources.catalog import Catalog
@@ -148,3 +149,17 @@ def test_exposures_reach_python_in_small_batches_for_their_sources(spark, activi
     with activity() as work:
         assert tuples(extraction.source_catalog(tiles, detections), "n_pixels", "foundid") == [(9, 1)]
     assert work.python_batch_bytes == {PIXEL_BATCH_BYTES}
+
+
+def test_one_stretched_image_does_not_multiply_the_memory_of_its_batch():
+    y, x = np.indices((16, 16), float)[:, None].repeat(128, axis=1)
+    x[5] *= 60
+    tracemalloc.start()
+    try:
+        sums = distortion._sums_within(np.ones((2, 128, 17, 17)), x, y)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(np.delete(sums, 5, axis=1), 1)
+    np.testing.assert_allclose(sums[:, 5], 60)
+    assert peak < 40 << 20
