@@ -94,7 +94,9 @@ def store_cutouts(catalog: Catalog, cutouts: DataFrame) -> DataFrame:
                 partial(cleanup.replace_measurements, catalog, measured),
             )
         with_failed_ones = scope.partitions(catalog, "cutouts") if n_failed else ()
-        changed = cutouts.join(stored, ["foundid", "content_hash"], "left_anti")
+        # Usually every cutout is new or different, and then their pixels need no shuffle for a join.
+        all_differ = n_whole + n_failed == stored.count()
+        changed = cutouts if all_differ else cutouts.join(stored, ["foundid", "content_hash"], "left_anti")
         return catalog.upsert("cutouts", changed, replaced.select("foundid"), with_failed_ones)
 
 

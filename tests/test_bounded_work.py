@@ -163,3 +163,13 @@ def test_one_stretched_image_does_not_multiply_the_memory_of_its_batch():
     np.testing.assert_allclose(np.delete(sums, 5, axis=1), 1)
     np.testing.assert_allclose(sums[:, 5], 60)
     assert peak < 40 << 20
+
+
+def test_new_cutouts_are_shuffled_once_on_their_way_into_a_filled_catalog(spark, activity, tmp_path):
+    catalog = Catalog(without_broadcasts(spark), str(tmp_path / "catalog"))
+    catalog.attach(land(tmp_path, cutouts=[{"foundid": 999, **image(point_source(1))}]), "cutouts")
+    with activity() as work:
+        stored = images.store_cutouts(catalog, table(catalog.spark, "cutouts", list(map(image, noise(200)))))
+    assert stored.count() == 200
+    # Their ids are shuffled twice, to be compared with the stored ones.
+    assert work.rows_shuffled < 3.5 * 200
