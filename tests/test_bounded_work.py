@@ -173,3 +173,12 @@ def test_new_cutouts_are_shuffled_once_on_their_way_into_a_filled_catalog(spark,
     assert stored.count() == 200
     # Their ids are shuffled twice, to be compared with the stored ones.
     assert work.rows_shuffled < 3.5 * 200
+
+
+def test_error_boxes_on_unobserved_sky_are_not_shuffled(spark, activity):
+    ephemerides, exposures = one_field_among_many_targets(without_broadcasts(spark))
+    uncertain = ephemerides.withColumns({"ra_deg": ephemerides.ra_deg + 0.2, "ra3sig": ephemerides.ra3sig * 900})
+    with activity() as work:
+        matches = search.error_box_matches(uncertain, exposures)
+        assert tuples(matches, "objid", "expid", "on_image") == [(0, expid, False) for expid in range(1, 31)]
+    assert work.rows_shuffled < 100 * 30 / 2
