@@ -9,10 +9,13 @@ from nightsky.functions.criteria import whole
 from nightsky.functions.pixels import SIDE, cutout_struct, mosaic, sun_aligned, windowed_centroid
 from nightsky.operators.grid import with_covered_cells
 from nightsky.operators.hot_groups import join_summary
+from nightsky.operators.lookups import possibly_among
 from nightsky.sources.schemas import IS_WHOLE, STACK_KEY
 
 TILE_SIDE = 16
 
+_TILE_HASH = "xxhash64(bigint(expid), bigint(tile_x), bigint(tile_y))"
+
 
 def landed_exposures(tiles: DataFrame) -> DataFrame:
     """Each exposure with a tile: a hash of which tiles these are, and the `dates` they are filed under.
@@ -44,16 +47,18 @@ def extract_cutouts(detections: DataFrame, tiles: DataFrame) -> DataFrame:
     """A cutout of any odd `side` around each detection whose exposure has a whole tile.
 
     A pixel that no tile holds is null, or taken from the column `earlier`, a former cut of the same
-    size. A cutout gathers only the rows of tiles that it overlaps, and never a whole exposure.
+    size. A cutout gathers only the rows of tiles that it overlaps, and never a whole exposure. Tiles that
+    no cutout overlaps are dropped where they are read.
     """
     tiles = whole(tiles)
     corners = (f"floor({axis} + 0.5D) - side DIV 2 AS {axis}0" for axis in "xy")
-    frames = join_summary(with_side(detections).selectExpr("*", *corners), tiles.select("expid").distinct(), ["expid"])
+    placed = with_side(detections).selectExpr("*", *corners)
+    frames = join_summary(placed, tiles.select("expid").distinct(), ["expid"])
     bounds = {f"tile_{axis}": (f"{axis}0", f"{axis}0 + side - 1") for axis in "xy"}
     overlap = "slice(pixels, greatest(-y, 0) * width + 1, (side - greatest(y, 0)) * width)"
+    wanted = with_covered_cells(placed.select("foundid", "expid", "side", "x0", "y0"), bounds, str(TILE_SIDE))
     pieces = (
-        with_covered_cells(frames.select("foundid", "expid", "side", "x0", "y0"), bounds, str(TILE_SIDE))
-        .join(tiles, ["expid", "tile_x", "tile_y"])
+        wanted.join(possibly_among(tiles, wanted, _TILE_HASH), ["expid", "tile_x", "tile_y"])
         .selectExpr("*", *(f"int(tile_{axis} * {TILE_SIDE} - {axis}0) AS {axis}" for axis in "xy"))
         .groupBy("foundid")
         .agg(F.expr(f"collect_set(struct(x, greatest(y, 0) AS y, width, {overlap} AS pixels)) AS pieces"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightsky.functions.criteria import NUMBERED_COMETS, comet_rule
@@ -13,6 +13,9 @@ from nightsky.functions.dates import Date, as_date
 from nightsky.sources.schemas import TABLES
 from nightsky.sources.scratch import materialize
 
+# The size of a bitmap of keys, in words of 64 bits: 4 MB for any archive.
+_BITMAP_WORDS = 1 << 19
+
 
 def classify_comets(objects: DataFrame, listed: Sequence[str] = NUMBERED_COMETS) -> DataFrame:
     """Every object with `is_comet` and the rule that made it one."""
@@ -40,11 +43,38 @@ def with_photometry(detections: DataFrame, photometry: DataFrame, how: str = "in
     return detections.join(photometry.selectExpr(*TABLES["photometry"].types), "foundid", how)
 
 
+def with_filed_photometry(detections: DataFrame, photometry: DataFrame) -> DataFrame:
+    """Add to each detection the measurement, if any, that is filed under its night. The rows come clustered by night.
+
+    A join would scatter the nights, and a second shuffle would have to gather them again.
+    """
+    key = ["nightid", "foundid"]
+    values = [name for name in TABLES["photometry"].types if name not in key]
+    return (
+        detections.withColumn("is_detection", F.lit(True))
+        .unionByName(photometry.select(*key, *values), allowMissingColumns=True)
+        .repartitionByRange(*key)
+        .withColumns({name: F.max(name).over(Window.partitionBy(*key)) for name in values})
+        .where("is_detection")
+        .drop("is_detection")
+    )
+
+
 def photometry_of(few: DataFrame, photometry: DataFrame) -> DataFrame:
     """The measurements of a few detections. Their ids are stored, so Spark can broadcast them and shuffle nothing."""
     return photometry.join(materialize(few.select("foundid")), "foundid", "left_semi")
 
 
+def possibly_among(rows: DataFrame, others: DataFrame, key_hash: str) -> DataFrame:
+    """Drop most of the rows whose `key_hash`, SQL for both tables, none of the `others` has. No row is shuffled.
+
+    Keys may share a bit of the bitmap, which only keeps a row that a join then finds nothing for.
+    """
+    word, bit = f"pmod(shiftright({key_hash}, 6), {_BITMAP_WORDS})", f"shiftleft(1L, int({key_hash} & 63))"
+    bitmap = others.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"word = {word} AND (bits & {bit}) != 0"), "left_semi")
+
+
 def object_ids_by_name(objects: DataFrame) -> DataFrame:
     """The `objid` that each `desg` stands for: the lowest, where objects share a designation."""
     return objects.groupBy("desg").agg(F.min("objid").alias("objid"))

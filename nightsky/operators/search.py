@@ -21,6 +21,7 @@ from nightsky.functions.columns import with_columns_once
 from nightsky.functions.dates import UNIX_EPOCH_JD, Span, utc_day
 from nightsky.operators.ephemeris import position_at, segments, values_at
 from nightsky.operators.grid import with_covered_cells, with_home_cell
+from nightsky.operators.lookups import possibly_among
 from nightsky.sources.schemas import PREDICTED
 from nightsky.sources.scratch import materialize
 
@@ -41,8 +42,6 @@ _SLOTS_PER_DAY = "shiftleft(1L, 4 * int(greatest(-log(16, jd - last_jd), 0)))"
 _PATH_CLASS = ["margin_level", "slots_per_day"]
 # One number sorts several times faster than seven. A collision only adds a candidate to test.
 _BUCKET = f"xxhash64({', '.join([*_PATH_CLASS, 'field_level', 'slot', *_CELLS])}) AS bucket"
-# The size of the bitmap of buckets that hold an exposure, in words of 64 bits: 4 MB for any archive.
-_BITMAP_WORDS = 1 << 19
 
 
 def footprint_matches(ephemerides: DataFrame, exposures: DataFrame, span: Span | None = None) -> DataFrame:
@@ -121,7 +120,7 @@ def _candidates(
     in_box = " AND ".join(f"c_{axis} BETWEEN low_{axis} AND high_{axis}" for axis in sphere.AXES)
     fields = _field_cells(fields, paths).selectExpr("*", _BUCKET)
     pairs = (
-        _in_observed_buckets(_path_cells(paths).selectExpr("*", _BUCKET), fields)
+        possibly_among(_path_cells(paths).selectExpr("*", _BUCKET), fields, "bucket")
         .join(fields, "bucket")
         .where(f"{in_box} AND obsjd >= start AND obsjd < stop")
         .withColumns(position_at("p", "obsjd"))
@@ -129,16 +128,6 @@ def _candidates(
     return with_columns_once(pairs, sphere.gnomonic("p", "c")).where("xi IS NOT NULL")
 
 
-def _in_observed_buckets(paths: DataFrame, fields: DataFrame) -> DataFrame:
-    """Drop the copies of paths in cells without an exposure, before they are shuffled.
-
-    Buckets may share a bit, which only keeps a copy that the join then finds nothing for.
-    """
-    word, bit = f"pmod(shiftright(bucket, 6), {_BITMAP_WORDS})", "shiftleft(1L, int(bucket & 63))"
-    bitmap = fields.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
-    return paths.join(F.broadcast(bitmap), F.expr(f"word = {word} AND (bits & {bit}) != 0"), "left_semi")
-
-
 def _with_reach(rows: DataFrame, name: str, radius: str) -> DataFrame:
     """Add `<name>_radius`, up to a hemisphere, and the finest level with cells at least twice as wide."""
     level = f"int(ceil(log(4, greatest(2 * {name}_radius / {FINEST_CELL}D, 1))))"

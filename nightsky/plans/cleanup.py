@@ -40,18 +40,26 @@ def clean_ephemerides(catalog: Catalog, scope: Scope) -> None:
 @temporary_tables()
 def clean_detections(catalog: Catalog, scope: Scope, products: bool = False) -> DataFrame:
     """Delete the detections and near misses in scope. See `remove_detections`."""
+    key = "objid" if scope.targets is not None and scope.span is None else "foundid"
     with catalog.transaction():
         catalog.delete("near_misses", scope.read(catalog, "near_misses").select("objid", "expid"), scope.nights)
-        return remove_detections(catalog, scope.read(catalog, "detections"), products)
+        return remove_detections(catalog, scope.read(catalog, "detections"), products, key)
 
 
 @temporary_tables()
-def remove_detections(catalog: Catalog, detections: DataFrame, products: bool = False) -> DataFrame:
-    """Delete detections with their photometry, and with their images if `products`. Returns the detections."""
+def remove_detections(
+    catalog: Catalog, detections: DataFrame, products: bool = False, key: str = "foundid"
+) -> DataFrame:
+    """Delete detections with their photometry, and with their images if `products`. Returns the detections.
+
+    If they are all that their objects have on their nights, the `key` may be `objid`. That list is far
+    shorter, so Spark can broadcast it instead of shuffling the archive.
+    """
     doomed, nights = materialize_with(detections.select("foundid", "nightid"), "collect_set(nightid)")
     if nights:
         ids = doomed.select("foundid")
-        steps = [partial(catalog.delete, "detections", ids, nights), partial(replace_measurements, catalog, doomed)]
+        keys = ids if key == "foundid" else materialize(detections.select(key).distinct())
+        steps = [partial(catalog.delete, "detections", keys, nights), partial(replace_measurements, catalog, doomed)]
         with catalog.transaction():
             if products:
                 steps.append(partial(remove_images, catalog, ids, Scope(nights=nights)))

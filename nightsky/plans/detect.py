@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightsky.functions.dates import period_of
-from nightsky.operators.lookups import distinct_nights, on_nights
+from nightsky.operators.lookups import distinct_nights
 from nightsky.operators.search import error_box_matches, footprint_matches, time_span
 from nightsky.plans.ids import assign_ids, last_id
 from nightsky.plans.scope import EVERYTHING, Scope
@@ -45,7 +45,7 @@ def search(
         if error_boxes:
             catalog.upsert("near_misses", matches.where("NOT on_image"), replacing=matches.select(*PAIR))
             matches = matches.where("on_image")
-        return _add_detections(catalog, matches, job, former)
+        return _add_detections(catalog, scope, matches, job, former)
 
 
 def nights_holding(catalog: Catalog, exposures: DataFrame) -> list[int] | None:
@@ -56,11 +56,17 @@ def nights_holding(catalog: Catalog, exposures: DataFrame) -> list[int] | None:
     return sorted({*unindexed, *distinct_nights(catalog.read("searched_exposures").join(exposures, "expid", "semi"))})
 
 
-def _add_detections(catalog: Catalog, matches: DataFrame, job: str, former: DataFrame | None) -> DataFrame:
+def _add_detections(
+    catalog: Catalog, scope: Scope, matches: DataFrame, job: str, former: DataFrame | None
+) -> DataFrame:
     # Narrowing the stored side first keeps it from being shuffled.
-    known = on_nights(catalog.read("detections"), nights_holding(catalog, matches)).join(matches, PAIR, "left_semi")
-    found = assign_ids(catalog, matches.join(known, PAIR, "left_anti"), "foundid", PAIR)
+    stored = Scope(scope.targets, nights_holding(catalog, matches)).read(catalog, "detections")
+    known = stored.join(matches, PAIR, "left_semi")
+    found = matches.join(known, PAIR, "left_anti")
+    if former is not None:
+        # Before the numbering, so that both joins share one shuffle.
+        found = found.join(former.groupBy(*PAIR).agg(F.min("foundid").alias("former_id")), PAIR, "left")
+    found = assign_ids(catalog, found, "foundid", PAIR)
     if former is not None:
-        ids = former.groupBy(*PAIR).agg(F.min("foundid").alias("former_id"))
-        found = found.join(ids, PAIR, "left").withColumn("foundid", F.coalesce("former_id", "foundid"))
+        found = found.withColumn("foundid", F.coalesce("former_id", "foundid"))
     return catalog.append("detections", found.withColumn("found_by", F.lit(job)))

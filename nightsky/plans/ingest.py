@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from nightsky.functions.dates import Date, date_span, in_span, utc_date
 from nightsky.operators.ephemeris import in_periods
 from nightsky.operators.exposures import merge_pointings
-from nightsky.operators.hot_groups import join_summary
 from nightsky.operators.ids import with_new_ids
 from nightsky.operators.lookups import object_ids_by_name
 from nightsky.plans.ids import assign_ids, last_id, note_id
@@ -129,8 +128,8 @@ def accept_samples(
 ) -> DataFrame:
     """Quarantine what is unusable and return the winning samples. `objid` is null for a new target."""
     parsed = materialize(ephemeris_feed.parse_replies(ephemeris_feed.replies_for(feed, targets), start, stop))
-    known = object_ids_by_name(catalog.read("objects"))
-    samples = join_summary(ephemeris_feed.latest_samples(parsed), known, ["desg"], "left")
+    named = catalog.read("objects").join(parsed.select("desg").distinct(), "desg", "left_semi")
+    samples = ephemeris_feed.latest_samples(parsed).join(materialize(object_ids_by_name(named)), "desg", "left")
     quarantine = partial(catalog.upsert, "ephemeris_quarantine", ephemeris_feed.rejected_samples(parsed))
     return catalog.together(partial(materialize, samples), quarantine)[0]
 

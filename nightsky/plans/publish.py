@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from nightsky.functions.dates import Date, utc_date
 from nightsky.operators.hot_groups import join_summary
 from nightsky.operators.lightcurves import numbered_measurements
-from nightsky.operators.lookups import distinct_nights, night_ids, with_designation, with_photometry
+from nightsky.operators.lookups import (
+    distinct_nights,
+    night_ids,
+    with_designation,
+    with_filed_photometry,
+    with_photometry,
+)
 from nightsky.operators.report import Report
 from nightsky.operators.sky import sky_maps
 from nightsky.operators.stacks import stackable
@@ -34,10 +40,11 @@ DEFAULT_TITLE = "Sky Survey"
 
 def publish_snapshot(catalog: Catalog, nights: Sequence[int] | None = None) -> None:
     """Rebuild the flat detection table, or the given nights of it."""
-    scope = Scope(nights=nights)
-    measured = with_photometry(scope.read(catalog, "detections"), scope.read(catalog, "photometry"), "left")
-    dated = with_designation(measured, catalog.read("objects")).join(catalog.read("nights"), "nightid", "left")
-    catalog.site.replace("snapshot", dated, nights)
+    scope, is_filed = Scope(nights=nights), not catalog.is_attached("photometry")
+    named = with_designation(scope.read(catalog, "detections"), catalog.read("objects"))
+    dated, photometry = named.join(catalog.read("nights"), "nightid", "left"), scope.read(catalog, "photometry")
+    measured = with_filed_photometry(dated, photometry) if is_filed else with_photometry(dated, photometry, "left")
+    catalog.site.replace("snapshot", measured, nights, clustered=is_filed)
     catalog.mark_done(Backlog.SNAPSHOT, nights)
 
 

@@ -23,7 +23,7 @@ from nightsky.sources.folder import Folder, NewFolder
 from nightsky.sources.manifest import ConflictError, Manifest, Partition, TableFiles
 from nightsky.sources.schemas import TABLES, Table
 from nightsky.sources.site import Site
-from nightsky.sources.tables import conform, read_table, write_table
+from nightsky.sources.tables import conform, is_clustered, read_table, write_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -148,10 +148,12 @@ class Catalog:
             for name in set(names) - set(self._manifest.tables):
                 self._record(name, TableFiles(), changed=())
 
-    def replace(self, name: str, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
-        """Drop the given partitions, by default the whole table, and add `rows`."""
+    def replace(
+        self, name: str, rows: DataFrame, partitions: Collection[Partition] | None = None, clustered: bool = False
+    ) -> None:
+        """Drop the given partitions, by default the whole table, and add `rows`. For `clustered` see `write_table`."""
         with self.transaction():
-            self._add(name, self._write(name, rows), dropping=partitions)
+            self._add(name, self._write(name, rows, clustered), dropping=partitions)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new, and return them as they were stored."""
@@ -181,6 +183,7 @@ class Catalog:
         """Delete the rows that equal a row of `matching` in all of its columns.
 
         Only the partitions `within`, by default all, are read, and only those that lose a row are copied.
+        The copy is shuffled only if it would otherwise make small files.
         """
         if self.is_empty(name) or (within is not None and not within):
             return
@@ -189,7 +192,7 @@ class Catalog:
         lost = searched.join(matching, matching.columns, "left_semi")
         if hit := [row[0] for row in lost.select(table.partition or F.lit(None)).distinct().collect()]:
             staying = stored.where(_in_partitions(table, hit)).join(matching, matching.columns, "left_anti")
-            self.replace(name, staying, hit)
+            self.replace(name, staying, hit, is_clustered(staying, table))
 
     def compact(self, name: str, max_writes: int = 1) -> None:
         """Rewrite the partitions that appends have spread over more than `max_writes` folders."""

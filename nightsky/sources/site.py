@@ -33,15 +33,17 @@ class Site:
         paths = [(self.folder / product).path] if self.has(product) else []
         return self.folder.spark.read.schema(SITE_TABLES[product].stored_ddl).parquet(*paths)
 
-    def replace(self, product: str, rows: DataFrame, nights: Collection[int] | None = None) -> None:
-        """Make `rows` the whole product, or all that it holds for the given nights.
+    def replace(
+        self, product: str, rows: DataFrame, nights: Collection[int] | None = None, clustered: bool = False
+    ) -> None:
+        """Make `rows` the whole product, or all that it holds for the given nights. For `clustered` see `write_table`.
 
         A build that fails or is killed changes nothing for readers. Each folder is then absent
         between two renames, and a job that is killed just there puts it back when it is run again.
         """
         build = (self.folder / _BUILDS).new_folder(f"{product}-")
         try:
-            write_table(rows, SITE_TABLES[product], build.path)
+            write_table(rows, SITE_TABLES[product], build.path, clustered)
             for part in [""] if nights is None else [f"nightid={night}" for night in nights]:
                 _swap(build / part, self.folder / product / part, self.folder / _SUPERSEDED / build.name / part)
         finally:

@@ -8,6 +8,11 @@ from nightsky.session import pixel_batches
 from nightsky.sources.folder import Folder
 from nightsky.sources.schemas import TABLES, Table
 
+# From this many values on, a few hundred KB, a file is not worth a shuffle to merge it with others.
+_VALUES_PER_FILE = 50_000
+# About as many as a standard image has.
+_VALUES_PER_ARRAY = 200
+
 
 class SchemaError(ValueError):
     """A delivered table lacks a declared column or stores it with another type."""
@@ -55,15 +60,24 @@ def write_table(rows: DataFrame, table: Table, path: str, clustered: bool = Fals
     Rows that are `clustered` by the partition column already are written without another shuffle.
     """
     rows = conform(rows, table)
-    if table.partition and not clustered:
+    if table.partition:
         # Rebalancing gives a quiet night one file and spreads a busy night over many tasks. In the
         # order of their objects, a file's statistics let a reader of one target skip most of it.
         order = [name for name in (table.partition, "objid") if name in rows.columns]
-        rows = rows.hint("rebalance", table.partition).sortWithinPartitions(*order)
+        rows = (rows if clustered else rows.hint("rebalance", table.partition)).sortWithinPartitions(*order)
     with pixel_batches(rows.sparkSession):
         rows.write.parquet(path, partitionBy=table.partition)
 
 
+def is_clustered(rows: DataFrame, table: Table) -> bool:
+    """Whether the tasks that hold `rows` have on average enough of each of their partitions for a file."""
+    if not table.partition:
+        return False
+    shares = rows.selectExpr("spark_partition_id() AS task", table.partition).groupBy("task", table.partition).count()
+    values_per_row = sum(_VALUES_PER_ARRAY if kind.startswith("array") else 1 for kind in table.types.values())
+    return (shares.selectExpr("avg(count)").first()[0] or 0) * values_per_row >= _VALUES_PER_FILE
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Exactly the table's stored columns. Only bookkeeping columns may be missing from `rows`."""
     given, derived = {*rows.columns, *table.types}, {column.split()[0]: sql for column, sql in table.derived.items()}

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from nightsky.operators import distortion, extraction, search, stacks
-from nightsky.plans import images, publish, runs
+from nightsky.operators.cutouts import extract_cutouts
+from nightsky.plans import cleanup, images, publish, runs
+from nightsky.plans.scope import Scope
 from nightsky.session import PIXEL_BATCH_BYTES, pixel_batches
 from nightsky.sources.catalog import Catalog
 from nightsky.sources.fits import read_cutout_files, write_cutout_files
@@ -182,3 +184,44 @@ def test_error_boxes_on_unobserved_sky_are_not_shuffled(spark, activity):
         matches = search.error_box_matches(uncertain, exposures)
         assert tuples(matches, "objid", "expid", "on_image") == [(0, expid, False) for expid in range(1, 31)]
     assert work.rows_shuffled < 100 * 30 / 2
+
+
+def test_tiles_that_no_cutout_overlaps_are_not_shuffled(spark, activity):
+    session, exposure = without_broadcasts(spark), noise(1, 320)[0]
+    tiles, detections = table(session, "image_tiles", tiles_of(1, exposure)), table(session, "detections", [{}])
+    with activity() as work:
+        (cutout,) = extract_cutouts(detections, tiles).collect()
+    np.testing.assert_array_equal(as_array(cutout.pixels), exposure[8:23, 8:23])
+    assert work.rows_shuffled < 400 / 4
+
+
+def test_a_targets_detections_leave_a_large_archive_without_it_being_shuffled(spark, activity, tmp_path):
+    catalog = Catalog(spark.newSession(), str(tmp_path / "catalog"))
+    # Enough for a list of targets, but not for one of their detections.
+    catalog.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    catalog.attach(land(tmp_path, detections=[{"objid": n % 3, "nightid": n % 2} for n in range(15_000)]), "detections")
+    with activity() as work:
+        cleanup.clean_detections(catalog, Scope([0]))
+    left = catalog.read("detections").groupBy("objid", "nightid").count()
+    assert tuples(left) == [(objid, night, 2500) for objid in (1, 2) for night in (0, 1)]
+    assert work.rows_shuffled < 100
+
+
+def test_a_deletion_still_merges_the_small_files_of_a_night(spark, catalog):
+    for foundid in range(1, 4):
+        catalog.append("detections", table(spark, "detections", [{"foundid": foundid}]))
+    catalog.delete("detections", spark.range(1, 2).toDF("foundid"))
+    assert tuples(catalog.read("detections"), "foundid") == [(2,), (3,)]
+    assert len(catalog.read("detections").inputFiles()) == 1
+
+
+def test_the_snapshot_shuffles_detections_and_their_measurements_once(spark, activity, tmp_path):
+    catalog = Catalog(without_broadcasts(spark), str(tmp_path))
+    catalog.append("detections", table(catalog.spark, "detections", [{"nightid": n % 2} for n in range(1, 501)]))
+    photometry = table(catalog.spark, "photometry", [{"foundid": n, "mag": float(n)} for n in range(2, 502)])
+    catalog.append("photometry", photometry.withColumn("nightid", photometry.foundid % 2))
+    with activity() as work:
+        publish.publish_snapshot(catalog)
+    published = tuples(catalog.site.read("snapshot"), "foundid", "nightid", "mag")
+    assert published == [(n, n % 2, n if n > 1 else None) for n in range(1, 501)]
+    assert work.rows_shuffled <= 500 + 500
