@@ -189,7 +189,9 @@ def median_stacks(key: Sequence[str]):
             for rows in in_slices(np.maximum(n_values, batch["side"].to_numpy().astype(np.int64) ** 2)):
                 part = batch[rows]
                 aligned = _sun_aligned(part["cutout"], part["sun_pa_deg"], part["side"])
-                yield part.select([*key, "foundid"]).append_column("pixels", _sky_subtracted(aligned, part["scale"]))
+                # A batch's columns share one buffer, so without a copy the ids would keep all its cutouts in memory.
+                ids = part.select([*key, "foundid"]).take(np.arange(len(part)))
+                yield ids.append_column("pixels", _sky_subtracted(aligned, part["scale"]))
 
     def stacks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished, keys = [], [None]

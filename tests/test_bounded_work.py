@@ -5,8 +5,10 @@ import tracemalloc
 from contextlib import ExitStack
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from nightsky.functions.pixels import median_stacks
 from nightsky.operators import distortion, extraction, search, stacks
 from nightsky.operators.cutouts import extract_cutouts
 from nightsky.plans import cleanup, images, publish, runs
@@ -225,3 +227,19 @@ def test_the_snapshot_shuffles_detections_and_their_measurements_once(spark, act
     published = tuples(catalog.site.read("snapshot"), "foundid", "nightid", "mag")
     assert published == [(n, n % 2, n if n > 1 else None) for n in range(1, 501)]
     assert work.rows_shuffled <= 500 + 500
+
+
+def test_a_deep_stack_does_not_keep_the_cutouts_that_it_has_aligned():
+    cutout = {"target_x": 75.0, "target_y": 75.0, **image(point_source(1000, side=151))}
+    member = {"side": 15, "foundid": 1, "sun_pa_deg": 270.0, "scale": 1.0, "cutout": cutout}
+    batch, held = pa.RecordBatch.from_pylist([member] * 4), []
+
+    def received():
+        for _ in range(50):
+            yield pa.ipc.read_record_batch(batch.serialize(), batch.schema)
+            held.append(pa.total_allocated_bytes())
+
+    (stack,) = pa.Table.from_batches(median_stacks(["side"])(received())).to_pylist()
+    assert len(stack["members"]) == 200
+    np.testing.assert_allclose(as_array(stack["pixels"]), point_source(1000, sky=0.0), atol=1e-9)
+    assert held[-1] - held[0] < 2 * batch.nbytes
